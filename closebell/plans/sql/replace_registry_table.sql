@@ -1,0 +1,2 @@
+-- uses: build_registry
+SELECT * FROM build_registry WHERE ticker IS NOT NULL
