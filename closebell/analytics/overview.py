@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import month_label, month_start
-from closebell.market.quotes import traded
+from closebell.market.quotes import by_date, traded
 from closebell.market.registry import with_company
+from closebell.operators.rolling import with_trailing_range
 
 
 def sector_index(returns: DataFrame, registry: DataFrame) -> DataFrame:
@@ -47,11 +48,8 @@ def turnover_rollup(quotes: DataFrame, registry: DataFrame) -> DataFrame:
 def market_breadth(closes: DataFrame, lookback_days: int = 365) -> DataFrame:
     """Per day, how many assets rose, fell or stood still, and how many closed beyond their range of the past year."""
     close = F.col("close")
-    history = Window.partitionBy("ticker").orderBy("day_number")
-    past = history.rangeBetween(-lookback_days, -1)
-    compared = closes.withColumn("day_number", F.unix_date("date")).withColumns(
-        {"previous": F.lag(close).over(history), "high": F.max(close).over(past), "low": F.min(close).over(past)}
-    )
+    stepped = closes.withColumn("previous", F.lag(close).over(by_date()))
+    compared = with_trailing_range(stepped, "close", "ticker", "date", lookback_days)
     days = compared.groupBy("date").agg(
         F.count("*").alias("n_quoted"),
         F.count_if(close > F.col("previous")).alias("n_up"),

@@ -11,6 +11,7 @@ from closebell.functions.dates import month_label, month_number, month_start, ye
 from closebell.functions.numbers import comparable, factor_to_percent, finite_or_null, is_finite
 from closebell.market.registry import with_company
 from closebell.operators.joins import join_calendar, null_safe_join
+from closebell.workspace import materialize
 
 
 def monthly_returns(variations: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def return_matrix(variations: DataFrame) -> DataFrame:
 
 def best_and_worst(returns: DataFrame) -> DataFrame:
     """Of one period's finite returns, every asset that ties for the highest or for the lowest."""
-    ranked = returns.where(is_finite(F.col("return_pct"))).withColumn("level", comparable(F.col("return_pct")))
+    finite = returns.where(is_finite(F.col("return_pct")))
+    ranked = materialize(finite.withColumn("level", comparable(F.col("return_pct"))))
     extremes = ranked.agg(F.max("level").alias("best"), F.min("level").alias("worst"))
     two_rows = extremes.unpivot([], ["best", "worst"], "kind", "level")
     return ranked.join(F.broadcast(two_rows), "level").select("kind", "ticker", "return_pct")
@@ -103,7 +105,7 @@ def sector_leaders(monthly: DataFrame, registry: DataFrame, places: int = 5) ->
     Spark cuts each input partition down to its own leaders before the shuffle, so a huge sector is never
     sorted by one task. That is why the group's size comes from an aggregate and not from the same window.
     """
-    assets = with_company(monthly.where(is_finite(F.col("return_pct"))), registry, "sector")
+    assets = materialize(with_company(monthly.where(is_finite(F.col("return_pct"))), registry, "sector"))
     group = ["sector", "month"]
     best_first = Window.partitionBy(*group).orderBy(comparable(F.col("return_pct")).desc(), "ticker")
     leaders = assets.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)

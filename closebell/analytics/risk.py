@@ -14,6 +14,7 @@ from closebell.functions.dates import year_of
 from closebell.functions.numbers import annualised, factor_to_percent
 from closebell.market.quotes import by_date
 from closebell.operators.joins import join_calendar
+from closebell.operators.rolling import with_rolling_moments
 
 MIN_DAYS_PER_YEAR = 20
 
@@ -24,12 +25,9 @@ _LARGEST_WEIGHT = 1e30
 
 def rolling_volatility(returns: DataFrame, spans: Sequence[int] = (21, 63)) -> DataFrame:
     """The annualised sample deviation of each asset's last so many returns, null until it has that many."""
-
-    def over_last(span: int) -> Column:
-        deviation = F.stddev_samp("daily_return").over(by_date().rowsBetween(1 - span, Window.currentRow))
-        return F.when(F.row_number().over(by_date()) >= span, annualised(deviation)).alias(f"volatility_{span}")
-
-    return returns.select("ticker", "date", "daily_return", *map(over_last, spans))
+    volatilities = [annualised(F.sqrt(f"variance_{span}")).alias(f"volatility_{span}") for span in spans]
+    moments = with_rolling_moments(returns, "daily_return", by_date(), spans)
+    return moments.select("ticker", "date", "daily_return", *volatilities)
 
 
 def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:

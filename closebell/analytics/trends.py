@@ -9,6 +9,7 @@ from closebell.functions.dates import month_label, month_number, month_start
 from closebell.functions.numbers import comparable, factor_to_percent, is_positive
 from closebell.market.quotes import by_date, month_ends
 from closebell.operators.ordering import with_position
+from closebell.operators.rolling import with_rolling_moments
 
 _LEVEL_AVERAGES = 1e-6
 
@@ -73,16 +74,11 @@ def moving_average_crossovers(closes: DataFrame, short: int = 20, long: int = 50
 
     Days on which the two are level take no side, so touching without crossing is no signal.
     """
-
-    def average(span: int) -> Column:
-        return F.avg("close").over(by_date().rowsBetween(1 - span, Window.currentRow))
-
     lead = F.col("short_average") - F.col("long_average")
     sides = (
-        closes.withColumns(
-            {"n_quotes": F.row_number().over(by_date()), "short_average": average(short), "long_average": average(long)}
-        )
-        .where((F.col("n_quotes") >= long) & (F.abs(lead) > _LEVEL_AVERAGES))
+        with_rolling_moments(closes, "close", by_date(), (short, long))
+        .withColumnsRenamed({f"mean_{short}": "short_average", f"mean_{long}": "long_average"})
+        .where(F.abs(lead) > _LEVEL_AVERAGES)
         .withColumn("direction", F.when(lead > 0, "up").otherwise("down"))
     )
     crossings = sides.withColumn("before", F.lag("direction").over(by_date())).where(F.col("direction") != F.col("before"))

@@ -2,11 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from closebell.market.prices import build_prices, repeated_prices, stack
+from closebell.market.prices import as_price_table, repeated_prices, stack, tally_prices, with_returns
 from closebell.market.registry import build_registry
 from closebell.operators.duplicates import repeated_rows
 from closebell.sources.files import write_report
 from closebell.sources.staging import StagingArea
+from closebell.workspace import materialize, run_together
+
+
+def transform(staging: StagingArea, folder: str, benchmark: str) -> tuple[DataFrame, DataFrame]:
+    """The registry and the prices."""
+    registry, prices = run_together(
+        staging.spark, lambda: transform_registry(staging, folder), lambda: transform_prices(staging, folder, benchmark)
+    )
+    return registry, prices
 
 
 def transform_registry(staging: StagingArea, folder: str) -> DataFrame:
@@ -18,6 +27,7 @@ def transform_registry(staging: StagingArea, folder: str) -> DataFrame:
 
 def transform_prices(staging: StagingArea, folder: str, benchmark: str) -> DataFrame:
     """The prices from staged quotes and rates, after reporting every row of a repeated date and ticker."""
-    quotes, rates = staging.read("quotes"), staging.read("rates")
-    write_report(repeated_prices(stack(quotes, rates)), f"{folder}/reports/duplicate_prices")
-    return build_prices(quotes, rates, benchmark)
+    stacked = stack(staging.read("quotes"), staging.read("rates"))
+    tally = materialize(tally_prices(stacked))
+    write_report(repeated_prices(stacked, tally), f"{folder}/reports/duplicate_prices")
+    return as_price_table(with_returns(tally, benchmark))

@@ -9,9 +9,9 @@ NULL_TOKENS = ("", "NA", "N/A", "null", "NaN")
 _CELL_AND_COMMA = r'\G( *"(?:[^"]++|"")*+" *|[^,]*+),'
 
 
-def token_to_null(text: Column) -> Column:
-    """Null where the text is exactly one of `NULL_TOKENS`; any other text is untouched."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+def token_to_null(name: str) -> Column:
+    """The named text column or field, null where it is exactly one of `NULL_TOKENS` and otherwise untouched."""
+    return F.expr(f"CASE WHEN {name} NOT IN {NULL_TOKENS} THEN {name} END")
 
 
 def ticker_of(symbol: Column, suffix: str) -> Column:
@@ -32,5 +32,5 @@ def unquote(cell: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """All words of a text in any script, in lower case."""
-    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """All words of a text in any script, in upper case, where ß and SS are the same."""
+    return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.text import ticker_of, token_to_null
-from closebell.operators.joins import salted_join
+from closebell.operators.joins import skew_join
 from closebell.settings import MarketSettings
 
 LISTING_FIELDS = ("country", "name", "full_name", "isin", "currency", "ticker")
@@ -15,15 +15,16 @@ def select_listings(listings_raw: DataFrame, settings: MarketSettings) -> DataFr
     return (
         listings_raw.where(F.col("country") == settings.country)
         .withColumn("ticker", ticker_of(F.col("symbol"), settings.suffix))
-        .select("src_seq", *(token_to_null(F.col(name)).alias(name) for name in LISTING_FIELDS))
+        .withColumns({name: token_to_null(name) for name in LISTING_FIELDS})
+        .select("src_seq", *LISTING_FIELDS)
     )
 
 
 def listed_tickers(listings: DataFrame) -> DataFrame:
     """Each listed ticker once."""
-    return listings.where(F.col("ticker").isNotNull()).select("ticker").distinct()
+    return listings.select("ticker").where(F.isnotnull("ticker")).distinct()
 
 
 def restrict_to_listed(feed: DataFrame, listed: DataFrame, ticker: str = "ticker") -> DataFrame:
     """The rows of a raw feed whose column ``ticker`` is listed. One ticker may flood the feed."""
-    return salted_join(feed, listed.withColumnRenamed("ticker", ticker), [ticker], "src_seq", "left_semi")
+    return skew_join(feed, listed.toDF(ticker), ticker, "src_seq", "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import calendar_parts, day_label
 from closebell.functions.numbers import factor_to_percent, percent_to_factor, price_ratio
 from closebell.market.quotes import QUOTE_KEY
-from closebell.operators.duplicates import repeated_rows
+from closebell.operators.joins import join_back, salts_in_use
 
 PRICE_COLUMNS = (
     "date",
@@ -40,17 +40,30 @@ def stack(quotes: DataFrame, rates: DataFrame) -> DataFrame:
 
 def first_prices(stacked: DataFrame) -> DataFrame:
     """One stacked row per date and ticker: a quote before a rate, then the first to arrive."""
+    return tally_prices(stacked).select(*QUOTE_KEY, "close", "volume", "daily_variation")
+
+
+def tally_prices(stacked: DataFrame) -> DataFrame:
+    """`first_prices`, along with what `repeated_prices` needs to know about each key's copies."""
     quote_position = F.when(_is_quote(), F.col("src_seq"))
+    first_quote = F.min(quote_position)
     return stacked.groupBy(*QUOTE_KEY).agg(
         F.min_by("close", quote_position).alias("close"),
         F.min_by("volume", quote_position).alias("volume"),
-        F.when(F.count(quote_position) == 0, F.min_by("daily_variation", "src_seq")).alias("daily_variation"),
+        F.when(first_quote.isNull(), F.min_by("daily_variation", "src_seq")).alias("daily_variation"),
+        F.count("*").alias("n_copies"),
+        first_quote.isNotNull().alias("quote_is_kept"),
+        F.coalesce(first_quote, F.min("src_seq")).alias("kept_seq"),
+        salts_in_use("src_seq"),
     )
 
 
-def repeated_prices(stacked: DataFrame) -> DataFrame:
-    """Every stacked row of a repeated date and ticker, marking the one that `first_prices` keeps."""
-    return repeated_rows(stacked.drop("volume"), QUOTE_KEY, preferred=_is_quote())
+def repeated_prices(stacked: DataFrame, tally: DataFrame) -> DataFrame:
+    """Every stacked row of a repeated date and ticker, with ``n_copies`` and whether it is the one ``kept``."""
+    repeats = tally.where(F.col("n_copies") > 1).drop("close", "volume", "daily_variation")
+    rows = stacked.drop("volume")
+    kept = (_is_quote() == F.col("quote_is_kept")) & (F.col("src_seq") == F.col("kept_seq"))
+    return join_back(rows, repeats, QUOTE_KEY, "src_seq").select(*rows.columns, "n_copies", kept.alias("kept"))
 
 
 def with_returns(rows: DataFrame, benchmark: str | None = None) -> DataFrame:

@@ -33,14 +33,11 @@ def parse_lookups(profiles_raw: DataFrame, verbatim: Mapping[str, str] | None =
     """
     verbatim = verbatim or {}
     parsed = object_fields(F.col("payload"), [*_PAYLOAD_KEYS.values(), *verbatim.values()])
-    answer = F.col("answer")
     # Generating the answer keeps Catalyst from copying the parser into every later filter.
-    return profiles_raw.withColumn("answer", F.explode(F.array(parsed))).select(
-        *profiles_raw.columns,
-        answer.isNotNull().alias("answered"),
-        *(token_to_null(answer[key]).alias(name) for name, key in _PAYLOAD_KEYS.items()),
-        *(answer[key].alias(name) for name, key in verbatim.items()),
-    )
+    answers = profiles_raw.withColumn("answer", F.explode(F.array(parsed)))
+    fields = {name: token_to_null(f"answer.{key}") for name, key in _PAYLOAD_KEYS.items()}
+    extras = {name: F.col("answer")[key] for name, key in verbatim.items()}
+    return answers.withColumns({"answered": F.isnotnull("answer"), **fields, **extras}).drop("answer")
 
 
 def answered_lookups(lookups: DataFrame) -> DataFrame:

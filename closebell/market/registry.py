@@ -7,7 +7,7 @@ from closebell.market.listings import LISTING_FIELDS, listed_tickers
 from closebell.market.profiles import COMPANY_FIELDS
 from closebell.operators.components import connected_components
 from closebell.operators.duplicates import first_per_key
-from closebell.operators.joins import salted_join, with_group_totals
+from closebell.operators.joins import skew_join, with_group_totals
 from closebell.workspace import materialize
 
 
@@ -30,7 +30,7 @@ def enrich_listings(listings: DataFrame, profiles: DataFrame) -> DataFrame:
     kept = first_per_key(listings, ["ticker"]).drop("src_seq")
     answers = profiles.select("ticker", *COMPANY_FIELDS, F.col("src_seq").alias("profile_seq"))
     answers = materialize(answers.where(F.col("ticker").isNotNull()))
-    matched = salted_join(answers, kept, ["ticker"], "profile_seq")
+    matched = skew_join(answers, kept, "ticker", "profile_seq")
     unmatched = kept.join(answers.select("ticker").distinct(), "ticker", "left_anti")
     enriched = matched.unionByName(unmatched, allowMissingColumns=True)
     return enriched.select(*LISTING_FIELDS, *COMPANY_FIELDS, "profile_seq")
@@ -53,7 +53,7 @@ def instrument_lineage(listings: DataFrame, profiles: DataFrame) -> DataFrame:
     same_code = with_group_totals(codes, ["isin"], "ticker", other=F.min("ticker")).select("ticker", "other")
     redirects = profiles.select("ticker", F.col("requested_ticker").alias("other"))
     redirects = redirects.where(F.col("ticker") != F.col("other")).distinct()
-    renamed = salted_join(redirects, tickers, ["ticker"], "other", "left_semi")
+    renamed = skew_join(redirects, tickers, "ticker", "other", "left_semi")
 
     linked = connected_components(same_code.unionByName(renamed)).toDF("ticker", "family")
     families = with_group_totals(linked, ["family"], "ticker", family_size=F.count("*"))

@@ -97,7 +97,10 @@ class Market:
 
     def dated_prices(self) -> DataFrame:
         """The rows of the prices table, with ``date`` still a date."""
-        daily = prices.first_prices(prices.stack(self.quotes(), self.rates()))
+        daily = prices.stack(self.daily_quotes(), self.daily_rates())
+        if self.settings.benchmark.endswith(self.settings.suffix):
+            # Only then can a listed ticker bear the benchmark's name and clash with its rows.
+            daily = prices.first_prices(daily)
         return prices.with_returns(daily, self.settings.benchmark)
 
     def prices(self) -> DataFrame:

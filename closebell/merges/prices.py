@@ -6,12 +6,13 @@ from pyspark.sql.types import StructType
 
 from closebell.market.prices import PRICE_COLUMNS, with_returns
 from closebell.market.quotes import QUOTE_KEY
-from closebell.merges.quotes import deciding_revisions, standing, unapplied
+from closebell.merges.quotes import deciding_revisions, standing, with_stored
 from closebell.operators.duplicates import last_per_key
 from closebell.schemas import PRICES
 from closebell.sources.keyed_table import KeyedTable
-from closebell.workspace import materialize
+from closebell.workspace import materialize, materialize_for_join
 
+_DERIVED = ("prev_close", "month_accumulated_variation", "year_accumulated_variation")
 _NOTICEABLE_POINTS = 1e-6
 
 
@@ -29,25 +30,21 @@ def refresh_prices(table: KeyedTable, revisions: DataFrame) -> None:
     Returns restart every January, so a ticker is recomputed from the start of the year of its earliest change,
     on top of its last close before that. Only rows that come out different are written.
     """
-    changes = materialize(unapplied(deciding_revisions(revisions), table))
-    scope = changes.groupBy("ticker").agg(F.trunc(F.min("date"), "year").alias("restate_from"))
-    stored = standing(table.lookup(scope.select("ticker"))).join(scope, "ticker")
-    in_scope = F.col("date") >= F.col("restate_from")
+    seen = F.col("stored.revision_id")
+    decisions = with_stored(deciding_revisions(revisions), table, ["revision_id"])
+    changes = materialize(decisions.where(seen.isNull() | (F.col("revision_id") > seen)).drop("stored"))
+    scope, _ = materialize_for_join(changes.groupBy("ticker").agg(F.trunc(F.min("date"), "year").alias("since")))
 
+    stored = standing(table.read()).join(scope, "ticker")
+    in_scope = F.col("date") >= F.col("since")
     anchors = last_per_key(stored.where(~in_scope).select("ticker", "date", "close"), ["ticker"], "date")
-    current = stored.where(in_scope).select("ticker", "date", "close", "volume", "revision_id")
-    revised = apply_decisions(current, changes).unionByName(anchors, allowMissingColumns=True)
-    restated = with_returns(revised).join(scope, "ticker").where(in_scope).withColumn("withdrawn", F.lit(False))
-    table.restate(
-        stale=stored.where(in_scope).withColumn("withdrawn", F.lit(False)),
-        fresh=restated.unionByName(changes.where("withdrawn"), allowMissingColumns=True),
+    kept = stored.where(in_scope).withColumn("before", F.struct(*_DERIVED)).join(changes, list(QUOTE_KEY), "left_anti")
+    rows = kept.unionByName(anchors, allowMissingColumns=True).unionByName(
+        standing(changes).withColumn("is_revised", F.lit(True)), allowMissingColumns=True
     )
-
-
-def apply_decisions(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Daily quotes with `deciding_revisions` laid over them."""
-    untouched = quotes.join(decisions, list(QUOTE_KEY), "left_anti")
-    return untouched.unionByName(standing(decisions).select(*quotes.columns))
+    restated = with_returns(rows).where(F.col("is_revised") | (F.col("before") != F.struct(*_DERIVED)))
+    withdrawn = changes.where("withdrawn")
+    table.upsert(restated.withColumn("withdrawn", F.lit(False)).unionByName(withdrawn, allowMissingColumns=True))
 
 
 def preview_restatements(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -56,10 +53,12 @@ def preview_restatements(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
     ``change_kind`` is ``added``, ``removed``, ``corrected`` if the close or volume differs, or ``knock_on`` if
     only the year-to-date return does. Tickers without a revision are not computed at all.
     """
-    affected = quotes.select(*QUOTE_KEY, "close", "volume").join(decisions.select("ticker").distinct(), "ticker", "left_semi")
+    revised_tickers = decisions.select("ticker").distinct()
+    before = quotes.select(*QUOTE_KEY, "close", "volume").join(revised_tickers, "ticker", "left_semi")
+    after = before.join(decisions, list(QUOTE_KEY), "left_anti").unionByName(standing(decisions).select(*before.columns))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        values = F.struct("close", F.col("volume").cast("double").alias("volume"), F.col("year_accumulated_variation").alias("year_pct"))
+        values = F.struct("close", "volume", F.col("year_accumulated_variation").alias("year_pct"))
         return with_returns(rows).select(*QUOTE_KEY, values.alias(name))
 
     old, new = F.col("old"), F.col("new")
@@ -71,7 +70,7 @@ def preview_restatements(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
         .when(~same_quote, "corrected")
         .when(~same_return.eqNullSafe(True), "knock_on")
     )
-    both = side(affected, "old").join(side(apply_decisions(affected, decisions), "new"), list(QUOTE_KEY), "full")
+    both = side(before, "old").join(side(after, "new"), list(QUOTE_KEY), "full")
     return both.select(
         "ticker",
         "date",

@@ -1,30 +1,36 @@
 """Merging new arrivals, the provider's revisions and downloaded histories into stored quotes."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.functions.dates import month_start
 from closebell.functions.numbers import nan_to_null
 from closebell.market.quotes import QUOTE_KEY, lacks_key
-from closebell.operators.duplicates import last_per_key
-from closebell.operators.joins import salted_join
+from closebell.operators.duplicates import first_per_key, last_per_key
+from closebell.operators.joins import skew_join
 from closebell.sources.keyed_table import KeyedTable
-from closebell.workspace import materialize_and_measure
+from closebell.workspace import materialize_for_join
+
+_BEFORE_ANY_REVISION = -(2**63)
 
 
 def first_quotes_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The first quote of each ticker and day, with its position in the feed."""
-    return KeyedTable(spark, folder, "ticker string, date date, src_seq long, close double, volume long", QUOTE_KEY)
+    """Daily quotes, filed under their ``month``. Of two for one day the earlier in the feed stays, whichever came first."""
+    columns = "month date, date date, ticker string, src_seq long, close double, volume long"
+    keys = ["month", *QUOTE_KEY]
+    return KeyedTable(spark, folder, columns, keys, combine=lambda rows: first_per_key(rows, keys))
 
 
 def revised_quotes_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Quotes with the revision that last decided them.
+    """Quotes with the revision that decided them. Only a higher revision displaces a stored one.
 
     A ``withdrawn`` quote keeps its row, so that an older revision which arrives later cannot revive it.
     """
     columns = "ticker string, date date, close double, volume long, revision_id long, withdrawn boolean"
-    return KeyedTable(spark, folder, columns, QUOTE_KEY)
+    return KeyedTable(spark, folder, columns, QUOTE_KEY, combine=_highest_revision)
 
 
 def backfilled_quotes_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -49,9 +55,9 @@ def malformed_revision() -> Column:
 
 
 def screen_revisions(revisions: DataFrame, listed: DataFrame, start: date) -> DataFrame:
-    """Each revision once, with the ``reason`` why it doesn't apply to this market, or null if it does."""
+    """Add to each revision the ``reason`` why it doesn't apply to this market, or null if it does."""
     flagged = listed.withColumn("is_listed", F.lit(True))
-    marked = salted_join(revisions.distinct(), flagged, ["ticker"], "revision_id", "left")
+    marked = skew_join(revisions, flagged, "ticker", "revision_id", "left")
     out_of_scope = F.when(F.col("date") < start, "before_start").when(F.col("is_listed").isNull(), "unlisted_ticker")
     return marked.withColumn("reason", F.coalesce(malformed_revision(), out_of_scope)).drop("is_listed")
 
@@ -66,41 +72,35 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
         "revision_id",
         (F.col("change_type") == "delete").alias("withdrawn"),
     )
-    return last_per_key(changes, QUOTE_KEY, "revision_id")
-
-
-def with_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """Add to rows, unique per date and ticker, the struct ``stored``: the table's row for that key, or null.
-
-    Only the span of dates that the rows cover is read from the table, and only matching rows are shuffled
-    as long as their keys are few enough for Spark to broadcast.
-    """
-    values = F.struct(*(name for name in table.schema.names if name not in QUOTE_KEY))
-    if table.version() is None:
-        return rows.withColumn("stored", F.lit(None).cast(table.read().select(values).schema[0].dataType))
-    rows, span = materialize_and_measure(rows, first=F.min("date"), last=F.max("date"))
-    stored = table.lookup(rows.select(*QUOTE_KEY), within=F.col("date").between(span["first"], span["last"]))
-    return rows.join(stored.select(*QUOTE_KEY, values.alias("stored")), list(QUOTE_KEY), "left")
-
-
-def unapplied(decisions: DataFrame, table: KeyedTable) -> DataFrame:
-    """The deciding revisions that are newer than what the table has seen for their quote."""
-    seen = F.col("stored.revision_id")
-    return with_stored(decisions, table).where(seen.isNull() | (F.col("revision_id") > seen)).drop("stored")
+    return _highest_revision(changes)
 
 
 def merge_first_quotes(table: KeyedTable, quotes: DataFrame, version: int | None = None) -> None:
-    """Store the daily quotes that a `first_quotes_table` lacks or that precede its own in the feed."""
-    known = F.col("stored.src_seq")
-    table.upsert(with_stored(quotes, table).where(known.isNull() | (F.col("src_seq") < known)), version)
+    """Merge one delivery of daily quotes into a `first_quotes_table`."""
+    table.upsert(quotes.withColumn("month", month_start(F.col("date"))), version)
 
 
 def merge_revisions(table: KeyedTable, revisions: DataFrame, version: int | None = None) -> None:
-    """Apply one delivery of valid revisions to a `revised_quotes_table`."""
-    table.upsert(unapplied(deciding_revisions(revisions), table), version)
+    """Merge one delivery of valid revisions into a `revised_quotes_table`."""
+    table.upsert(deciding_revisions(revisions), version)
 
 
 def backfill(table: KeyedTable, downloaded: DataFrame) -> None:
     """Insert downloaded closes that a `backfilled_quotes_table` lacks. A known close is never overwritten."""
     holes = with_stored(downloaded, table).where(F.col("stored.close").isNull())
     table.upsert(holes.withColumn("origin", F.when(F.col("stored").isNull(), "inserted").otherwise("repaired")))
+
+
+def with_stored(rows: DataFrame, table: KeyedTable, columns: Sequence[str] = ("close",)) -> DataFrame:
+    """Add to rows, unique per date and ticker, the struct ``stored``: some of the table's row for that key, or null.
+
+    Only the span of dates that the rows cover is read from the table. As long as the rows are few enough to
+    broadcast, only their matches are shuffled.
+    """
+    rows, span = materialize_for_join(rows, first=F.min("date"), last=F.max("date"))
+    stored = table.lookup(rows.select(*QUOTE_KEY), within=F.col("date").between(span["first"], span["last"]))
+    return rows.join(stored.select(*QUOTE_KEY, F.struct(*columns).alias("stored")), list(QUOTE_KEY), "left")
+
+
+def _highest_revision(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, QUOTE_KEY, F.coalesce("revision_id", F.lit(_BEFORE_ANY_REVISION)))

@@ -113,10 +113,9 @@ def projections(batches: Iterable[pa.RecordBatch], calendar: np.ndarray, factor:
 
 
 def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of a tile's two blocks; the very same array twice if it has only one."""
-    blocks = np.asarray(tile["block"])
-    one, other = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks != blocks[0])
-    return (one, other) if len(other) else (one, one)
+    """The row numbers on a tile's left and on its right; the very same array twice if they are the same rows."""
+    left, right = np.flatnonzero(tile["on_left"]), np.flatnonzero(tile["on_right"])
+    return (left, left) if np.array_equal(left, right) else (left, right)
 
 
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.text import words
 from closebell.operators.duplicates import first_per_key
-from closebell.operators.joins import salted_join, salts_in_use
+from closebell.operators.joins import join_back, salts_in_use
 from closebell.workspace import materialize, materialize_and_measure
 
 _SMOOTHING = 1.0
@@ -32,7 +32,7 @@ def predict_sectors(companies: DataFrame) -> DataFrame:
     """
     mentions = materialize(_mentions(companies))
     vocabulary, measured = materialize_and_measure(_vocabulary(mentions), n_words=F.count("*"))
-    matched = salted_join(mentions, vocabulary, ["word"], "ticker", used_salts="salts")
+    matched = join_back(mentions, vocabulary, ["word"], "ticker")
     by_sector = matched.select(*mentions.columns, F.inline_outer("sectors"))
 
     own = F.col("sector").eqNullSafe(F.col("known_sector")).cast("long")
@@ -65,7 +65,7 @@ def _mentions(companies: DataFrame) -> DataFrame:
 def _vocabulary(mentions: DataFrame) -> DataFrame:
     """One row per word with its uses in each of the ``sectors``."""
     uses = mentions.groupBy("word", F.col("known_sector").alias("sector")).agg(
-        F.sum("n").alias("n_uses"), F.count("*").alias("n_companies"), salts_in_use("ticker").alias("salts")
+        F.sum("n").alias("n_uses"), F.count("*").alias("n_companies"), salts_in_use("ticker")
     )
     labelled = F.when(F.col("sector").isNotNull(), F.struct("sector", "n_uses", "n_companies"))
     return uses.groupBy("word").agg(F.collect_list(labelled).alias("sectors"), F.bit_or("salts").alias("salts"))

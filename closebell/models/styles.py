@@ -25,8 +25,8 @@ def asset_traits(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFram
 def cluster_styles(traits: DataFrame, n_styles: int = 8) -> DataFrame:
     """Add a ``cluster_id`` from k-means on the standardised `TRAITS`. Too few distinct assets give fewer styles."""
     moments = {name: F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")) for name in TRAITS}
-    traits, measured = materialize_and_measure(traits, n_assets=F.count("*"), **moments)
-    if not measured["n_assets"]:
+    traits, measured = materialize_and_measure(traits, **moments)
+    if not any(measured[name]["deviation"] for name in TRAITS):
         return traits.withColumn("cluster_id", F.lit(0).cast("long"))
 
     standardised = [(F.col(name) - measured[name]["mean"]) / (measured[name]["deviation"] or 1.0) for name in TRAITS]

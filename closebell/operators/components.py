@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.operators.joins import with_group_totals
-from closebell.workspace import materialize
+from closebell.workspace import materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = (F.col(name) for name in links.columns)
     downward = links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("to"))
-    downward = materialize(downward.distinct())
+    downward = materialize_as_table(downward.distinct())
     while not _is_star_forest(downward):
-        downward = materialize(_small_star(_large_star(downward)))
+        downward = materialize_as_table(_small_star(_large_star(downward)))
     members = downward.select("node", F.col("to").alias("component"))
     return members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
 

@@ -24,25 +24,10 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> D
     return _one_per_key(rows, keys, lambda name: F.max_by(name, order))
 
 
-def repeated_rows(rows: DataFrame, keys: Sequence[str], preferred: Column | None = None) -> DataFrame:
-    """Every row of a key that occurs more than once, with ``n_copies`` and whether it is ``kept``.
-
-    The kept row has the lowest ``src_seq`` among the key's ``preferred`` rows, or among all its rows
-    if none is preferred.
-    """
-    preferred = F.lit(True) if preferred is None else preferred
-    position = F.col("src_seq")
-    counted = with_group_totals(
-        rows,
-        keys,
-        "src_seq",
-        n_copies=F.count("*"),
-        _first=F.min(position),
-        _first_preferred=F.min(F.when(preferred, position)),
-    )
-    kept = F.when(F.col("_first_preferred").isNull(), position == F.col("_first")).otherwise(
-        preferred & (position == F.col("_first_preferred"))
-    )
+def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row of a key that occurs more than once, with ``n_copies`` and whether `first_per_key` has ``kept`` it."""
+    counted = with_group_totals(rows, keys, "src_seq", n_copies=F.count("*"), _first=F.min("src_seq"))
+    kept = F.col("src_seq") == F.col("_first")
     return counted.where(F.col("n_copies") > 1).select(*rows.columns, "n_copies", kept.alias("kept"))
 
 
@@ -67,9 +52,8 @@ def summarize_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], pick: Callable[[str], Column]) -> DataFrame:
     # One aggregate per column instead of one over a struct keeps numeric rows in Spark's hash aggregate.
-    picked = [pick(name).alias(f"_{name}") for name in rows.columns if name not in keys]
-    restored = [name if name in keys else F.col(f"_{name}").alias(name) for name in rows.columns]
-    return rows.groupBy(*keys).agg(*picked).select(*restored)
+    values = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*map(pick, values)).toDF(*keys, *values).select(*rows.columns)
 
 
 def _varies(name: str) -> Column:

@@ -1,62 +1,64 @@
-"""Joins that Spark has no single call for: salted, null-safe, by calendar and as-of."""
+"""Joins that Spark has no single call for: skew-proof, null-safe, by calendar and as-of."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 32
+from closebell.workspace import broadcast_limit, estimated_bytes
+
+SALTS = 64
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join in which null matches null. Each key column appears once in the result."""
+    """An inner or left equi-join in which null matches null. Each key column appears once in the result."""
     twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), matches, how)
-    if how == "full":
-        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
-    return joined.drop(*twins.values())
-
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    used_salts: str | None = None,
-) -> DataFrame:
-    """Join ``rows``, where one key may dominate, to a ``lookup`` with few rows per key.
-
-    The rows of a key are spread over `SALTS` tasks and the lookup is copied to each. Both sides reach
-    the join straight from a shuffle, so adaptive execution can split further what is still too large.
-    A lookup that Spark measures as small is broadcast instead. Null keys match each other.
+    matches = [F.equal_null(key, twin) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, where one key may dominate, to a ``lookup`` with one row per key.
+
+    A lookup within Spark's broadcast limit needs no shuffle. Beyond it, each key's rows are salted over
+    `SALTS` tasks and the lookup is copied to each. Both sides then reach the join straight from a shuffle,
+    so adaptive execution can split further whatever is still too large.
 
     Args:
         spread_by: A column of ``rows`` that varies within a key. The salt is its hash, not a random
             number, so a retried task sends each row to the same place.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        used_salts: A column of ``lookup`` made by `salts_in_use`, to copy a row only where it is needed.
     """
-    salts = F.sequence(F.lit(0), F.lit(SALTS - 1))
-    if used_salts:
-        needed = F.filter(salts, lambda salt: F.bit_get(used_salts, salt) == 1)
-        copies = lookup.withColumn("_salt", F.explode(needed)).drop(used_salts)
+    if _is_small(lookup):
+        joined = rows.join(lookup, key, how)
     else:
-        copies = lookup.withColumn("_salt", F.explode(salts))
-    return null_safe_join(rows.withColumn("_salt", _salt(spread_by)), copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def salts_in_use(spread_by: str) -> Column:
-    """Aggregate: a bit mask of the salts that `salted_join` gives to a group's rows."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by)))
+        copies = lookup.withColumn("_salt", F.explode(_all_salts()))
+        joined = rows.withColumn("_salt", _salt(spread_by)).join(copies, [key, "_salt"], how).drop("_salt")
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Column) -> DataFrame:
     """Add aggregates of its group to every row, like a window but with no group confined to one task."""
     named = [total.alias(name) for name, total in totals.items()]
-    groups = rows.groupBy(*keys).agg(*named, salts_in_use(spread_by).alias("_salts"))
-    return salted_join(rows, groups, keys, spread_by, used_salts="_salts")
+    return join_back(rows, rows.groupBy(*keys).agg(*named, salts_in_use(spread_by)), keys, spread_by)
+
+
+def salts_in_use(spread_by: str) -> Column:
+    """Aggregate: the column ``salts`` that `join_back` needs, a bit mask of the salts of a group's rows."""
+    return F.bit_or(F.call_function("shiftleft", F.expr("1L"), _salt(spread_by))).alias("salts")
+
+
+def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner-join rows to aggregates of their own groups, which include `salts_in_use`. Null keys match.
+
+    This salts like `skew_join`, but copies a group's row only to the salts that its rows have. So the many
+    small groups stay small.
+    """
+    if _is_small(groups):
+        return null_safe_join(rows, groups.drop("salts"), keys)
+    needed = F.filter(_all_salts(), lambda salt: F.bit_get("salts", salt) == 1)
+    copies = groups.withColumn("_salt", F.explode(needed)).drop("salts")
+    return null_safe_join(rows.withColumn("_salt", _salt(spread_by)), copies, [*keys, "_salt"]).drop("_salt")
 
 
 def join_calendar(rows: DataFrame, calendar: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -89,5 +91,14 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, on: str, forward: bool
     return matched.where("_is_left").select(*left.columns, "_match.*")
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast these rows of its own accord."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def _salt(spread_by: str) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
+
+
+def _all_salts() -> Column:
+    return F.sequence(F.lit(0), F.lit(SALTS - 1))

@@ -12,15 +12,21 @@ def group_into_tiles(members: DataFrame, group: Sequence[str], identity: str, bl
     """Group rows so that any two members of a group meet in exactly one tile of bounded size.
 
     Each group is hashed into blocks of about ``block_size`` members, and a tile holds one block or two.
-    A small group is a single tile; a huge one becomes many that run in parallel. Rows gain ``block``: a
-    tile with one value of it compares its rows with each other, a tile with two compares across them.
-    The function applied to a tile does that as a matrix product and emits only the pairs worth keeping.
+    A small group is a single tile; a huge one becomes many that run in parallel. Rows gain ``on_left`` and
+    ``on_right``, both true in a tile of one block. The function applied to a tile compares its left rows with
+    its right rows as a matrix product, and emits only the pairs worth keeping.
     """
     sized = with_group_totals(members, group, identity, _n_blocks=F.ceil(F.count("*") / block_size))
+    block, partner = F.col("_block"), F.col("_partner")
     return (
-        sized.withColumn("block", F.pmod(F.hash(identity), F.col("_n_blocks")))
+        sized.withColumn("_block", F.pmod(F.hash(identity), F.col("_n_blocks")))
         .withColumn("_partner", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1)))
-        .withColumns({"_low": F.least("block", "_partner"), "_high": F.greatest("block", "_partner")})
-        .drop("_n_blocks", "_partner")
-        .groupBy(*group, "_low", "_high")
+        .select(
+            *members.columns,
+            F.least(block, partner).alias("_left_block"),
+            F.greatest(block, partner).alias("_right_block"),
+            (block <= partner).alias("on_left"),
+            (block >= partner).alias("on_right"),
+        )
+        .groupBy(*group, "_left_block", "_right_block")
     )

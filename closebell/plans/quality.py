@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.market.prices import repeated_prices, stack
+from closebell.market.prices import repeated_prices, stack, tally_prices
 from closebell.market.view import Market
 from closebell.operators.duplicates import repeated_rows, summarize_duplicates
 from closebell.quality import lookups, market_days, quotes
@@ -25,7 +25,8 @@ def duplicate_listings(spark: SparkSession, source: str, settings: MarketSetting
 def duplicate_prices(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
     """List every quote and rate of a repeated date and ticker, marking the one that the prices keep."""
     market = Market(spark, source, settings)
-    return repeated_prices(stack(market.quotes(), market.rates()))
+    stacked = stack(market.quotes(), market.rates())
+    return repeated_prices(stacked, tally_prices(stacked))
 
 
 def duplicate_summary(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.etl.extract import account_for_rows, extract
+from closebell.etl.extract import account_for_rows, adopt_csv_files, extract
 from closebell.etl.load import load, load_wide_table, price_rules, summarize_load
-from closebell.etl.transform import transform_prices, transform_registry
+from closebell.etl.transform import transform, transform_prices, transform_registry
 from closebell.market.prices import with_accumulated_factors
 from closebell.market.view import Market
 from closebell.operators.ordering import with_position
@@ -14,7 +14,7 @@ from closebell.schemas import REGISTRY, REPORTED_PRICES
 from closebell.settings import BRAZIL, MarketSettings
 from closebell.sources.staging import read_csv, write_csv
 from closebell.sources.warehouse import Warehouse
-from closebell.workspace import output_folder, run_together
+from closebell.workspace import output_folder
 
 
 def stage_rates(
@@ -114,16 +114,32 @@ def run_etl(
     """
     folder = output_folder(spark, output)
     staging = extract(Market(spark, source, settings), folder, strict=strict)
-    registry, prices = run_together(
-        spark,
-        lambda: transform_registry(staging, folder),
-        lambda: transform_prices(staging, folder, settings.benchmark),
-    )
     warehouse = Warehouse(spark, warehouse_folder or f"{folder}/warehouse", database)
+    registry, prices = transform(staging, folder, settings.benchmark)
     published = load(warehouse, registry, prices, folder, settings.benchmark, registry_table, prices_table, strict)
     return summarize_load(published)
 
 
+def load_csv_files(
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    output: str | None = None,
+    database: str | None = None,
+    rates: str = "rates.csv",
+    listings: str = "listings.csv",
+    profiles: str = "profiles.csv",
+    quotes: str = "quotes.csv",
+) -> DataFrame:
+    """Transform and load four CSV files in ``source`` that another tool extracted, and summarise the result."""
+    folder = output_folder(spark, output)
+    names = {"rates": rates, "listings": listings, "profiles": profiles, "quotes": quotes}
+    staging = adopt_csv_files(spark, {dataset: f"{source}/{name}" for dataset, name in names.items()}, folder)
+    warehouse = Warehouse(spark, f"{folder}/warehouse", database)
+    registry, prices = transform(staging, folder, settings.benchmark)
+    return summarize_load(load(warehouse, registry, prices, folder, settings.benchmark))
+
+
 def market_wide_view(
     spark: SparkSession,
     source: str,

@@ -5,6 +5,7 @@ results of the files ``a`` and ``b`` available to it. The statements assume the
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
@@ -12,19 +13,22 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def has_statement(name: str) -> bool:
     """Whether a result of this name is stated in SQL."""
-    return files(__name__).joinpath(f"{name}.sql").is_file()
+    return name in _statements()
 
 
 def statement(name: str) -> str:
     """One self-contained query for the named result."""
-    definitions = ",\n".join(f"{part} AS (\n{_text(part)})" for part in _with_dependencies(name))
+    definitions = ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in _with_dependencies(name))
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
-def _text(name: str) -> str:
-    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+@cache
+def _statements() -> dict[str, str]:
+    plans = files("closebell.plans")
+    paths = [*(plans / "sql").iterdir(), *(plans / "steps" / "sql").iterdir()]
+    return {path.name.removesuffix(".sql"): path.read_text("utf-8") for path in paths if path.name.endswith(".sql")}
 
 
 def _with_dependencies(name: str) -> list[str]:
-    used = [part.strip() for line in _USES.findall(_text(name)) for part in line.split(",")]
+    used = [part.strip() for line in _USES.findall(_statements()[name]) for part in line.split(",")]
     return list(dict.fromkeys([*(needed for part in used for needed in _with_dependencies(part)), name]))

@@ -1,12 +1,12 @@
 """Upserts and deletes on plain Parquet, for deployments without a transactional table format.
 
 A table is a folder of numbered versions. Each is a ``snapshot`` of all rows or just the ``changes`` of one
-merge, so a merge writes what it changes and not the table. A version counts once Spark has marked its
-write complete, and no complete version is ever touched again: a merge that stops half-way leaves the
-table as it was. A table has one writer at a time.
+merge, so a merge costs as much as it brings and not as much as the table. A version counts once Spark has
+marked its write complete, and no complete version is ever touched again: a merge that stops half-way leaves
+the table as it was. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +16,15 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from closebell.operators.duplicates import last_per_key
 from closebell.operators.joins import null_safe_join
 from closebell.sources.files import exists, list_names
+from closebell.workspace import broadcast_limit, estimated_bytes
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _BOOKKEEPING = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
 
+# Roughly how much more room rows take in memory than in Parquet files.
+_EXPANSION = 10
+
 
 class _Version(NamedTuple):
     number: int
@@ -28,21 +32,30 @@ class _Version(NamedTuple):
 
 
 class KeyedTable:
-    """A table with one row per key, in which the newest version of a key counts.
+    """A table with one row per key.
 
     Args:
         schema: The table's columns, as a schema or in DDL.
-        keys: Files are sorted by these, so a filter on the first skips most of what it doesn't need.
-        compact_after: Readers never have to resolve more than this many sets of changes.
+        keys: Files are sorted by the first, so a filter on it skips most of what it doesn't need.
+        combine: Reduces the stored and incoming rows of each key to one, in any order and grouping. Without
+            it, an incoming row replaces the stored one.
+        compact_after: Readers never have to fold in more than this many sets of changes.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        compact_after: int = 16,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.combine = combine
         self.compact_after = compact_after
 
     def version(self) -> int | None:
@@ -51,23 +64,25 @@ class KeyedTable:
         return live[-1].number if live else None
 
     def read(self) -> DataFrame:
-        """The current rows. The snapshot is only filtered by the changed keys, never aggregated."""
+        """The current rows. While the changed keys are few enough to broadcast, the rest isn't shuffled."""
         live = self._live_versions()
-        rows = self._scan(live[:1])
-        if len(live) > 1:
-            changes = self._scan(live[1:])
-            untouched = null_safe_join(rows, changes.select(*self.keys), self.keys, "left_anti")
-            rows = untouched.unionByName(self._newest(changes, len(live) - 1))
-        return self._visible(rows)
+        changes = self._scan(live[1:])
+        if len(live) < 2 or estimated_bytes(changes) * _EXPANSION > broadcast_limit(self.spark):
+            return self._resolve(self._scan(live), len(live))
+        snapshot, changed_keys = self._scan(live[:1]), changes.select(*self.keys)
+        if self.combine:
+            changes = changes.unionByName(null_safe_join(snapshot, changed_keys, self.keys, "left_semi"))
+        untouched = null_safe_join(snapshot, changed_keys, self.keys, "left_anti")
+        return self._resolve(untouched, 1).unionByName(self._resolve(changes, len(live)))
 
     def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
-        """The current rows that match ``wanted``, whose columns are some or all of the keys.
+        """The current rows that match ``wanted``, whose columns are some or all of the keys, partitioned by those.
 
         ``within`` is a condition on keys that all wanted rows meet. It lets the scan skip data.
         """
         live = self._live_versions()
         rows = self._scan(live) if within is None else self._scan(live).where(within)
-        return self._visible(self._newest(rows.join(wanted, wanted.columns, "left_semi"), len(live)))
+        return self._resolve(rows.join(wanted, wanted.columns, "left_semi").repartition(*wanted.columns), len(live))
 
     def written_in(self, version: int) -> DataFrame:
         """The keys that a version inserted, changed or deleted."""
@@ -76,7 +91,7 @@ class KeyedTable:
         return self._scan([_Version(version, path)]).select(*self.keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert rows, unique on the keys, or replace the stored ones, all or none.
+        """Merge in rows that are unique on the keys, all or none.
 
         A stream passes its batch number as ``version``; a batch that is replayed is then written once.
         """
@@ -84,15 +99,18 @@ class KeyedTable:
 
     def restate(self, stale: DataFrame, fresh: DataFrame, version: int | None = None) -> None:
         """Put ``fresh`` in the place of the stored rows ``stale``, writing only the differences."""
+        if self.combine:
+            raise ValueError("Rows that combine with the stored ones cannot replace or delete them.")
+        if self.version() is None:
+            self.upsert(fresh, version)
+            return
         values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-        paired = null_safe_join(
-            fresh.select(*self.keys, values.alias("_fresh")),
-            stale.select(*self.keys, values.alias("_stale")),
-            self.keys,
-            "full",
+        sides = fresh.select(*self.keys, values.alias("_fresh")).unionByName(
+            stale.select(*self.keys, values.alias("_stale")), allowMissingColumns=True
         )
-        differing = paired.where(~F.col("_fresh").eqNullSafe(F.col("_stale")))
-        self._commit(differing.select(*self.keys, "_fresh.*", F.col("_fresh").isNull().alias("_deleted")), version)
+        paired = sides.groupBy(*self.keys).agg(F.max("_fresh").alias("_fresh"), F.max("_stale").alias("_stale"))
+        differing = paired.where(~F.equal_null("_fresh", "_stale"))
+        self._commit(differing.select(*self.keys, "_fresh.*", F.isnull("_fresh").alias("_deleted")), version)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot."""
@@ -120,7 +138,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = self._path(version, kind)
         stored = rows.select(*self.schema.names, "_deleted", F.lit(version).cast("long").alias("_version"))
-        stored.sortWithinPartitions(*self.keys).write.mode("overwrite").parquet(path)
+        stored.sortWithinPartitions(self.keys[0]).write.mode("overwrite").parquet(path)
         if not self._is_complete(path):
             raise RuntimeError(f"{path} has no _SUCCESS marker; the table needs a committer that writes one.")
 
@@ -139,11 +157,13 @@ class KeyedTable:
         stored = StructType([*self.schema, *_BOOKKEEPING])
         return self.spark.read.schema(stored).parquet(*(version.path for version in versions))
 
-    def _newest(self, rows: DataFrame, n_versions: int) -> DataFrame:
-        return last_per_key(rows, self.keys, "_version") if n_versions > 1 else rows
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_deleted")).select(*self.schema.names)
+    def _resolve(self, rows: DataFrame, n_versions: int) -> DataFrame:
+        """One current row per key from the rows of so many versions."""
+        if n_versions > 1 and self.combine:
+            rows = self.combine(rows.select(*self.schema.names))
+        elif n_versions > 1:
+            rows = last_per_key(rows, self.keys, "_version").where("NOT _deleted")
+        return rows.select(*self.schema.names)
 
     def _path(self, version: int, kind: str) -> str:
         return f"{self.folder}/{version:012d}-{kind}"

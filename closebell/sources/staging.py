@@ -18,9 +18,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _ROWS_PER_FILE = 4_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a folder of CSV files with headers in place of the last one. Nothing is shuffled."""
-    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
+def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV files with headers, by default in place of the last one. Nothing is shuffled."""
+    rows.write.mode(mode).options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = "\n") -> DataFrame:
@@ -28,10 +28,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str |
 
     With ``line_end=None``, each file's own line ending is detected.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT)
+    # Left unset, the parser would take the NUL character for an escape and drop it.
+    reader = spark.read.schema(schema).options(**_DIALECT, charToEscapeQuoteEscaping='"')
     rows = reader.csv(path, multiLine=True, lineSep=line_end, enforceSchema=False, mode="FAILFAST")
     texts = [column.name for column in schema if isinstance(column.dataType, StringType)]
-    return rows.withColumns({name: token_to_null(F.col(name)) for name in texts})
+    return rows.withColumns({name: token_to_null(name) for name in texts})
 
 
 def read_unnumbered_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:

@@ -23,7 +23,7 @@ class LatestQuotes(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         merge_revisions(self.quotes, batch.where(malformed_revision().isNull()), batch_id)
-        tickers = self.quotes.written_in(batch_id).select("ticker")
+        tickers = self.quotes.written_in(batch_id).select("ticker").distinct()
         latest = [F.max_by(name, "date").alias(name) for name in ("date", "close", "volume", "revision_id")]
         fresh = standing(self.quotes.lookup(tickers)).groupBy("ticker").agg(*latest, F.count("*").alias("n_live_days"))
         self.board.restate(self.board.lookup(tickers), fresh, batch_id)

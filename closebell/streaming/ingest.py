@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from closebell.functions.numbers import nan_to_null
 from closebell.market.quotes import QUOTE_KEY, lacks_key, only_listed, select_quotes
 from closebell.market.view import Market
-from closebell.merges.quotes import with_stored
 from closebell.sources.files import write_report
 from closebell.sources.keyed_table import KeyedTable
 from closebell.streaming.job import StreamingJob
 from closebell.workspace import run_together
 
-_QUOTE_VALUES = ("src_seq", "close", "volume")
-
 
 class QuoteIngest(StreamingJob):
     """Keeps the first quote of each listed ticker and day, and counts its copies. Keyless rows are quarantined."""
@@ -21,27 +18,19 @@ class QuoteIngest(StreamingJob):
     def __init__(self, market: Market, folder: str):
         super().__init__(market, folder)
         columns = "ticker string, date date, src_seq long, close double, volume long, n_copies long"
-        self.quotes = KeyedTable(self.spark, f"{folder}/quotes", columns, QUOTE_KEY)
+        self.quotes = KeyedTable(self.spark, f"{folder}/quotes", columns, QUOTE_KEY, combine=_first_with_copies)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = select_quotes(batch, self.market.settings.start).withColumn("n_copies", F.lit(1))
         run_together(
             self.spark,
-            lambda: self.quotes.upsert(self._merged(batch), batch_id),
+            lambda: self.quotes.upsert(only_listed(_first_with_copies(arrived), self.market.listed()), batch_id),
             lambda: write_report(batch.where(lacks_key()), f"{self.folder}/quarantine/batch_id={batch_id}"),
         )
 
     def result(self) -> DataFrame:
         return self.quotes.read()
 
-    def _merged(self, batch: DataFrame) -> DataFrame:
-        first = [F.min_by(name, "src_seq").alias(name) for name in _QUOTE_VALUES]
-        days = select_quotes(batch, self.market.settings.start).groupBy(*QUOTE_KEY)
-        arrived = only_listed(days.agg(*first, F.count("*").alias("n_copies")), self.market.listed())
-        stored_is_first = F.col("stored.src_seq") < F.col("src_seq")
-        kept = {name: F.when(stored_is_first, F.col("stored")[name]).otherwise(F.col(name)) for name in _QUOTE_VALUES}
-        all_copies = F.col("n_copies") + F.coalesce("stored.n_copies", F.lit(0))
-        return with_stored(arrived, self.quotes).withColumns({**kept, "n_copies": all_copies})
-
 
 class FeedHealth(StreamingJob):
     """Counts per arrival day how many rows came, how late and how incomplete. Its state is one row a day."""
@@ -79,3 +68,8 @@ class FeedHealth(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.health.read()
+
+
+def _first_with_copies(quotes: DataFrame) -> DataFrame:
+    first = [F.min_by(name, "src_seq").alias(name) for name in ("close", "volume")]
+    return quotes.groupBy(*QUOTE_KEY).agg(F.min("src_seq").alias("src_seq"), *first, F.sum("n_copies").alias("n_copies"))

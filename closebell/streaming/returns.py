@@ -10,13 +10,14 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import month_label, month_start
+from closebell.functions.dates import month_label
 from closebell.functions.numbers import comparable, factor_to_percent, is_finite, price_ratio
 from closebell.market.quotes import first_quotes, select_quotes
 from closebell.market.view import Market
 from closebell.merges.quotes import first_quotes_table, merge_first_quotes
 from closebell.sources.keyed_table import KeyedTable
 from closebell.streaming.job import StreamingJob
+from closebell.workspace import materialize_for_join
 
 
 class _ChainedMonths(StreamingJob):
@@ -26,7 +27,7 @@ class _ChainedMonths(StreamingJob):
         super().__init__(market, folder)
         self.results = results
         self.quotes = first_quotes_table(self.spark, f"{folder}/quotes")
-        summary_schema = self._summarize(self.quotes.read().withColumn("month", _month())).schema
+        summary_schema = self._summarize(self.quotes.read()).schema
         self.months = KeyedTable(self.spark, f"{folder}/months", summary_schema, ["ticker", "month"])
 
     @abstractmethod
@@ -41,12 +42,12 @@ class _ChainedMonths(StreamingJob):
         arrived = first_quotes(select_quotes(batch, self.market.settings.start), self.market.listed())
         merge_first_quotes(self.quotes, arrived, batch_id)
 
-        touched = self.quotes.written_in(batch_id).select("ticker", _month().alias("month"))
-        recent = self.quotes.read().where(F.col("date") >= touched.agg(F.min("month")).first()[0])
-        quotes = recent.withColumn("month", _month()).join(touched.distinct(), ["ticker", "month"], "left_semi")
+        months = self.quotes.written_in(batch_id).select("ticker", "month").distinct()
+        touched, measured = materialize_for_join(months, months=F.collect_set("month"))
+        quotes = self.quotes.lookup(touched, within=F.col("month").isin(measured["months"]))
         self.months.upsert(self._summarize(quotes), batch_id)
 
-        tickers = self.months.written_in(batch_id).select("ticker")
+        tickers = touched.select("ticker")
         month_before = F.lag("close").over(Window.partitionBy("ticker").orderBy("month"))
         months = self.months.lookup(tickers).withColumn("prev_close", month_before)
         self.results.restate(self.results.lookup(tickers), self.across_months(months), batch_id)
@@ -119,9 +120,5 @@ class PriceAlerts(_ChainedMonths):
         return F.when(is_finite(move) & (size > self.threshold) & (comparable(size) > self.threshold), alert)
 
 
-def _month() -> Column:
-    return month_start(F.col("date"))
-
-
 def _return_to(close: Column) -> Column:
     return price_ratio(close, F.col("prev_close")) - 1

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.dates import month_start
 from closebell.market.quotes import first_quotes, select_quotes, traded
 from closebell.market.registry import with_company
 from closebell.market.view import Market
@@ -37,7 +38,8 @@ class SectorTurnover(StreamingJob):
         span = [F.min(monday) - (length - _WEEK), F.max(monday), F.max(monday) + (length - 1)]
         first_start, last_start, last_end = self.quotes.written_in(batch_id).agg(*span).first()
         touched = F.col("window_start").between(first_start, last_start)
-        fresh = self._window_totals(self.quotes.read().where(F.col("date").between(first_start, last_end)))
+        in_reach = F.col("month").between(month_start(F.lit(first_start)), last_end)
+        fresh = self._window_totals(self.quotes.read().where(in_reach))
         self.totals.restate(self.totals.read().where(touched), fresh.where(touched), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Intermediate results, kept in shared storage so that they outlive any executor."""
+"""Intermediate results: keeping them in shared storage, where they outlive any executor, and weighing them."""
 
 import tempfile
 import uuid
@@ -8,8 +8,10 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_BYTES_PER_FIELD = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +39,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for loops that join a result with itself.
+
+    A checkpoint inherits its plan's size estimate, which such a loop squares again and again. Files have a real size.
+    """
+    folder = output_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the aggregates ``measures`` in the same pass."""
     observation = Observation()
@@ -44,6 +56,29 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+def materialize_for_join(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize_and_measure`, for flat rows that a larger table is about to be joined with.
+
+    Spark doesn't know the size of a checkpoint and would shuffle both sides. So the rows are weighed on their
+    way in, and marked for broadcast if they are within the session's limit.
+    """
+    lengths = [F.nvl(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
+    stored, measured = materialize_and_measure(rows, n_bytes=F.sum(row_bytes), **measures)
+    fits = (measured["n_bytes"] or 0) <= broadcast_limit(rows.sparkSession)
+    return (F.broadcast(stored) if fits else stored), measured
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if the session allows no broadcasts."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark's planner chooses how to join these rows. Nothing is computed."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle.
 
