@@ -4,17 +4,19 @@
 `closebell.market.corporate_actions`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import year_label, year_of
-from closebell.functions.numbers import factor_to_percent
+from closebell.functions.numbers import comparable, factor_to_percent
 from closebell.market.corporate_actions import daily_cash
 from closebell.market.quotes import by_date, month_ends, only_listed
+from closebell.market.registry import with_company
 from closebell.operators.joins import asof_join, join_calendar
 
 _MONEY = "decimal(28,6)"
 _DAYS_PER_YEAR = 365
+_TERMS = ("bought", "sold", "cost", "n_days")
 _NEWTON_STEPS = 30
 
 
@@ -47,38 +49,82 @@ def adjust_for_splits(quotes: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def with_step_events(closes: DataFrame, payments: DataFrame, splits: DataFrame) -> DataFrame:
-    """Add to each quote its ``prev_close`` and the ``cash`` and ``split_ratio`` of the step that it ends.
+    """Add to each quote the ``prev_date``, ``prev_close``, ``cash`` and ``split_ratio`` of the step that it ends.
 
     A step covers the days after the previous quote through this one, so an event on a day without a quote
     is not lost. Events after the last quote belong to no step.
     """
-    carried = [name for name in closes.columns if name not in ("ticker", "date")]
-    quotes_before = F.count("close").over(by_date().rowsBetween(Window.unboundedPreceding, -1))
-    in_order = _timeline(closes, payments, splits)
-    steps = (
-        in_order.withColumn("step", quotes_before)
-        .groupBy("ticker", "step")
-        .agg(
-            F.max("date").alias("date"),
-            *(F.max(name).alias(name) for name in carried),
-            F.coalesce(F.sum("cash"), F.lit(0.0)).alias("cash"),
-            F.coalesce(F.product("ratio"), F.lit(1.0)).alias("split_ratio"),
+    timeline = closes.unionByName(_daily_events(payments, splits), allowMissingColumns=True)
+    totals = {"paid": F.sum("amount").over(by_date()), "shares": F.product("ratio").over(by_date())}
+    paid, shares = F.coalesce("paid", F.lit(0)), F.coalesce("shares", F.lit(1.0))
+    return (
+        timeline.withColumns(totals)
+        .where(F.col("close").isNotNull())
+        .select(
+            *closes.columns,
+            F.lag("date").over(by_date()).alias("prev_date"),
+            F.lag("close").over(by_date()).alias("prev_close"),
+            (paid - F.lag(paid, 1, 0).over(by_date())).cast("double").alias("cash"),
+            F.try_divide(shares, F.lag(shares, 1, 1.0).over(by_date())).alias("split_ratio"),
         )
     )
-    return steps.where(F.col("close").isNotNull()).drop("step").withColumn("prev_close", F.lag("close").over(by_date()))
+
+
+def step_growth() -> Column:
+    """The factor by which a holding grows over a step of `with_step_events`, its cash included."""
+    return F.col("split_ratio") * (F.col("close") + F.col("cash")) / F.col("prev_close")
 
 
 def total_returns(closes: DataFrame, payments: DataFrame, splits: DataFrame) -> DataFrame:
     """Yearly returns with splits accounted for: from the price alone, and with dividends reinvested."""
-    steps = with_step_events(closes.select("ticker", "date", "close"), payments, splits)
-    ratio, close, previous = F.col("split_ratio"), F.col("close"), F.col("prev_close")
+    price_growth = F.col("split_ratio") * F.col("close") / F.col("prev_close")
+    return _yearly_steps(closes, payments, splits).agg(
+        F.count("*").alias("n_steps"),
+        factor_to_percent(F.product(price_growth)).alias("price_return_pct"),
+        factor_to_percent(F.product(step_growth())).alias("total_return_pct"),
+    )
+
+
+def holding_vs_benchmark(
+    closes: DataFrame, payments: DataFrame, splits: DataFrame, daily_rates: DataFrame
+) -> DataFrame:
+    """Each asset's yearly total return beside what the benchmark earned over the very same days.
+
+    A year's holding runs from ``held_from``, the close before its first step, through ``held_to``, its last close.
+    Comparing with the benchmark's whole year would be unfair to an asset that was listed late or left early.
+    """
+    years = _yearly_steps(closes, payments, splits).agg(
+        F.min("prev_date").alias("held_from"),
+        F.max("date").alias("held_to"),
+        factor_to_percent(F.product(step_growth())).alias("total_return_pct"),
+    )
+    index = _benchmark_index(daily_rates)
+    last_day = index.agg(F.max("date")).scalar()
+    for end in ("held_from", "held_to"):
+        dated = years.withColumn("date", F.least(end, last_day))
+        years = join_calendar(dated, index.toDF("date", f"index_{end}"), "date", "left").drop("date")
+    growth = F.try_divide(*(F.coalesce(f"index_{end}", F.lit(1.0)) for end in ("held_to", "held_from")))
+    beats = comparable(F.col("total_return_pct")) > comparable(F.col("benchmark_pct"))
+    compared = years.withColumn("benchmark_pct", factor_to_percent(growth)).withColumn("beats_benchmark", beats)
+    return compared.drop("index_held_from", "index_held_to")
+
+
+def sector_dividends(closes: DataFrame, payments: DataFrame, splits: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per year and sector, how many of its assets paid dividends and their mean and highest yield.
+
+    An asset's yield sums each payment over the close at which it could be reinvested. Unlike cash per share, that
+    depends neither on the price level nor on splits. Assets that paid nothing count with 0.
+    """
+    years = _yearly_steps(closes, payments, splits)
+    assets = years.agg((100 * F.sum(F.col("cash") / F.col("close"))).alias("yield_pct"))
     return (
-        steps.where(previous.isNotNull())
-        .groupBy("ticker", year_of(F.col("date")).alias("year"))
+        with_company(assets, registry, "sector")
+        .groupBy("year", "sector")
         .agg(
-            F.count("*").alias("n_steps"),
-            factor_to_percent(F.product(ratio * close / previous)).alias("price_return_pct"),
-            factor_to_percent(F.product(ratio * (close + F.col("cash")) / previous)).alias("total_return_pct"),
+            F.count("*").alias("n_assets"),
+            F.count_if(F.col("yield_pct") > 0).alias("n_payers"),
+            F.avg("yield_pct").alias("mean_yield_pct"),
+            F.max("yield_pct").alias("max_yield_pct"),
         )
     )
 
@@ -102,36 +148,52 @@ def holding_irr(closes: DataFrame, payments: DataFrame, splits: DataFrame, min_d
     """The yearly internal rate of return of buying one share at the first close and selling at the last.
 
     Splits multiply the shares held, and dividends are taken in cash after the same day's split. A ticker's
-    cash flows are gathered in one array, which has at most one entry per day.
+    cash flows are gathered in one array, which has one entry per day of payment and one for the sale.
     """
-    day = F.col("date")
-    quote_day = F.when(F.col("close").isNotNull(), day)
-    whole = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends = {"bought": F.min(quote_day), "sold": F.max(quote_day), "cost": F.min_by("close", quote_day)}
-    timeline = _timeline(closes.select("ticker", "date", "close"), payments, splits)
-    dated = timeline.withColumns({name: value.over(whole) for name, value in ends.items()})
-
-    per_share = F.coalesce("cash", F.lit(0.0)) + F.when(day == F.col("sold"), F.col("close")).otherwise(0.0)
-    held = dated.withColumns({"n_days": F.datediff("sold", "bought").cast("long"), "per_share": per_share}).where(
-        (day > F.col("bought")) & (day <= F.col("sold")) & (F.col("n_days") >= min_days)
+    ends = closes.groupBy("ticker").agg(
+        F.min("date").alias("bought"),
+        F.max("date").alias("sold"),
+        F.min_by("close", "date").alias("cost"),
+        F.max_by("close", "date").alias("last_close"),
     )
-    events = held.where((F.col("per_share") > 0) | F.col("ratio").isNotNull())
+    holdings = ends.withColumn("n_days", F.datediff("sold", "bought").cast("long")).where(F.col("n_days") >= min_days)
+
+    # The sale is one more event, and the only one that knows the terms of the holding.
+    sales = holdings.select("ticker", F.col("sold").alias("date"), "last_close", F.struct(*_TERMS).alias("terms"))
+    events = sales.unionByName(_daily_events(payments, splits), allowMissingColumns=True)
+    terms = F.first("terms", ignorenulls=True).over(Window.partitionBy("ticker"))
+    held = events.withColumn("terms", terms).select("*", "terms.*").where("date > bought AND date <= sold")
+
+    per_share = F.coalesce("last_close", F.col("amount").cast("double"))
     log_shares = F.coalesce(F.sum(F.log("ratio")).over(by_date()), F.lit(0.0))
     flow = F.struct(
-        (F.datediff(day, "bought") / _DAYS_PER_YEAR).alias("years"),
-        (log_shares + F.log("per_share") - F.log("cost")).alias("log_payback"),
+        (F.datediff("date", "bought") / _DAYS_PER_YEAR).alias("years"),
+        (log_shares + F.log(per_share) - F.log("cost")).alias("log_payback"),
+    )
+    receipts = held.withColumn("flow", flow).where(per_share.isNotNull())
+    flows = receipts.groupBy("ticker", "n_days").agg(F.collect_list("flow").alias("flows"))
+    return flows.select("ticker", "n_days", (100 * F.expm1(_log_rate(F.col("flows")))).alias("irr_pct"))
+
+
+def _yearly_steps(closes: DataFrame, payments: DataFrame, splits: DataFrame) -> GroupedData:
+    """The steps from each quote to the next, grouped by ticker and by the year in which they end."""
+    steps = with_step_events(closes.select("ticker", "date", "close"), payments, splits)
+    return steps.where(F.isnotnull("prev_close")).groupBy("ticker", year_of(F.col("date")).alias("year"))
+
+
+def _benchmark_index(daily_rates: DataFrame) -> DataFrame:
+    """What 1 invested before the first rate is worth on each calendar day through the last."""
+    spans = daily_rates.where(F.isnotnull("daily_variation")).select(
+        "date",
+        F.coalesce(F.date_sub(F.lead("date").over(by_date()), 1), "date").alias("until"),
+        F.product(1 + F.col("daily_variation")).over(by_date()).alias("index"),
     )
-    receipts = events.withColumn("flow", flow).where(F.col("per_share") > 0)
-    holdings = receipts.groupBy("ticker", "n_days").agg(F.collect_list("flow").alias("flows"))
-    return holdings.select("ticker", "n_days", (100 * F.expm1(_log_rate(F.col("flows")))).alias("irr_pct"))
+    return spans.select(F.explode(F.sequence("date", "until")).alias("date"), "index")
 
 
-def _timeline(closes: DataFrame, payments: DataFrame, splits: DataFrame) -> DataFrame:
-    """One row per ticker and day that has a quote, a ``cash`` payment or a split ``ratio``."""
-    cash = daily_cash(payments).select("ticker", "date", F.col("amount").cast("double").alias("cash"))
-    stacked = closes.unionByName(cash, allowMissingColumns=True).unionByName(splits, allowMissingColumns=True)
-    values = [F.max(name).alias(name) for name in stacked.columns if name not in ("ticker", "date")]
-    return stacked.repartition("ticker").groupBy("ticker", "date").agg(*values)
+def _daily_events(payments: DataFrame, splits: DataFrame) -> DataFrame:
+    """Per ticker and day, at most one row with the ``amount`` paid and one with the split ``ratio``."""
+    return daily_cash(payments).drop("n_payments").unionByName(splits, allowMissingColumns=True)
 
 
 def _log_rate(flows: Column) -> Column:

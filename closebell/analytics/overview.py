@@ -29,7 +29,8 @@ def turnover_rollup(quotes: DataFrame, registry: DataFrame) -> DataFrame:
     months = traded(quotes).groupBy("ticker", month_start(F.col("date")).alias("month"))
     per_ticker = with_company(months.agg(F.sum("traded_value").alias("traded_value")), registry, "sector", "industry")
     grains = [["month", "sector", "industry"], ["month", "sector"], ["month"]]
-    grain = F.when(F.grouping("sector") == 1, "market").when(F.grouping("industry") == 1, "sector").otherwise("industry")
+    all_sectors, all_industries = F.grouping("sector") == 1, F.grouping("industry") == 1
+    grain = F.when(all_sectors, "market").when(all_industries, "sector").otherwise("industry")
     totals = per_ticker.groupingSets(grains, *grains[0]).agg(
         grain.alias("grain"), F.count("*").alias("n_tickers"), F.sum("traded_value").alias("traded_value")
     )

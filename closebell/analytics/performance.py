@@ -130,7 +130,9 @@ def winning_streaks(months: DataFrame) -> DataFrame:
     # The month number and the count of wins rise together exactly while a streak lasts.
     labelled = months.withColumn("streak", F.when(win, month_number(F.col("month")) - wins_so_far))
     streaks = labelled.groupBy("ticker", "streak").agg(
-        F.count("*").alias("n_months"), F.count_if(win).alias("length"), F.min(F.when(win, F.col("month"))).alias("start")
+        F.count("*").alias("n_months"),
+        F.count_if(win).alias("length"),
+        F.min(F.when(win, F.col("month"))).alias("start"),
     )
     return streaks.groupBy("ticker").agg(
         F.sum("n_months").alias("n_months"),
@@ -151,7 +153,7 @@ def excess_curve(asset_prices: DataFrame, benchmark_prices: DataFrame) -> DataFr
     spans = known.withColumn("until", F.coalesce(F.date_sub(next_rate, 1), year_end))
     every_day = spans.select(F.explode(F.sequence("date", "until")).alias("date"), "benchmark_pct")
 
-    assets = asset_prices.select("ticker", "date", finite_or_null(F.col("year_accumulated_variation")).alias("asset_pct"))
+    assets = asset_prices.withColumn("asset_pct", finite_or_null(F.col("year_accumulated_variation")))
     asset, benchmark = F.col("asset_pct"), F.col("benchmark_pct")
     return join_calendar(assets, every_day, "date", "left").select(
         "ticker",

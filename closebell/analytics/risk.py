@@ -147,7 +147,8 @@ def value_at_risk(returns: DataFrame, one_day_in: int = 20) -> DataFrame:
     ranked = returns.withColumn("year", year_of(F.col("date"))).withColumns(
         {"place": F.row_number().over(worst_first), "n_days": F.count("*").over(whole_year)}
     )
-    tail = ranked.where((F.col("n_days") >= MIN_DAYS_PER_YEAR) & (F.col("place") <= F.ceil(F.col("n_days") / one_day_in)))
+    n_days = F.col("n_days")
+    tail = ranked.where((n_days >= MIN_DAYS_PER_YEAR) & (F.col("place") <= F.ceil(n_days / one_day_in)))
     threshold = F.max("daily_return")
     return tail.groupBy("ticker", "year", "n_days").agg(
         (-100 * threshold).alias("var_pct"),

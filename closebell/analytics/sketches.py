@@ -39,7 +39,8 @@ def active_tickers(activity: DataFrame) -> DataFrame:
     day = F.col("date")
     labels = F.array(day_label(day), month_label(day), year_label(day), F.lit("all"))
     periods = activity.withColumn("period", F.explode(labels)).groupBy("period")
-    return periods.agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("n_tickers"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("tickers"))
+    return periods.agg(F.sum("n_rows").alias("n_rows"), estimate.alias("n_tickers"))
 
 
 def heavy_tickers(quotes_raw: DataFrame, share: float = 0.015) -> DataFrame:

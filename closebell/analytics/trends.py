@@ -81,7 +81,7 @@ def moving_average_crossovers(closes: DataFrame, short: int = 20, long: int = 50
         .where(F.abs(lead) > _LEVEL_AVERAGES)
         .withColumn("direction", F.when(lead > 0, "up").otherwise("down"))
     )
-    crossings = sides.withColumn("before", F.lag("direction").over(by_date())).where(F.col("direction") != F.col("before"))
+    crossings = sides.withColumn("turned", F.col("direction") != F.lag("direction").over(by_date())).where("turned")
     return crossings.select("ticker", "date", "direction", "close", "short_average", "long_average")
 
 

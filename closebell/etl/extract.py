@@ -6,14 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.market.profiles import failed_lookups
+from closebell.market.profiles import answered_lookups, failed_lookups
 from closebell.market.rates import undated_rates
 from closebell.market.view import Market
 from closebell.operators.validation import RejectedRowsError
 from closebell.schemas import STAGED
 from closebell.sources.files import write_report
 from closebell.sources.staging import StagingArea, read_unnumbered_csv
-from closebell.workspace import run_together
+from closebell.workspace import materialize, run_together
 
 
 def staging_area(spark: SparkSession, folder: str) -> StagingArea:
@@ -27,17 +27,10 @@ def extract(market: Market, folder: str, datasets: Sequence[str] = tuple(STAGED)
     Raises:
         RejectedRowsError: If ``strict`` and a rate has no readable date. Nothing has been written by then.
     """
-    staging = staging_area(market.spark, folder)
-    writes = [partial(_stage, market, staging, name) for name in datasets]
-    if "rates" in datasets:
-        undated = undated_rates(market.feed("rates_raw"))
-        if strict and (n_undated := undated.count()):
-            raise RejectedRowsError(f"{n_undated} rates have no readable date.")
-        writes.append(partial(write_report, undated, f"{folder}/quarantine/rates"))
-    if "profiles" in datasets:
-        writes.append(lambda: write_report(failed_lookups(market.lookups()), f"{folder}/reports/failed_lookups"))
-    run_together(market.spark, *writes)
-    return staging
+    if strict and "rates" in datasets and (n_undated := undated_rates(market.feed("rates_raw")).count()):
+        raise RejectedRowsError(f"{n_undated} rates have no readable date.")
+    run_together(market.spark, *(partial(_stage, market, folder, dataset) for dataset in datasets))
+    return staging_area(market.spark, folder)
 
 
 def adopt_csv_files(spark: SparkSession, files: Mapping[str, str], folder: str) -> StagingArea:
@@ -50,11 +43,20 @@ def adopt_csv_files(spark: SparkSession, files: Mapping[str, str], folder: str)
 
 def account_for_rows(market: Market, staging: StagingArea) -> DataFrame:
     """One row per dataset that sets the size of its raw feed against what the staged files hold."""
-    return reduce(DataFrame.unionByName, (_account(name, market.feed(f"{name}_raw"), staging.read(name)) for name in STAGED))
-
-
-def _stage(market: Market, staging: StagingArea, dataset: str) -> None:
-    staging.write(dataset, market.dataset(dataset))
+    accounts = [_account(name, market.feed(f"{name}_raw"), staging.read(name)) for name in STAGED]
+    return reduce(DataFrame.unionByName, accounts)
+
+
+def _stage(market: Market, folder: str, dataset: str) -> None:
+    if dataset == "profiles":
+        lookups = materialize(market.lookups())
+        write_report(failed_lookups(lookups), f"{folder}/reports/failed_lookups")
+        rows = answered_lookups(lookups)
+    else:
+        rows = market.dataset(dataset)
+    if dataset == "rates":
+        write_report(undated_rates(market.feed("rates_raw")), f"{folder}/quarantine/rates")
+    staging_area(market.spark, folder).write(dataset, rows)
 
 
 def _account(dataset: str, raw: DataFrame, staged: DataFrame) -> DataFrame:

@@ -49,23 +49,25 @@ def load(
         RejectedRowsError: If ``strict`` and any row lacks a required value.
     """
     spark = warehouse.spark
-    checked = TableRules(REGISTRY).with_reason(registry), price_rules(benchmark).with_reason(with_accumulated_factors(prices))
-    (registry, in_registry), (prices, in_prices) = run_together(
-        spark, *(partial(materialize_and_measure, rows, n_rejected=F.count("reason")) for rows in checked)
+    registry = TableRules(REGISTRY).with_reason(registry)
+    prices = price_rules(benchmark).with_reason(with_accumulated_factors(prices))
+    (registry, n_bad_listings), (prices, n_bad_prices) = run_together(
+        spark, partial(_count_rejected, registry), partial(_count_rejected, prices)
     )
-    if strict and (in_registry["n_rejected"] or in_prices["n_rejected"]):
-        raise RejectedRowsError(
-            f"{in_registry['n_rejected']} registry rows and {in_prices['n_rejected']} price rows lack a required value."
-        )
-    (registry, bad_registry), (prices, bad_prices) = run_together(
+    if strict and (n_bad_listings or n_bad_prices):
+        raise RejectedRowsError(f"{n_bad_listings} registry rows and {n_bad_prices} price rows lack a required value.")
+
+    (registry, quarantined_registry), (prices, quarantined_prices) = run_together(
         spark,
         partial(_publish, warehouse, registry_table, registry, REGISTRY, [], f"{folder}/quarantine/registry"),
         partial(_publish, warehouse, prices_table, prices, PRICES, ["year"], f"{folder}/quarantine/prices"),
     )
-    return Published(registry, prices, bad_registry, bad_prices)
+    return Published(registry, prices, quarantined_registry, quarantined_prices)
 
 
-def load_wide_table(warehouse: Warehouse, table: str, registry: DataFrame, prices: DataFrame, benchmark: str) -> DataFrame:
+def load_wide_table(
+    warehouse: Warehouse, table: str, registry: DataFrame, prices: DataFrame, benchmark: str
+) -> DataFrame:
     """Replace the table that shows every publishable price row with its company, and return it as read back."""
     publishable = price_rules(benchmark).with_reason(with_accumulated_factors(prices)).where(F.col("reason").isNull())
     warehouse.replace(table, publishable.join(registry, "ticker", "left"), MARKET_WIDE, ["year"])
@@ -89,10 +91,16 @@ def summarize_load(published: Published) -> DataFrame:
         )
     )
     companies = published.registry.select("ticker", F.lit(True).alias("in_registry"), "name", "sector")
-    summary = companies.join(histories, "ticker", "full").fillna({"in_registry": False, "n_prices": 0, "n_quarantined": 0})
+    if_absent = {"in_registry": False, "n_prices": 0, "n_quarantined": 0}
+    summary = companies.join(histories, "ticker", "full").fillna(if_absent)
     return summary.where(F.col("in_registry") | (F.col("n_prices") > 0))
 
 
+def _count_rejected(checked: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = materialize_and_measure(checked, n_rejected=F.count("reason"))
+    return stored, measured["n_rejected"]
+
+
 def _publish(
     warehouse: Warehouse, table: str, checked: DataFrame, schema: StructType, partition_by: list[str], quarantine: str
 ) -> tuple[DataFrame, DataFrame]:

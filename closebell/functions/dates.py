@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 _DAY_MONTH_YEAR = r"\A *(\d{1,2})/(\d{1,2})/(\d{4}) *\z"
 _LEADING_ISO_DATE = r"\A\d{4}-\d{2}-\d{2}"
+_SATURDAY = 5
 
 
 def parse_dmy_date(text: Column) -> Column:
@@ -42,6 +43,11 @@ def calendar_parts(day: Column) -> dict[str, Column]:
     return {"year": year_of(day), "month": F.month(day).cast("long"), "day": F.dayofmonth(day).cast("long")}
 
 
+def is_weekend(day: Column) -> Column:
+    """Whether the date is a Saturday or a Sunday."""
+    return F.weekday(day) >= _SATURDAY
+
+
 def month_start(day: Column) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

@@ -53,8 +53,11 @@ def _whole_object(payload: Column, object_type: DataType, marker_key: str) -> Co
 
 def _last_of_each_key(entries: Column) -> Column:
     keys = entries["key"]
-    last_only = F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]))
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_only)
+
+    def is_last(entry: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
+
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
 
 
 def _type_of(tagged_value: Column) -> Column:

@@ -81,7 +81,9 @@ def with_returns(rows: DataFrame, benchmark: str | None = None) -> DataFrame:
 
     ratio = price_ratio(F.col("close"), F.col("prev_close"))
     variation = F.col("daily_variation")
-    own_variation = ratio - 1 if benchmark is None else F.when(F.col("ticker") == benchmark, variation).otherwise(ratio - 1)
+    own_variation = ratio - 1
+    if benchmark is not None:
+        own_variation = F.when(F.col("ticker") == benchmark, variation).otherwise(own_variation)
     accumulated = {"month_accumulated_variation": this_month, "year_accumulated_variation": this_year}
     growth = {
         name: F.product(1 + variation).over(period.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.payloads import object_fields
-from closebell.functions.text import token_to_null
+from closebell.functions.text import evaluated_once, token_to_null
 from closebell.operators.duplicates import last_per_key
 from closebell.operators.joins import asof_join
 from closebell.operators.ordering import collapse_versions
@@ -25,7 +25,7 @@ _PAYLOAD_KEYS = {
 
 
 def parse_lookups(profiles_raw: DataFrame, verbatim: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per lookup with its profile columns and whether it was ``answered``.
+    """One row per lookup with its profile columns and whether it was ``answered``. Only failures keep their payload.
 
     A lookup is answered if its payload is one complete JSON object. ``ticker`` is the symbol in the answer,
     which for a renamed instrument differs from ``requested_ticker``. Null tokens become null, except in the
@@ -33,11 +33,11 @@ def parse_lookups(profiles_raw: DataFrame, verbatim: Mapping[str, str] | None =
     """
     verbatim = verbatim or {}
     parsed = object_fields(F.col("payload"), [*_PAYLOAD_KEYS.values(), *verbatim.values()])
-    # Generating the answer keeps Catalyst from copying the parser into every later filter.
-    answers = profiles_raw.withColumn("answer", F.explode(F.array(parsed)))
+    answers = profiles_raw.withColumn("answer", evaluated_once(parsed))
     fields = {name: token_to_null(f"answer.{key}") for name, key in _PAYLOAD_KEYS.items()}
     extras = {name: F.col("answer")[key] for name, key in verbatim.items()}
-    return answers.withColumns({"answered": F.isnotnull("answer"), **fields, **extras}).drop("answer")
+    outcome = {"answered": F.isnotnull("answer"), "payload": F.when(F.isnull("answer"), F.col("payload"))}
+    return answers.withColumns({**outcome, **fields, **extras}).drop("answer")
 
 
 def answered_lookups(lookups: DataFrame) -> DataFrame:

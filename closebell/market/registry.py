@@ -18,7 +18,8 @@ def build_registry(listings: DataFrame, profiles: DataFrame) -> DataFrame:
     and is caught when the registry is validated.
     """
     companies = first_per_key(profiles.select("src_seq", "ticker", *COMPANY_FIELDS), ["ticker"]).drop("src_seq")
-    return first_per_key(listings, ["ticker"]).join(companies, "ticker", "left").select(*LISTING_FIELDS, *COMPANY_FIELDS)
+    instruments = first_per_key(listings, ["ticker"])
+    return instruments.join(companies, "ticker", "left").select(*LISTING_FIELDS, *COMPANY_FIELDS)
 
 
 def enrich_listings(listings: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def instrument_lineage(listings: DataFrame, profiles: DataFrame) -> DataFrame:
     # Linking each holder of a code to the smallest one connects them all without forming pairs.
     same_code = with_group_totals(codes, ["isin"], "ticker", other=F.min("ticker")).select("ticker", "other")
     redirects = profiles.select("ticker", F.col("requested_ticker").alias("other"))
-    redirects = redirects.where(F.col("ticker") != F.col("other")).distinct()
+    redirects = materialize(redirects.where(F.col("ticker") != F.col("other")).distinct())
     renamed = skew_join(redirects, tickers, "ticker", "other", "left_semi")
 
     linked = connected_components(same_code.unionByName(renamed)).toDF("ticker", "family")

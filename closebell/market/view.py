@@ -17,7 +17,7 @@ from closebell.sources.history_files import readable_history
 
 @dataclass(frozen=True)
 class Market:
-    """The inputs of every analysis. Each method returns a plan and computes nothing."""
+    """The inputs of every analysis. Each method returns a plan over the raw feeds; nothing is stored."""
 
     spark: SparkSession
     source: str
@@ -95,13 +95,15 @@ class Market:
         daily = self.daily_rates().withColumn("close", F.lit(None).cast("double"))
         return prices.with_returns(daily, self.settings.benchmark)
 
+    def daily_rows(self) -> DataFrame:
+        """Daily quotes and rates together, one row per date and ticker."""
+        stacked = prices.stack(self.daily_quotes(), self.daily_rates())
+        # Only if the benchmark's name ends like a ticker can a listed one bear it and clash with its rows.
+        return prices.first_prices(stacked) if self.settings.benchmark.endswith(self.settings.suffix) else stacked
+
     def dated_prices(self) -> DataFrame:
         """The rows of the prices table, with ``date`` still a date."""
-        daily = prices.stack(self.daily_quotes(), self.daily_rates())
-        if self.settings.benchmark.endswith(self.settings.suffix):
-            # Only then can a listed ticker bear the benchmark's name and clash with its rows.
-            daily = prices.first_prices(daily)
-        return prices.with_returns(daily, self.settings.benchmark)
+        return prices.with_returns(self.daily_rows(), self.settings.benchmark)
 
     def prices(self) -> DataFrame:
         """The prices table of assets and benchmark."""

@@ -1,9 +1,12 @@
 """Restating stored prices after revisions, without going back to the raw quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebell.functions.numbers import factor_to_percent, price_ratio
 from closebell.market.prices import PRICE_COLUMNS, with_returns
 from closebell.market.quotes import QUOTE_KEY
 from closebell.merges.quotes import deciding_revisions, standing, with_stored
@@ -53,30 +56,42 @@ def preview_restatements(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
     ``change_kind`` is ``added``, ``removed``, ``corrected`` if the close or volume differs, or ``knock_on`` if
     only the year-to-date return does. Tickers without a revision are not computed at all.
     """
-    revised_tickers = decisions.select("ticker").distinct()
-    before = quotes.select(*QUOTE_KEY, "close", "volume").join(revised_tickers, "ticker", "left_semi")
-    after = before.join(decisions, list(QUOTE_KEY), "left_anti").unionByName(standing(decisions).select(*before.columns))
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        values = F.struct("close", "volume", F.col("year_accumulated_variation").alias("year_pct"))
-        return with_returns(rows).select(*QUOTE_KEY, values.alias(name))
+    stored = quotes.select(*QUOTE_KEY, F.struct("close", "volume").alias("old"))
+    stored = stored.join(decisions.select("ticker").distinct(), "ticker", "left_semi")
+    revised = F.when(F.col("withdrawn").isNull(), F.col("old")).when(~F.col("withdrawn"), F.struct("close", "volume"))
+    both = stored.join(decisions, list(QUOTE_KEY), "full").select(*QUOTE_KEY, "old", revised.alias("new"))
+    both = _with_year_to_date(both.where("old IS NOT NULL OR new IS NOT NULL"), ["old", "new"])
 
-    old, new = F.col("old"), F.col("new")
-    same_quote = old["close"].eqNullSafe(new["close"]) & old["volume"].eqNullSafe(new["volume"])
-    same_return = old["year_pct"].eqNullSafe(new["year_pct"]) | (F.abs(old["year_pct"] - new["year_pct"]) <= _NOTICEABLE_POINTS)
+    old, new, old_pct, new_pct = map(F.col, ("old", "new", "old_year_pct", "new_year_pct"))
+    same_return = old_pct.eqNullSafe(new_pct) | (F.abs(old_pct - new_pct) <= _NOTICEABLE_POINTS)
     kind = (
         F.when(old.isNull(), "added")
         .when(new.isNull(), "removed")
-        .when(~same_quote, "corrected")
+        .when(old != new, "corrected")
         .when(~same_return.eqNullSafe(True), "knock_on")
     )
-    both = side(before, "old").join(side(after, "new"), list(QUOTE_KEY), "full")
     return both.select(
         "ticker",
         "date",
         kind.alias("change_kind"),
         old["close"].alias("old_close"),
         new["close"].alias("new_close"),
-        old["year_pct"].alias("old_year_pct"),
-        new["year_pct"].alias("new_year_pct"),
+        old_pct,
+        new_pct,
     ).where(F.col("change_kind").isNotNull())
+
+
+def _with_year_to_date(rows: DataFrame, sides: Sequence[str]) -> DataFrame:
+    """Add ``<side>_year_pct`` as `with_returns` would find it over just the rows where that struct isn't null.
+
+    All sides share one shuffle and one sort, and need no join afterwards.
+    """
+    before = Window.partitionBy("ticker").orderBy("year", "date").rowsBetween(Window.unboundedPreceding, -1)
+    this_year = Window.partitionBy("ticker", "year").orderBy("date")
+    ratios, percents = {}, {}
+    for side in sides:
+        previous = F.last(side, ignorenulls=True).over(before)
+        ratios[f"{side}_ratio"] = price_ratio(F.col(side)["close"], previous["close"])
+        growth = F.product(f"{side}_ratio").over(this_year)
+        percents[f"{side}_year_pct"] = F.when(F.isnotnull(f"{side}_ratio"), factor_to_percent(growth))
+    return rows.withColumn("year", F.year("date")).withColumns(ratios).withColumns(percents)

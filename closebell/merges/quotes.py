@@ -18,7 +18,7 @@ _BEFORE_ANY_REVISION = -(2**63)
 
 
 def first_quotes_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Daily quotes, filed under their ``month``. Of two for one day the earlier in the feed stays, whichever came first."""
+    """Daily quotes, filed under their ``month``. Of two for one day, the one with the lower ``src_seq`` stays."""
     columns = "month date, date date, ticker string, src_seq long, close double, volume long"
     keys = ["month", *QUOTE_KEY]
     return KeyedTable(spark, folder, columns, keys, combine=lambda rows: first_per_key(rows, keys))

@@ -28,7 +28,8 @@ def unprofiled(listings: DataFrame) -> DataFrame:
 def merge_lookups(table: KeyedTable, profiles: DataFrame) -> None:
     """Let each field take the newest value that isn't null. Lookups never erase a value or add a ticker."""
     newest = [F.max(_stamped(name)).alias(name) for name in COMPANY_FIELDS]
-    delivered = profiles.groupBy("ticker").agg(F.struct(*newest, F.max("fetched_at").alias("refreshed_at")).alias("new"))
+    learned = F.struct(*newest, F.max("fetched_at").alias("refreshed_at"))
+    delivered = profiles.groupBy("ticker").agg(learned.alias("new"))
     merged = F.struct(*(F.greatest(name, f"new.{name}").alias(name) for name in _LEARNED))
     rows = table.read().join(delivered, "ticker").withColumn("merged", merged)
     table.upsert(rows.where(F.col("merged") != F.struct(*_LEARNED)).select(*LISTING_FIELDS, "merged.*"))

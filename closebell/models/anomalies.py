@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.analytics.income import with_step_events
+from closebell.analytics.income import step_growth, with_step_events
 from closebell.functions.numbers import finite_or_null, is_positive
 from closebell.market.quotes import by_date
 
@@ -30,14 +30,14 @@ def trading_signals(bars: DataFrame, payments: DataFrame, splits: DataFrame) ->
     """
     steps = with_step_events(bars.select("ticker", "date", "high", "low", "close", "volume"), payments, splits)
     high, low, volume = F.col("high"), F.col("low"), F.col("volume")
-    growth = F.col("split_ratio") * (F.col("close") + F.col("cash")) / F.col("prev_close")
     original_shares = F.try_divide(volume, F.product("split_ratio").over(by_date()))
     signals = {
-        "return": F.log(growth),
+        "return": F.log(step_growth()),
         "range": F.when(is_positive(low) & (high >= low), F.log(F.try_divide(high, low))),
         "volume": F.when(volume >= 0, F.log1p(original_shares)),
     }
-    return steps.withColumns(signals).select("ticker", "date", *(finite_or_null(F.col(name)).alias(name) for name in SIGNALS))
+    finite = [finite_or_null(F.col(name)).alias(name) for name in SIGNALS]
+    return steps.withColumns(signals).select("ticker", "date", *finite)
 
 
 def score_days(signals: DataFrame, min_days: int = 20) -> DataFrame:
@@ -50,7 +50,10 @@ def score_days(signals: DataFrame, min_days: int = 20) -> DataFrame:
     z = {name: F.col(f"{name}_z") for name in SIGNALS}
     present = [value.isNotNull().cast("int") for value in z.values()]
     n_signals = sum(present[1:], present[0])
-    extremes = [F.when(value.isNotNull(), F.struct(F.abs(value).alias("size"), F.lit(name).alias("name"))) for name, value in z.items()]
+    extremes = [
+        F.when(value.isNotNull(), F.struct(F.abs(value).alias("size"), F.lit(name).alias("name")))
+        for name, value in z.items()
+    ]
     scored = _with_correlations(_standardise(signals, min_days)).withColumn("score", F.when(n_signals > 0, _distance()))
     return scored.select(
         "ticker",

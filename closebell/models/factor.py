@@ -29,12 +29,11 @@ def factor_loadings(returns: DataFrame) -> DataFrame:
         return returns.sparkSession.createDataFrame([], "ticker string, loading double, explained_share double")
 
     factor = _leading_eigenvector(lambda directions: _scatter_product(series, calendar, directions), len(calendar))
-    loading = F.col("loading")
-    loadings, totals = materialize_and_measure(
-        series.mapInArrow(lambda batches: kernels.projections(batches, calendar, factor), "ticker string, loading double"),
-        total=F.sum(loading),
-        share=F.avg(loading * loading),
+    projected = series.mapInArrow(
+        lambda batches: kernels.projections(batches, calendar, factor), "ticker string, loading double"
     )
+    loading = F.col("loading")
+    loadings, totals = materialize_and_measure(projected, total=F.sum(loading), share=F.avg(loading * loading))
     signed = loading if totals["total"] >= 0 else -loading
     return loadings.select("ticker", signed.alias("loading"), F.lit(totals["share"]).alias("explained_share"))
 

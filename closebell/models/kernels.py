@@ -76,9 +76,9 @@ def fingerprints(
         for day in set(days.tolist()) - coordinates.keys():
             coordinates[day] = np.random.default_rng(day % 2**32).standard_normal(n_planes, dtype=np.float32)
         above = matrix @ np.array([coordinates[day] for day in days.tolist()]) > 0
-        sketches = np.packbits(above[:, :sketch_bits], axis=1)
+        sketches = [row.tobytes() for row in np.packbits(above[:, :sketch_bits], axis=1)]
         buckets = above[:, sketch_bits:].reshape(len(piece), bands, band_bits) @ (1 << np.arange(band_bits))
-        yield pa.record_batch({"ticker": piece["ticker"], "sketch": list(map(bytes, sketches)), "buckets": list(buckets)})
+        yield pa.record_batch({"ticker": piece["ticker"], "sketch": sketches, "buckets": list(buckets)})
 
 
 def close_sketches_in_tile(tile: pa.Table, max_distance: int) -> pa.Table:
@@ -106,7 +106,9 @@ def scatter_products(
     yield pa.record_batch({"direction": np.arange(total.shape[1]), "product": list(total.T.copy())})
 
 
-def projections(batches: Iterable[pa.RecordBatch], calendar: np.ndarray, factor: np.ndarray) -> Iterator[pa.RecordBatch]:
+def projections(
+    batches: Iterable[pa.RecordBatch], calendar: np.ndarray, factor: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Each series' dot product with a vector over the calendar."""
     for piece, days, matrix in matrices(batches):
         yield pa.record_batch({"ticker": piece["ticker"], "loading": matrix @ factor[np.searchsorted(calendar, days)]})

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.text import words
+from closebell.functions.text import evaluated_once, words
 from closebell.operators.duplicates import first_per_key
 from closebell.operators.joins import join_back, salts_in_use
 from closebell.workspace import materialize, materialize_and_measure
@@ -55,9 +55,8 @@ def predict_sectors(companies: DataFrame) -> DataFrame:
 
 def _mentions(companies: DataFrame) -> DataFrame:
     """One row per company and word with its count ``n``, and one for the whole text with its length."""
-    every_word = companies.select(
-        "ticker", "known_sector", F.explode(F.array(words(F.col("summary")))).alias("words")
-    ).select("ticker", "known_sector", F.size("words").alias("length"), F.explode(F.array_append("words", _WHOLE_TEXT)).alias("word"))
+    texts = companies.withColumn("words", evaluated_once(words(F.col("summary")))).withColumn("length", F.size("words"))
+    every_word = texts.withColumn("word", F.explode(F.array_append("words", _WHOLE_TEXT)))
     n = F.when(F.col("word") == _WHOLE_TEXT, F.col("length")).otherwise(1)
     return every_word.groupBy("ticker", "known_sector", "word").agg(F.sum(n).alias("n"))
 

@@ -1,6 +1,7 @@
 """Forecasting next month's volatility by a regression that is refitted every month on the past alone."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +74,7 @@ def _weights_by_month(cases: DataFrame) -> DataFrame:
     known = _PRIOR_STRENGTH * np.column_stack([np.eye(len(_PRIOR)), list(_PRIOR.values())])
     weights = []
     for month, sums in sorted(equations.collect()):
-        weights.append((month, np.linalg.solve(known[:, :-1], known[:, -1]).tolist()))
+        weights.append({"month": month, "weights": np.linalg.solve(known[:, :-1], known[:, -1])})
         known += sums
-    return cases.sparkSession.createDataFrame(weights, "month date, weights array<double>")
+    schema = pa.schema({"month": pa.date32(), "weights": pa.list_(pa.float64())})
+    return cases.sparkSession.createDataFrame(pa.Table.from_pylist(weights, schema))

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from closebell.workspace import broadcast_limit, estimated_bytes
 
-SALTS = 64
+_HOT_KEY_SALTS = 256
+
+# As many as a long has bits.
+_GROUP_SALTS = 64
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,9 +23,9 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may dominate, to a ``lookup`` with one row per key.
 
-    A lookup within Spark's broadcast limit needs no shuffle. Beyond it, each key's rows are salted over
-    `SALTS` tasks and the lookup is copied to each. Both sides then reach the join straight from a shuffle,
-    so adaptive execution can split further whatever is still too large.
+    A lookup within Spark's broadcast limit needs no shuffle. Beyond it, a pass over the key column finds the hot
+    keys. Their rows are salted over many tasks, and only their lookup rows are copied. Both sides reach the join
+    straight from a shuffle, so adaptive execution can split further whatever is still too large.
 
     Args:
         spread_by: A column of ``rows`` that varies within a key. The salt is its hash, not a random
@@ -32,8 +35,10 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how:
     if _is_small(lookup):
         joined = rows.join(lookup, key, how)
     else:
-        copies = lookup.withColumn("_salt", F.explode(_all_salts()))
-        joined = rows.withColumn("_salt", _salt(spread_by)).join(copies, [key, "_salt"], how).drop("_salt")
+        is_hot = F.isnull(key) | F.col(key).isin(_hot_keys(rows, key))
+        n_salts = F.when(is_hot, _HOT_KEY_SALTS).otherwise(1)
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        joined = rows.withColumn("_salt", _salt(spread_by, n_salts)).join(copies, [key, "_salt"], how).drop("_salt")
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
@@ -45,20 +50,21 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
 
 def salts_in_use(spread_by: str) -> Column:
     """Aggregate: the column ``salts`` that `join_back` needs, a bit mask of the salts of a group's rows."""
-    return F.bit_or(F.call_function("shiftleft", F.expr("1L"), _salt(spread_by))).alias("salts")
+    return F.bit_or(F.call_function("shiftleft", F.expr("1L"), _salt(spread_by, _GROUP_SALTS))).alias("salts")
 
 
 def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner-join rows to aggregates of their own groups, which include `salts_in_use`. Null keys match.
 
-    This salts like `skew_join`, but copies a group's row only to the salts that its rows have. So the many
-    small groups stay small.
+    Unless Spark can broadcast the groups, every row is salted, and a group is copied only to the salts that its
+    rows have. So a hot group is spread out and the many small ones stay small.
     """
     if _is_small(groups):
         return null_safe_join(rows, groups.drop("salts"), keys)
-    needed = F.filter(_all_salts(), lambda salt: F.bit_get("salts", salt) == 1)
+    needed = F.filter(F.sequence(F.lit(0), F.lit(_GROUP_SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
     copies = groups.withColumn("_salt", F.explode(needed)).drop("salts")
-    return null_safe_join(rows.withColumn("_salt", _salt(spread_by)), copies, [*keys, "_salt"]).drop("_salt")
+    salted = rows.withColumn("_salt", _salt(spread_by, _GROUP_SALTS))
+    return null_safe_join(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def join_calendar(rows: DataFrame, calendar: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -96,9 +102,12 @@ def _is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
-def _salt(spread_by: str) -> Column:
-    return F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")
+def _hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with more than one salt's share of the rows, of which there can only be as many as salts."""
+    frequent = F.call_function("approx_top_k", F.col(key), F.lit(_HOT_KEY_SALTS))
+    estimates, n_rows = rows.where(F.isnotnull(key)).agg(frequent, F.count("*")).first()
+    return [value for value, count in estimates if count * _HOT_KEY_SALTS > n_rows]
 
 
-def _all_salts() -> Column:
-    return F.sequence(F.lit(0), F.lit(SALTS - 1))
+def _salt(spread_by: str, n_salts: Column | int) -> Column:
+    return F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int")

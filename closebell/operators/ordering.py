@@ -12,15 +12,28 @@ from closebell.workspace import materialize
 _MAX_SLICES = 100_000
 
 
-def with_position(rows: DataFrame, order: Sequence[str], per_period: str | None = None) -> DataFrame:
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Shuffle rows into partitions of similar size that follow each other in ``order``."""
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SLICES:
+        return rows.repartitionByRange(_MAX_SLICES, *order)
+    return rows.repartitionByRange(*order)
+
+
+def with_position(
+    rows: DataFrame, order: Sequence[str], per_period: str | None = None, is_ranged: bool = False
+) -> DataFrame:
     """Add each row's ``position`` from 1 in a total ``order``, and ``n_positions``, the last position.
 
-    With ``per_period``, a calendar column, the count restarts for each of its values. The rows are sorted
-    in slices and each slice is shifted by the size of those before it. That table of shifts has one row
-    per slice plus one per period, which bounds its broadcast. The result's partitions stay in order.
+    The rows are sorted in slices and each slice is shifted by the size of those before it. That table of shifts
+    has one row per slice plus one per period, which bounds its broadcast. The result's partitions stay in order.
+
+    Args:
+        per_period: A calendar column for each of whose values the count restarts.
+        is_ranged: Saves a shuffle if the rows are already `in_ranges` of the order's leading columns.
     """
     group = [per_period] if per_period else []
-    sliced = _sorted_slices(rows, [*group, *order])
+    order = [*group, *order]
+    sliced = _sorted_slices(rows if is_ranged else in_ranges(rows, order), order)
     slices = Window.partitionBy(*group).orderBy("_slice")
     size = F.col("_size")
     shifts = (
@@ -45,7 +58,8 @@ def collapse_versions(rows: DataFrame, key: str, time: str, values: Sequence[str
     and ``n_observations``. Rows must be unique on a non-null ``key`` and ``time``. A key with very many
     observations is spread over several slices, and only their edges meet in one task.
     """
-    sliced = _sorted_slices(rows.select(key, time, F.struct(*values).alias("_state")), [key, time])
+    states = rows.select(key, time, F.struct(*values).alias("_state"))
+    sliced = _sorted_slices(in_ranges(states, [key, time]), [key, time])
     in_slice = Window.partitionBy(key, "_slice").orderBy(time)
     stepped = sliced.withColumns(
         {"_changed": F.col("_state") != F.lag("_state").over(in_slice), "_until": F.lead(time).over(in_slice)}
@@ -81,14 +95,10 @@ def collapse_versions(rows: DataFrame, key: str, time: str, values: Sequence[str
     )
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut rows into sorted ranges of similar size, with ``_slice`` and a ``_row_id`` consecutive within it.
+def _sorted_slices(ranges: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort each range, and add its number as ``_slice`` and a ``_row_id`` that is consecutive within it.
 
     Range bounds come from a sample, so the result is stored to give every reader the same cut.
     """
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SLICES:
-        ranges = rows.repartitionByRange(_MAX_SLICES, *order)
-    else:
-        ranges = rows.repartitionByRange(*order)
     numbering = {"_slice": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()}
     return materialize(ranges.sortWithinPartitions(*order).withColumns(numbering))

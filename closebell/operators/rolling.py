@@ -20,7 +20,8 @@ def with_rolling_moments(rows: DataFrame, value: str, order: WindowSpec, spans:
     span is a few such pieces laid end to end, whose moments combine exactly.
     """
     common = math.gcd(*spans)
-    piece = min((size for size in range(1, common + 1) if common % size == 0), key=lambda size: size + max(spans) / size)
+    divisors = [size for size in range(1, common + 1) if common % size == 0]
+    piece = min(divisors, key=lambda size: size + max(spans) / size)
     frame = order.rowsBetween(1 - piece, Window.currentRow)
     moments = F.struct(F.avg(value).over(frame).alias("mean"), F.var_pop(value).over(frame).alias("variance"))
     names = [f"_piece_{back}" for back in range(max(spans) // piece)]

@@ -36,3 +36,15 @@ def holding_irr(spark: SparkSession, source: str, settings: MarketSettings = BRA
     """Find the yearly internal rate of return of buying and holding each asset."""
     market = Market(spark, source, settings)
     return income.holding_irr(market.closes(), market.payments(), market.splits())
+
+
+def holding_vs_benchmark(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
+    """Show whether holding an asset beat the benchmark over the same days, dividends and splits included."""
+    market = Market(spark, source, settings)
+    return income.holding_vs_benchmark(market.closes(), market.payments(), market.splits(), market.daily_rates())
+
+
+def sector_dividends(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
+    """Show which sectors pay the most dividends, by their assets' yearly yield."""
+    market = Market(spark, source, settings)
+    return income.sector_dividends(market.closes(), market.payments(), market.splits(), market.registry())

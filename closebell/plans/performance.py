@@ -83,6 +83,6 @@ def _returns_in(market: Market, year: int) -> tuple[DataFrame, DataFrame]:
 
     Later quotes are cut off at the scan. Earlier ones are not, since January's first return starts from them.
     """
-    assets = market.asset_prices(until=date(year, 12, 31))
     in_year = F.year("date") == year
-    return performance.yearly_returns(assets.where(in_year)), performance.yearly_returns(market.daily_rates().where(in_year))
+    assets = market.asset_prices(until=date(year, 12, 31)).where(in_year)
+    return performance.yearly_returns(assets), performance.yearly_returns(market.daily_rates().where(in_year))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.market.prices import repeated_prices, stack, tally_prices
+from closebell.market.quotes import since
 from closebell.market.view import Market
 from closebell.operators.duplicates import repeated_rows, summarize_duplicates
-from closebell.quality import lookups, market_days, quotes
+from closebell.quality import feeds, lookups, market_days, quotes
 from closebell.schemas import STAGED_KEYS
 from closebell.settings import BRAZIL, MarketSettings
 from closebell.sources.files import write_triaged
@@ -98,3 +99,28 @@ def return_outliers(
 ) -> DataFrame:
     """Flag returns far outside their ticker's usual range, such as bad prints and unadjusted splits."""
     return quotes.return_outliers(Market(spark, source, settings).returns(), limit)
+
+
+def price_spikes(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, factor: float = 3.0) -> DataFrame:
+    """Find one-day spikes that revert at once, and suggest the close that was probably meant."""
+    return quotes.price_spikes(Market(spark, source, settings).closes(), factor)
+
+
+def split_audit(
+    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, tolerance: float = 0.1
+) -> DataFrame:
+    """Check each announced split against the closes around it, to catch inverted ratios before they are applied."""
+    market = Market(spark, source, settings)
+    return feeds.audit_splits(market.closes(), market.splits(), tolerance)
+
+
+def unmatched_tickers(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
+    """List the tickers whose quotes are dropped as unlisted, with the listed ticker that each probably means."""
+    market = Market(spark, source, settings)
+    return feeds.unmatched_tickers(since(market.feed("quotes_raw"), settings.start), market.listed(), settings.suffix)
+
+
+def missing_rate_days(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
+    """List the trading days without a usable rate, each of which makes the benchmark look easier to beat."""
+    market = Market(spark, source, settings)
+    return feeds.missing_rate_days(market.closes(), market.daily_rates())

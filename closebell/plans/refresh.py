@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from closebell.etl.extract import account_for_rows, adopt_csv_files, extract
 from closebell.etl.load import load, load_wide_table, price_rules, summarize_load
 from closebell.etl.transform import transform, transform_prices, transform_registry
-from closebell.market.prices import with_accumulated_factors
+from closebell.functions.dates import day_label
+from closebell.market.prices import with_accumulated_factors, with_returns
 from closebell.market.view import Market
-from closebell.operators.ordering import with_position
+from closebell.operators.ordering import in_ranges, with_position
 from closebell.operators.validation import TableRules
 from closebell.schemas import REGISTRY, REPORTED_PRICES
 from closebell.settings import BRAZIL, MarketSettings
@@ -158,8 +159,11 @@ def export_sorted_prices(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:
     """Export the prices as numbered CSV rows that run by ticker and date across the files, in name order."""
-    prices = Market(spark, source, settings).prices().select("ticker", "date", "close", "daily_variation")
-    numbered = with_position(prices, ["ticker", "date"]).select(F.col("position").alias("row_no"), *prices.columns)
+    # One shuffle into ranges of tickers serves both the returns and the order of the files.
+    daily = in_ranges(Market(spark, source, settings).daily_rows(), ["ticker"])
+    prices = with_returns(daily, settings.benchmark).select("ticker", "date", "close", "daily_variation")
+    ordered = with_position(prices, ["ticker", "date"], is_ranged=True).withColumn("date", day_label(F.col("date")))
+    numbered = ordered.select(F.col("position").alias("row_no"), *prices.columns)
     folder = f"{output_folder(spark, output)}/export"
     write_csv(numbered, folder)
     return read_csv(spark, folder, numbered.schema)

@@ -1,4 +1,4 @@
 SELECT ticker, date, ratio
 FROM splits_raw
-WHERE date IS NOT NULL AND ratio > 0 AND isfinite(ratio)
+WHERE ticker IS NOT NULL AND date IS NOT NULL AND ratio > 0 AND isfinite(ratio)
 QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY src_seq) = 1

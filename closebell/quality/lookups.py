@@ -13,22 +13,16 @@ def missing_profiles(listed: DataFrame, lookups: DataFrame) -> DataFrame:
     The reason is ``not_requested``, ``other_symbol`` if a lookup answered for another ticker, or ``failed``.
     """
     # Each lookup says something about two tickers: the one asked for and the one answered.
-    asked = F.struct(
-        F.col("requested_ticker").alias("ticker"), F.lit(True).alias("asked"), F.col("ticker").isNotNull().alias("named_any")
+    named = lookups.withColumn("named_any", F.isnotnull("ticker"))
+    mentions = named.select("named_any", F.posexplode(F.array("requested_ticker", "ticker")).alias("role", "ticker"))
+    asked = F.col("role") == 0
+    evidence = mentions.groupBy("ticker").agg(
+        F.count_if(asked).alias("n_lookups"),
+        F.bool_or(~asked).alias("has_profile"),
+        F.when(F.bool_or("named_any"), "other_symbol").otherwise("failed").alias("reason"),
     )
-    answered = F.struct("ticker", F.lit(False).alias("asked"), F.lit(True).alias("named_any"))
-    evidence = (
-        lookups.select(F.inline(F.array(asked, answered)))
-        .groupBy("ticker")
-        .agg(
-            F.count_if("asked").alias("n_lookups"),
-            F.bool_or(~F.col("asked")).alias("has_profile"),
-            F.bool_or("named_any").alias("named_any"),
-        )
-    )
-    reason = F.when(F.col("n_lookups").isNull(), "not_requested").when(F.col("named_any"), "other_symbol").otherwise("failed")
     missing = listed.join(evidence, "ticker", "left").where(~F.col("has_profile").eqNullSafe(True))
-    return missing.select("ticker", F.coalesce("n_lookups", F.lit(0)).alias("n_lookups"), reason.alias("reason"))
+    return missing.drop("has_profile").fillna({"n_lookups": 0, "reason": "not_requested"})
 
 
 def key_census(profiles_raw: DataFrame) -> DataFrame:

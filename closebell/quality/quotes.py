@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from closebell.functions.dates import is_weekend
 from closebell.functions.numbers import finite_or_null, is_finite, is_positive, nan_to_null
 from closebell.market.quotes import by_date, lacks_key
 
-_SATURDAY = 5
 _NO_SPREAD = 1e-12
 
 
@@ -18,7 +18,7 @@ def bar_rules() -> dict[str, Column]:
     opening, high, low, close = prices = [nan_to_null(F.col(name)) for name in ("open", "high", "low", "close")]
     return {
         "missing_key": lacks_key(),
-        "weekend": F.weekday("date") >= _SATURDAY,
+        "weekend": is_weekend(F.col("date")),
         "missing_close": close.isNull(),
         "bad_price": reduce(operator.or_, (~is_positive(price) for price in prices)),
         "out_of_range": (F.least(opening, high, close) < low) | (F.greatest(opening, close) > high),
@@ -55,7 +55,8 @@ def return_outliers(returns: DataFrame, limit: float = 10, min_returns: int = 20
     ticker = Window.partitionBy("ticker")
     distance = F.col("daily_return") - F.col("median_return")
     scored = (
-        returns.withColumns({"n_returns": F.count("*").over(ticker), "median_return": F.median("daily_return").over(ticker)})
+        returns.withColumn("n_returns", F.count("*").over(ticker))
+        .withColumn("median_return", F.median("daily_return").over(ticker))
         .withColumn("mad", F.median(F.abs(distance)).over(ticker))
         .where((F.col("n_returns") >= min_returns) & (F.col("mad") >= _NO_SPREAD))
         .withColumn("score", F.try_divide(distance, "mad"))
@@ -66,6 +67,22 @@ def return_outliers(returns: DataFrame, limit: float = 10, min_returns: int = 20
     return far_out.select("ticker", "date", "daily_return", "median_return", "mad", "score")
 
 
+def price_spikes(closes: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Closes at least ``factor`` times above, or below, both of their neighbours.
+
+    A split or a crash lasts, so only a bad print looks like this. ``suggested_close`` is the geometric mean of the
+    two neighbours.
+    """
+    close, neighbours = F.col("close"), ("prev_close", "next_close")
+    flanked = closes.withColumns(
+        {"prev_close": F.lag(close).over(by_date()), "next_close": F.lead(close).over(by_date())}
+    )
+    sticks_out = (close >= factor * F.greatest(*neighbours)) | (close * factor <= F.least(*neighbours))
+    spikes = flanked.dropna(subset=neighbours).where(sticks_out)
+    suggested = F.sqrt("prev_close") * F.sqrt("next_close")
+    return spikes.select("ticker", "date", "close", *neighbours, suggested.alias("suggested_close"))
+
+
 def reconcile_closes(quotes: DataFrame, downloaded: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per ticker, how many downloaded closes match the stored quotes, differ from them or have none to compare."""
     stored = quotes.select("ticker", "date", finite_or_null(F.col("close")).alias("stored_close"))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import parse_iso_date
 from closebell.functions.numbers import parse_number
-from closebell.functions.text import split_cells, unquote
+from closebell.functions.text import evaluated_once, split_cells, unquote
 
 HISTORY_COLUMNS = ("file_id", "line_no", "ticker", "date", "close", "volume")
 
+_WANTED = ("date", "close", "volume")
+
 
 def parse_history_lines(files: DataFrame) -> DataFrame:
     """One row per data line, with `HISTORY_COLUMNS`, and a ``reason`` and the ``rejected_text`` if unreadable.
@@ -20,7 +22,7 @@ def parse_history_lines(files: DataFrame) -> DataFrame:
     lines = F.split(F.coalesce("body", F.lit("")), r"\r?\n|\r\z")
     first_line = F.regexp_extract("body", r"\A\uFEFF?([^\n]*?)\r?(?:\n|\z)", 1)
     header = F.transform(split_cells(first_line), lambda name: F.lower(unquote(name)))
-    positions = {f"{name}_at": F.array_position("header", name).cast("int") for name in ("date", "close", "volume")}
+    positions = {f"{name}_at": F.array_position("header", name).cast("int") for name in _WANTED}
     described = (
         files.withColumn("header", header)
         .withColumns({"n_cells": F.size("header"), **positions})
@@ -37,18 +39,20 @@ def parse_history_lines(files: DataFrame) -> DataFrame:
         F.posexplode(F.when(usable, lines).otherwise(F.array(first_line))).alias("offset", "line"),
     ).where(~usable | ((F.col("offset") > 0) & (F.col("line") != "")))
 
-    # Generating the cells keeps Catalyst from splitting the line again in every expression that uses one.
-    split = numbered.withColumn("cells", F.explode(F.array(split_cells(F.col("line")))))
-    dated = split.withColumn("date", parse_iso_date(_cell("date"))).withColumn("reason", _line_problem())
-    return dated.select(
-        "file_id",
-        (F.col("offset") + 1).cast("long").alias("line_no"),
-        "ticker",
-        "date",
-        parse_number(_cell("close")).alias("close"),
-        parse_number(_cell("volume")).alias("volume"),
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("line")).alias("rejected_text"),
+    cells = numbered.withColumn("cells", split_cells(F.col("line"))).withColumns(
+        {f"{name}_cell": unquote(F.get("cells", F.col(f"{name}_at") - 1)) for name in _WANTED}
+    )
+    values = F.struct(
+        parse_iso_date(F.col("date_cell")).alias("date"),
+        parse_number(F.col("close_cell")).alias("close"),
+        parse_number(F.col("volume_cell")).alias("volume"),
+        (F.size("cells") != F.col("n_cells")).alias("wrong_width"),
+    )
+    parsed = cells.withColumn("values", evaluated_once(values)).select("*", "values.*")
+    line_problem = F.when(F.col("wrong_width"), "wrong_cell_count").when(F.isnull("date"), "unreadable_date")
+    reason = F.coalesce("file_problem", line_problem)
+    return parsed.withColumn("line_no", (F.col("offset") + 1).cast("long")).select(
+        *HISTORY_COLUMNS, reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("rejected_text")
     )
 
 
@@ -57,20 +61,9 @@ def readable_history(files: DataFrame) -> DataFrame:
     return parse_history_lines(files).where(F.col("reason").isNull()).select(*HISTORY_COLUMNS)
 
 
-def _cell(name: str) -> Column:
-    return unquote(F.get("cells", F.col(f"{name}_at") - 1))
-
-
 def _file_problem() -> Column:
     return (
         F.when(F.col("ticker").isNull(), "missing_ticker")
         .when(F.col("body").isNull(), "missing_body")
         .when((F.col("date_at") == 0) | (F.col("close_at") == 0), "unknown_header")
     )
-
-
-def _line_problem() -> Column:
-    wrong_width = F.size("cells") != F.col("n_cells")
-    return F.coalesce(
-        "file_problem", F.when(wrong_width, "wrong_cell_count").when(F.col("date").isNull(), "unreadable_date")
-    )

@@ -57,5 +57,5 @@ class Warehouse:
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
             args={"name": self.database, "folder": self.folder},
         )
-        writer = rows.write.format("parquet").mode(mode).partitionBy(*partition_by)
-        writer.options(path=f"{self.folder}/{table}", partitionOverwriteMode="static").saveAsTable(self.qualified(table))
+        writer = rows.write.options(path=f"{self.folder}/{table}", partitionOverwriteMode="static")
+        writer.format("parquet").mode(mode).partitionBy(*partition_by).saveAsTable(self.qualified(table))

@@ -35,7 +35,7 @@ class QuoteIngest(StreamingJob):
 class FeedHealth(StreamingJob):
     """Counts per arrival day how many rows came, how late and how incomplete. Its state is one row a day."""
 
-    columns = ("src_seq", "date", "ticker", "close", "fetched_at")
+    columns = ("date", "ticker", "close", "fetched_at")
 
     def __init__(self, market: Market, folder: str, very_late_days: int = 7):
         super().__init__(market, folder)
@@ -71,5 +71,9 @@ class FeedHealth(StreamingJob):
 
 
 def _first_with_copies(quotes: DataFrame) -> DataFrame:
-    first = [F.min_by(name, "src_seq").alias(name) for name in ("close", "volume")]
-    return quotes.groupBy(*QUOTE_KEY).agg(F.min("src_seq").alias("src_seq"), *first, F.sum("n_copies").alias("n_copies"))
+    return quotes.groupBy(*QUOTE_KEY).agg(
+        F.min("src_seq").alias("src_seq"),
+        F.min_by("close", "src_seq").alias("close"),
+        F.min_by("volume", "src_seq").alias("volume"),
+        F.sum("n_copies").alias("n_copies"),
+    )

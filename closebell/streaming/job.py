@@ -13,6 +13,8 @@ from closebell.schemas import FEEDS
 from closebell.sources.feeds import feed_path
 from closebell.sources.files import exists, is_folder
 
+_MAX_ROWS_PER_FILE = 250_000
+
 
 class StreamingJob(ABC):
     """Applies a feed, batch by batch, to tables that lie in one folder together with the stream's checkpoint.
@@ -67,10 +69,11 @@ class StreamingJob(ABC):
         self.start(landing, max(1, math.ceil(n_files / n_batches))).awaitTermination()
         return self.result()
 
-    def _cut_into_files(self, n_files: int) -> str:
+    def _cut_into_files(self, n_batches: int) -> str:
         """A stream needs a folder, so a feed archived as one file is cut up. A restart finds the same pieces."""
         landing = f"{self.folder}/landing"
         if not exists(self.spark, f"{landing}/_SUCCESS"):
             rows = self.market.feed(self.feed).select(*self.columns)
-            rows.repartitionByRange(n_files, self.columns[0]).write.mode("overwrite").parquet(landing)
+            rows_per_file = min(math.ceil(rows.count() / (2 * n_batches)), _MAX_ROWS_PER_FILE)
+            rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(landing)
         return landing

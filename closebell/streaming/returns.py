@@ -57,11 +57,8 @@ class _ChainedMonths(StreamingJob):
 
     def _summarize(self, quotes: DataFrame) -> DataFrame:
         day_before = F.lag("close").over(Window.partitionBy("ticker", "month").orderBy("date"))
-        return (
-            quotes.withColumn("prev_close", day_before)
-            .groupBy("ticker", "month")
-            .agg(F.min_by("close", "date").alias("first_close"), F.max_by("close", "date").alias("close"), *self.within_month())
-        )
+        ends = [F.min_by("close", "date").alias("first_close"), F.max_by("close", "date").alias("close")]
+        return quotes.withColumn("prev_close", day_before).groupBy("ticker", "month").agg(*ends, *self.within_month())
 
 
 class RunningReturns(_ChainedMonths):
@@ -86,13 +83,13 @@ class RunningReturns(_ChainedMonths):
     def across_months(self, months: DataFrame) -> DataFrame:
         entry = _return_to(F.col("first_close"))
         growth = F.coalesce(1 + entry, F.lit(1.0)) * F.coalesce("inner_growth", F.lit(1.0))
-        this_year = Window.partitionBy("ticker", F.year("month")).orderBy("month")
+        year_growth = F.product(growth).over(Window.partitionBy("ticker", F.year("month")).orderBy("month"))
         ends_with_return = F.when(F.col("n_days") == 1, entry).otherwise(F.col("last_variation")).isNotNull()
         return months.withColumns(
             {
                 "period": month_label(F.col("month")),
                 "month_accumulated_variation": F.when(ends_with_return, factor_to_percent(growth)),
-                "year_accumulated_variation": F.when(ends_with_return, factor_to_percent(F.product(growth).over(this_year))),
+                "year_accumulated_variation": F.when(ends_with_return, factor_to_percent(year_growth)),
             }
         )
 
@@ -115,7 +112,9 @@ class PriceAlerts(_ChainedMonths):
 
     def _alert(self, date: str, close: str) -> Column:
         move = _return_to(F.col(close))
-        alert = F.struct(F.col(date).alias("date"), "prev_close", F.col(close).alias("close"), move.alias("daily_return"))
+        alert = F.struct(
+            F.col(date).alias("date"), "prev_close", F.col(close).alias("close"), move.alias("daily_return")
+        )
         size = F.abs(move)
         return F.when(is_finite(move) & (size > self.threshold) & (comparable(size) > self.threshold), alert)
 

@@ -48,8 +48,8 @@ class SectorTurnover(StreamingJob):
     def _window_totals(self, quotes: DataFrame) -> DataFrame:
         """Quotes are summed per week first, so that only those sums are copied into their several windows."""
         totals = {"n_quotes": F.count("*"), "total_volume": F.sum("volume"), "traded_value": F.sum("traded_value")}
-        by_week = with_company(traded(quotes), self.sectors, "sector").groupBy("sector", F.trunc("date", "week").alias("week"))
-        weeks = by_week.agg(*(total.alias(name) for name, total in totals.items()))
+        trades = with_company(traded(quotes), self.sectors, "sector").withColumn("week", F.trunc("date", "week"))
+        weeks = trades.groupBy("sector", "week").agg(*(total.alias(name) for name, total in totals.items()))
         starts = F.array(*(F.date_sub("week", back * _WEEK) for back in range(self.n_weeks)))
         windows = weeks.withColumn("window_start", F.explode(starts)).groupBy("sector", "window_start")
         return windows.agg(*(F.sum(name).alias(name) for name in totals))

@@ -9,10 +9,20 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from random import Random
 
-_SYMBOLS = ["HOT3", "AAA3", "AAA4", "BBB3", "CCC3", "DDD3", "EEE3", "FLAT3", "aaa3", "AAA3 ", "Ü,\"\n3", "", "NA", "😀", "ｚ"]
+_ODD_SYMBOLS = ["aaa3", "AAA3 ", 'Ü,"\n3', "", "NA", "😀", "ｚ"]
+_SYMBOLS = ["HOT3", "AAA3", "AAA4", "BBB3", "CCC3", "DDD3", "EEE3", "FLAT3", *_ODD_SYMBOLS]
 _LISTED = [f"{symbol}.SA" for symbol in _SYMBOLS]
 _TICKERS = [*_LISTED, "ELSE.MX", "CDI", None]
-_TEXTS = [None, "", "NA", "N/A", "null", "NaN", "na", " x ", 'a,"b"', "back\\", '\\"', "1\n2", "1\r\n2", "end\r", "ç€😀", "#"]
+_AWKWARD_TEXTS = ["na", " x ", 'a,"b"', "back\\", '\\"', "1\n2", "1\r\n2", "end\r", "ç€😀", "#"]
+_TEXTS = [None, "", "NA", "N/A", "null", "NaN", *_AWKWARD_TEXTS]
+_HEADERS = [
+    "Date,Adj Close,Close,Volume",
+    "volume, CLOSE ,date",
+    "Date,Close,Close",
+    "Note,Date,Close",
+    "Date,Adj Close",
+]
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _ODD_PRICES = [None, math.nan, 0.0, 0.0, -2.5, math.inf]
 _DAYS = [date(2021, 12, 20) + timedelta(offset) for offset in range(480)]
 
@@ -82,9 +92,11 @@ def _profiles(random: Random) -> list[dict]:
         }
         whole = json.dumps({key: value for key, value in answer.items() if random.random() < 0.93})
         spoilt = [None, "", "[]", "null", "{}", "busy", whole[:-1], whole[:40], f"{whole} x", whole * 2, f"[{whole}]"]
-        spoilt += [f"{whole},{whole}", whole.replace('"', "'"), f' {whole[:-1]}, "sector": null, "n": {{"a": 1, "a": 2}}}}\n']
+        spoilt += [f"{whole},{whole}", whole.replace('"', "'")]
+        spoilt += [f' {whole[:-1]}, "sector": null, "n": {{"a": 1, "a": 2}}}}\n']
         payload = random.choice(spoilt) if random.random() < 0.3 else whole
-        rows.append({"requested_ticker": requested, "payload": payload, "fetched_at": _evening(random.choice(_DAYS[::12]))})
+        fetched = _evening(random.choice(_DAYS[::12]))
+        rows.append({"requested_ticker": requested, "payload": payload, "fetched_at": fetched})
     return rows
 
 
@@ -112,7 +124,8 @@ def _quotes(random: Random) -> list[dict]:
 def _revisions(random: Random, quotes: list[dict]) -> list[dict]:
     new_days = [None, *_DAYS[::40], date(2023, 12, 29), date(2024, 1, 2), date(2024, 1, 3)]
     targets = random.choices([quote for quote in quotes if quote["ticker"] in _TICKERS[::2]], k=40)
-    targets += [{"ticker": random.choice(_TICKERS[3:]), "date": random.choice(new_days), "close": 21.0} for _ in range(30)]
+    for _ in range(30):
+        targets.append({"ticker": random.choice(_TICKERS[3:]), "date": random.choice(new_days), "close": 21.0})
     rows = [
         {
             "revision_id": revision_id,
@@ -129,10 +142,9 @@ def _revisions(random: Random, quotes: list[dict]) -> list[dict]:
 
 
 def _history_files(random: Random, quotes: list[dict]) -> list[dict]:
-    headers = ["Date,Adj Close,Close,Volume", "volume, CLOSE ,date", "Date,Close,Close", "Note,Date,Close", "Date,Adj Close"]
     files = [{"ticker": "AAA3.SA", "body": body} for body in (None, "", "No history", "\nDate,Close\n2022-01-03,1")]
     for ticker in random.choices(_TICKERS, k=40):
-        header, quoting, lines = random.choice(headers), random.choice(["{}", '"{}"', ' " {} " ']), []
+        header, quoting, lines = random.choice(_HEADERS), random.choice(["{}", '"{}"', ' " {} " ']), []
         for quote in random.choices([quote for quote in quotes if quote["ticker"] == ticker], k=30):
             day = random.choice([quote["date"], quote["date"], random.choice(_DAYS)])
             cells = {
@@ -143,11 +155,12 @@ def _history_files(random: Random, quotes: list[dict]) -> list[dict]:
             values = [cells.get(name.strip().lower(), lambda: 99)() for name in header.split(",")]
             line = ",".join(quoting.format(value) for value in values)
             lines.append(random.choice([line] * 12 + ["", header, f"{line},1", line.rpartition(",")[0]]))
-        body = random.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + random.choice(["\n", "\r\n"]).join([header, *lines])
+        body = random.choice(["", _BYTE_ORDER_MARK]) + random.choice(["\n", "\r\n"]).join([header, *lines])
         files.append({"ticker": ticker, "body": body})
     return files
 
 
 def _events(random: Random, column: str, values: list) -> list[dict]:
     keys = [(random.choice(_TICKERS), random.choice([None, *_DAYS[::5]])) for _ in range(90)]
-    return [{"ticker": ticker, "date": day, column: random.choice(values)} for ticker, day in random.choices(keys, k=150)]
+    delivered = random.choices(keys, k=150)
+    return [{"ticker": ticker, "date": day, column: random.choice(values)} for ticker, day in delivered]

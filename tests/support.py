@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -71,6 +72,11 @@ def stated(source: str, name: str) -> pa.Table:
     return run_sql(source, sql.statement(name))
 
 
+def stated_frame(source: str, name: str) -> pd.DataFrame:
+    """`stated` as a pandas frame."""
+    return stated(source, name).to_pandas()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
     frame = frame.select(*columns) if columns else frame

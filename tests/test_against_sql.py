@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, data_folder, stated
 
 JOBS = jobs()
 STATED = [name for name in JOBS if sql.has_statement(name)]
+WHOLE_JOBS = [name for name, job in JOBS.items() if ".steps." not in job.__module__]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -21,7 +22,7 @@ def test_on_messy_feeds_planned_as_if_huge(spread_out, messy_source, name):
     assert_same_rows(JOBS[name](spread_out, messy_source), stated(messy_source, name))
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if ".steps." not in job.__module__])
+@pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_on_empty_feeds(spark, empty_source, name):
     result = JOBS[name](spark, empty_source)
     if name in STATED:

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from closebell.plans import estimates
-from tests.support import data_folder, run_sql, stated
+from tests.support import data_folder, run_sql, stated_frame
 
 
 @pytest.fixture(params=["generated", "messy"])
@@ -15,12 +15,13 @@ def source(request, messy_source):
 
 
 def test_quantiles_are_within_two_thousandths_in_rank(spread_out, source):
-    returns = stated(source, "finite_returns").to_pandas().merge(stated(source, "build_registry").to_pandas(), on="ticker")
-    groups = returns.groupby([returns.sector.fillna(""), pd.to_datetime(returns.date).dt.strftime("%Y-%m")]).daily_return
+    returns = stated_frame(source, "finite_returns").merge(stated_frame(source, "build_registry"), on="ticker")
+    months = pd.to_datetime(returns.date).dt.to_period("M")
+    groups = returns.groupby([returns.sector.fillna(""), months]).daily_return
     rows = estimates.approx_return_quantiles(spread_out, source).collect()
     assert len(rows) == groups.ngroups
     for sector, period, n, *quantiles in rows:
-        ascending = sorted(groups.get_group((sector or "", period)))
+        ascending = sorted(groups.get_group((sector or "", pd.Period(period))))
         assert n == len(ascending) and quantiles == sorted(quantiles)
         for level, estimate in zip((0.01, 0.05, 0.5, 0.95, 0.99), quantiles, strict=True):
             lowest, highest = max(math.floor((level - 0.002) * n), 1), min(math.ceil((level + 0.002) * n) + 1, n)

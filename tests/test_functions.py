@@ -18,8 +18,8 @@ def assert_maps(spark, expression, cases):
 
 def test_day_month_year_dates(spark):
     readable = dict.fromkeys(["3/1/2022", "03/01/2022", " 3/01/2022 "], date(2022, 1, 3))
-    unreadable = dict.fromkeys(["31/02/2022", "29/2/2023", "2022-01-03", "3/1/22", "3/1/2022\n", "003/1/2022", "", None])
-    assert_maps(spark, parse_dmy_date, {**readable, **unreadable, "29/2/2024": date(2024, 2, 29)})
+    unreadable = ["31/02/2022", "29/2/2023", "2022-01-03", "3/1/22", "3/1/2022\n", "003/1/2022", "", None]
+    assert_maps(spark, parse_dmy_date, {**readable, **dict.fromkeys(unreadable), "29/2/2024": date(2024, 2, 29)})
 
 
 def test_iso_dates_ignore_a_time(spark):
@@ -36,7 +36,8 @@ def test_numbers_are_decimal_and_finite(spark):
 def test_price_ratio_divides_by_zero_without_failing(spark):
     cases = {(6.0, 3.0): 2.0, (5.0, 0.0): math.inf, (-5.0, 0.0): -math.inf, (0.0, 0.0): None, (None, 1.0): None}
     cases[math.inf, math.inf] = None
-    ratios = spark.createDataFrame(list(cases), "a double, b double").withColumn("q", price_ratio(F.col("a"), F.col("b")))
+    pairs = spark.createDataFrame(list(cases), "a double, b double")
+    ratios = pairs.withColumn("q", price_ratio(F.col("a"), F.col("b")))
     assert {(a, b): q for a, b, q in ratios.collect()} == cases
 
 
@@ -82,7 +83,8 @@ def test_object_fields(spark):
 def test_key_types(spark):
     long_text = '\\"x' * 50_000
     cases = {
-        '{"a":"12","b":12,"c":"Infinity","d":1e999}': [("a", "string"), ("b", "number"), ("c", "string"), ("d", "number")],
+        '{"a":"12","b":12}': [("a", "string"), ("b", "number")],
+        '{"c":"Infinity","d":1e999}': [("c", "string"), ("d", "number")],
         '{"a":[],"b":{"c":1,"c":2},"":false}': [("a", "array"), ("b", "object"), ("", "boolean")],
         '{"a":1,"b":"","\\u0061":null}': [("b", "string"), ("a", "null")],
         f'{{"a":"{long_text}"}}': [("a", "string")],

@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebell import Market
+from closebell.analytics import risk
 from closebell.models import comovement, factor, sectors, styles, volatility
 from closebell.plans import income, models
-from tests.support import assert_same_rows, data_folder, history, land, listed, rows_of, stated, weekdays
+from tests.support import assert_same_rows, data_folder, history, land, listed, rows_of, stated, stated_frame, weekdays
 
 
 @pytest.fixture(params=["generated", "messy"])
@@ -39,7 +40,8 @@ def unit_matrix(returns):
 def assert_finds_true_pairs(pairs, returns):
     series = unit_matrix(returns)
     similarities = series.to_numpy() @ series.to_numpy().T
-    true = {(series.index[a], series.index[b]): similarities[a, b] for a, b in np.argwhere(np.triu(similarities, 1) >= 0.8)}
+    similar = np.argwhere(np.triu(similarities, 1) >= 0.8)
+    true = {(series.index[a], series.index[b]): similarities[a, b] for a, b in similar}
     rows = pairs.collect()
     found = {(a, b): similarity for a, b, similarity in rows}
     assert len(found) == len(rows) >= 0.95 * len(true)
@@ -56,14 +58,15 @@ def assert_is_first_component(loadings, returns):
 
 
 def test_comoving_pairs(spark, source):
-    assert_finds_true_pairs(models.approx_comoving_pairs(spark, source), stated(source, "finite_returns").to_pandas())
+    assert_finds_true_pairs(models.approx_comoving_pairs(spark, source), stated_frame(source, "finite_returns"))
 
 
 def test_hashing_finds_pairs_close_to_the_threshold(spread_out):
     random = np.random.default_rng(0)
     originals = random.normal(0, 0.02, (400, 100))
     copies = np.repeat(originals[:1], 12, axis=0)
-    frame, returns = returns_frame(spread_out, np.vstack([originals, originals + random.normal(0, 0.0145, (400, 100)), copies]))
+    partners = originals + random.normal(0, 0.0145, (400, 100))
+    frame, returns = returns_frame(spread_out, np.vstack([originals, partners, copies]))
     assert comovement.HashingPlan.design(812, 0.8, 0.01, bucket_size=4).bands > 1
     assert assert_finds_true_pairs(comovement.comoving_pairs(frame, bucket_size=4), returns) > 200
 
@@ -81,14 +84,15 @@ def test_peers_are_exact_when_an_industry_spans_many_tiles(spread_out):
     expected = []
     for ticker, scores in correlations.items():
         ranked = sorted(scores.drop(ticker).dropna().items(), key=lambda item: (-round(item[1], 8), item[0]))
-        expected += [(ticker, place, peer, pytest.approx(score, abs=1e-10)) for place, (peer, score) in enumerate(ranked, 1)]
+        for place, (peer, score) in enumerate(ranked, start=1):
+            expected.append((ticker, place, peer, pytest.approx(score, abs=1e-10)))
     for places, block_size in [(3, 7), (39, 1)]:
         peers = comovement.correlated_peers(frame, registry, places, block_size=block_size)
         assert rows_of(peers, "ticker", "place", "peer", "correlation") == [row for row in expected if row[1] <= places]
 
 
 def test_factor_loadings(spark, source):
-    assert_is_first_component(models.market_factor_loadings(spark, source), stated(source, "finite_returns").to_pandas())
+    assert_is_first_component(models.market_factor_loadings(spark, source), stated_frame(source, "finite_returns"))
 
 
 def test_the_factor_converges_when_none_dominates(spread_out):
@@ -99,7 +103,7 @@ def test_the_factor_converges_when_none_dominates(spread_out):
 def test_styles_are_tight_and_built_on_the_right_traits(spark):
     source = data_folder("sf0.1")
     assets = models.cluster_assets(spark, source).toPandas().set_index("ticker").sort_index()
-    returns = stated(source, "finite_returns").to_pandas()
+    returns = stated_frame(source, "finite_returns")
     returns = returns.assign(move=returns.daily_return.clip(-0.2, 0.2), size=np.log1p(returns.volume.fillna(0).clip(0)))
     expected = returns.groupby("ticker").agg({"move": ["count", "mean", "std"], "size": "mean"})
     traits = assets[list(styles.TRAITS)]
@@ -119,7 +123,7 @@ def test_identical_assets_share_one_style(spark):
 
 
 def test_beater_probabilities_come_from_the_optimal_weights(spark, source):
-    months = stated(source, "asset_periods").to_pandas().dropna()
+    months = stated_frame(source, "asset_periods").dropna()
     months = months[months.period.str.len() == 7]
     excess = {(row.ticker, pd.Period(row.period)): row.return_pct - row.benchmark_pct for row in months.itertuples()}
     earlier = {(ticker, month): [excess.get((ticker, month - back)) for back in (1, 2, 3)] for ticker, month in excess}
@@ -127,11 +131,15 @@ def test_beater_probabilities_come_from_the_optimal_weights(spark, source):
     inputs = np.array([row for key, row in cases.items() if key[1].year == 2022])
     labels = np.array([round(excess[key], 8) > 0 for key in cases if key[1].year == 2022])
     weights = np.zeros(4)
+
+    def probability(rows):
+        return 1 / (1 + np.exp(-rows @ weights))
+
     for _ in range(5000):
-        weights -= (inputs.T @ (1 / (1 + np.exp(-inputs @ weights)) - labels) + weights * [0, 1, 1, 1]) * 2 / len(inputs)
+        weights -= (inputs.T @ (probability(inputs) - labels) + weights * [0, 1, 1, 1]) * 2 / len(inputs)
 
     expected = [
-        (ticker, str(month), round(excess[ticker, month], 8) > 0, pytest.approx(1 / (1 + math.exp(-row @ weights)), abs=1e-9))
+        (ticker, str(month), round(excess[ticker, month], 8) > 0, pytest.approx(probability(row), abs=1e-9))
         for (ticker, month), row in sorted(cases.items())
         if month.year > 2022
     ]
@@ -146,8 +154,9 @@ def test_no_probability_without_both_labels(spark, tmp_path):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_volatility_forecasts_beat_last_months_value(spark, scale):
-    returns = stated(data_folder(scale), "finite_returns").to_pandas()
-    months = returns.groupby(["ticker", pd.to_datetime(returns.date).dt.to_period("M")]).daily_return.agg(["count", "std"])
+    returns = stated_frame(data_folder(scale), "finite_returns")
+    returns["month"] = pd.to_datetime(returns.date).dt.to_period("M")
+    months = returns.groupby(["ticker", "month"]).daily_return.agg(["count", "std"])
     known = (months["std"] * math.sqrt(252))[months["count"] >= 10].loc[lambda values: values > 1e-6].to_dict()
     expected = [
         pytest.approx((ticker, str(month), known[ticker, month - 1], value))
@@ -162,7 +171,8 @@ def test_volatility_forecasts_beat_last_months_value(spark, scale):
 
 def test_a_forecast_never_sees_its_own_month_or_later(spark, messy_source):
     returns = Market(spark, messy_source).returns()
-    changed = returns.withColumn("daily_return", F.col("daily_return") * F.when(F.col("date") >= "2023-02-01", 3).otherwise(1))
+    turmoil = F.when(F.col("date") >= "2023-02-01", 3).otherwise(1)
+    changed = returns.withColumn("daily_return", F.col("daily_return") * turmoil)
     before, after = (
         volatility.forecast_volatility(volatility.monthly_volatility(rows), 2022)
         .where("period <= '2023-02'")
@@ -238,23 +248,25 @@ def test_planted_anomalies_stand_out_and_announced_events_do_not(spark, tmp_path
     ordinary = ordinary / np.linalg.norm(ordinary, axis=0)
     inverse = np.linalg.inv(0.9 * ordinary.T @ ordinary + 0.1 * np.eye(3))
     complete = z.dropna()
-    np.testing.assert_allclose(scores.score[complete.index], np.sqrt(np.einsum("ni,ij,nj->n", complete, inverse, complete)))
+    distances = np.sqrt(np.einsum("ni,ij,nj->n", complete, inverse, complete))
+    np.testing.assert_allclose(scores.score[complete.index], distances)
 
 
 def test_scores_are_finite_on_messy_bars(spread_out, messy_source):
     scores = models.unusual_trading_scores(spread_out, messy_source).toArrow()
-    assert_same_rows(scores.select(["ticker", "date"]), stated(messy_source, "usable_closes").select(["ticker", "date"]))
+    key = ["ticker", "date"]
+    assert_same_rows(scores.select(key), stated(messy_source, "usable_closes").select(key))
     assert np.isfinite(scores["score"].drop_null()).all()
 
 
 def test_the_internal_rate_makes_the_cash_flows_worth_the_cost(spark, source):
     events = {}
     for kind, name in enumerate(("valid_splits", "valid_payments")):
-        for ticker, day, value in stated(source, name).to_pandas().itertuples(index=False):
+        for ticker, day, value in stated_frame(source, name).itertuples(index=False):
             events.setdefault(ticker, []).append((day, kind, float(value)))
 
     expected = []
-    for ticker, quotes in stated(source, "usable_closes").to_pandas().sort_values("date").groupby("ticker"):
+    for ticker, quotes in stated_frame(source, "usable_closes").sort_values("date").groupby("ticker"):
         (bought, cost), (sold, proceeds) = quotes[["date", "close"]].iloc[[0, -1]].itertuples(index=False)
         if (sold - bought).days < 90:
             continue
@@ -277,3 +289,13 @@ def test_doubling_in_a_year_is_a_hundred_percent(spark, tmp_path):
     quotes = history("A.SA", [5.0]) + history("A.SA", [10.0], date(2023, 1, 3))
     source = land(tmp_path, listings_raw=listed("A"), quotes_raw=quotes)
     assert rows_of(income.holding_irr(spark, source)) == [("A.SA", 365, pytest.approx(100))]
+
+
+@pytest.mark.parametrize("decay", [0.94, 0.1])
+def test_smoothed_volatility_follows_the_recursion_over_a_century(spark, decay):
+    moves = np.random.default_rng(0).normal(0, 0.02, (1, 26_000))
+    moves[0, 100:400] = 0
+    frame, _ = returns_frame(spark, moves)
+    variance = pd.Series(moves[0] ** 2).ewm(alpha=1 - decay, adjust=False).mean()
+    found = risk.ewma_volatility(frame, decay).orderBy("date").toPandas()
+    np.testing.assert_allclose(found.volatility, np.sqrt(252 * variance), rtol=1e-10)

@@ -60,10 +60,13 @@ def test_a_hot_key_is_spread_over_tasks(spread_out, skewed):
     assert rows_of(counted.groupBy("n").count()) == [(1, 599), (5401, 5401)]
 
 
-@pytest.mark.parametrize(("forward", "expected"), [(False, [None, "two", "two", None]), (True, ["two", "two", None, None])])
+@pytest.mark.parametrize(
+    ("forward", "expected"), [(False, [None, "two", "two", None]), (True, ["two", "two", None, None])]
+)
 def test_asof_join_takes_the_nearest_whole_row(spark, forward, expected):
     left = spark.createDataFrame([("a", time) for time in (1, 2, 3, 5)], "key string, time int")
-    right = spark.createDataFrame([("a", 2, "two"), ("a", 4, None), ("b", 0, "other")], "key string, time int, v string")
+    known = [("a", 2, "two"), ("a", 4, None), ("b", 0, "other")]
+    right = spark.createDataFrame(known, "key string, time int, value string")
     assert [value for _, _, value in rows_of(asof_join(left, right, "key", "time", forward))] == expected
 
 
@@ -117,7 +120,8 @@ def test_rolling_moments_forget_a_huge_value(spark, spans):
 @pytest.mark.parametrize("n_days", [1, 7, 365])
 def test_trailing_range_covers_exactly_the_days_before(spark, n_days):
     random = Random(0)
-    rows = [("a", date(1969, 1, 1) + timedelta(offset), random.random()) for offset in sorted(random.sample(range(900), 400))]
+    offsets = sorted(random.sample(range(900), 400))
+    rows = [("a", date(1969, 1, 1) + timedelta(offset), random.random()) for offset in offsets]
     expected = []
     for key, day, value in rows:
         past = [other for _, earlier, other in rows if 1 <= (day - earlier).days <= n_days]

@@ -32,7 +32,7 @@ WORKED_EXAMPLE = [
 
 
 def test_worked_example(spark, tmp_path):
-    quotes = [{"ticker": row[0], "date": date.fromisoformat(row[1]), "close": row[2]} for row in reversed(WORKED_EXAMPLE)]
+    quotes = [{"ticker": row[0], "date": date.fromisoformat(row[1]), "close": row[2]} for row in WORKED_EXAMPLE[::-1]]
     quotes.append({"ticker": "A.SA", "date": date(2022, 1, 31), "close": 999.0})
     rates = [{"data": "31/01/2022", "valor": "1.0"}, {"data": "1/2/2022", "valor": "2.0"}]
     market = Market(spark, land(tmp_path, listings_raw=listed("A", "Z"), quotes_raw=quotes, rates_raw=rates))
@@ -57,7 +57,8 @@ def test_a_quote_named_like_the_benchmark_precedes_the_rate(spark, tmp_path):
     settings = MarketSettings(suffix="")
     prices = rows_of(Market(spark, source, settings).prices(), "date", "close", "daily_variation")
     assert prices == [("2022-01-03", 7.0, None), ("2022-01-04", None, 0.02)]
-    assert rows_of(quality.duplicate_prices(spark, source, settings), "dataset", "kept") == [("quotes", True), ("rates", False)]
+    repeats = quality.duplicate_prices(spark, source, settings)
+    assert rows_of(repeats, "dataset", "kept") == [("quotes", True), ("rates", False)]
 
 
 def test_ties_are_all_named_and_a_later_year_starts_from_the_close_before(spark, tmp_path):

@@ -34,7 +34,9 @@ def flawed_source(tmp_path):
     )
 
 
-def test_a_restarted_run_replaces_everything_and_reports_every_flaw(spark, tmp_path, monkeypatch, clean_source, flawed_source):
+def test_a_restarted_run_replaces_everything_and_reports_every_flaw(
+    spark, tmp_path, monkeypatch, clean_source, flawed_source
+):
     output = str(tmp_path / "run")
     refresh.run_etl(spark, clean_source, output=output, database="restarted")
     with monkeypatch.context() as stopping:
@@ -73,7 +75,8 @@ def test_a_refused_load_leaves_both_tables(spark, tmp_path, clean_source, flawed
     registry = new.registry().dropna(subset="ticker")
     with pytest.raises(RejectedRowsError, match="0 registry rows and 1 price rows"):
         load(warehouse, registry, new.prices(), folder, "CDI", strict=True)
-    with pytest.raises(SchemaMismatchError, match="close should be double but is string; day should be bigint but is missing"):
+    both_problems = "close should be double but is string; day should be bigint but is missing"
+    with pytest.raises(SchemaMismatchError, match=both_problems):
         load(warehouse, registry, new.prices().drop("day").withColumn("close", F.lit("1")), folder, "CDI")
     for table, schema in (("registry", REGISTRY), ("prices", PRICES)):
         assert rows_of(warehouse.read(table, schema), "ticker") == [("OLD.SA",)]
@@ -132,4 +135,5 @@ def test_every_bar_lands_in_exactly_one_folder(spark, tmp_path, messy_source):
     broken = quality.validate_quote_bars(spark, messy_source, output=str(tmp_path))
     clean, quarantined = (spark.read.parquet(f"{tmp_path}/bars/status={name}") for name in ("clean", "quarantined"))
     assert rows_of(quarantined, "src_seq") == rows_of(broken.select("src_seq").distinct())
-    assert rows_of(clean.union(quarantined), "src_seq") == rows_of(Market(spark, messy_source).feed("quotes_raw"), "src_seq")
+    feed = Market(spark, messy_source).feed("quotes_raw")
+    assert rows_of(clean.union(quarantined), "src_seq") == rows_of(feed, "src_seq")

@@ -22,7 +22,8 @@ AWKWARD = '"\\,\n\r\t\0 #a\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}😀'
 
 
 def test_csv_returns_every_value_unharmed(spark, tmp_path):
-    texts = [None, "x" * 100_000, *("".join(text) for length in range(1, 5) for text in product(AWKWARD, repeat=length))]
+    texts = [None, "x" * 100_000]
+    texts += ["".join(text) for length in range(1, 5) for text in product(AWKWARD, repeat=length)]
     amounts = cycle([None, math.inf, -math.inf, 5e-324, sys.float_info.max, 0.1 + 0.2, 2e23, -1e-7])
     rows = [(number, amount, text, text) for number, (amount, text) in enumerate(zip(amounts, texts))]
     frame = spark.createDataFrame(rows, "number long, amount double, middle string, last string")
@@ -58,7 +59,10 @@ def test_files_from_another_tool_are_numbered_in_order(spread_out, tmp_path):
     ("name", "text"),
     [
         ("rates_raw.json", '[\n {"data": "03/01/2022", "valor": "0.5"},\n {"data": "4/1/2022", "valor": 0.25}\n]'),
-        ("rates_raw.jsonl", '{"src_seq":2,"data":"4/1/2022","valor":0.25}\n{"src_seq":1,"data":"03/01/2022","valor":"0.5"}'),
+        (
+            "rates_raw.jsonl",
+            '{"src_seq":2,"data":"4/1/2022","valor":0.25}\n{"src_seq":1,"data":"03/01/2022","valor":"0.5"}',
+        ),
     ],
 )
 def test_rates_load_from_json_with_quoted_or_bare_numbers(spark, tmp_path, name, text):
@@ -68,7 +72,8 @@ def test_rates_load_from_json_with_quoted_or_bare_numbers(spark, tmp_path, name,
 
 def test_feed_columns_match_in_any_case(spark, tmp_path):
     quotes = feed_table("quotes_raw", history("A.SA", [1.5]))
-    pq.write_table(quotes.rename_columns([name.title() for name in quotes.column_names]), tmp_path / "quotes_raw.parquet")
+    capitalised = quotes.rename_columns([name.title() for name in quotes.column_names])
+    pq.write_table(capitalised, tmp_path / "quotes_raw.parquet")
     feed = read_feed(spark, str(tmp_path), "quotes_raw")
     assert feed.columns == FEEDS["quotes_raw"].names
     assert rows_of(feed, "ticker", "close") == [("A.SA", 1.5)]

@@ -99,7 +99,8 @@ def test_a_late_quote_withdraws_an_alert_months_later(after_each):
         return {"date": date(2022, month, 10), "close": close}
 
     deliveries = [[quote(1, 100.0), quote(5, 120.0)], [quote(3, 110.0)], [quote(4, 140.0)]]
-    assert after_each(PriceAlerts, deliveries, "close", "direction") == [[(120, "up")], [], [(120, "down"), (140, "up")]]
+    alerts = after_each(PriceAlerts, deliveries, "close", "direction")
+    assert alerts == [[(120, "up")], [], [(120, "down"), (140, "up")]]
 
 
 def test_the_board_falls_back_and_then_clears(after_each):
