@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
+_OTHER_TYPES = r'\A(?:[-\d\[{"]|true|false)'
 
 
 def object_fields(payload: Column, keys: Sequence[str]) -> Column:
@@ -34,6 +35,15 @@ def key_types(payload: Column) -> Column:
     )
 
 
+def if_string(payload: Column, key: str, value: Column) -> Column:
+    """A ``value`` that `object_fields` read for a key, or null if in the payload it isn't a string.
+
+    Only text that could also be the rendering of another type makes it necessary to look at the payload again.
+    """
+    is_string = F.map_from_entries(key_types(payload))[key] == "string"
+    return F.when(~value.rlike(_OTHER_TYPES), value).when(is_string, value)
+
+
 def _whole_object(payload: Column, object_type: DataType, marker_key: str) -> Column:
     """Parse a payload that must hold one object and nothing else.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.payloads import object_fields
+from closebell.functions.payloads import if_string, object_fields
 from closebell.functions.text import evaluated_once, token_to_null
 from closebell.operators.duplicates import last_per_key
 from closebell.operators.joins import asof_join
@@ -28,16 +28,16 @@ def parse_lookups(profiles_raw: DataFrame, verbatim: Mapping[str, str] | None =
     """One row per lookup with its profile columns and whether it was ``answered``. Only failures keep their payload.
 
     A lookup is answered if its payload is one complete JSON object. ``ticker`` is the symbol in the answer,
-    which for a renamed instrument differs from ``requested_ticker``. Null tokens become null, except in the
-    further columns that ``verbatim`` maps to payload keys.
+    which for a renamed instrument differs from ``requested_ticker``. Null tokens become null. ``verbatim`` maps
+    further columns to payload keys, of which strings are kept as they are and other values become null.
     """
     verbatim = verbatim or {}
     parsed = object_fields(F.col("payload"), [*_PAYLOAD_KEYS.values(), *verbatim.values()])
     answers = profiles_raw.withColumn("answer", evaluated_once(parsed))
     fields = {name: token_to_null(f"answer.{key}") for name, key in _PAYLOAD_KEYS.items()}
-    extras = {name: F.col("answer")[key] for name, key in verbatim.items()}
+    extras = {name: if_string(F.col("payload"), key, F.col("answer")[key]) for name, key in verbatim.items()}
     outcome = {"answered": F.isnotnull("answer"), "payload": F.when(F.isnull("answer"), F.col("payload"))}
-    return answers.withColumns({**outcome, **fields, **extras}).drop("answer")
+    return answers.withColumns({**fields, **extras}).withColumns(outcome).drop("answer")
 
 
 def answered_lookups(lookups: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from closebell.functions.numbers import is_finite, is_positive, nan_to_null
 from closebell.operators.duplicates import first_per_key, last_per_key
 
 QUOTE_KEY = ("date", "ticker")
+BAR_PRICES = ("open", "high", "low", "close")
 
 
 def by_date() -> WindowSpec:
@@ -32,10 +33,14 @@ def since(rows: DataFrame, start: date) -> DataFrame:
     return rows.where(F.col("ticker").isNotNull() & (F.col("date") >= start))
 
 
+def without_nan(bars: DataFrame, prices: Sequence[str] = BAR_PRICES) -> DataFrame:
+    """Raw bars in which a NaN price is null."""
+    return bars.withColumns({name: nan_to_null(F.col(name)) for name in prices})
+
+
 def select_quotes(quotes_raw: DataFrame, start: date, prices: Sequence[str] = ("close",)) -> DataFrame:
     """The quotes from ``start`` on with the named price columns, repeats included. NaN becomes null."""
-    values = [nan_to_null(F.col(name)).alias(name) for name in prices]
-    return since(quotes_raw, start).select("src_seq", "date", "ticker", *values, "volume")
+    return without_nan(since(quotes_raw, start), prices).select("src_seq", "date", "ticker", *prices, "volume")
 
 
 def only_listed(daily_rows: DataFrame, listed: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ class Market:
 
     def bars(self) -> DataFrame:
         """The same rows as `closes`, with their open, high and low."""
-        return quotes.priced(self.daily_quotes(("open", "high", "low", "close")))
+        return quotes.priced(self.daily_quotes(quotes.BAR_PRICES))
 
     def returns(self) -> DataFrame:
         """The daily quotes that have a finite ``daily_return``."""

@@ -1,6 +1,6 @@
 """How unusual each trading day is for its own asset, judged on return, price range and volume together."""
 
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +17,15 @@ _NORMAL_MEAN_DEVIATION = 0.7979
 
 _SMALLEST_SCALE = 1e-6
 _ORDINARY_Z = 3.0
-_CORRELATION_KEPT = 0.9
 
-# The distance that 1 normal day in 10,000 exceeds, with one, two and three signals.
-_UNUSUAL_DISTANCE = (3.891, 4.292, 4.594)
+# Correlations are shrunk as if this many more days had shown none, which matters only for a short history.
+_UNCORRELATED_DAYS = 10
 
 
 def trading_signals(bars: DataFrame, payments: DataFrame, splits: DataFrame) -> DataFrame:
-    """The logarithm of each day's total return, of its high over its low and of its volume; null if unusable.
+    """Each day's total return, price range and volume on a roughly symmetric scale; null if unusable.
 
+    All three are logarithms, and of the range, which is never negative, the square root is taken as well.
     Dividends and splits are taken out, so that an announced event doesn't look like a crash or a surge.
     """
     steps = with_step_events(bars.select("ticker", "date", "high", "low", "close", "volume"), payments, splits)
@@ -33,34 +33,34 @@ def trading_signals(bars: DataFrame, payments: DataFrame, splits: DataFrame) ->
     original_shares = F.try_divide(volume, F.product("split_ratio").over(by_date()))
     signals = {
         "return": F.log(step_growth()),
-        "range": F.when(is_positive(low) & (high >= low), F.log(F.try_divide(high, low))),
+        "range": F.when(is_positive(low) & (high >= low), F.sqrt(F.log(F.try_divide(high, low)))),
         "volume": F.when(volume >= 0, F.log1p(original_shares)),
     }
     finite = [finite_or_null(F.col(name)).alias(name) for name in SIGNALS]
     return steps.withColumns(signals).select("ticker", "date", *finite)
 
 
-def score_days(signals: DataFrame, min_days: int = 20) -> DataFrame:
+def score_days(signals: DataFrame, limit: float = 8.0, min_days: int = 20) -> DataFrame:
     """Score each day by its Mahalanobis distance from its ticker's ordinary behaviour.
 
     Centres and scales are medians, and correlations come from ordinary days only, so the anomalies don't
     hide in what is learned. The ``score`` also catches an odd combination, such as a wide range on thin volume.
     A missing signal, or one seen on fewer than ``min_days``, is left out. ``main_signal`` is the most extreme.
+    A day ``is_unusual`` beyond ``limit``, which is high because markets have far fatter tails than a normal law.
     """
     z = {name: F.col(f"{name}_z") for name in SIGNALS}
-    present = [value.isNotNull().cast("int") for value in z.values()]
-    n_signals = sum(present[1:], present[0])
+    has_signal = F.coalesce(*z.values()).isNotNull()
     extremes = [
         F.when(value.isNotNull(), F.struct(F.abs(value).alias("size"), F.lit(name).alias("name")))
         for name, value in z.items()
     ]
-    scored = _with_correlations(_standardise(signals, min_days)).withColumn("score", F.when(n_signals > 0, _distance()))
+    scored = _with_correlations(_standardise(signals, min_days)).withColumn("score", F.when(has_signal, _distance()))
     return scored.select(
         "ticker",
         "date",
         *z.values(),
         "score",
-        (F.col("score") > F.get(F.lit(list(_UNUSUAL_DISTANCE)), n_signals - 1)).alias("is_unusual"),
+        (F.col("score") > limit).alias("is_unusual"),
         F.greatest(*extremes)["name"].alias("main_signal"),
     )
 
@@ -88,17 +88,18 @@ def _with_correlations(standardised: DataFrame) -> DataFrame:
     """Add each two signals' correlation, shrunk so that their matrix can always be inverted."""
     ticker = Window.partitionBy("ticker")
     ordinary = {name: F.when(F.abs(f"{name}_z") <= _ORDINARY_Z, F.col(f"{name}_z")).otherwise(0.0) for name in SIGNALS}
-    pairs = list(combinations(SIGNALS, 2))
+    products = {f"{a}_{b}": ordinary[a] * ordinary[b] for a, b in combinations_with_replacement(SIGNALS, 2)}
     sums = standardised.withColumns(
-        {f"{a}_{b}": F.sum(ordinary[a] * ordinary[b]).over(ticker) for a, b in [*pairs, *zip(SIGNALS, SIGNALS)]}
+        {"n_days": F.count("*").over(ticker), **{name: F.sum(value).over(ticker) for name, value in products.items()}}
     )
+    trust = F.col("n_days") / (F.col("n_days") + _UNCORRELATED_DAYS)
 
     def correlation(a: str, b: str) -> Column:
         learned = F.try_divide(F.col(f"{a}_{b}"), F.sqrt(F.col(f"{a}_{a}") * F.col(f"{b}_{b}")))
         both_present = F.col(f"{a}_z").isNotNull() & F.col(f"{b}_z").isNotNull()
-        return F.coalesce(F.when(both_present, _CORRELATION_KEPT * learned), F.lit(0.0))
+        return F.coalesce(F.when(both_present, trust * learned), F.lit(0.0))
 
-    return sums.withColumns({f"{a}_{b}": correlation(a, b) for a, b in pairs})
+    return sums.withColumns({f"{a}_{b}": correlation(a, b) for a, b in combinations(SIGNALS, 2)})
 
 
 def _distance() -> Column:

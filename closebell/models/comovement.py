@@ -3,14 +3,13 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.numbers import comparable
 from closebell.market.registry import with_company
 from closebell.models import kernels
 from closebell.models.series import MIN_RETURNS, return_series, unit_series
-from closebell.operators.tiles import group_into_tiles
+from closebell.operators.tiles import as_tiles, group_into_tiles, with_blocks
 from closebell.workspace import materialize, materialize_and_measure
 
 _SKETCH_BITS = 512
@@ -48,6 +47,11 @@ class HashingPlan:
     band_bits: int
     max_distance: int
 
+    @property
+    def saves_work(self) -> bool:
+        """False for a market of a few buckets, in which the bands would compare more pairs than there are."""
+        return self.bands < 2**self.band_bits
+
     @classmethod
     def design(cls, n_series: int, threshold: float, miss_rate: float, bucket_size: int) -> "HashingPlan":
         """The cheapest plan that misses about ``miss_rate`` of the pairs right at the threshold, and fewer above it."""
@@ -55,9 +59,6 @@ class HashingPlan:
         band_bits = max(0, math.ceil(math.log2(max(n_series, 1) / bucket_size)))
         same_bucket = (1 - separated) ** band_bits
         bands = 1 if same_bucket == 1 else math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
-        if bands >= 2**band_bits:
-            # In a small market the bands would compare more pairs than there are.
-            bands, band_bits = 1, 0
         deviation = math.sqrt(_SKETCH_BITS * separated * (1 - separated))
         return cls(bands, band_bits, math.ceil(_SKETCH_BITS * separated + 4 * deviation))
 
@@ -67,28 +68,49 @@ def comoving_pairs(
 ) -> DataFrame:
     """Pairs of assets from the whole market whose `unit_series` have a dot product of at least ``threshold``.
 
-    Only 64-byte sketches travel to the buckets, where they are compared. The few pairs that pass are measured
-    on their full series, so every reported pair is true and its similarity exact.
+    Every reported pair is true and its similarity exact. In a large market only likely pairs are measured, and
+    about ``miss_rate`` of those right at the threshold go unnoticed. A small market is measured whole.
     """
     series, measured = materialize_and_measure(unit_series(returns), n_series=F.count("*"))
     plan = HashingPlan.design(measured["n_series"], threshold, miss_rate, bucket_size)
-    bands, band_bits, max_distance = plan.bands, plan.band_bits, plan.max_distance
-
-    fingerprints = series.mapInArrow(
-        lambda batches: kernels.fingerprints(batches, _SKETCH_BITS, bands, band_bits),
-        "ticker string, sketch binary, buckets array<long>",
+    if plan.saves_work:
+        meetings = _likely_meetings(series, plan, 2 * bucket_size).join(series, "ticker")
+    else:
+        n_blocks = 2**plan.band_bits
+        blocks = {"block": F.pmod(F.hash("ticker"), n_blocks), "partner": F.explode(F.lit(list(range(n_blocks))))}
+        meetings = series.withColumns(blocks)
+    return as_tiles(meetings).applyInArrow(
+        lambda tile: kernels.similar_pairs_in_tile(tile, threshold),
+        "ticker_a string, ticker_b string, similarity double",
     )
-    members = materialize(fingerprints).select("ticker", "sketch", F.posexplode("buckets").alias("band", "bucket"))
-    candidates = group_into_tiles(members, ["band", "bucket"], "ticker", 2 * bucket_size).applyInArrow(
-        lambda tile: kernels.close_sketches_in_tile(tile, max_distance), "ticker_a string, ticker_b string"
+
+
+def _likely_meetings(series: DataFrame, plan: HashingPlan, block_size: int) -> DataFrame:
+    """Each ``ticker`` with its ``block``, once for every ``partner`` block that seems to hold a similar series.
+
+    Only 64-byte sketches travel to the buckets. A first look at some of the bands lets each ticker follow the
+    smallest one that resembles it, and the followers of a leader make up blocks. A crowd of near copies thus ends
+    up in a few blocks, and a full series travels once per block that it meets instead of once per pair.
+    """
+    bands, band_bits, max_distance = plan.bands, plan.band_bits, plan.max_distance
+    fingerprints = materialize(
+        series.mapInArrow(
+            lambda batches: kernels.fingerprints(batches, _SKETCH_BITS, bands, band_bits),
+            "ticker string, sketch binary, buckets array<long>",
+        )
     )
-    measured_pairs = _with_similarity(candidates.distinct(), series)
-    return measured_pairs.where(comparable(F.col("similarity")) >= threshold)
 
+    def in_buckets(rows: DataFrame, n_bands: int) -> GroupedData:
+        members = rows.select("*", F.posexplode(F.slice("buckets", 1, n_bands)).alias("band", "bucket"))
+        return group_into_tiles(members.drop("buckets"), ["band", "bucket"], "ticker", block_size)
 
-def _with_similarity(pairs: DataFrame, series: DataFrame) -> DataFrame:
-    by_day = series.select("ticker", F.map_from_arrays("days", "values"))
-    pairs = pairs.join(by_day.toDF("ticker_a", "a"), "ticker_a").join(by_day.toDF("ticker_b", "b"), "ticker_b")
-    products = F.map_values(F.map_zip_with("a", "b", lambda _, a, b: F.coalesce(a * b, F.lit(0.0))))
-    similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    return pairs.select("ticker_a", "ticker_b", similarity.alias("similarity"))
+    followed = in_buckets(fingerprints, math.ceil(bands / 3)).applyInArrow(
+        lambda tile: kernels.leaders_in_tile(tile, max_distance), "ticker string, leader string"
+    )
+    leaders = followed.groupBy("ticker").agg(F.min("leader").alias("leader"))
+    led = materialize(fingerprints.join(leaders, "ticker", "left").withColumn("leader", F.coalesce("leader", "ticker")))
+    housed = with_blocks(led, ["leader"], "ticker", block_size).withColumn("home", F.xxhash64("leader", "block"))
+    meetings = in_buckets(housed.select(*fingerprints.columns, "home"), bands).applyInArrow(
+        lambda tile: kernels.meetings_in_tile(tile, max_distance), "ticker string, block long, partner long"
+    )
+    return meetings.distinct()

@@ -81,18 +81,33 @@ def fingerprints(
         yield pa.record_batch({"ticker": piece["ticker"], "sketch": sketches, "buckets": list(buckets)})
 
 
-def close_sketches_in_tile(tile: pa.Table, max_distance: int) -> pa.Table:
-    """The pairs of a tile whose sketches differ in at most ``max_distance`` bits, smaller ticker first."""
+def leaders_in_tile(tile: pa.Table, max_distance: int) -> pa.Table:
+    """For each ticker of a tile whose sketch is close to that of a smaller one, the smallest such ``leader``."""
     tile = tile.sort_by("ticker")
-    words = np.frombuffer(b"".join(tile["sketch"].to_pylist()), dtype=np.uint64).reshape(len(tile), -1).T
+    close_to_smaller = np.tril(_close_sketches(tile, max_distance))
+    led = np.flatnonzero(close_to_smaller.any(axis=1))
+    leaders = close_to_smaller[led].argmax(axis=1)
+    return pa.table({"ticker": tile["ticker"].take(led), "leader": tile["ticker"].take(leaders)})
+
+
+def meetings_in_tile(tile: pa.Table, max_distance: int) -> pa.Table:
+    """For each ticker of a tile, its own ``home`` as ``block`` and each ``partner`` home with a close sketch."""
+    tile = tile.sort_by("home")
+    homes, starts = np.unique(tile["home"], return_index=True)
+    row, partner = np.nonzero(np.logical_or.reduceat(_close_sketches(tile, max_distance), starts, axis=1))
+    return pa.table({"ticker": tile["ticker"].take(row), "block": tile["home"].take(row), "partner": homes[partner]})
+
+
+def similar_pairs_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """The pairs of a tile's series whose dot product reaches the threshold, the smaller ticker first."""
+    tile = tile.sort_by("ticker")
+    _, series = densify(tile)
     one, other = _sides(tile)
-    distance = np.zeros((len(one), len(other)), dtype=np.int16)
-    for word in words:
-        distance += np.bitwise_count(word[one, None] ^ word[other])
-    close = distance <= max_distance
-    row, column = np.nonzero(np.triu(close, 1) if one is other else close)
-    first, second = np.minimum(one[row], other[column]), np.maximum(one[row], other[column])
-    return pa.table({"ticker_a": tile["ticker"].take(first), "ticker_b": tile["ticker"].take(second)})
+    similarity = series[one] @ series[other].T
+    similar = np.round(similarity, 8) >= threshold
+    at = np.nonzero(np.triu(similar, 1) if one is other else similar)
+    first, second = (tile["ticker"].take(rows) for rows in np.sort([one[at[0]], other[at[1]]], axis=0))
+    return pa.table({"ticker_a": first, "ticker_b": second, "similarity": similarity[at]})
 
 
 def scatter_products(
@@ -120,6 +135,20 @@ def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return (left, left) if np.array_equal(left, right) else (left, right)
 
 
+def _close_sketches(tile: pa.Table, max_distance: int) -> np.ndarray:
+    """A symmetric matrix: whether two rows meet in the tile and their sketches differ in at most so many bits."""
+    words = np.frombuffer(b"".join(tile["sketch"].to_pylist()), dtype=np.uint64).reshape(len(tile), -1).T
+    one, other = _sides(tile)
+    distance = np.zeros((len(one), len(other)), dtype=np.int16)
+    for word in words:
+        distance += np.bitwise_count(word[one, None] ^ word[other])
+    close = np.zeros((len(tile), len(tile)), dtype=bool)
+    row, column = np.nonzero(distance <= max_distance)
+    close[one[row], other[column]] = close[other[column], one[row]] = True
+    np.fill_diagonal(close, False)
+    return close
+
+
 def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Pearson correlations of rows over the days that both have, NaN if undefined, and the counts of those days."""
     has_left, has_right = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float)

@@ -11,22 +11,26 @@ from closebell.operators.joins import with_group_totals
 def group_into_tiles(members: DataFrame, group: Sequence[str], identity: str, block_size: int) -> GroupedData:
     """Group rows so that any two members of a group meet in exactly one tile of bounded size.
 
-    Each group is hashed into blocks of about ``block_size`` members, and a tile holds one block or two.
-    A small group is a single tile; a huge one becomes many that run in parallel. Rows gain ``on_left`` and
-    ``on_right``, both true in a tile of one block. The function applied to a tile compares its left rows with
-    its right rows as a matrix product, and emits only the pairs worth keeping.
+    Each group is cut into blocks, and every two of its blocks make a tile. A small group is a single tile; a huge
+    one becomes many that run in parallel. See `as_tiles` for what a tile looks like.
     """
-    sized = with_group_totals(members, group, identity, _n_blocks=F.ceil(F.count("*") / block_size))
-    block, partner = F.col("_block"), F.col("_partner")
-    return (
-        sized.withColumn("_block", F.pmod(F.hash(identity), F.col("_n_blocks")))
-        .withColumn("_partner", F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1)))
-        .select(
-            *members.columns,
-            F.least(block, partner).alias("_left_block"),
-            F.greatest(block, partner).alias("_right_block"),
-            (block <= partner).alias("on_left"),
-            (block >= partner).alias("on_right"),
-        )
-        .groupBy(*group, "_left_block", "_right_block")
-    )
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    return as_tiles(with_blocks(members, group, identity, block_size).withColumn("partner", every_block), group)
+
+
+def with_blocks(members: DataFrame, group: Sequence[str], identity: str, block_size: int) -> DataFrame:
+    """Hash each group into ``n_blocks`` of about ``block_size`` members, and add each member's ``block`` from 0."""
+    sized = with_group_totals(members, group, identity, n_blocks=F.ceil(F.count("*") / block_size))
+    return sized.withColumn("block", F.pmod(F.hash(identity), F.col("n_blocks")))
+
+
+def as_tiles(meetings: DataFrame, group: Sequence[str] = ()) -> GroupedData:
+    """Group rows that each send a member of a ``block`` to meet a ``partner`` block, by that pair of blocks.
+
+    Rows gain ``on_left`` and ``on_right``, both true where a block meets itself. The function applied to a tile
+    compares its left rows with its right rows as a matrix product, and emits only what is worth keeping.
+    """
+    block, partner = F.col("block"), F.col("partner")
+    corner = {"left_block": F.least(block, partner), "right_block": F.greatest(block, partner)}
+    sides = {"on_left": block <= partner, "on_right": block >= partner}
+    return meetings.withColumns({**corner, **sides}).groupBy(*group, *corner)

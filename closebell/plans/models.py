@@ -51,7 +51,9 @@ def infer_missing_sector(spark: SparkSession, source: str, settings: MarketSetti
     return sectors.predict_sectors(sectors.described_companies(profiles, market.listed()))
 
 
-def unusual_trading_scores(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
+def unusual_trading_scores(
+    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, limit: float = 8.0
+) -> DataFrame:
     """Score every day by how far its return, range and volume together are from the asset's ordinary days."""
     market = Market(spark, source, settings)
-    return anomalies.score_days(anomalies.trading_signals(market.bars(), market.payments(), market.splits()))
+    return anomalies.score_days(anomalies.trading_signals(market.bars(), market.payments(), market.splits()), limit)

@@ -1,9 +1,5 @@
-WITH bars AS (
-    SELECT src_seq, ticker, date, volume,
-           if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
-           if(isnan(low), NULL, low) AS low, if(isnan(close), NULL, close) AS close
-    FROM quotes_raw
-), checked AS (
+-- uses: read_quote_feed
+WITH checked AS (
     SELECT src_seq, unnest([
         CASE WHEN date IS NULL OR ticker IS NULL THEN 'missing_key' END,
         CASE WHEN isodow(date) IN (6, 7) THEN 'weekend' END,
@@ -12,6 +8,6 @@ WITH bars AS (
         CASE WHEN high < low OR open < low OR open > high OR close < low OR close > high THEN 'out_of_range' END,
         CASE WHEN volume < 0 THEN 'negative_volume' END
     ]) AS rule_name, ticker, date
-    FROM bars
+    FROM read_quote_feed
 )
 SELECT * FROM checked WHERE rule_name IS NOT NULL

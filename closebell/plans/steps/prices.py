@@ -11,14 +11,14 @@ from closebell.settings import BRAZIL, MarketSettings
 
 
 def quotes_from_start(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Keep the raw bars that name a ticker and date from the start day or later."""
-    return quotes.since(Market(spark, source, settings).feed("quotes_raw"), settings.start)
+    """Keep the whole bars that name a ticker and date from the start day or later."""
+    return quotes.since(quotes.without_nan(Market(spark, source, settings).feed("quotes_raw")), settings.start)
 
 
 def quotes_of_listed(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Keep the raw bars of listed tickers, whatever their date."""
+    """Keep the whole bars of listed tickers, whatever their date."""
     market = Market(spark, source, settings)
-    return listings.restrict_to_listed(market.feed("quotes_raw"), market.listed())
+    return listings.restrict_to_listed(quotes.without_nan(market.feed("quotes_raw")), market.listed())
 
 
 def quote_columns(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:

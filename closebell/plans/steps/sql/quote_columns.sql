@@ -1,2 +1,2 @@
 -- uses: quotes_from_start
-SELECT src_seq, date, ticker, if(isnan(close), NULL, close) AS close, volume FROM quotes_from_start
+SELECT src_seq, date, ticker, close, volume FROM quotes_from_start

@@ -1,2 +1,2 @@
--- uses: stage_listings
-SELECT * FROM quotes_raw WHERE ticker IN (SELECT ticker FROM stage_listings)
+-- uses: read_quote_feed, stage_listings
+SELECT * FROM read_quote_feed WHERE ticker IN (SELECT ticker FROM stage_listings)

@@ -1 +1,5 @@
-SELECT * FROM quotes_raw
+SELECT * REPLACE (
+    if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
+    if(isnan(low), NULL, low) AS low, if(isnan(close), NULL, close) AS close
+)
+FROM quotes_raw

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell.etl.extract import extract, staging_area
 from closebell.etl.load import load_wide_table, price_rules
 from closebell.market.prices import with_accumulated_factors
+from closebell.market.quotes import without_nan
 from closebell.market.view import Market
 from closebell.schemas import MARKET_WIDE, REGISTRY
 from closebell.settings import BRAZIL, MarketSettings
@@ -30,7 +31,7 @@ def scan_quotes(spark: SparkSession, source: str, settings: MarketSettings = BRA
 
 def read_quote_feed(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
     """Read the whole quote feed under its declared lower-case names, however the files spell them."""
-    return Market(spark, source, settings).feed("quotes_raw")
+    return without_nan(Market(spark, source, settings).feed("quotes_raw"))
 
 
 def union_histories(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import is_weekend
 from closebell.functions.numbers import finite_or_null, is_finite, is_positive, nan_to_null
-from closebell.market.quotes import by_date, lacks_key
+from closebell.market.quotes import BAR_PRICES, by_date, lacks_key
 
 _NO_SPREAD = 1e-12
 
 
 def bar_rules() -> dict[str, Column]:
     """Each rule's name and the condition under which a raw bar breaks it. NaN counts as null."""
-    opening, high, low, close = prices = [nan_to_null(F.col(name)) for name in ("open", "high", "low", "close")]
+    opening, high, low, close = prices = [nan_to_null(F.col(name)) for name in BAR_PRICES]
     return {
         "missing_key": lacks_key(),
         "weekend": is_weekend(F.col("date")),

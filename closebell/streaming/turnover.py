@@ -34,11 +34,11 @@ class SectorTurnover(StreamingJob):
         arrived = first_quotes(select_quotes(batch, self.market.settings.start), self.sectors.select("ticker"))
         merge_first_quotes(self.quotes, arrived, batch_id)
 
-        monday, length = F.trunc("date", "week"), self.n_weeks * _WEEK
-        span = [F.min(monday) - (length - _WEEK), F.max(monday), F.max(monday) + (length - 1)]
-        first_start, last_start, last_end = self.quotes.written_in(batch_id).agg(*span).first()
-        touched = F.col("window_start").between(first_start, last_start)
-        in_reach = F.col("month").between(month_start(F.lit(first_start)), last_end)
+        span = self.quotes.written_in(batch_id).agg(F.min("date"), F.max("date")).first()
+        first_monday, last_monday = (F.trunc(F.lit(day), "week") for day in span)
+        first_start = F.date_sub(first_monday, (self.n_weeks - 1) * _WEEK)
+        touched = F.col("window_start").between(first_start, last_monday)
+        in_reach = F.col("month").between(month_start(first_start), F.date_add(last_monday, self.n_weeks * _WEEK - 1))
         fresh = self._window_totals(self.quotes.read().where(in_reach))
         self.totals.restate(self.totals.read().where(touched), fresh.where(touched), batch_id)
 

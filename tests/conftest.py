@@ -2,6 +2,7 @@
 
 import pytest
 
+from closebell.schemas import STAGED
 from closebell.session import build_session
 from tests.messy_market import messy_feeds
 from tests.support import land
@@ -38,4 +39,7 @@ def messy_source(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory):
-    return land(tmp_path_factory.mktemp("empty"))
+    folder = tmp_path_factory.mktemp("empty")
+    for dataset, schema in STAGED.items():
+        (folder / f"{dataset}.csv").write_text(",".join(schema.names[1:]) + "\n")
+    return land(folder)

@@ -1,4 +1,6 @@
-"""Every job that SQL can state gives exactly what its statement gives."""
+"""Every job that SQL can state gives exactly what its statement gives, and no job trips over empty feeds."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,25 +9,33 @@ from closebell.plans import sql
 from tests.support import assert_same_rows, data_folder, stated
 
 JOBS = jobs()
-STATED = [name for name in JOBS if sql.has_statement(name)]
-WHOLE_JOBS = [name for name, job in JOBS.items() if ".steps." not in job.__module__]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_generated_feeds(spark, name):
-    source = data_folder("sf0.01")
-    assert_same_rows(JOBS[name](spark, source), stated(source, name))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_feeds_planned_as_if_huge(spread_out, messy_source, name):
-    assert_same_rows(JOBS[name](spread_out, messy_source), stated(messy_source, name))
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_feeds(spark, empty_source, name):
-    result = JOBS[name](spark, empty_source)
-    if name in STATED:
-        assert_same_rows(result, stated(empty_source, name))
+CASES = [(feeds, name) for feeds in ("generated", "messy") for name in JOBS if sql.has_statement(name)]
+CASES += [("empty", name) for name, job in JOBS.items() if ".steps." not in job.__module__]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, spread_out, messy_source, empty_source):
+    """The future result of each selected case. Small jobs leave most cores idle, so several run at a time."""
+    inputs = {
+        "generated": (spark, data_folder("sf0.01")),
+        "messy": (spread_out, messy_source),
+        "empty": (spark, empty_source),
+    }
+
+    def run(feeds, name):
+        return JOBS[name](*inputs[feeds]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["feeds"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("feeds", "name"), CASES)
+def test_job(results, messy_source, empty_source, feeds, name):
+    source = {"generated": data_folder("sf0.01"), "messy": messy_source, "empty": empty_source}[feeds]
+    result = results[feeds, name].result()
+    if sql.has_statement(name):
+        assert_same_rows(result, stated(source, name))
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0

@@ -1,5 +1,6 @@
 """Jobs that SQL cannot state, against brute force or by their accuracy on data they haven't seen."""
 
+import json
 import math
 from collections import Counter
 from datetime import date
@@ -64,11 +65,11 @@ def test_comoving_pairs(spark, source):
 def test_hashing_finds_pairs_close_to_the_threshold(spread_out):
     random = np.random.default_rng(0)
     originals = random.normal(0, 0.02, (400, 100))
-    copies = np.repeat(originals[:1], 12, axis=0)
+    copies = np.repeat(originals[:1], 30, axis=0)
     partners = originals + random.normal(0, 0.0145, (400, 100))
     frame, returns = returns_frame(spread_out, np.vstack([originals, partners, copies]))
-    assert comovement.HashingPlan.design(812, 0.8, 0.01, bucket_size=4).bands > 1
-    assert assert_finds_true_pairs(comovement.comoving_pairs(frame, bucket_size=4), returns) > 200
+    assert comovement.HashingPlan.design(830, 0.8, 0.01, bucket_size=4).saves_work
+    assert assert_finds_true_pairs(comovement.comoving_pairs(frame, bucket_size=4), returns) > 700
 
 
 def test_peers_are_exact_when_an_industry_spans_many_tiles(spread_out):
@@ -191,6 +192,14 @@ def test_sectors_of_unseen_companies_are_mostly_right(spark):
     assert (labelled.predicted_sector != labelled.known_sector).sum() <= guessing_errors / 3
 
 
+def test_only_a_first_profile_with_a_summary_string_is_classified(spark, tmp_path):
+    summaries = [("A", "Ships."), ("B", "12"), ("C", "N/A"), ("D", 12), ("E", ["Ships."]), ("F", ""), ("F", "Ships.")]
+    answers = [{"symbol": f"{symbol}.SA", "sector": "Ports", "longBusinessSummary": text} for symbol, text in summaries]
+    lookups = [{"requested_ticker": answer["symbol"], "payload": json.dumps(answer)} for answer in answers]
+    source = land(tmp_path, listings_raw=listed(*"ABCDEF"), profiles_raw=lookups)
+    assert rows_of(models.infer_missing_sector(spark, source)) == [(f"{name}.SA", "Ports", "Ports") for name in "ABC"]
+
+
 def test_sector_predictions_equal_retraining_without_the_company(spread_out):
     random = Random(0)
     texts = [random.choices("abcdefgh", k=random.randrange(9)) for _ in range(60)]
@@ -246,7 +255,7 @@ def test_planted_anomalies_stand_out_and_announced_events_do_not(spark, tmp_path
     z = scores.loc[:299, ["return_z", "range_z", "volume_z"]]
     ordinary = z.where(z.abs() <= 3, 0).to_numpy()
     ordinary = ordinary / np.linalg.norm(ordinary, axis=0)
-    inverse = np.linalg.inv(0.9 * ordinary.T @ ordinary + 0.1 * np.eye(3))
+    inverse = np.linalg.inv((300 * ordinary.T @ ordinary + 10 * np.eye(3)) / 310)
     complete = z.dropna()
     distances = np.sqrt(np.einsum("ni,ij,nj->n", complete, inverse, complete))
     np.testing.assert_allclose(scores.score[complete.index], distances)
