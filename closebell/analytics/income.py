@@ -55,8 +55,8 @@ def with_step_events(closes: DataFrame, payments: DataFrame, splits: DataFrame)
     is not lost. Events after the last quote belong to no step.
     """
     timeline = closes.unionByName(_daily_events(payments, splits), allowMissingColumns=True)
-    totals = {"paid": F.sum("amount").over(by_date()), "shares": F.product("ratio").over(by_date())}
-    paid, shares = F.coalesce("paid", F.lit(0)), F.coalesce("shares", F.lit(1.0))
+    totals = {"paid": F.sum("amount").over(by_date()), "log_shares": F.sum(F.log("ratio")).over(by_date())}
+    paid, log_shares = F.zeroifnull("paid"), F.zeroifnull("log_shares")
     return (
         timeline.withColumns(totals)
         .where(F.col("close").isNotNull())
@@ -65,7 +65,7 @@ def with_step_events(closes: DataFrame, payments: DataFrame, splits: DataFrame)
             F.lag("date").over(by_date()).alias("prev_date"),
             F.lag("close").over(by_date()).alias("prev_close"),
             (paid - F.lag(paid, 1, 0).over(by_date())).cast("double").alias("cash"),
-            F.try_divide(shares, F.lag(shares, 1, 1.0).over(by_date())).alias("split_ratio"),
+            F.exp(log_shares - F.lag(log_shares, 1, 0).over(by_date())).alias("split_ratio"),
         )
     )
 

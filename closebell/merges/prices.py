@@ -28,26 +28,32 @@ def revised_prices_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def refresh_prices(table: KeyedTable, revisions: DataFrame) -> None:
-    """Apply valid revisions of assets to a `revised_prices_table`, with all that follows from them, in one commit.
-
-    Returns restart every January, so a ticker is recomputed from the start of the year of its earliest change,
-    on top of its last close before that. Only rows that come out different are written.
-    """
+    """Apply valid revisions of assets to a `revised_prices_table`, with all that follows from them, in one commit."""
     seen = F.col("stored.revision_id")
     decisions = with_stored(deciding_revisions(revisions), table, ["revision_id"])
-    changes = materialize(decisions.where(seen.isNull() | (F.col("revision_id") > seen)).drop("stored"))
-    scope, _ = materialize_for_join(changes.groupBy("ticker").agg(F.trunc(F.min("date"), "year").alias("since")))
+    unapplied = materialize(decisions.where(seen.isNull() | (F.col("revision_id") > seen)).drop("stored"))
+    restated = restate_prices(standing(table.read()), unapplied).withColumn("withdrawn", F.lit(False))
+    table.upsert(restated.unionByName(unapplied.where("withdrawn"), allowMissingColumns=True))
+
 
-    stored = standing(table.read()).join(scope, "ticker")
+def restate_prices(stored: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The price rows that are new or come out different once `deciding_revisions` apply to the stored ones.
+
+    Returns restart every January, so a ticker is recomputed from the start of the year of its earliest change,
+    on top of its last close before that.
+    """
+    scope, _ = materialize_for_join(decisions.groupBy("ticker").agg(F.trunc(F.min("date"), "year").alias("since")))
+    affected = stored.join(scope, "ticker")
     in_scope = F.col("date") >= F.col("since")
-    anchors = last_per_key(stored.where(~in_scope).select("ticker", "date", "close"), ["ticker"], "date")
-    kept = stored.where(in_scope).withColumn("before", F.struct(*_DERIVED)).join(changes, list(QUOTE_KEY), "left_anti")
-    rows = kept.unionByName(anchors, allowMissingColumns=True).unionByName(
-        standing(changes).withColumn("is_revised", F.lit(True)), allowMissingColumns=True
+
+    anchors = last_per_key(affected.where(~in_scope).select("ticker", "date", "close"), ["ticker"], "date")
+    unrevised = affected.where(in_scope).join(decisions, list(QUOTE_KEY), "left_anti")
+    rows = (
+        unrevised.withColumn("before", F.struct(*_DERIVED))
+        .unionByName(standing(decisions).withColumn("is_revised", F.lit(True)), allowMissingColumns=True)
+        .unionByName(anchors, allowMissingColumns=True)
     )
-    restated = with_returns(rows).where(F.col("is_revised") | (F.col("before") != F.struct(*_DERIVED)))
-    withdrawn = changes.where("withdrawn")
-    table.upsert(restated.withColumn("withdrawn", F.lit(False)).unionByName(withdrawn, allowMissingColumns=True))
+    return with_returns(rows).where(F.col("is_revised") | (F.col("before") != F.struct(*_DERIVED)))
 
 
 def preview_restatements(quotes: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from closebell.market.quotes import QUOTE_KEY, lacks_key
 from closebell.operators.duplicates import first_per_key, last_per_key
 from closebell.operators.joins import skew_join
 from closebell.sources.keyed_table import KeyedTable
-from closebell.workspace import materialize_for_join
+from closebell.workspace import broadcast_if_within_limit, materialize_and_measure, total_bytes
 
 _BEFORE_ANY_REVISION = -(2**63)
 
@@ -87,18 +87,20 @@ def merge_revisions(table: KeyedTable, revisions: DataFrame, version: int | None
 
 def backfill(table: KeyedTable, downloaded: DataFrame) -> None:
     """Insert downloaded closes that a `backfilled_quotes_table` lacks. A known close is never overwritten."""
-    holes = with_stored(downloaded, table).where(F.col("stored.close").isNull())
+    holes = with_stored(downloaded, table, ["close"]).where(F.col("stored.close").isNull())
     table.upsert(holes.withColumn("origin", F.when(F.col("stored").isNull(), "inserted").otherwise("repaired")))
 
 
-def with_stored(rows: DataFrame, table: KeyedTable, columns: Sequence[str] = ("close",)) -> DataFrame:
+def with_stored(rows: DataFrame, table: KeyedTable, columns: Sequence[str]) -> DataFrame:
     """Add to rows, unique per date and ticker, the struct ``stored``: some of the table's row for that key, or null.
 
     Only the span of dates that the rows cover is read from the table. As long as the rows are few enough to
     broadcast, only their matches are shuffled.
     """
-    rows, span = materialize_for_join(rows, first=F.min("date"), last=F.max("date"))
-    stored = table.lookup(rows.select(*QUOTE_KEY), within=F.col("date").between(span["first"], span["last"]))
+    n_bytes = total_bytes(rows.select(*QUOTE_KEY))
+    rows, measured = materialize_and_measure(rows, n_bytes=n_bytes, first=F.min("date"), last=F.max("date"))
+    keys = broadcast_if_within_limit(rows.select(*QUOTE_KEY), measured["n_bytes"])
+    stored = table.lookup(keys, within=F.col("date").between(measured["first"], measured["last"]))
     return rows.join(stored.select(*QUOTE_KEY, F.struct(*columns).alias("stored")), list(QUOTE_KEY), "left")
 
 

@@ -19,10 +19,12 @@ def registry_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, ", ".join(f"{name} {kind}" for name, kind in columns.items()), ["ticker"])
 
 
-def unprofiled(listings: DataFrame) -> DataFrame:
-    """Each ticker's first listing as it enters a `registry_table`, with nothing known about the company."""
-    first = first_per_key(listings.where(F.col("ticker").isNotNull()), ["ticker"])
-    return first.withColumns({name: F.lit(None).cast(kind) for name, kind in _LEARNED.items()})
+def add_listings(table: KeyedTable, listings: DataFrame) -> None:
+    """Insert the first listing of each ticker that a `registry_table` lacks, with nothing known about the company."""
+    new = first_per_key(listings.where(F.col("ticker").isNotNull()), ["ticker"])
+    if table.version() is not None:
+        new = new.join(table.read(), "ticker", "left_anti")
+    table.upsert(new.withColumns({name: F.lit(None).cast(kind) for name, kind in _LEARNED.items()}))
 
 
 def merge_lookups(table: KeyedTable, profiles: DataFrame) -> None:

@@ -30,7 +30,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatchError("; ".join(problems))
-    return rows.select(*(F.col(column.name).alias(column.name, metadata=column.metadata) for column in schema))
+    return rows.select(*map(_described, schema))
+
+
+def _described(column: StructField) -> Column | str:
+    return F.col(column.name).alias(column.name, metadata=column.metadata) if column.metadata else column.name
 
 
 @dataclass(frozen=True)

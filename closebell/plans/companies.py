@@ -8,23 +8,23 @@ from closebell.settings import BRAZIL, MarketSettings
 
 
 def enrich_listings(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Pair each instrument with all of its profiles, to review what repeated lookups say."""
+    """Put every profile ever fetched beside its instrument, where the registry shows only the first."""
     market = Market(spark, source, settings)
     return registry.enrich_listings(market.listings(), market.profiles())
 
 
 def profile_history(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Turn repeated lookups into dated versions of each ticker's place, industry and sector."""
+    """Build a slowly changing dimension of companies: which details were valid from when until when."""
     return profiles.profile_history(Market(spark, source, settings).profiles())
 
 
 def sector_as_of_date(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Label every quote with the sector and industry known on its day, for studies free of look-ahead."""
+    """Tag quotes with the classification known at the time, so that a backtest cannot use hindsight."""
     market = Market(spark, source, settings)
     return profiles.with_sector_as_of(market.daily_quotes().select("ticker", "date", "close"), market.profiles())
 
 
 def instrument_lineage(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Group the tickers that are one instrument under successive names."""
+    """Trace renamings through shared ISINs and redirected lookups, and give each family of tickers one name."""
     market = Market(spark, source, settings)
     return registry.instrument_lineage(market.listings(), market.profiles())

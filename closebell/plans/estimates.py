@@ -9,7 +9,7 @@ from closebell.workspace import output_folder
 
 
 def approx_return_quantiles(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Estimate the distribution of daily returns per sector and month."""
+    """Sketch the middle and the tails of each sector's daily returns, month by month."""
     market = Market(spark, source, settings)
     return sketches.return_quantiles(market.returns(), market.registry())
 
@@ -27,5 +27,5 @@ def approx_active_tickers(
 def approx_heavy_tickers(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, share: float = 0.015
 ) -> DataFrame:
-    """Find the tickers whose repeated downloads flood the quote feed in each month."""
+    """Point out, per month of arrival, the tickers that take up an outsized share of the feed."""
     return sketches.heavy_tickers(Market(spark, source, settings).feed("quotes_raw"), share)

@@ -8,32 +8,32 @@ from closebell.settings import BRAZIL, MarketSettings
 
 
 def top_dividend_payer(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Name the assets that paid the most dividends per share, overall and in each year."""
+    """Name the most generous payers of cash per share, of each year and of all time."""
     market = Market(spark, source, settings)
     return income.top_dividend_payers(market.payments(), market.listed())
 
 
 def split_adjusted_prices(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Restate closes and volumes on the latest share basis, so that a split doesn't look like a loss."""
+    """Convert past closes and volumes to today's shares, which makes a history comparable across splits."""
     market = Market(spark, source, settings)
     adjusted = income.adjust_for_splits(market.daily_quotes(), market.splits())
     return adjusted.select("ticker", "date", "split_factor", "adjusted_close", "adjusted_volume")
 
 
 def total_returns(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Compute each asset's yearly return with splits accounted for and dividends reinvested."""
+    """Say what a holder earned per year, from the price alone and with dividends put back in."""
     market = Market(spark, source, settings)
     return income.total_returns(market.closes(), market.payments(), market.splits())
 
 
 def trailing_dividend_yield(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Give each asset's dividend yield over the past year at every month end."""
+    """Relate the last twelve months' dividends to each month's closing price, for income screens."""
     market = Market(spark, source, settings)
     return income.trailing_yield(market.closes(), market.payments())
 
 
 def holding_irr(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Find the yearly internal rate of return of buying and holding each asset."""
+    """Express buying, collecting dividends and selling as one yearly rate, comparable across holding periods."""
     market = Market(spark, source, settings)
     return income.holding_irr(market.closes(), market.payments(), market.splits())
 

@@ -9,7 +9,7 @@ from closebell.settings import BRAZIL, MarketSettings
 
 
 def correlated_peers(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, places: int = 3) -> DataFrame:
-    """Find each asset's most closely correlated peers within its industry."""
+    """Name the companies of its own industry with which each asset moves most closely."""
     market = Market(spark, source, settings)
     return comovement.correlated_peers(market.returns(), market.registry(), places)
 
@@ -17,35 +17,35 @@ def correlated_peers(spark: SparkSession, source: str, settings: MarketSettings
 def approx_comoving_pairs(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, threshold: float = 0.8
 ) -> DataFrame:
-    """Search all assets for pairs that move almost alike, such as two share classes of one company."""
+    """Discover near twins in any industry, such as two share classes, which add nothing to diversification."""
     return comovement.comoving_pairs(Market(spark, source, settings).returns(), threshold)
 
 
 def market_factor_loadings(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Extract the dominant common factor of daily returns and each asset's exposure to it."""
+    """Say how much of each asset's movement is the one pattern that all assets share most."""
     return factor.factor_loadings(Market(spark, source, settings).returns())
 
 
 def cluster_assets(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, n_styles: int = 8) -> DataFrame:
-    """Group assets into styles by their return, risk and liquidity."""
+    """Sort assets into a few styles of similar drift, volatility and trading volume."""
     return styles.cluster_styles(styles.asset_traits(Market(spark, source, settings).returns()), n_styles)
 
 
 def predict_benchmark_beaters(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Learn from the first year how likely an asset is to beat the benchmark in a month, and score later months."""
+    """Estimate each asset's chance of outdoing the benchmark in a month, by a model of the first year."""
     market = Market(spark, source, settings)
     months = comparable_months(monthly_returns(market.asset_prices()), monthly_returns(market.daily_rates()))
     return beaters.predict_beaters(beaters.monthly_cases(months), settings.start.year)
 
 
 def forecast_volatility(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Forecast each asset's volatility for every month after the first year, from what was known before it."""
+    """Predict how volatile each month after the first year will be, using only what was known before it."""
     monthly = volatility.monthly_volatility(Market(spark, source, settings).returns())
     return volatility.forecast_volatility(monthly, settings.start.year)
 
 
 def infer_missing_sector(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Suggest a sector for each company from its business summary, learned from the companies that have one."""
+    """Read a likely sector off each company's business summary, to fill the gaps in the registry."""
     market = Market(spark, source, settings)
     profiles = market.profiles(verbatim={"summary": "longBusinessSummary"})
     return sectors.predict_sectors(sectors.described_companies(profiles, market.listed()))

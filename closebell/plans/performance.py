@@ -11,14 +11,14 @@ from closebell.settings import BRAZIL, MarketSettings
 
 
 def period_returns(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Compound the return of every asset and of the benchmark per calendar month and year."""
+    """Say what each ticker, the benchmark too, earned in every month and every year."""
     market = Market(spark, source, settings)
     assets, benchmark = map(performance.period_returns, (market.asset_prices(), market.daily_rates()))
     return assets.unionByName(benchmark)
 
 
 def monthly_return_matrix(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Lay out each ticker's year as a fact-sheet line: twelve monthly returns and the yearly one."""
+    """Pivot returns into the familiar table of years by months, with the year's total at the end."""
     market = Market(spark, source, settings)
     assets, benchmark = map(performance.return_matrix, (market.asset_prices(), market.daily_rates()))
     return assets.unionByName(benchmark)
@@ -27,13 +27,13 @@ def monthly_return_matrix(spark: SparkSession, source: str, settings: MarketSett
 def best_worst_asset(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, year: int | None = None
 ) -> DataFrame:
-    """Name the assets with the highest and the lowest return of a year."""
+    """Name a year's biggest winner and biggest loser, or all of them in a tie."""
     assets, _ = _returns_in(Market(spark, source, settings), year or settings.start.year)
     return performance.best_and_worst(assets)
 
 
 def assets_vs_benchmark(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Show for every asset and year whether it beat the benchmark."""
+    """Set each asset's yearly return against the interest that the money would have earned instead."""
     market = Market(spark, source, settings)
     assets, benchmark = map(performance.yearly_returns, (market.asset_prices(), market.daily_rates()))
     compared = performance.against_benchmark(assets, benchmark, "year")
@@ -43,7 +43,7 @@ def assets_vs_benchmark(spark: SparkSession, source: str, settings: MarketSettin
 def count_beating_benchmark(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, year: int | None = None
 ) -> DataFrame:
-    """Count the assets that beat the benchmark in a year."""
+    """Say in one row how many assets were a better investment than the benchmark in a year."""
     year = year or settings.start.year
     return performance.count_beating(*_returns_in(Market(spark, source, settings), year), year)
 
@@ -51,7 +51,7 @@ def count_beating_benchmark(
 def sector_ranking(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, year: int | None = None
 ) -> DataFrame:
-    """Rank sectors by their assets' mean return in a year, with how many of them beat the benchmark."""
+    """Make a year's league table of sectors, by the average return of their assets."""
     market = Market(spark, source, settings)
     assets, benchmark = _returns_in(market, year or settings.start.year)
     return performance.rank_sectors(performance.against_benchmark(assets, benchmark, "year"), market.registry())
@@ -60,19 +60,19 @@ def sector_ranking(
 def sector_top_assets(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, places: int = 5
 ) -> DataFrame:
-    """List the best-performing assets of every sector in every month."""
+    """Name each sector's monthly leaders, with the size of the field that they led."""
     market = Market(spark, source, settings)
     return performance.sector_leaders(performance.monthly_returns(market.asset_prices()), market.registry(), places)
 
 
 def excess_return_curve(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Track day by day how far each asset's year-to-date return is ahead of the benchmark's."""
+    """Chart each asset's lead over the benchmark since January, in points and as a share of it."""
     market = Market(spark, source, settings)
     return performance.excess_curve(market.asset_prices(), market.benchmark_prices())
 
 
 def benchmark_beating_streaks(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Count the months in which each asset beat the benchmark, and find its longest run of them."""
+    """Tell steady winners from lucky ones, by how many months in a row they outdid the benchmark."""
     market = Market(spark, source, settings)
     assets, benchmark = map(performance.monthly_returns, (market.asset_prices(), market.daily_rates()))
     return performance.winning_streaks(performance.comparable_months(assets, benchmark))

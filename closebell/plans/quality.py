@@ -18,20 +18,20 @@ from closebell.workspace import output_folder
 
 
 def duplicate_listings(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """List every row of a repeated ticker, marking the one that the registry keeps."""
+    """Show the listings that compete for one ticker, so that a wrong winner can be spotted."""
     listings = Market(spark, source, settings).listings().select("src_seq", "ticker", "name", "isin")
     return repeated_rows(listings, ["ticker"])
 
 
 def duplicate_prices(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """List every quote and rate of a repeated date and ticker, marking the one that the prices keep."""
+    """Show the quotes and rates that compete for one day, so that a wrong winner can be spotted."""
     market = Market(spark, source, settings)
     stacked = stack(market.quotes(), market.rates())
     return repeated_prices(stacked, tally_prices(stacked))
 
 
 def duplicate_summary(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Count the repeated keys of each staged dataset, and those whose copies disagree."""
+    """Gauge per dataset whether repeats are harmless copies or conflicting values."""
     market = Market(spark, source, settings)
     summaries = [
         summarize_duplicates(market.dataset(name), keys).select(F.lit(name).alias("dataset"), "*")
@@ -41,13 +41,13 @@ def duplicate_summary(spark: SparkSession, source: str, settings: MarketSettings
 
 
 def missing_profiles(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """List the tickers without a company profile and why, so that their lookups can be retried."""
+    """Make a retry list of the tickers that no lookup has answered for, each with the cause."""
     market = Market(spark, source, settings)
     return lookups.missing_profiles(market.listed(), market.lookups())
 
 
 def profile_key_census(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Count the keys and value types in lookup payloads, to notice a change of format early."""
+    """Tally the keys and value types in lookup payloads, to notice when the provider changes its format."""
     return lookups.key_census(Market(spark, source, settings).feed("profiles_raw"))
 
 
@@ -63,26 +63,26 @@ def validate_quote_bars(
 def read_history_files(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:
-    """Turn per-ticker CSV downloads into one long table, quarantining unreadable files and lines."""
+    """Parse the downloaded CSV files, each by its own header, and quarantine what cannot be read."""
     lines = parse_history_lines(Market(spark, source, settings).feed("history_files"))
     readable, _ = write_triaged(lines, "reason", f"{output_folder(spark, output)}/history")
     return readable.select(*HISTORY_COLUMNS)
 
 
 def reconcile_history_files(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Compare stored closes with separately downloaded histories, ticker by ticker."""
+    """Use the downloaded files as a second opinion on the stored closes, ticker by ticker."""
     market = Market(spark, source, settings)
     return quotes.reconcile_closes(market.daily_quotes(), market.downloaded_closes())
 
 
 def quote_gaps(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Find the stretches of market days without a usable close, so that they can be downloaded again."""
+    """List the holes in each ticker's history, counted in days on which the market was open."""
     market = Market(spark, source, settings)
     return market_days.quote_gaps(market.closes(), market.rates())
 
 
 def filled_price_calendar(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Put every ticker on the market calendar, carrying its last good close over the days it lacks."""
+    """Give every ticker a close on every market day of its life, the last known one where it has none."""
     market = Market(spark, source, settings)
     return market_days.fill_calendar(market.closes(), market.rates())
 
@@ -90,14 +90,14 @@ def filled_price_calendar(spark: SparkSession, source: str, settings: MarketSett
 def stale_price_runs(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, min_rows: int = 5
 ) -> DataFrame:
-    """Find closes that stay unchanged for days on end, a sign of a halt or of a frozen feed."""
+    """Spot prices that stand still for days on end, as they do when trading halts or a feed freezes."""
     return quotes.stale_runs(Market(spark, source, settings).daily_quotes(), min_rows)
 
 
 def return_outliers(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, limit: float = 10.0
 ) -> DataFrame:
-    """Flag returns far outside their ticker's usual range, such as bad prints and unadjusted splits."""
+    """Pick out the moves that are extreme by their own ticker's standards and deserve a second look."""
     return quotes.return_outliers(Market(spark, source, settings).returns(), limit)
 
 

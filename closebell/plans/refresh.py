@@ -21,35 +21,35 @@ from closebell.workspace import output_folder
 def stage_rates(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Stage the benchmark rate as dated rows. Unreadable dates are quarantined, or stop a ``strict`` run."""
+    """Write the benchmark's rates to CSV. One without a readable date is quarantined, or stops a ``strict`` run."""
     return extract(Market(spark, source, settings), output_folder(spark, output), ["rates"], strict).read("rates")
 
 
 def stage_listings(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:
-    """Stage one country's instruments with their tickers, leaving their text exactly as it came."""
+    """Write the market's instruments and their tickers to CSV, with names exactly as the provider spelt them."""
     return extract(Market(spark, source, settings), output_folder(spark, output), ["listings"]).read("listings")
 
 
 def stage_profiles(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:
-    """Stage the company lookups of listed tickers as flat rows, and report those that failed."""
+    """Write what each company lookup answered to CSV. A failed lookup is reported and doesn't stop the others."""
     return extract(Market(spark, source, settings), output_folder(spark, output), ["profiles"]).read("profiles")
 
 
 def stage_quotes(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:
-    """Stage the daily history of all listed tickers from the start date, repeats included."""
+    """Write the market's closes and volumes to CSV. Repeats stay, so that the next stage can report them."""
     return extract(Market(spark, source, settings), output_folder(spark, output), ["quotes"]).read("quotes")
 
 
 def extract_stage(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Stage all four datasets, and say how many rows of each feed went in and came out."""
+    """Write all four CSV datasets, and set each one's size against its feed's, so that a loss of rows shows."""
     market = Market(spark, source, settings)
     return account_for_rows(market, extract(market, output_folder(spark, output), strict=strict))
 
@@ -57,7 +57,7 @@ def extract_stage(
 def build_registry(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:
-    """Stage listings and profiles, report repeated listings and build the registry of one row per ticker."""
+    """Make the registry by way of staged files: each ticker's first listing with its first profile."""
     folder = output_folder(spark, output)
     return transform_registry(extract(Market(spark, source, settings), folder, ["listings", "profiles"]), folder)
 
@@ -65,14 +65,14 @@ def build_registry(
 def build_prices(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:
-    """Stage quotes and rates, report repeats and compute daily, month-to-date and year-to-date returns."""
+    """Make the prices by way of staged files: one row per ticker and day, with its running returns."""
     folder = output_folder(spark, output)
     staging = extract(Market(spark, source, settings), folder, ["quotes", "rates"])
     return transform_prices(staging, folder, settings.benchmark)
 
 
 def schema_violations(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Count the nulls and missing required values that a load would meet, per table and column."""
+    """Preview a load: how many values each reported column lacks, and how many of those are required."""
     market = Market(spark, source, settings)
     in_registry = TableRules(REGISTRY).count_violations(market.registry())
     prices = with_accumulated_factors(market.prices())
@@ -149,7 +149,7 @@ def market_wide_view(
     database: str | None = None,
     table: str = "market_wide",
 ) -> DataFrame:
-    """Publish one documented table in which every price row carries its company's details."""
+    """Publish prices and registry ready-joined in one described table, for tools that cannot join."""
     market = Market(spark, source, settings)
     warehouse = Warehouse(spark, f"{output_folder(spark, output)}/warehouse", database)
     return load_wide_table(warehouse, table, market.registry(), market.prices(), settings.benchmark)

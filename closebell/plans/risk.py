@@ -8,33 +8,33 @@ from closebell.settings import BRAZIL, MarketSettings
 
 
 def rolling_volatility(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Give each asset's annualised volatility over its last 21 and 63 returns, day by day."""
+    """Measure recent risk on every day, over about a month and about a quarter of returns."""
     return risk.rolling_volatility(Market(spark, source, settings).returns())
 
 
 def ewma_volatility(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, decay: float = 0.94
 ) -> DataFrame:
-    """Track each asset's exponentially weighted volatility and how surprising each move was."""
+    """Measure risk with a memory that fades, and each day's move against the risk known the day before."""
     return risk.ewma_volatility(Market(spark, source, settings).returns(), decay)
 
 
 def max_drawdown(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Find each asset's deepest fall from a peak, with its dates and its recovery."""
+    """Date the worst loss that a holder of each asset could have suffered, and when it was made good."""
     return risk.max_drawdown(Market(spark, source, settings).closes())
 
 
 def risk_adjusted_returns(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Compare assets by their yearly Sharpe and Sortino ratios over the benchmark rate."""
+    """Say how well each asset paid for its risk in a year, as Sharpe and Sortino ratios."""
     market = Market(spark, source, settings)
     return risk.risk_adjusted_returns(market.returns(), market.daily_rates())
 
 
 def market_beta(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Measure per year how strongly each asset follows the market."""
+    """Split each asset's yearly movement into what the whole market explains and what is its own."""
     return risk.market_beta(Market(spark, source, settings).returns())
 
 
 def value_at_risk(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Give each asset's historical one-day 95% value at risk and expected shortfall per year."""
+    """Size the loss on the worst day in twenty, and the average loss on such days, per asset and year."""
     return risk.value_at_risk(Market(spark, source, settings).returns())

@@ -6,7 +6,7 @@ WITH files AS (
     SELECT file_id, ticker, generate_subscripts(lines, 1) AS line_no, regexp_replace(unnest(lines), '\r$', '') AS line
     FROM files
 ), split AS (
-    SELECT *, [trim(trim(trim(cell, ' '), '"'), ' ')
+    SELECT *, [trim(regexp_replace(trim(cell, ' '), '^"(.*)"$', '\1'), ' ')
                FOR cell IN regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS cells
     FROM lines
 ), headers AS (

@@ -14,40 +14,40 @@ from closebell.workspace import output_folder
 def stream_quote_ingest(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Ingest landed quotes into a table with one row per ticker and day."""
+    """Deduplicate quote files into a table as they land, however late or often a quote comes."""
     return QuoteIngest(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
 
 
 def stream_running_returns(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Keep each asset's month-to-date and year-to-date return current as quotes arrive."""
+    """Maintain the returns since the start of the month and of the year without recomputing whole histories."""
     return RunningReturns(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
 
 
 def stream_price_alerts(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Raise an alert when an asset moves more than 10%, and withdraw it if a late quote disproves it."""
+    """Maintain the list of moves beyond 10%, correcting it when a quote in between turns up late."""
     return PriceAlerts(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
 
 
 def stream_latest_quotes(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Maintain a board of each ticker's latest quote from the change feed."""
+    """Maintain one row per ticker with the newest quote that the change feed hasn't withdrawn."""
     return LatestQuotes(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
 
 
 def stream_sector_turnover(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Keep each sector's traded value over sliding four-week windows."""
+    """Maintain how much was traded per sector in the four weeks from each Monday."""
     return SectorTurnover(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
 
 
 def stream_feed_health(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Monitor the quote feed per arrival day: how much came, how late and how incomplete."""
+    """Maintain daily counts of arriving, late and incomplete quotes, for those who operate the feed."""
     return FeedHealth(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)

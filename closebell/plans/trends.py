@@ -8,41 +8,41 @@ from closebell.settings import BRAZIL, MarketSettings
 
 
 def monthly_bars(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Resample daily quotes to monthly bars with their volume and volume-weighted price."""
+    """Condense each ticker's month into one candle, with its volume and average traded price."""
     return trends.monthly_bars(Market(spark, source, settings).bars())
 
 
 def trailing_returns(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Give each asset's price return over the last 1, 3, 6 and 12 months at every month end."""
+    """Look back 1, 3, 6 and 12 months from every month end, as a fact sheet does."""
     return trends.trailing_returns(Market(spark, source, settings).closes())
 
 
 def momentum_deciles(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, lookback: int = 6
 ) -> DataFrame:
-    """Test whether past winners keep winning, by deciles of their return over the months before."""
+    """Backtest momentum: how each tenth of the market, by past return, fared in the month that followed."""
     return trends.momentum_deciles(Market(spark, source, settings).closes(), lookback)
 
 
 def moving_average_crossovers(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, short: int = 20, long: int = 50
 ) -> DataFrame:
-    """Find the days on which an asset's short moving average crosses its long one."""
+    """List the trend signals at which the short average of closes overtakes the long one or falls behind."""
     return trends.moving_average_crossovers(Market(spark, source, settings).closes(), short, long)
 
 
 def sector_index(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Build a daily equal-weighted price index for every sector."""
+    """Follow 100 spread evenly over a sector's assets and rebalanced every day."""
     market = Market(spark, source, settings)
     return overview.sector_index(market.returns(), market.registry())
 
 
 def turnover_rollup(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Total the traded value per month by industry, by sector and overall."""
+    """Show where the money changed hands each month, from industries up to the whole market."""
     market = Market(spark, source, settings)
     return overview.turnover_rollup(market.daily_quotes(), market.registry())
 
 
 def market_breadth(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Count each day's rising and falling assets and its new one-year highs and lows."""
+    """Show how widely each day's move was shared: advances, declines, and one-year highs and lows."""
     return overview.market_breadth(Market(spark, source, settings).closes())

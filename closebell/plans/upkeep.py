@@ -19,7 +19,7 @@ def merge_quote_revisions(
     output: str | None = None,
     n_deliveries: int = 2,
 ) -> DataFrame:
-    """Merge the provider's corrections, withdrawals and new days into the stored quotes."""
+    """Apply the change feed to the stored quotes, delivery by delivery, and quarantine what doesn't apply."""
     market = Market(spark, source, settings)
     folder = output_folder(spark, output)
     table = quotes.revised_quotes_table(spark, f"{folder}/revised_quotes")
@@ -33,7 +33,7 @@ def merge_quote_revisions(
 def refresh_prices(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:
-    """Bring the stored prices up to date with the revisions, restating every return that they affect."""
+    """Apply the change feed to the stored prices, recomputing only the returns that depend on a change."""
     market = Market(spark, source, settings)
     folder = output_folder(spark, output)
     table = prices.revised_prices_table(spark, f"{folder}/revised_prices")
@@ -44,7 +44,7 @@ def refresh_prices(
 
 
 def price_restatements(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
-    """Show which price rows a refresh would add, remove or change, without changing anything."""
+    """Preview `refresh_prices`: every row that would differ afterwards, so that consumers can be warned."""
     market = Market(spark, source, settings)
     screened = quotes.screen_revisions(market.feed("quote_revisions"), market.listed(), settings.start)
     decisions = quotes.deciding_revisions(screened.where(F.col("reason").isNull()))
@@ -54,7 +54,7 @@ def price_restatements(spark: SparkSession, source: str, settings: MarketSetting
 def backfill_quotes(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:
-    """Fill holes in the stored quotes from downloaded history files, without overwriting a known close."""
+    """Complete the stored quotes with closes from the downloaded files. What is already known stays."""
     market = Market(spark, source, settings)
     table = quotes.backfilled_quotes_table(spark, f"{output_folder(spark, output)}/backfilled_quotes")
     if table.version() is None:
@@ -71,11 +71,10 @@ def upsert_registry(
     output: str | None = None,
     n_deliveries: int = 2,
 ) -> DataFrame:
-    """Merge later company lookups into the stored registry. An incomplete answer erases nothing."""
+    """Update the stored registry with new listings and lookups. An incomplete answer erases nothing."""
     market = Market(spark, source, settings)
     table = registry.registry_table(spark, f"{output_folder(spark, output)}/current_registry")
-    if table.version() is None:
-        table.upsert(registry.unprofiled(market.listings()))
+    registry.add_listings(table, market.listings())
     for delivery in by_arrival(materialize(market.profiles()), "fetched_at", n_deliveries):
         registry.merge_lookups(table, delivery)
     return registry.current_registry(table)

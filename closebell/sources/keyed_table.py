@@ -1,11 +1,11 @@
 """Upserts and deletes on plain Parquet, for deployments without a transactional table format.
 
-A table is a folder of numbered versions. Each is a ``snapshot`` of all rows or just the ``changes`` of one
-merge, so a merge costs as much as it brings and not as much as the table. A version counts once Spark has
-marked its write complete, and no complete version is ever touched again: a merge that stops half-way leaves
-the table as it was. A table has one writer at a time.
+Each merge writes its rows to a new numbered folder, so it costs as much as it brings and not as much as the
+table. A folder counts once Spark has marked its write complete, and is never touched again: a merge that stops
+half-way leaves the table as it was. A table has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,20 +15,22 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from closebell.operators.duplicates import last_per_key
 from closebell.operators.joins import null_safe_join
+from closebell.operators.validation import conform
 from closebell.sources.files import exists, list_names
 from closebell.workspace import broadcast_limit, estimated_bytes
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_SEGMENT_NAME = re.compile(r"v(\d+)-(\d+)")
 _BOOKKEEPING = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
 
 # Roughly how much more room rows take in memory than in Parquet files.
 _EXPANSION = 10
 
 
-class _Version(NamedTuple):
-    number: int
-    path: str
+class _Segment(NamedTuple):
+    """A folder with one row per key that the versions ``first`` to ``last`` wrote."""
+
+    first: int
+    last: int
 
 
 class KeyedTable:
@@ -39,7 +41,7 @@ class KeyedTable:
         keys: Files are sorted by the first, so a filter on it skips most of what it doesn't need.
         combine: Reduces the stored and incoming rows of each key to one, in any order and grouping. Without
             it, an incoming row replaces the stored one.
-        compact_after: Readers never have to fold in more than this many sets of changes.
+        compact_after: Beyond this many folders in use, the newest ones are folded together.
     """
 
     def __init__(
@@ -60,42 +62,40 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the newest complete version; None if nothing has been written."""
-        live = self._live_versions()
-        return live[-1].number if live else None
+        live = self._live()
+        return live[-1].last if live else None
 
     def read(self) -> DataFrame:
         """The current rows. While the changed keys are few enough to broadcast, the rest isn't shuffled."""
-        live = self._live_versions()
-        changes = self._scan(live[1:])
-        if len(live) < 2 or estimated_bytes(changes) * _EXPANSION > broadcast_limit(self.spark):
-            return self._resolve(self._scan(live), len(live))
-        snapshot, changed_keys = self._scan(live[:1]), changes.select(*self.keys)
+        live = self._live()
+        if len(live) < 2 or estimated_bytes(self._scan(live[1:])) * _EXPANSION > broadcast_limit(self.spark):
+            return self._current(self._scan(live), len(live))
+        base, changes = self._scan(live[:1]), self._scan(live[1:])
+        changed_keys = changes.select(*self.keys)
         if self.combine:
-            changes = changes.unionByName(null_safe_join(snapshot, changed_keys, self.keys, "left_semi"))
-        untouched = null_safe_join(snapshot, changed_keys, self.keys, "left_anti")
-        return self._resolve(untouched, 1).unionByName(self._resolve(changes, len(live)))
+            changes = changes.unionByName(null_safe_join(base, changed_keys, self.keys, "left_semi"))
+        untouched = null_safe_join(base, changed_keys, self.keys, "left_anti")
+        return self._current(untouched, 1).unionByName(self._current(changes, len(live)))
 
     def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that match ``wanted``, whose columns are some or all of the keys, partitioned by those.
 
         ``within`` is a condition on keys that all wanted rows meet. It lets the scan skip data.
         """
-        live = self._live_versions()
+        live = self._live()
         rows = self._scan(live) if within is None else self._scan(live).where(within)
-        return self._resolve(rows.join(wanted, wanted.columns, "left_semi").repartition(*wanted.columns), len(live))
+        return self._current(rows.join(wanted, wanted.columns, "left_semi").repartition(*wanted.columns), len(live))
 
     def written_in(self, version: int) -> DataFrame:
         """The keys that a version inserted, changed or deleted."""
-        changes = self._path(version, _CHANGES)
-        path = changes if self._is_complete(changes) else self._path(version, _SNAPSHOT)
-        return self._scan([_Version(version, path)]).select(*self.keys)
+        return self._scan([_Segment(version, version)]).select(*self.keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Merge in rows that are unique on the keys, all or none.
 
         A stream passes its batch number as ``version``; a batch that is replayed is then written once.
         """
-        self._commit(rows.withColumn("_deleted", F.lit(False)), version)
+        self._commit(conform(rows, self.schema).withColumn("_deleted", F.lit(False)), version)
 
     def restate(self, stale: DataFrame, fresh: DataFrame, version: int | None = None) -> None:
         """Put ``fresh`` in the place of the stored rows ``stale``, writing only the differences."""
@@ -108,65 +108,75 @@ class KeyedTable:
         sides = fresh.select(*self.keys, values.alias("_fresh")).unionByName(
             stale.select(*self.keys, values.alias("_stale")), allowMissingColumns=True
         )
-        paired = sides.groupBy(*self.keys).agg(F.max("_fresh").alias("_fresh"), F.max("_stale").alias("_stale"))
-        differing = paired.where(~F.equal_null("_fresh", "_stale"))
+        both = [F.first(side, ignorenulls=True).alias(side) for side in ("_fresh", "_stale")]
+        differing = sides.groupBy(*self.keys).agg(*both).where(~F.equal_null("_fresh", "_stale"))
         self._commit(differing.select(*self.keys, "_fresh.*", F.isnull("_fresh").alias("_deleted")), version)
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot."""
-        live = self._live_versions()
-        if len(live) > 1:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), live[-1].number, _SNAPSHOT)
+        """Fold the whole table into one folder, which makes reading it a plain scan."""
+        self._fold(self._live(), 0)
 
     def superseded(self) -> list[str]:
-        """The folders before the current snapshot, which a retention job may drop once no reader uses them."""
-        live = self._live_versions()
-        paths = (f"{self.folder}/{name}" for name in list_names(self.spark, self.folder))
-        return [path for path in paths if live and path < live[0].path]
+        """The folders that a retention job may drop once no reader uses them."""
+        live = self._live()
+        unused = [segment for segment in self._segments() if segment not in live]
+        return [self._path(segment) for segment in unused if live and segment.last < live[-1].last]
 
     def _commit(self, changes: DataFrame, version: int | None) -> None:
-        live = self._live_versions()
-        newest = live[-1].number if live else -1
+        live = self._live()
+        newest = live[-1].last if live else -1
         version = newest + 1 if version is None else version
         if version < newest:
             raise ValueError(f"{self.folder} is at version {newest}, so it is too late to write version {version}.")
-        if version > newest:
-            self._write(changes, version, _CHANGES if live else _SNAPSHOT)
-            if len(live) >= self.compact_after:
-                self.compact()
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = self._path(version, kind)
-        stored = rows.select(*self.schema.names, "_deleted", F.lit(version).cast("long").alias("_version"))
-        stored.sortWithinPartitions(self.keys[0]).write.mode("overwrite").parquet(path)
-        if not self._is_complete(path):
-            raise RuntimeError(f"{path} has no _SUCCESS marker; the table needs a committer that writes one.")
-
-    def _live_versions(self) -> list[_Version]:
-        """The newest complete snapshot followed by the complete changes after it."""
+        if version == newest:
+            return
+        live.append(_Segment(version, version))
+        self._write(changes, live[-1])
+        if len(live) > self.compact_after:
+            # A segment is rewritten only along with as much newer data, so a huge old one is left alone.
+            sizes = [estimated_bytes(self._scan([segment])) for segment in live]
+            outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            self._fold(live, next(outweighed, len(live) - 2))
+
+    def _fold(self, live: Sequence[_Segment], start: int) -> None:
+        """Write one segment in place of those from ``start`` on. Deletions stay while older rows lie beneath."""
+        if len(live[start:]) > 1:
+            rows = self._one_per_key(self._scan(live[start:]))
+            self._write(rows if start else rows.where("NOT _deleted"), _Segment(live[start].first, live[-1].last))
+
+    def _write(self, rows: DataFrame, segment: _Segment) -> None:
+        stored = rows.select(*self.schema.names, "_deleted", F.lit(segment.last).cast("long").alias("_version"))
+        stored.sortWithinPartitions(self.keys[0]).write.mode("overwrite").parquet(self._path(segment))
+        if not self._is_complete(segment):
+            raise RuntimeError(f"{self.folder} needs an output committer that writes _SUCCESS markers.")
+
+    def _segments(self) -> list[_Segment]:
+        names = map(_SEGMENT_NAME.fullmatch, list_names(self.spark, self.folder))
+        return [_Segment(*map(int, name.groups())) for name in names if name]
+
+    def _live(self) -> list[_Segment]:
+        """The fewest complete segments that cover all versions, oldest first."""
         live = []
-        for name in reversed(list_names(self.spark, self.folder)):
-            number, _, kind = name.partition("-")
-            if kind in (_SNAPSHOT, _CHANGES) and self._is_complete(f"{self.folder}/{name}"):
-                live.append(_Version(int(number), f"{self.folder}/{name}"))
-                if kind == _SNAPSHOT:
-                    break
+        for segment in sorted(self._segments(), key=lambda segment: (-segment.last, segment.first)):
+            if (not live or segment.last < live[-1].first) and self._is_complete(segment):
+                live.append(segment)
         return live[::-1]
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        stored = StructType([*self.schema, *_BOOKKEEPING])
-        return self.spark.read.schema(stored).parquet(*(version.path for version in versions))
+    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*map(self._path, segments))
 
-    def _resolve(self, rows: DataFrame, n_versions: int) -> DataFrame:
-        """One current row per key from the rows of so many versions."""
-        if n_versions > 1 and self.combine:
-            rows = self.combine(rows.select(*self.schema.names))
-        elif n_versions > 1:
-            rows = last_per_key(rows, self.keys, "_version").where("NOT _deleted")
+    def _current(self, rows: DataFrame, n_segments: int) -> DataFrame:
+        if n_segments > 1:
+            rows = self._one_per_key(rows).where("NOT _deleted")
         return rows.select(*self.schema.names)
 
-    def _path(self, version: int, kind: str) -> str:
-        return f"{self.folder}/{version:012d}-{kind}"
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        if self.combine:
+            return self.combine(rows.select(*self.schema.names)).withColumn("_deleted", F.lit(False))
+        return last_per_key(rows, self.keys, "_version")
+
+    def _path(self, segment: _Segment) -> str:
+        return f"{self.folder}/v{segment.first:08d}-{segment.last:08d}"
 
-    def _is_complete(self, path: str) -> bool:
-        return exists(self.spark, f"{path}/_SUCCESS")
+    def _is_complete(self, segment: _Segment) -> bool:
+        return exists(self.spark, f"{self._path(segment)}/_SUCCESS")

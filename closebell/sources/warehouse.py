@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell.operators.validation import conform
+from closebell.sources.files import absolute
 
 
 class Warehouse:
@@ -19,8 +20,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
-        self.folder = folder
-        self.database = database or f"closebell_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+        # The catalog would take a relative path to lie inside its own warehouse directory.
+        self.folder = absolute(spark, folder)
+        self.database = database or f"closebell_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
 
     def qualified(self, table: str) -> str:
         """The name by which SQL finds a table."""

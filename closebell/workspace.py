@@ -59,14 +59,21 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
 def materialize_for_join(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize_and_measure`, for flat rows that a larger table is about to be joined with.
 
-    Spark doesn't know the size of a checkpoint and would shuffle both sides. So the rows are weighed on their
-    way in, and marked for broadcast if they are within the session's limit.
+    Spark doesn't know the size of a checkpoint and would shuffle both sides, so the rows are weighed on their way in.
     """
+    stored, measured = materialize_and_measure(rows, n_bytes=total_bytes(rows), **measures)
+    return broadcast_if_within_limit(stored, measured["n_bytes"]), measured
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about how much memory the flat columns of ``rows`` take."""
     lengths = [F.nvl(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))
-    stored, measured = materialize_and_measure(rows, n_bytes=F.sum(row_bytes), **measures)
-    fits = (measured["n_bytes"] or 0) <= broadcast_limit(rows.sparkSession)
-    return (F.broadcast(stored) if fits else stored), measured
+    return F.nvl(F.sum(sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)))), F.lit(0))
+
+
+def broadcast_if_within_limit(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Mark rows of a measured size for broadcast, or leave them to be shuffled."""
+    return F.broadcast(rows) if n_bytes <= broadcast_limit(rows.sparkSession) else rows
 
 
 def broadcast_limit(spark: SparkSession) -> int:

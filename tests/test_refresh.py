@@ -1,5 +1,6 @@
 """What a full refresh leaves behind: staged files, reports, quarantines and catalog tables."""
 
+import os
 from datetime import date
 
 import pytest
@@ -82,6 +83,11 @@ def test_a_refused_load_leaves_both_tables(spark, tmp_path, clean_source, flawed
         assert rows_of(warehouse.read(table, schema), "ticker") == [("OLD.SA",)]
 
 
+def test_tables_go_under_a_relative_output_folder(spark, tmp_path, clean_source):
+    prices = refresh.load_tables(spark, clean_source, output=os.path.relpath(tmp_path / "my run"))
+    assert prices.count() == 1 and (tmp_path / "my run" / "warehouse" / "prices" / "year=2025").is_dir()
+
+
 def test_another_market(spark, tmp_path):
     source = land(
         tmp_path,

@@ -120,10 +120,24 @@ def test_compaction_keeps_combined_rows_and_removes_nothing(session, tmp_path):
     for rows in ([("a", 5), ("b", 1)], [("a", 3)], [("b", 2), ("c", 0)], [("a", 4), ("c", 7)]):
         table.upsert(session.createDataFrame(rows, COLUMNS))
     assert rows_of(table.read()) == [("a", 5), ("b", 2), ("c", 7)]
-    assert [Path(path).name[-10:] for path in table.superseded()] == ["0-snapshot", "01-changes", "02-changes"]
+    assert [Path(path).name for path in table.superseded()] == [f"v{old:08d}-{old:08d}" for old in range(3)]
     assert rows_of(table.written_in(2)) == [("b",), ("c",)]
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], compact_after=2)
+    rows = spark.range(20_000).selectExpr("string(id) AS key", "int(id) AS value")
+    table.upsert(rows)
+    table.restate(rows.where("value = 1"), rows.where("false"))
+    table.upsert(rows.where("value = 2").withColumn("value", F.lit(-2)))
+    assert (tmp_path / "v00000001-00000002").exists() and not (tmp_path / "v00000000-00000002").exists()
+    assert rows_of(table.read().where("value < 3")) == [("0", 0), ("2", -2)]
+
+    table.compact()
+    assert all("v00000000-00000002" in path for path in table.read().inputFiles())
+    assert rows_of(table.read().where("value < 3")) == [("0", 0), ("2", -2)]
+
+
 def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"])
     table.upsert(spark.createDataFrame([("a", 1)], COLUMNS))
