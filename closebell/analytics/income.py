@@ -7,7 +7,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import year_label, year_of
+from closebell.functions.dates import month_start, year_label, year_of
 from closebell.functions.numbers import comparable, factor_to_percent
 from closebell.market.corporate_actions import daily_cash
 from closebell.market.quotes import by_date, month_ends, only_listed
@@ -98,15 +98,34 @@ def holding_vs_benchmark(
         F.max("date").alias("held_to"),
         factor_to_percent(F.product(step_growth())).alias("total_return_pct"),
     )
-    index = _benchmark_index(daily_rates)
-    last_day = index.agg(F.max("date")).scalar()
-    for end in ("held_from", "held_to"):
-        dated = years.withColumn("date", F.least(end, last_day))
-        years = join_calendar(dated, index.toDF("date", f"index_{end}"), "date", "left").drop("date")
-    growth = F.try_divide(*(F.coalesce(f"index_{end}", F.lit(1.0)) for end in ("held_to", "held_from")))
+    indexed = _with_benchmark_index(years, daily_rates, index_from="held_from", index_to="held_to")
+    compared = indexed.withColumn("benchmark_pct", factor_to_percent(F.try_divide("index_to", "index_from")))
     beats = comparable(F.col("total_return_pct")) > comparable(F.col("benchmark_pct"))
-    compared = years.withColumn("benchmark_pct", factor_to_percent(growth)).withColumn("beats_benchmark", beats)
-    return compared.drop("index_held_from", "index_held_to")
+    return compared.withColumn("beats_benchmark", beats).drop("index_from", "index_to")
+
+
+def savings_plan(closes: DataFrame, payments: DataFrame, splits: DataFrame, daily_rates: DataFrame) -> DataFrame:
+    """What paying in 1 at each month's first close has become by an asset's last, with dividends reinvested.
+
+    ``benchmark_value`` is what the same deposits would have grown to at the benchmark rate by that day.
+    """
+    steps = with_step_events(closes.select("ticker", "date", "close"), payments, splits)
+    grown = steps.withColumn("asset_index", F.product(F.coalesce(step_growth(), F.lit(1.0))).over(by_date()))
+    is_deposit = ~month_start(F.col("date")).eqNullSafe(month_start(F.col("prev_date")))
+
+    def final_value(index: str) -> Column:
+        return F.sum(F.when(is_deposit, F.try_divide(F.lit(1), index))) * F.max_by(index, "date")
+
+    return (
+        _with_benchmark_index(grown, daily_rates, benchmark_index="date")
+        .groupBy("ticker")
+        .agg(
+            F.count_if(is_deposit).alias("n_deposits"),
+            F.max("date").alias("valued_on"),
+            final_value("asset_index").alias("asset_value"),
+            final_value("benchmark_index").alias("benchmark_value"),
+        )
+    )
 
 
 def sector_dividends(closes: DataFrame, payments: DataFrame, splits: DataFrame, registry: DataFrame) -> DataFrame:
@@ -181,14 +200,19 @@ def _yearly_steps(closes: DataFrame, payments: DataFrame, splits: DataFrame) ->
     return steps.where(F.isnotnull("prev_close")).groupBy("ticker", year_of(F.col("date")).alias("year"))
 
 
-def _benchmark_index(daily_rates: DataFrame) -> DataFrame:
-    """What 1 invested before the first rate is worth on each calendar day through the last."""
+def _with_benchmark_index(rows: DataFrame, daily_rates: DataFrame, **on_day: str) -> DataFrame:
+    """Add, under each given name, what 1 invested before the first rate is worth on the day in the given column."""
     spans = daily_rates.where(F.isnotnull("daily_variation")).select(
         "date",
         F.coalesce(F.date_sub(F.lead("date").over(by_date()), 1), "date").alias("until"),
         F.product(1 + F.col("daily_variation")).over(by_date()).alias("index"),
     )
-    return spans.select(F.explode(F.sequence("date", "until")).alias("date"), "index")
+    index = spans.select(F.explode(F.sequence("date", "until")), "index")
+    last_day = spans.agg(F.max("until")).scalar()
+    for name, day in on_day.items():
+        dated = rows.withColumn("index_day", F.least(day, last_day))
+        rows = join_calendar(dated, index.toDF("index_day", name), "index_day", "left").drop("index_day")
+    return rows.fillna(1.0, list(on_day))
 
 
 def _daily_events(payments: DataFrame, splits: DataFrame) -> DataFrame:

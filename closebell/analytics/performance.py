@@ -95,6 +95,7 @@ def rank_sectors(compared: DataFrame, registry: DataFrame) -> DataFrame:
         F.avg("return_pct").alias("mean_return_pct"),
         F.sum(F.col("beats_benchmark").cast("long")).alias("n_beating"),
     )
+    # This window sees one row per sector, so it needs no partitions.
     best_first = Window.orderBy(comparable(F.col("mean_return_pct")).desc())
     return sectors.withColumn("sector_rank", F.rank().over(best_first).cast("long"))
 

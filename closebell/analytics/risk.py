@@ -158,6 +158,21 @@ def value_at_risk(returns: DataFrame, one_day_in: int = 20) -> DataFrame:
     )
 
 
+def liquidity(returns: DataFrame) -> DataFrame:
+    """Per asset and year, how easily a position could have been sold.
+
+    ``traded_share`` is the share of days with a trade, and the other two measures are over those days. ``price_impact``
+    is the mean absolute return per million traded (Amihud, 2002).
+    """
+    value = F.when((F.col("close") > 0) & (F.col("volume") > 0), F.col("close") * F.col("volume"))
+    return _per_year(
+        returns,
+        traded_share=F.count(value) / F.count("*"),
+        median_traded_value=F.median(value),
+        price_impact=F.avg(F.abs("daily_return") / value) * 1e6,
+    )
+
+
 def _per_year(returns: DataFrame, **measures: Column) -> DataFrame:
     """Aggregates per ticker and year, for the years with enough days to mean something."""
     years = returns.groupBy("ticker", year_of(F.col("date")).alias("year"))

@@ -18,14 +18,15 @@ def object_fields(payload: Column, keys: Sequence[str]) -> Column:
     Keys are case-sensitive and the last of a repeated key counts. A value that isn't a string is
     given as compact JSON text.
     """
-    return _whole_object(payload, StructType([StructField(key, StringType()) for key in keys]), keys[0])
+    fields = StructType([StructField(key, StringType()) for key in keys])
+    return _whole_object(payload, fields, keys[0], _end_marker(payload))
 
 
 def key_types(payload: Column) -> Column:
     """An array of ``(key_name, json_type)`` for a complete JSON object's top-level keys, else null."""
     # The parser hands back every value as text. Tagging strings first tells "12" from 12.
     tagged = F.regexp_replace(payload, _STRING_LITERAL, f'"{_STRING_TAG}$1')
-    entries = F.map_entries(_whole_object(tagged, MapType(StringType(), StringType()), "end"))
+    entries = F.map_entries(_whole_object(tagged, MapType(StringType(), StringType()), "end", _end_marker(payload)))
     return F.transform(
         F.transform(F.array(entries), _last_of_each_key)[0],
         lambda entry: F.struct(
@@ -44,13 +45,17 @@ def if_string(payload: Column, key: str, value: Column) -> Column:
     return F.when(~value.rlike(_OTHER_TYPES), value).when(is_string, value)
 
 
-def _whole_object(payload: Column, object_type: DataType, marker_key: str) -> Column:
+def _end_marker(payload: Column) -> Column:
+    """A text that the payload cannot imitate, as it would have to contain its own hash."""
+    return F.xxhash64(payload).cast("string")
+
+
+def _whole_object(payload: Column, object_type: DataType, marker_key: str, marker: Column) -> Column:
     """Parse a payload that must hold one object and nothing else.
 
     ``from_json`` stops after the first value and ignores the rest. So the payload goes into an array
     ahead of an end marker, and counts only if the marker turns out to be the very next element.
     """
-    marker = F.xxhash64(payload).cast("string")
     document = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"{marker_key}":"'), marker, F.lit('"}]}'))
     schema = StructType([StructField("items", ArrayType(object_type)), StructField("corrupt", StringType())])
 

@@ -17,7 +17,7 @@ from closebell.sources.history_files import readable_history
 
 @dataclass(frozen=True)
 class Market:
-    """The inputs of every analysis. Each method returns a plan over the raw feeds; nothing is stored."""
+    """The inputs of every analysis. Each method returns a plan; nothing is stored."""
 
     spark: SparkSession
     source: str
@@ -70,6 +70,8 @@ class Market:
 
     def daily_quotes(self, price_columns: Sequence[str] = ("close",)) -> DataFrame:
         """The first quote of each listed ticker and day."""
+        if self.settings.daily_table:
+            return quotes.select_quotes(self.spark.table(self.settings.daily_table), self.settings.start, price_columns)
         in_range = quotes.select_quotes(self.feed("quotes_raw"), self.settings.start, price_columns)
         return quotes.first_quotes(in_range, self.listed())
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.market import profiles, registry
+from closebell.market import lineage, profiles, registry
 from closebell.market.view import Market
 from closebell.settings import BRAZIL, MarketSettings
 
@@ -27,4 +27,10 @@ def sector_as_of_date(spark: SparkSession, source: str, settings: MarketSettings
 def instrument_lineage(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
     """Trace renamings through shared ISINs and redirected lookups, and give each family of tickers one name."""
     market = Market(spark, source, settings)
-    return registry.instrument_lineage(market.listings(), market.profiles())
+    return lineage.instrument_lineage(market.listings(), market.profiles())
+
+
+def stitched_histories(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
+    """Join the closes of each renamed instrument into one history that doesn't break at a change of ticker."""
+    closes = Market(spark, source, settings).closes()
+    return lineage.stitch_histories(closes, instrument_lineage(spark, source, settings))

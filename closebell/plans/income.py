@@ -48,3 +48,9 @@ def sector_dividends(spark: SparkSession, source: str, settings: MarketSettings
     """Show which sectors pay the most dividends, by their assets' yearly yield."""
     market = Market(spark, source, settings)
     return income.sector_dividends(market.closes(), market.payments(), market.splits(), market.registry())
+
+
+def savings_plan(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
+    """Compare saving the same amount every month in each asset with saving it at the benchmark rate."""
+    market = Market(spark, source, settings)
+    return income.savings_plan(market.closes(), market.payments(), market.splits(), market.daily_rates())

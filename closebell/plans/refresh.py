@@ -1,17 +1,20 @@
 """The full refresh, whole or one stage at a time, and the tables and files that it publishes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.etl.extract import account_for_rows, adopt_csv_files, extract
+from closebell.etl.extract import account_for_rows, adopt_csv_files, extract, staging_area
 from closebell.etl.load import load, load_wide_table, price_rules, summarize_load
 from closebell.etl.transform import transform, transform_prices, transform_registry
 from closebell.functions.dates import day_label
 from closebell.market.prices import with_accumulated_factors, with_returns
+from closebell.market.quotes import BAR_PRICES
 from closebell.market.view import Market
 from closebell.operators.ordering import in_ranges, with_position
 from closebell.operators.validation import TableRules
-from closebell.schemas import REGISTRY, REPORTED_PRICES
+from closebell.schemas import DAILY_QUOTES, REGISTRY, REPORTED_PRICES, STAGED
 from closebell.settings import BRAZIL, MarketSettings
 from closebell.sources.staging import read_csv, write_csv
 from closebell.sources.warehouse import Warehouse
@@ -107,14 +110,17 @@ def run_etl(
     registry_table: str = "registry",
     prices_table: str = "prices",
     strict: bool = False,
+    keep_staged: bool = False,
 ) -> DataFrame:
     """Extract, transform and load in one run, and summarise what was published for each ticker.
 
     Tables go to ``warehouse_folder``, by default inside ``output``. A ``strict`` run stops at bad rows instead of
     quarantining them. After a stop at any stage, running again gives the same tables as an undisturbed run.
+    If the stop came after the extract, ``keep_staged`` saves writing again the datasets that are complete.
     """
     folder = output_folder(spark, output)
-    staging = extract(Market(spark, source, settings), folder, strict=strict)
+    to_stage = [name for name in STAGED if not (keep_staged and staging_area(spark, folder).has(name))]
+    staging = extract(Market(spark, source, settings), folder, to_stage, strict)
     warehouse = Warehouse(spark, warehouse_folder or f"{folder}/warehouse", database)
     registry, prices = transform(staging, folder, settings.benchmark)
     published = load(warehouse, registry, prices, folder, settings.benchmark, registry_table, prices_table, strict)
@@ -155,6 +161,21 @@ def market_wide_view(
     return load_wide_table(warehouse, table, market.registry(), market.prices(), settings.benchmark)
 
 
+def store_daily_quotes(
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    output: str | None = None,
+    database: str | None = None,
+    table: str = "daily_quotes",
+) -> DataFrame:
+    """Publish the daily quotes bucketed by ticker. Given it as ``daily_table``, analyses skip their two shuffles."""
+    daily = Market(spark, source, replace(settings, daily_table=None)).daily_quotes(BAR_PRICES)
+    warehouse = Warehouse(spark, f"{output_folder(spark, output)}/warehouse", database)
+    warehouse.replace_bucketed(table, daily, DAILY_QUOTES, "ticker", "date")
+    return warehouse.read(table, DAILY_QUOTES)
+
+
 def export_sorted_prices(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:

@@ -38,3 +38,8 @@ def market_beta(spark: SparkSession, source: str, settings: MarketSettings = BRA
 def value_at_risk(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
     """Size the loss on the worst day in twenty, and the average loss on such days, per asset and year."""
     return risk.value_at_risk(Market(spark, source, settings).returns())
+
+
+def liquidity_profile(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
+    """Show whether an asset trades enough for its returns to be had in practice."""
+    return risk.liquidity(Market(spark, source, settings).returns())

@@ -126,3 +126,16 @@ REPORTED_PRICES = StructType(
 )
 
 MARKET_WIDE = StructType([*REGISTRY, *(field for field in REPORTED_PRICES if field.name != "ticker")])
+
+DAILY_QUOTES = StructType(
+    [
+        _described("src_seq", _LONG, "Position in the quote feed of the row that was kept.", required=True),
+        _described("date", _DATE, "Trading day.", required=True),
+        REGISTRY["ticker"],
+        _described("open", _DOUBLE, "Unadjusted opening price."),
+        _described("high", _DOUBLE, "Unadjusted highest price of the day."),
+        _described("low", _DOUBLE, "Unadjusted lowest price of the day."),
+        _described("close", _DOUBLE, "Unadjusted closing price."),
+        _described("volume", _LONG, "Number of shares traded."),
+    ]
+)

@@ -13,12 +13,15 @@ class MarketSettings:
         suffix: Appended to an exchange symbol to form the ticker that the other feeds use.
         benchmark: The pseudo-ticker under which the interest rate is stored among the prices.
         start: The first day of quotes to keep.
+        daily_table: A catalog table written by the job ``store_daily_quotes``. If given, analyses read their daily
+            quotes from it instead of deriving them from the raw feed again.
     """
 
     country: str = "brazil"
     suffix: str = ".SA"
     benchmark: str = "CDI"
     start: date = date(2022, 1, 3)
+    daily_table: str | None = None
 
     @property
     def rates_start(self) -> date:

@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,11 +30,20 @@ class Warehouse:
 
     def create(self, table: str, schema: StructType) -> None:
         """Declare an empty table with its column descriptions. Fails if the table exists."""
-        self._save(self.spark.createDataFrame([], schema), table, "errorifexists")
+        self._save(self.spark.createDataFrame([], schema).limit(0).write.mode("errorifexists"), table)
 
     def replace(self, table: str, rows: DataFrame, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Replace a whole table. The descriptions are attached again, because an overwrite drops them."""
-        self._save(conform(rows, schema), table, "overwrite", partition_by)
+        self._save(conform(rows, schema).write.mode("overwrite").partitionBy(*partition_by), table)
+
+    def replace_bucketed(self, table: str, rows: DataFrame, schema: StructType, key: str, then_by: str) -> None:
+        """Replace a table that Spark can later group and join by ``key`` without a shuffle.
+
+        It gets one sorted file for each of the session's shuffle partitions.
+        """
+        n_buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = conform(rows, schema).repartition(n_buckets, key).write.mode("overwrite")
+        self._save(writer.bucketBy(n_buckets, key).sortBy(key, then_by), table)
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """A table's columns in their declared order; the catalog lists partition columns last."""
@@ -54,10 +63,10 @@ class Warehouse:
         ]
         return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
-    def _save(self, rows: DataFrame, table: str, mode: str, partition_by: Sequence[str] = ()) -> None:
+    def _save(self, writer: DataFrameWriter, table: str) -> None:
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
             args={"name": self.database, "folder": self.folder},
         )
-        writer = rows.write.options(path=f"{self.folder}/{table}", partitionOverwriteMode="static")
-        writer.format("parquet").mode(mode).partitionBy(*partition_by).saveAsTable(self.qualified(table))
+        location = f"{self.folder}/{table}"
+        writer.saveAsTable(self.qualified(table), format="parquet", path=location, partitionOverwriteMode="static")

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from closebell import Market
-from closebell.plans import companies, income, performance, quality, risk, trends
-from tests.support import data_folder
+from closebell import Market, MarketSettings
+from closebell.plans import companies, income, performance, quality, refresh, risk, trends
+from tests.support import assert_same_rows, data_folder, stated
 
 
 def final_plan(rows):
@@ -33,6 +33,17 @@ def test_quotes_collapse_before_the_shuffle_and_one_sort_serves_all_windows(spar
     ]
 
 
+def test_analyses_of_the_bucketed_table_agree_and_need_no_shuffle(spark, messy_source):
+    refresh.store_daily_quotes(spark, messy_source, database="bucketed")
+    settings = MarketSettings(daily_table="bucketed.daily_quotes")
+    for job in (risk.value_at_risk, risk.rolling_volatility, trends.monthly_bars):
+        result = job(spark, messy_source, settings)
+        assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(result, stated(messy_source, job.__name__))
+    for job in (refresh.load_tables, income.total_returns):
+        assert_same_rows(job(spark, messy_source, settings), stated(messy_source, job.__name__))
+
+
 def test_the_scan_gets_the_dates_and_only_the_needed_columns(session):
     plan = final_plan(performance.count_beating_benchmark(session, data_folder("sf0.001")))
     (scan,) = [line for line in plan.splitlines() if "quotes_raw" in line]

@@ -62,6 +62,12 @@ def test_a_restarted_run_replaces_everything_and_reports_every_flaw(
         assert described == {column.name: column.metadata["comment"] for column in schema}
 
 
+def test_a_run_can_continue_from_the_staged_files_alone(spark, tmp_path, flawed_source):
+    refresh.extract_stage(spark, flawed_source, output=str(tmp_path / "run"))
+    summary = refresh.run_etl(spark, str(tmp_path / "gone"), output=str(tmp_path / "run"), keep_staged=True)
+    assert_same_rows(summary, stated(flawed_source, "run_etl"))
+
+
 def test_strict_staging_stops_before_writing(spark, tmp_path, flawed_source):
     with pytest.raises(RejectedRowsError, match="1 rates"):
         refresh.extract_stage(spark, flawed_source, output=str(tmp_path / "run"), strict=True)
