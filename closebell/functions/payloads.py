@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from closebell.functions.reuse import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
@@ -28,7 +30,7 @@ def key_types(payload: Column) -> Column:
     tagged = F.regexp_replace(payload, _STRING_LITERAL, f'"{_STRING_TAG}$1')
     entries = F.map_entries(_whole_object(tagged, MapType(StringType(), StringType()), "end", _end_marker(payload)))
     return F.transform(
-        F.transform(F.array(entries), _last_of_each_key)[0],
+        let(entries, _last_of_each_key),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(len(_STRING_TAG) + 1)).alias("key_name"),
             _type_of(entry["value"]).alias("json_type"),
@@ -63,7 +65,7 @@ def _whole_object(payload: Column, object_type: DataType, marker_key: str, marke
         complete = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)[marker_key] == marker)
         return F.when(complete, F.get(parsed["items"], 0))
 
-    return F.transform(F.array(F.from_json(document, schema, _STRICT)), first_item)[0]
+    return let(F.from_json(document, schema, _STRICT), first_item)
 
 
 def _last_of_each_key(entries: Column) -> Column:

@@ -34,11 +34,3 @@ def unquote(cell: Column) -> Column:
 def words(text: Column) -> Column:
     """All words of a text in any script, in upper case, where ß and SS are the same."""
     return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-
-
-def evaluated_once(parsed: Column) -> Column:
-    """A costly parse as a column of its own, for ``withColumn``.
-
-    Catalyst copies an ordinary column's expression into every later filter on it. A generated one stays put.
-    """
-    return F.explode(F.array(parsed))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions.payloads import if_string, object_fields
-from closebell.functions.text import evaluated_once, token_to_null
+from closebell.functions.reuse import evaluated_once
+from closebell.functions.text import token_to_null
 from closebell.operators.duplicates import last_per_key
 from closebell.operators.joins import asof_join
 from closebell.operators.ordering import collapse_versions

@@ -1,4 +1,4 @@
-"""How unusual each trading day is for its own asset, judged on return, price range and volume together."""
+"""How unusual each trading day is for its own asset, measured by return, price range and volume together."""
 
 from itertools import combinations, combinations_with_replacement
 

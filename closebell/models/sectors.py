@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.text import evaluated_once, words
+from closebell.functions.reuse import evaluated_once
+from closebell.functions.text import words
 from closebell.operators.duplicates import first_per_key
 from closebell.operators.joins import join_back, salts_in_use
 from closebell.workspace import materialize, materialize_and_measure

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.reuse import let
+
 MIN_RETURNS = 60
 
 _LARGEST_MOVE = 0.2
@@ -24,19 +26,14 @@ def return_series(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
 def unit_series(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """`return_series` of clipped returns, centred and scaled to length 1. A day without a return counts as 0."""
     series = return_series(returns.withColumn("daily_return", clipped_return()), min_returns)
-    return series.withColumn("values", _with(_centred(F.col("values")), _scaled_to_length_one))
+    return series.withColumn("values", let(_centred(F.col("values")), _scaled_to_length_one))
 
 
 def _centred(values: Column) -> Column:
     mean = F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-    return _with(mean, lambda centre: F.transform(values, lambda value: value - centre))
+    return let(mean, lambda centre: F.transform(values, lambda value: value - centre))
 
 
 def _scaled_to_length_one(values: Column) -> Column:
     length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
-    return _with(length, lambda divisor: F.transform(values, lambda value: value / divisor))
-
-
-def _with(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once, even where ``body`` uses it for every element of an array."""
-    return F.transform(F.array(value), body)[0]
+    return let(length, lambda divisor: F.transform(values, lambda value: value / divisor))

@@ -31,5 +31,5 @@ def cluster_styles(traits: DataFrame, n_styles: int = 8) -> DataFrame:
 
     standardised = [(F.col(name) - measured[name]["mean"]) / (measured[name]["deviation"] or 1.0) for name in TRAITS]
     points = traits.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=n_styles, seed=1, maxIter=50, tol=0.02, predictionCol="cluster_id").fit(points)
+    model = KMeans(k=n_styles, seed=1, initSteps=3, maxIter=50, tol=0.02, predictionCol="cluster_id").fit(points)
     return model.transform(points).select(*traits.columns, F.col("cluster_id").cast("long"))

@@ -8,10 +8,12 @@ from closebell.models import anomalies, beaters, comovement, factor, sectors, st
 from closebell.settings import BRAZIL, MarketSettings
 
 
-def correlated_peers(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, places: int = 3) -> DataFrame:
+def correlated_peers(
+    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, places: int = 3, block_size: int = 512
+) -> DataFrame:
     """Name the companies of its own industry with which each asset moves most closely."""
     market = Market(spark, source, settings)
-    return comovement.correlated_peers(market.returns(), market.registry(), places)
+    return comovement.correlated_peers(market.returns(), market.registry(), places, block_size=block_size)
 
 
 def approx_comoving_pairs(

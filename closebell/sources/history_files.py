@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import parse_iso_date
 from closebell.functions.numbers import parse_number
-from closebell.functions.text import evaluated_once, split_cells, unquote
+from closebell.functions.reuse import evaluated_once
+from closebell.functions.text import split_cells, unquote
 
 HISTORY_COLUMNS = ("file_id", "line_no", "ticker", "date", "close", "volume")
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files land.
 
-No row is ever too late, so there are no watermarks. What grows with the data is kept in tables and not in
-the state store. Any split of the input into batches, in any order and with restarts, ends in the same rows.
+No row is ever too late, so no watermark could ever clear Spark's state store. State is kept in tables
+instead. Any split of the input into batches, in any order and with restarts, ends in the same rows.
 """

@@ -33,7 +33,7 @@ class QuoteIngest(StreamingJob):
 
 
 class FeedHealth(StreamingJob):
-    """Counts per arrival day how many rows came, how late and how incomplete. Its state is one row a day."""
+    """Counts per arrival day how many rows came, how late and how incomplete."""
 
     columns = ("date", "ticker", "close", "fetched_at")
 
@@ -44,12 +44,12 @@ class FeedHealth(StreamingJob):
             "arrival_date date, n_rows long, n_missing_key long, n_missing_close long, "
             "n_late long, n_very_late long, max_lag_days long, newest_date date"
         )
-        self.health = KeyedTable(self.spark, f"{folder}/health", columns, ["arrival_date"])
+        self.health = KeyedTable(self.spark, f"{folder}/health", columns, ["arrival_date"], combine=_add_up_days)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrival = F.col("fetched_at").cast("date")
         lag = F.datediff(arrival, "date").cast("long")
-        return stream.groupBy(arrival.alias("arrival_date")).agg(
+        days = batch.groupBy(arrival.alias("arrival_date")).agg(
             F.count("*").alias("n_rows"),
             F.count_if(lacks_key()).alias("n_missing_key"),
             F.count_if(nan_to_null(F.col("close")).isNull()).alias("n_missing_close"),
@@ -58,18 +58,18 @@ class FeedHealth(StreamingJob):
             F.max(lag).alias("max_lag_days"),
             F.max("date").alias("newest_date"),
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.health.version() == batch_id:
-            # The table has this batch, but Spark saves its own totals only once the batch has been read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.health.upsert(batch, batch_id)
+        self.health.upsert(days, batch_id)
 
     def result(self) -> DataFrame:
         return self.health.read()
 
 
+def _add_up_days(days: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in days.columns if name.startswith("n_")]
+    extremes = [F.max(name).alias(name) for name in ("max_lag_days", "newest_date")]
+    return days.groupBy("arrival_date").agg(*counts, *extremes)
+
+
 def _first_with_copies(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy(*QUOTE_KEY).agg(
         F.min("src_seq").alias("src_seq"),

@@ -43,10 +43,6 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as of the last complete batch."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """What the stream itself computes before its batches reach `apply`."""
-        return stream
-
     def start(self, landing: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
         """Process the Parquet files in ``landing`` that earlier runs haven't.
 
@@ -55,9 +51,9 @@ class StreamingJob(ABC):
         schema = StructType([FEEDS[self.feed][name] for name in self.columns])
         # By default Spark ignores a file that is a week older than the newest, as a late copy may well be.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        stream = self.prepare(self.spark.readStream.schema(schema).options(**options).parquet(landing))
+        stream = self.spark.readStream.schema(schema).options(**options).parquet(landing)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, n_batches: int = 3) -> DataFrame:
