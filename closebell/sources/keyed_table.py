@@ -68,10 +68,12 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. While the changed keys are few enough to broadcast, the rest isn't shuffled."""
         live = self._live()
-        if len(live) < 2 or estimated_bytes(self._scan(live[1:])) * _EXPANSION > broadcast_limit(self.spark):
+        if len(live) < 2:
             return self._current(self._scan(live), len(live))
         base, changes = self._scan(live[:1]), self._scan(live[1:])
         changed_keys = changes.select(*self.keys)
+        if estimated_bytes(changed_keys) * _EXPANSION > broadcast_limit(self.spark):
+            return self._current(self._scan(live), len(live))
         if self.combine:
             changes = changes.unionByName(null_safe_join(base, changed_keys, self.keys, "left_semi"))
         untouched = null_safe_join(base, changed_keys, self.keys, "left_anti")

@@ -1,6 +1,8 @@
 """Every job that SQL can state gives exactly what its statement gives, and no job trips over empty feeds."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +12,7 @@ from tests.support import assert_same_rows, data_folder, stated
 
 JOBS = jobs()
 CASES = [(feeds, name) for feeds in ("generated", "messy") for name in JOBS if sql.has_statement(name)]
-CASES += [("empty", name) for name, job in JOBS.items() if ".steps." not in job.__module__]
+EMPTY_CASES = [("empty", name) for name, job in JOBS.items() if ".steps." not in job.__module__]
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +29,12 @@ def results(request, spark, spread_out, messy_source, empty_source):
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {(case["feeds"], case["name"]): pool.submit(run, **case) for case in selected}
+    cases = dict.fromkeys((case["feeds"], case["name"]) for case in selected)
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("feeds", "name"), CASES)
+@pytest.mark.parametrize(("feeds", "name"), CASES + EMPTY_CASES)
 def test_job(results, messy_source, empty_source, feeds, name):
     source = {"generated": data_folder("sf0.01"), "messy": messy_source, "empty": empty_source}[feeds]
     result = results[feeds, name].result()
@@ -39,3 +42,10 @@ def test_job(results, messy_source, empty_source, feeds, name):
         assert_same_rows(result, stated(source, name))
     else:
         assert result.num_rows == 0
+
+
+@pytest.mark.parametrize(("feeds", "name"), EMPTY_CASES)
+def test_the_documented_columns_are_the_returned_ones(results, feeds, name):
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    returns = re.search(rf"^### {name}$.*?^Returns ([^.]+)", catalogue, re.MULTILINE | re.DOTALL)
+    assert re.findall(r"\w+", returns[1]) == results[feeds, name].result().column_names

@@ -101,8 +101,7 @@ def test_the_factor_converges_when_none_dominates(spread_out):
     assert_is_first_component(factor.factor_loadings(frame), returns)
 
 
-def test_styles_are_tight_and_built_on_the_right_traits(spark):
-    source = data_folder("sf0.1")
+def test_styles_are_tight_and_built_on_the_right_traits(spark, source):
     assets = models.cluster_assets(spark, source).toPandas().set_index("ticker").sort_index()
     returns = stated_frame(source, "finite_returns")
     returns = returns.assign(move=returns.daily_return.clip(-0.2, 0.2), size=np.log1p(returns.volume.fillna(0).clip(0)))

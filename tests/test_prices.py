@@ -8,6 +8,7 @@ import pytest
 from closebell import Market, MarketSettings
 from closebell.market.prices import build_prices
 from closebell.plans import performance, quality
+from closebell.plans.steps.prices import sorted_prices
 from tests.support import history, land, listed, rows_of, weekdays
 
 INF = math.inf
@@ -68,3 +69,8 @@ def test_ties_are_all_named_and_a_later_year_starts_from_the_close_before(spark,
     extremes = performance.best_worst_asset(spark, source, year=2023)
     assert rows_of(extremes, "kind", "ticker") == [("best", "A.SA"), ("best", "B.SA"), ("worst", "C.SA")]
     assert rows_of(performance.count_beating_benchmark(spark, source, year=2023)) == [(2023, 3, None, None)]
+
+
+def test_prices_are_presented_in_code_point_order(spread_out, messy_source):
+    keys = [(row.ticker, row.date) for row in sorted_prices(spread_out, messy_source).collect()]
+    assert keys == sorted(keys)
