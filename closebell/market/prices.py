@@ -7,6 +7,7 @@ from closebell.functions.dates import calendar_parts, day_label
 from closebell.functions.numbers import factor_to_percent, percent_to_factor, price_ratio
 from closebell.market.quotes import QUOTE_KEY
 from closebell.operators.joins import join_back, salts_in_use
+from closebell.workspace import materialize_as_table
 
 PRICE_COLUMNS = (
     "date",
@@ -60,7 +61,8 @@ def tally_prices(stacked: DataFrame) -> DataFrame:
 
 def repeated_prices(stacked: DataFrame, tally: DataFrame) -> DataFrame:
     """Every stacked row of a repeated date and ticker, with ``n_copies`` and whether it is the one ``kept``."""
-    repeats = tally.where(F.col("n_copies") > 1).drop("close", "volume", "daily_variation")
+    # Few keys repeat. Once Spark can see how few, it often needn't shuffle the rows at all.
+    repeats = materialize_as_table(tally.where(F.col("n_copies") > 1).drop("close", "volume", "daily_variation"))
     rows = stacked.drop("volume")
     kept = (_is_quote() == F.col("quote_is_kept")) & (F.col("src_seq") == F.col("kept_seq"))
     return join_back(rows, repeats, QUOTE_KEY, "src_seq").select(*rows.columns, "n_copies", kept.alias("kept"))

@@ -13,7 +13,7 @@ from closebell.merges.quotes import deciding_revisions, standing, with_stored
 from closebell.operators.duplicates import last_per_key
 from closebell.schemas import PRICES
 from closebell.sources.keyed_table import KeyedTable
-from closebell.workspace import materialize, materialize_for_join
+from closebell.workspace import materialize_as_table, materialize_for_join
 
 _DERIVED = ("prev_close", "month_accumulated_variation", "year_accumulated_variation")
 _NOTICEABLE_POINTS = 1e-6
@@ -31,7 +31,7 @@ def refresh_prices(table: KeyedTable, revisions: DataFrame) -> None:
     """Apply valid revisions of assets to a `revised_prices_table`, with all that follows from them, in one commit."""
     seen = F.col("stored.revision_id")
     decisions = with_stored(deciding_revisions(revisions), table, ["revision_id"])
-    unapplied = materialize(decisions.where(seen.isNull() | (F.col("revision_id") > seen)).drop("stored"))
+    unapplied = materialize_as_table(decisions.where(seen.isNull() | (F.col("revision_id") > seen)).drop("stored"))
     restated = restate_prices(standing(table.read()), unapplied).withColumn("withdrawn", F.lit(False))
     table.upsert(restated.unionByName(unapplied.where("withdrawn"), allowMissingColumns=True))
 

@@ -40,9 +40,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, for loops that join a result with itself.
+    """Like `materialize`, but as Parquet, so that Spark plans later joins by the rows' real size.
 
-    A checkpoint inherits its plan's size estimate, which such a loop squares again and again. Files have a real size.
+    A checkpoint inherits its plan's estimate, which ignores filters and which a loop of joins squares again and again.
     """
     folder = output_folder(rows.sparkSession)
     rows.write.parquet(folder)
