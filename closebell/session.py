@@ -1,4 +1,4 @@
-"""A Spark session suited to the library's jobs. Any other session works too."""
+"""A Spark session suited to the library's jobs. Any other classic session works too; Spark Connect doesn't."""
 
 from collections.abc import Mapping
 

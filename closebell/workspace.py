@@ -1,6 +1,7 @@
 """Intermediate results: keeping them in shared storage, where they outlive any executor, and weighing them."""
 
-import tempfile
+import os
+import re
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,18 +14,20 @@ from pyspark.sql import functions as F
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 8
 
+LOCAL_SCRATCH_VARIABLE = "CLOSEBELL_LOCAL_SCRATCH"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for checkpoints.
 
-    A session on a single machine that names none gets a temporary one. A cluster must name its own.
+    That is ``spark.checkpoint.dir``. A session that names none uses a subfolder of its warehouse, which executors
+    share too, unless it runs in one process and the variable `LOCAL_SCRATCH_VARIABLE` names another folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="closebell-"))
+        local = re.fullmatch(r"local(\[.*\])?", context.master) and os.environ.get(LOCAL_SCRATCH_VARIABLE)
+        context.setCheckpointDir(configured or local or f"{spark.conf.get('spark.sql.warehouse.dir')}/closebell-scratch")
     return configured or context.getCheckpointDir()
 
 
@@ -49,6 +52,12 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize_as_table`, and say how many rows there are, which the files' footers tell."""
+    stored = materialize_as_table(rows)
+    return stored, stored.count()
+
+
 def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate the aggregates ``measures`` in the same pass."""
     observation = Observation()
