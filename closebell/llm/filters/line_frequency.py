@@ -24,6 +24,7 @@ SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 5
 
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_LINE = "struct<line: long, number: int, size: int>"
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def _judge(docs: DataFrame, limits: Limits, key: str, host: str, text: str) -> D
         F.xxhash64(text_of(text)).alias("text_key"),
         _row_key(key, host, text).alias("row_key"),
     )
-    schema = ", ".join(f"{name} long" for name in _MEASURES) + ", lines array<struct<line: long, number: int, size: int>>"
+    schema = ", ".join([*(f"{name} long" for name in _MEASURES), f"lines array<{_LINE}>"])
     measured = materialize_as_table(with_computed(keyed, _measure, schema, F.col("text")).drop("text"))
     lines = measured.select("row_key", "host", "text_key", F.inline("lines"))
 
@@ -134,7 +135,8 @@ def _measure(texts: pa.Array) -> list:
     placed = ragged.scramble(normalised.hashes(), ragged.ranges(0, lines.n_words))
     hashes = ragged.sums(placed, ragged.offsets_of(lines.n_words)).view(np.int64)
     described = pa.StructArray.from_arrays([hashes, lines.numbers, lines.n_words], ["line", "number", "size"])
-    return [words.counts, word_chars, n_symbols, n_dup_lines, _repeated_words(words), ragged.to_lists(described, lines.offsets)]
+    measures = words.counts, word_chars, n_symbols, n_dup_lines, _repeated_words(words)
+    return [*measures, ragged.to_lists(described, lines.offsets)]
 
 
 def _repeated_words(words: Words) -> np.ndarray:

@@ -28,6 +28,7 @@ _FOLDS = 3
 _RIDGE = 0.05
 _CALIBRATION_RIDGE = 2.0
 _PSEUDO_LABEL_WEIGHT = 0.25
+_NEGLIGIBLE_LOSS = 1e-3
 
 
 @dataclass(frozen=True)
@@ -91,10 +92,11 @@ def co_train(
     truth, known = _targets(sample), [_matrix(sample, view) for view in _VIEWS]
     taught = [(features[:0], truth[:0]) for features in known]
     classifiers = [_fit_view(features, truth, lesson) for features, lesson in zip(known, taught)]
-    for exchange in range(1, n_exchanges + 1 if 0 < truth.sum() < len(truth) else 0):
-        unlabelled = pool.where(F.isnull("is_good"))
-        taught = _pseudo_labels(unlabelled, classifiers, confidence, exchange * growth, truth.mean())
-        classifiers = [_fit_view(*view) for view in zip(known, [truth] * 2, taught, classifiers)]
+    unlabelled = pool.where(F.isnull("is_good"))
+    if 0 < truth.sum() < len(truth):
+        for exchange in range(1, n_exchanges + 1):
+            taught = _pseudo_labels(unlabelled, classifiers, confidence, exchange * growth, truth.mean())
+            classifiers = [_fit_view(*view) for view in zip(known, [truth] * 2, taught, classifiers)]
 
     held_out = [_held_out_scores(*view) for view in zip(known, [truth] * 2, taught, classifiers)]
     calibrations = [_fit(scores[:, None], truth, _CALIBRATION_RIDGE, np.array([1.0, 0.0])) for scores in held_out]
@@ -142,7 +144,7 @@ def _pseudo_labels(
     offered = materialize_as_table(
         scored.select(F.inline(F.array(lesson(*_VIEWS), lesson(*reversed(_VIEWS))))).where(F.isnotnull("is_good"))
     )
-    counts = {(pupil, is_good): count for pupil, is_good, count in offered.groupBy("pupil", "is_good").count().collect()}
+    counts = {row[:2]: row["count"] for row in offered.groupBy("pupil", "is_good").count().collect()}
     samples = (
         bounded_sample(
             offered.where((F.col("pupil") == pupil) & (F.col("is_good") == is_good)),
@@ -198,8 +200,8 @@ def _fit(
     design = np.column_stack([features, np.ones(len(features))])
 
     def loss(coefficients: np.ndarray) -> float:
-        odds = design @ coefficients
-        return np.sum(weights * (np.logaddexp(0, odds) - targets * odds)) + ridge / 2 * np.sum((coefficients - prior) ** 2)
+        odds, penalty = design @ coefficients, ridge / 2 * np.sum((coefficients - prior) ** 2)
+        return np.sum(weights * (np.logaddexp(0, odds) - targets * odds)) + penalty
 
     fitted = prior if start is None else start
     while True:
@@ -208,9 +210,9 @@ def _fit(
         scaled = design * np.sqrt(weights * chances * (1 - chances))[:, None]
         step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(prior)), gradient)
         before = loss(fitted)
-        while gradient @ step > 1e-3 and loss(fitted - step) >= before:
+        while gradient @ step > _NEGLIGIBLE_LOSS and loss(fitted - step) >= before:
             step /= 2
-        if not gradient @ step > 1e-3:
+        if gradient @ step <= _NEGLIGIBLE_LOSS:
             return fitted
         fitted = fitted - step
 

@@ -41,8 +41,7 @@ WIDTHS = (
 def views(texts: pa.Array, categories: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The content and metadata views of texts, given hashes of their categorical values, and which have a word."""
     words = Words(texts)
-    content, metadata = (np.rint(255 * view).astype(np.uint8) for view in (_content(words), _metadata(words, categories)))
-    return content, metadata, words.counts > 0
+    return _as_bytes(_content(words)), _as_bytes(_metadata(words, categories)), words.counts > 0
 
 
 def to_column(view: np.ndarray) -> pa.Array:
@@ -55,6 +54,10 @@ def from_column(column: pa.Array, width: int) -> np.ndarray:
     return utf8(column)[0].reshape(len(column), width)
 
 
+def _as_bytes(shares: np.ndarray) -> np.ndarray:
+    return np.rint(255 * shares).astype(np.uint8)
+
+
 def _content(words: Words) -> np.ndarray:
     n_texts, hashes = len(words.counts), words.hashes()
     classes = np.zeros(256, np.int8)
@@ -90,5 +93,5 @@ def _metadata(words: Words, categories: pa.Array) -> np.ndarray:
         "bytes_per_word": n_bytes / np.maximum(words.counts, 1),
         "compression": compressed / np.maximum(n_bytes, 1),
     }
-    climbed = [np.clip((sizes[name][:, None] - steps[:-1]) / np.diff(steps), 0, 1) for name, steps in _SIZE_STEPS.items()]
-    return np.column_stack([origin, *climbed])
+    climbed = [(sizes[name][:, None] - steps[:-1]) / np.diff(steps) for name, steps in _SIZE_STEPS.items()]
+    return np.column_stack([origin, *climbed]).clip(0, 1)

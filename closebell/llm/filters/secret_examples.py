@@ -16,15 +16,15 @@ _SECRET_NAMES = (
     "authToken", "api_key", "apiKey", "secret_access_key", "credentials", "Authorization: Bearer",
 )
 _OTHER_NAMES = (
-    "sha256", "md5", "commit", "checksum", "digest", "etag", "uuid", "request_id", "token_id", "version", "order", "card",
-    "file", "secret_name", "color", "title", "Note", "ref", "page", "host",
+    "sha256", "md5", "commit", "checksum", "digest", "etag", "uuid", "request_id", "token_id", "version", "order",
+    "card", "file", "secret_name", "color", "title", "Note", "ref", "page", "host",
 )
 _OPERATORS = ("=", " = ", ": ", '="', ' = "', "='", '": "', " ", ' | = | "', " => '")
 _PROSE = ("", "and so the ", "as was said in ", "see ", "wie bei der ", "que de la ", "(", '"', "it.\n")
 _PROSE_ABOUT_SECRETS = ("the password is ", "use the token below ", "my secret was ")
-_AFTER = ("", "\n", '"', '",', "';", " and then the", " was the", " # do not share", " is not a token", ". Password rules")
+_AFTER = ("", "\n", '"', '",', "';", " and then the", " was the", " # keep safe", " is no token", ". Password rules")
 
-_PATHS = ("", "crawl", "forum/thread", "src/app.py", "notes.txt", ".env", "deploy/config.yaml", "tests/auth.py", "README.md")
+_PATHS = ("", "crawl", "forum", "src/app.py", "notes.txt", ".env", "deploy/config.yaml", "tests/auth.py", "README.md")
 _LISTING_PATHS = ("yarn.lock", "go.sum", "tests/fixtures/data.json")
 
 _ISSUER_PREFIXES = ("ghp_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "sk-", "hf_", "npm_", "AIza")
@@ -49,7 +49,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 12_000) -> DataFrame
             "prose": _one_of(_PROSE, 1),
             "anywhere": _one_of([secret_name, other_name, _one_of(_PROSE, 1), _one_of(_PROSE_ABOUT_SECRETS, 1)], 4),
             "harmless": _one_of([other_name, _one_of(_PROSE, 1)], 4),
-            "words": F.transform(F.sequence(F.lit(1), _between(2, 4, 5)), lambda number: _one_of(DICTIONARY, 20 + number)),
+            "words": F.transform(F.sequence(F.lit(1), _between(2, 4, 5)), lambda at: _one_of(DICTIONARY, 20 + at)),
         }
     )
     base64, alphanumeric = F.col("base64"), F.translate("base64", "+/", "aZ")
@@ -59,9 +59,9 @@ def starter_findings(spark: SparkSession, n_findings: int = 12_000) -> DataFrame
     uuid = F.regexp_replace(_cut(F.col("hex"), 32, 32), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
     access_key = F.upper(F.concat(_one_of(("AKIA", "ASIA"), 8), _cut(_one_of([alphanumeric, letters], 9), 16, 16)))
     web_token = F.concat_ws(".", F.concat(F.lit("eyJ"), _cut(alphanumeric, 17, 40)), F.reverse(alphanumeric), "hex")
-    key_block = F.format_string("-----BEGIN %1$s-----\n%2$s\n-----END %1$s-----", F.lit("PRIVATE KEY"), F.repeat(base64, 9))
+    key_block = F.format_string("-----BEGIN PRIVATE KEY-----\n%s\n-----END PRIVATE KEY-----", F.repeat(base64, 9))
     issued = F.concat(_one_of(_ISSUER_PREFIXES, 10), _cut(alphanumeric, 20, 48))
-    password = _cut(F.concat(F.overlay(F.translate("base64", "+/", "!#"), _between(0, 99, 11).cast("string"), 3)), 8, 18)
+    password = _cut(F.overlay(F.translate("base64", "+/", "!#"), _between(0, 99, 11).cast("string"), 3), 8, 18)
     identifier = _one_of(
         [
             F.array_join(F.transform("words", lambda word: F.initcap(word)), ""),
@@ -70,7 +70,8 @@ def starter_findings(spark: SparkSession, n_findings: int = 12_000) -> DataFrame
         ],
         12,
     )
-    word = F.concat(_cut(_one_of([letters, F.upper(letters), F.initcap(letters)], 13), 6, 34), _one_of(("", "", ".", "!"), 14))
+    cased = _one_of([letters, F.upper(letters), F.initcap(letters)], 13)
+    word = F.concat(_cut(cased, 6, 34), _one_of(("", "", ".", "!"), 14))
     number = _cut(F.translate("hex", "abcdef", "135790"), 6, 24)
 
     cases = [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.reuse import let
 from closebell.llm.columns import packed, text_of, unpacked
-from closebell.llm.filters.trees import TreeModel, fit_forest
+from closebell.llm.filters.trees import TreeModel, as_features, fit_forest
 
 # What issuers put at the start of their keys, by kind of key.
 KNOWN_PREFIXES = {
@@ -26,7 +26,7 @@ KNOWN_PREFIXES = {
 
 # Words near a candidate that speak for a secret, and against one.
 SECRET_WORDS = r"passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|auth(?!or\b)|(?:api|access|private).?key"
-HARMLESS_WORDS = r"(?<![a-z])(?:sha\d*|md5|hash|commit|checksum|digest|etag|uuid|id|version|order|card|file|name)(?![a-z])"
+HARMLESS_WORDS = r"sha\d*|md5|hash|commit|checksum|digest|etag|uuid|id|version|order|card|file|name"
 
 # Parts of paths where secrets tend to be real, and where such strings tend to be something else.
 SETTINGS_PATHS = r"\.env|config|settings|secret|credential|deploy|\.(?:ya?ml|ini|pem|properties)$"
@@ -57,7 +57,9 @@ _CLASS_RUN = r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"
 _CHARS_BEFORE, _CHARS_AFTER = 40, 24
 
 
-def train_secret_filter(findings: DataFrame, max_findings: int = 50_000, n_trees: int = 25, depth: int = 10) -> TreeModel:
+def train_secret_filter(
+    findings: DataFrame, max_findings: int = 50_000, n_trees: int = 25, depth: int = 10
+) -> TreeModel:
     """Fit the forest on at most ``max_findings`` reviewed findings.
 
     They have a ``value``, the text ``before`` and ``after`` it, a ``path`` and a boolean ``is_secret``. Those without
@@ -86,55 +88,72 @@ def scan_secrets(
         path: The column that says where a text comes from, such as a file name, if there is one.
     """
     rows = packed(docs, original=F.col(text), text=text_of(text), path=text_of(path) if path else F.lit(""))
-    found = rows.withColumn("values", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
-    found = found.withColumn("gaps", F.when(F.size("values") > 0, F.split("text", _CANDIDATE)))
+    judged = _with_verdicts(_with_scores(_with_candidates(rows), model), threshold)
+    secrets = F.filter("candidates", lambda candidate: candidate.is_secret)
+
+    def rejoin(gap: Column, candidate: Column) -> Column:
+        return F.concat_ws("", gap, F.when(candidate.is_secret, mask).otherwise(candidate.value))
+
+    redacted = F.array_join(F.zip_with("gaps", "candidates", rejoin), "")
+    return unpacked(
+        judged,
+        n_candidates=F.size("values").cast("long"),
+        secrets=F.transform(secrets, _report),
+        redacted=F.when(F.size(secrets) > 0, redacted).otherwise(F.col("original")),
+    )
+
+
+def _with_candidates(rows: DataFrame) -> DataFrame:
+    """Take each text apart into candidate ``values`` with their ``ends``, and the ``gaps`` around them."""
+    lengths = F.transform("values", lambda value, place: F.length(F.col("gaps")[place]) + F.length(value))
+    return (
+        rows.withColumn("values", F.regexp_extract_all("text", F.lit(_CANDIDATE), 0))
+        .withColumn("gaps", F.when(F.size("values") > 0, F.split("text", _CANDIDATE)))
+        .withColumn("ends", _running_sums(lengths))
+    )
+
+
+def _with_scores(rows: DataFrame, model: TreeModel) -> DataFrame:
     values, gaps = F.col("values"), F.col("gaps")
 
-    def describe(value: Column, position: Column) -> Column:
-        before = F.concat_ws("", F.get(gaps, position - 1), F.get(values, position - 1), gaps[position])
+    def in_context(value: Column, place: Column) -> Column:
+        before = F.concat_ws("", F.get(gaps, place - 1), F.get(values, place - 1), gaps[place])
         return F.struct(
             value.alias("value"),
             F.right(before, F.lit(_CHARS_BEFORE)).alias("before"),
-            F.left(gaps[position + 1], F.lit(_CHARS_AFTER)).alias("after"),
+            F.left(gaps[place + 1], F.lit(_CHARS_AFTER)).alias("after"),
         )
 
-    features = F.transform(F.transform(values, describe), lambda it: _features(it.value, it.before, it.after, F.col("path")))
-    scored = found.withColumn("features", features).withColumns(
-        {
-            "scores": F.expr(f"transform(features, candidate -> {model.probability_sql('candidate')})"),
-            "ends": _running_sums(F.transform(values, lambda value, position: F.length(gaps[position]) + F.length(value))),
-        }
-    )
-    passing = F.filter(values, lambda _, position: F.col("scores")[position] >= threshold)
-    failing = F.filter(values, lambda _, position: F.col("scores")[position] < threshold)
-
-    def is_secret(it: Column, disputed: Column) -> Column:
-        return (it.scores >= threshold) | F.array_contains(disputed, it["values"])
-
-    candidates = F.arrays_zip("values", "scores", "ends")
-    judged = scored.withColumn(
-        "candidates",
-        let(
-            F.array_intersect(passing, failing),
-            lambda disputed: F.transform(candidates, lambda it: it.withField("is_secret", is_secret(it, disputed))),
-        ),
-    )
+    findings = F.transform(values, in_context)
+    features = F.transform(findings, lambda found: _features(found.value, found.before, found.after, F.col("path")))
+    scores = F.expr(f"transform(features, candidate -> {model.probability_sql('candidate')})")
+    return rows.withColumn("features", features).withColumn("scores", scores)
 
-    def report(it: Column) -> Column:
-        length = F.length(it["values"])
-        kinds = (F.when(it["values"].rlike(f"^(?:{prefix})"), kind) for kind, prefix in KNOWN_PREFIXES.items())
-        kind = F.coalesce(*kinds, F.lit("generic"))
-        return F.struct((it.ends - length).alias("start"), length.alias("length"), kind.alias("kind"), it.scores.alias("score"))
 
-    def rejoin(gap: Column, it: Column) -> Column:
-        return F.concat_ws("", gap, F.when(it.is_secret, mask).otherwise(it["values"]))
+def _with_verdicts(rows: DataFrame, threshold: float) -> DataFrame:
+    scores = F.col("scores")
+    passing = F.filter("values", lambda _, place: scores[place] >= threshold)
+    failing = F.filter("values", lambda _, place: scores[place] < threshold)
 
-    redacted = F.array_join(F.zip_with(gaps, "candidates", rejoin), "")
-    return unpacked(
-        judged,
-        n_candidates=F.size(values).cast("long"),
-        secrets=F.transform(F.filter("candidates", lambda it: it.is_secret), report),
-        redacted=F.when(F.exists("candidates", lambda it: it.is_secret), redacted).otherwise(F.col("original")),
+    def judge(disputed: Column) -> Column:
+        def candidate(value: Column, place: Column) -> Column:
+            is_secret = (scores[place] >= threshold) | F.array_contains(disputed, value)
+            fields = {"value": value, "end": F.col("ends")[place], "score": scores[place], "is_secret": is_secret}
+            return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+        return F.transform("values", candidate)
+
+    return rows.withColumn("candidates", let(F.array_intersect(passing, failing), judge))
+
+
+def _report(secret: Column) -> Column:
+    length = F.length(secret.value)
+    kinds = (F.when(secret.value.rlike(f"^(?:{prefix})"), kind) for kind, prefix in KNOWN_PREFIXES.items())
+    return F.struct(
+        (secret.end - length).alias("start"),
+        length.alias("length"),
+        F.coalesce(*kinds, F.lit("generic")).alias("kind"),
+        secret.score.alias("score"),
     )
 
 
@@ -164,10 +183,10 @@ def _features(value: Column, before: Column, after: Column, path: Column) -> Col
         "secret_name": before.rlike(rf"(?:{SECRET_WORDS})\w*\W*$"),
         "secret_before": before.rlike(SECRET_WORDS),
         "secret_after": after.rlike(SECRET_WORDS),
-        "harmless_name": before.rlike(rf"{HARMLESS_WORDS}\W*$"),
+        "harmless_name": before.rlike(rf"(?<![a-z])(?:{HARMLESS_WORDS})\W*$"),
         "url_password": before.endswith(":") & after.startswith("@"),
     }
-    return F.struct(*(feature.cast("double").alias(name) for name, feature in features.items()))
+    return as_features(features)
 
 
 def _running_sums(numbers: Column) -> Column:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.columns import bounded_sample
@@ -26,6 +26,11 @@ class TreeModel:
         return self.template.format(features=features)
 
 
+def as_features(features: dict[str, Column]) -> Column:
+    """Numbers and flags, none of them null, as the struct that the trees read."""
+    return F.struct(*(feature.cast("double").alias(name) for name, feature in features.items()))
+
+
 def fit_forest(examples: DataFrame, max_examples: int, n_trees: int, depth: int) -> TreeModel:
     """A random forest, whose probability is the share of its trees that vote yes. See `_fit` for the examples."""
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=depth, featureSubsetStrategy="0.5", maxBins=64, seed=1)
@@ -49,7 +54,8 @@ def _fit(examples: DataFrame, max_examples: int, learner: RandomForestClassifier
     if lowest == highest:
         return TreeModel(f"{highest or 0.0}D")
 
-    model = learner.fit(VectorAssembler(inputCols=names, outputCol="features").transform(sample.select("label", "features.*")))
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    model = learner.fit(assembler.transform(sample.select("label", "features.*")))
     nodes = _NODE.finditer(model.toDebugString)
     total = " + ".join(f"{weight}D * {_tree_sql(nodes, names)}" for weight in model.treeWeights)
     if isinstance(learner, GBTClassifier):

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.llm.columns import packed, text_of, unpacked
-from closebell.llm.filters.trees import TreeModel, fit_boosted
+from closebell.llm.filters.trees import TreeModel, as_features, fit_boosted
 from closebell.operators.joins import skew_join
 from closebell.workspace import materialize_as_table
 
 # Words in host names that mark gambling, pill, adult, spam and advertising sites.
 UNWANTED_HOST_WORDS = (
-    "casino", "bet", "bets", "betting", "poker", "slots", "jackpot", "pills", "viagra", "adult", "porn", "xxx", "escort",
-    "spam", "warez", "phish", "malware", "ads", "adserver", "tracker",
+    "casino", "bet", "bets", "betting", "poker", "slots", "jackpot", "pills", "viagra", "adult", "porn", "xxx",
+    "escort", "spam", "warez", "phish", "malware", "ads", "adserver", "tracker",
 )
 
 _SUFFIXES = ("host_suffix", "file_suffix")
@@ -68,7 +68,8 @@ def train_url_filter(labelled: DataFrame, max_urls: int = 20_000, n_trees: int =
         )
         for suffix in _SUFFIXES
     }
-    return UrlModel(fit_boosted(_with_features(parsed, tables, block_rate), max_urls, n_trees, depth), tables, block_rate)
+    trees = fit_boosted(_with_features(parsed, tables, block_rate), max_urls, n_trees, depth)
+    return UrlModel(trees, tables, block_rate)
 
 
 def judge_urls(
@@ -76,9 +77,9 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits, the ``verdict``, and the trees' ``block_score``.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lowered, and the path goes on up to ``?``
-    or ``#``. Both are empty for a URL that is null or has no ``://``. The longest rule that fits gives the verdict; of
-    equally long ones, the first. Without one, a score above ``threshold`` blocks.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lowered, and the path goes on up to
+    ``?`` or ``#``. Both are empty for a URL that is null or has no ``://``. The longest rule that fits gives the
+    verdict; of equally long ones, the first. Without one, a score above ``threshold`` blocks.
 
     Args:
         rules: A short list of exceptions, which becomes part of the query plan.
@@ -144,7 +145,7 @@ def _with_features(parsed: DataFrame, suffix_tables: dict[str, DataFrame], block
         parsed = skew_join(parsed, table, suffix, spread_by="url", how="left")
         features[f"{suffix}_count"] = F.nvl(F.col(f"{suffix}_count"), F.lit(0))
         features[f"{suffix}_rate"] = F.nvl(F.col(f"{suffix}_rate"), F.lit(block_rate))
-    return parsed.withColumn("features", F.struct(*(value.cast("double").alias(name) for name, value in features.items())))
+    return parsed.withColumn("features", as_features(features))
 
 
 def _entropy(text: Column) -> Column:

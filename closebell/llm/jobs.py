@@ -65,9 +65,8 @@ def encoding_digests(spark: SparkSession, source: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to, for comparing tokenizer builds."""
     vocabulary = read_vocabulary(tokenizer_path(ENCODING_TOKENIZER))
     encoded = bpe.encode(read_table(spark, source, "documents"), vocabulary, as_bytes=True, round_trip=True)
-    return encoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def nearest_vectors(spark: SparkSession, source: str, k: int = 20, query_every: int = 20, scale: int = 64) -> DataFrame:

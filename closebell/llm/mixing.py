@@ -1,9 +1,9 @@
 """Mixing sources to target weights by hash thresholds, without sorting a single document.
 
 Every document draws a fixed random number. A source that is to give 2.4 times its size gives each document twice, and
-once more if its draw is below a threshold. To find that, sizes are summed by source and by the leading bits of the draw,
-and only the one bucket in which the budget runs out is split further. As the draws never change, the mix for a smaller
-budget is contained in the mix for a larger one. Everything is Spark SQL.
+once more if its draw is below a threshold. To find that, sizes are summed by source and by the leading bits of the
+draw, and only the one bucket in which the budget runs out is split further. As the draws never change, the mix for a
+smaller budget is contained in the mix for a larger one. Everything is Spark SQL.
 """
 
 from collections.abc import Sequence
@@ -65,7 +65,8 @@ def plan_mix(
         .withColumn("weight", F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0)))
         .withColumn("cap", F.col("source_size") * float(max_epochs))
     )
-    levels = F.create_map(*(F.lit(float(each)) for budget in set(budgets) for each in (budget, _level(sources, budget))))
+    budgets = sorted(set(map(float, budgets)))
+    levels = F.map_from_arrays(F.lit(budgets), F.lit([_level(sources, budget) for budget in budgets]))
     wanted, size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     targets = (
         sources.select("*", F.explode(levels).alias("budget", "level"))

@@ -62,8 +62,12 @@ _WORD_BUCKETS = 32
 N_FEATURES = 8 * _PATH_BYTES + _WORD_BUCKETS + 4
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    r"""<(?:
+        (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?  # a tag and its attributes
+        | !-- (?: -?> | .*?(?:-->|\Z) )                                                    # a comment
+        | [!?/] [^>]*+ >?                                                                  # a declaration
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
 _UNSHOWN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in UNSHOWN_TAGS}
 _NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from closebell.llm.pages.blocks import ROLE_WORDS, Block, parse_blocks
 
 # Put at the start of every block of the main text, and taken off again after parsing.
-_MARK = ""
+_MARK = "\N{PILCROW SIGN}"
 
 # What the parts around an article tend to say.
 _STOCK_PHRASES = {

@@ -73,7 +73,9 @@ class BiLstm:
 class _Pass:
     """One forward pass. ``order`` lists, for each direction, the rows in the order in which they are read."""
 
-    def __init__(self, parameters: dict[str, np.ndarray], features: np.ndarray, lengths: np.ndarray, remember: bool = False):
+    def __init__(
+        self, parameters: dict[str, np.ndarray], features: np.ndarray, lengths: np.ndarray, remember: bool = False
+    ):
         self.parameters, self.features = parameters, features
         longest_first = np.argsort(-lengths, kind="stable")
         n_running = np.cumsum(np.bincount(lengths, minlength=1)[:0:-1])[::-1]

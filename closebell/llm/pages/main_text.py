@@ -42,7 +42,7 @@ def train_block_labeller(
 
     Args:
         max_pages: At most so many of the pages are drawn to learn from.
-        max_blocks: A drawn page with more blocks is learned from by its beginning and end. Extraction has no such bound.
+        max_blocks: Of a drawn page with more blocks, the first and last are learned from. Extraction reads them all.
     """
 
     def encode(htmls: pa.Array) -> list:

@@ -25,6 +25,7 @@ from closebell.operators.joins import join_back, salts_in_use, with_group_totals
 from closebell.workspace import broadcast_limit, materialize_and_count, materialize_as_table
 
 _SIGNATURES_PER_SHARD = 1 << 20
+_CROWD_SIZE = 8
 
 # A set is cut into about this many segments per shingle that a partner may lack, over its one or two bands.
 _SEGMENTS_PER_DIFFERENCE = 2.2
@@ -47,7 +48,7 @@ def jaccard_groups(
     key: str = "doc_id",
     text: str = "text",
     count_links: bool = False,
-    crowd_size: int = 8,
+    crowd_size: int = _CROWD_SIZE,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links reach.
 
@@ -67,10 +68,10 @@ def jaccard_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text", crowd_size: int = 8
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Keep one row of each of the `jaccard_groups`, one with the smallest id. All rows without words stay."""
-    grouped = _group(docs, width, Scheme(threshold), key, text, False, crowd_size)
+    grouped = _group(docs, width, Scheme(threshold), key, text, count_links=False, crowd_size=_CROWD_SIZE)
     is_first = F.col("row_key") == F.col("first.row_key")
     doubtful = materialize_as_table(
         grouped.where((F.col("n_shingles") > 0) & (~is_first | (F.col("n_copies") > 1)))
@@ -105,7 +106,7 @@ def _group(
     )
     sets = _unsettled_sets(texts, nodes, scheme, width)
     blocks = _pack_blocks(sets, scheme, crowd_size, form_families=not count_links)
-    links = materialize_as_table(_verify(_candidates(blocks, scheme), sets, scheme))
+    links = materialize_as_table(_verify(_candidates(_probed_lists(blocks, scheme)), sets, scheme))
     ties = blocks.where("is_tied").select(F.explode("nodes").alias("node"), F.col("family").alias("root"))
     components = connected_components(links.select("node", "root").unionByName(ties))
 
@@ -150,13 +151,17 @@ def _unsettled_sets(texts: DataFrame, nodes: DataFrame, scheme: Scheme, width: i
         .groupBy("node", "row_key", "n_copies")
         .agg(F.min(F.col("n_shared") / F.col("n_segments")).alias("typicality"))
     )
-    wanted = _join_keys(texts, unsettled, n_unsettled, "left_semi").dropDuplicates(["row_key"]).join(unsettled, "row_key")
+    wanted = _join_keys(texts, unsettled, n_unsettled, "left_semi")
+    wanted = wanted.dropDuplicates(["row_key"]).join(unsettled, "row_key")
     sets = with_computed(wanted, partial(tasks.list_shingles, width=width), "shingles array<long>", F.col("text"))
     return materialize_as_table(sets.drop("text", "doc_id", "row_key").withColumn("size", F.size("shingles")))
 
 
 def _pack_blocks(sets: DataFrame, scheme: Scheme, crowd_size: int, form_families: bool) -> DataFrame:
-    """One row per block of sets with the same hub. In a crowd, those that link to the hub are tied to it."""
+    """One row per block of sets with the same hub. In a crowd, those that link to the hub are tied to it.
+
+    The ``family`` of a tied block is its hub. Any other block is a family of its own, numbered below 0.
+    """
     hubs = with_group_totals(
         _hubs(sets), ["hub"], "node", n_alike=F.count("*"), weight=F.sum(F.greatest("size", F.lit(_SET_WEIGHT)))
     )
@@ -210,8 +215,8 @@ def _hubs(sets: DataFrame) -> DataFrame:
     return materialize_as_table(votes.groupBy("node", "size").agg(F.mode("best.node", deterministic=True).alias("hub")))
 
 
-def _candidates(blocks: DataFrame, scheme: Scheme) -> DataFrame:
-    """Which nodes must be verified in which tile, named by its ``low`` and ``high`` block, and on which side."""
+def _probed_lists(blocks: DataFrame, scheme: Scheme) -> DataFrame:
+    """For each list of the index and each block, the nodes that probe it and those that are its members."""
     indexed = ["shingles", "sizes", "crowded", "block", "family"]
     entries = map_blocks(
         blocks.select(*indexed),
@@ -236,15 +241,20 @@ def _candidates(blocks: DataFrame, scheme: Scheme) -> DataFrame:
         .groupBy("block")
         .agg(F.collect_list(F.struct("signature", "n_whole", "n_deleted", "main_family")).alias("shared"))
     )
-    lists = materialize_as_table(
+    return materialize_as_table(
         map_blocks(
             blocks.join(shared, "block", "left").select(*indexed, "nodes", "shared"),
             partial(tasks.choose_probes, scheme=scheme),
-            "signature long, kind int, block long, family long, is_main boolean, probes array<long>, members array<long>",
+            "signature long, kind int, block long, family long, is_main boolean, "
+            "probes array<long>, members array<long>",
             _BLOCK_SHINGLES,
         )
     )
 
+
+def _candidates(lists: DataFrame) -> DataFrame:
+    """Which nodes must be verified in which tile, named by its ``low`` and ``high`` block, and on which side."""
+    family = F.col("family")
     # The probes of a list's main family are only offered the other families, so its blocks are never paired up.
     offered_to = F.when(F.col("is_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
     members = lists.where(F.size("members") > 0).select(
@@ -256,7 +266,7 @@ def _candidates(blocks: DataFrame, scheme: Scheme) -> DataFrame:
         "members",
     )
     probes = lists.where(F.size("probes") > 0)
-    across = probes.drop("members").join(members, ["signature", "kind", "is_main"]).where(family != F.col("other_family"))
+    across = probes.drop("members").join(members, ["signature", "kind", "is_main"]).where("family <> other_family")
     meets_own_block = (family < 0) & (F.size("members") > 0) & (F.size(F.array_union("probes", "members")) > 1)
     within = probes.where(meets_own_block).withColumn("other", F.col("block"))
 
@@ -279,7 +289,7 @@ def _candidates(blocks: DataFrame, scheme: Scheme) -> DataFrame:
 def _verify(candidates: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
     tiles = _gathered(candidates.join(sets, "node"), ["low", "high"])
     return map_blocks(
-        tiles.select(F.flatten("sets.shingles").alias("shingles"), "sets.size", "sets.node", "sets.n_copies", "sets.side"),
+        tiles.select(F.flatten("sets.shingles"), "sets.size", "sets.node", "sets.n_copies", "sets.side"),
         partial(tasks.verify_tiles, scheme=scheme),
         "node long, root long, n_links long",
         _BLOCK_SHINGLES,

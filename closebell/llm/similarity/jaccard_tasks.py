@@ -116,7 +116,8 @@ def list_lengths(
 ) -> list:
     """For each block and signature, how many whole subsets and how many neighbours it stands for."""
     index = _BlockIndex(shingles, sizes, crowded, scheme)
-    return [index.signatures, blocks.take(index.block_of), families.take(index.block_of), index.n_whole, index.n_deleted]
+    owners = blocks.take(index.block_of), families.take(index.block_of)
+    return [index.signatures, *owners, index.n_whole, index.n_deleted]
 
 
 def choose_probes(
@@ -145,7 +146,8 @@ def choose_probes(
     whole, deleted, deleted_from = index.whole_lists, index.deleted_lists, index.deleted_from
     price = np.where(is_shared, 1.0, _PRICE_WITHIN_FAMILY)
     exact_costs = ((index.n_whole - 1) * price)[whole]
-    near_costs = (index.n_deleted * price)[whole] + np.bincount(deleted_from, (index.n_whole * price)[deleted], len(whole))
+    near_costs = (index.n_deleted * price)[whole]
+    near_costs += np.bincount(deleted_from, (index.n_whole * price)[deleted], len(whole))
     exact, near = index.segments.allocate(exact_costs, np.where(index.has_neighbours, near_costs, np.inf))
 
     node_of = ragged.from_lists(nodes)[0][index.segments.set_of]

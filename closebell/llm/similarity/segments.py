@@ -79,7 +79,8 @@ class Scheme:
         lowest = np.searchsorted(self.tops, smallest_partners)
         n_bands = np.where(sizes > 0, np.searchsorted(self.tops, sizes) - lowest + 1, 0)
         sets, bands = ragged.owners_of(n_bands), ragged.ranges(lowest, n_bands)
-        return Placements(sets, bands, self.n_segments[bands], self._n_probes(np.minimum(sizes[sets], self.tops[bands])))
+        n_probes = self._n_probes(np.minimum(sizes[sets], self.tops[bands]))
+        return Placements(sets, bands, self.n_segments[bands], n_probes)
 
     def _n_probes(self, smaller_sizes: np.ndarray) -> np.ndarray:
         return smaller_sizes * (self.threshold.denominator - self.threshold.numerator) // self.threshold.numerator + 1

@@ -62,7 +62,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids"
 
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and their offsets. Each distinct chunk is split once, and each distinct piece merged once."""
+    """The ids of all texts and their offsets. Each distinct chunk is split, and each distinct piece merged, once."""
     chunks, chunk_at, text_offsets = vocabulary.cut(texts)
     split = pa.array(_split(chunks, vocabulary), pa.list_(pa.string()))
     pieces = split.flatten().dictionary_encode()

@@ -41,7 +41,8 @@ def count_tokens(
         keep_table: Also add ``prefix_tokens``, whose element ``n`` from 1 is the count of the first ``n`` code
             points, for `tokens_in_prefix`, `fitting_chars` and `truncate`.
     """
-    if vocabulary.normalizer or vocabulary.marks_word_ends or vocabulary.splitter != compile_pattern(BYTE_LEVEL_PATTERN):
+    is_byte_level = vocabulary.splitter == compile_pattern(BYTE_LEVEL_PATTERN)
+    if not is_byte_level or vocabulary.normalizer or vocabulary.marks_word_ends:
         raise ValueError("Prefix counts need a byte-level tokenizer that neither normalizes nor marks word ends.")
     counter = _PrefixCounter(vocabulary, blank_run=compile_pattern(r"\s\s+"))
 

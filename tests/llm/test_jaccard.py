@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -85,7 +86,12 @@ def test_families_lose_no_component(spark, monkeypatch):
 
 def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
     verify, n_verified = jaccard._verify, []
-    monkeypatch.setattr(jaccard, "_verify", lambda nodes, *rest: n_verified.append(nodes.count()) or verify(nodes, *rest))
+
+    def count_and_verify(candidates, *arguments):
+        n_verified.append(candidates.count())
+        return verify(candidates, *arguments)
+
+    monkeypatch.setattr(jaccard, "_verify", count_and_verify)
     dice = random.Random(2)
     base, long = prose(dice, 200), prose(dice, 150_000)
     texts = [*(edited(dice, base, 2) for _ in range(3000)), base, long, edited(dice, long, 100)]
@@ -108,7 +114,8 @@ def test_any_allocation_of_probes_meets_every_partner(threshold):
         exact, near = one.allocate(*dice.random((2, len(one.signatures))))
         deleted, subsets = one.deletions()
         whole_probes = np.concatenate([one.signatures[exact], deleted[near[subsets]]])
-        assert np.isin(whole_probes, other.signatures).any() or np.isin(one.signatures[near], other.deletions()[0]).any()
+        meets_a_neighbour = np.isin(one.signatures[near], other.deletions()[0]).any()
+        assert np.isin(whole_probes, other.signatures).any() or meets_a_neighbour
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
@@ -117,4 +124,5 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     staying = [(1, first), (1, second), (None, third), (5, fourth), (6, None), (7, ""), (7, "")]
     going = [(1, first), (2, first + " more"), (None, third), (None, fourth)]
     rows = table(spark, going + staying, "doc_id long, text string").withColumns({"row": F.lit(1), "row_key": F.lit(2)})
-    assert rows_of(jaccard.drop_near_duplicates(rows)) == rows_of(rows.exceptAll(table(spark, going, "a long, b string").select("*", F.lit(1), F.lit(2))))
+    kept = jaccard.drop_near_duplicates(rows).collect()
+    assert Counter(map(tuple, kept)) == Counter((*row, 1, 2) for row in staying)

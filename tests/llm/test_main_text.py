@@ -24,9 +24,9 @@ COMMENT = "<p>I was there that day and it was much worse than this report makes
 LAYOUTS = [
     f"<header><h1>Valley Post</h1>{LINKS}</header><main><article>{ARTICLE.format('')}</article>"
     f'<section id="comments"><article>{COMMENT}</article></section></main><footer>Since 1900</footer>',
-    f'<body class="has-sidebar"><div class="cookie-banner">This site stores cookies.</div><div id="topNav">{LINKS}</div>'
+    f'<body class="has-sidebar"><div class="cookie-banner">We store cookies.</div><div id="topNav">{LINKS}</div>'
     f'<div class="post-body">{ARTICLE.format("")}</div><div class="sidebar">{COMMENT}</div>',
-    "<article>" + ARTICLE.format('<div class="ad-slot">Boots at half price.</div><aside>See also</aside>') + "</article>"
+    "<article>" + ARTICLE.format('<div class="ad-slot">Half-price boots.</div><aside>See also</aside>') + "</article>"
     "<form><label>Your name</label><input><button>Send</button></form>",
     f"<div>{LINKS}</div><div>{ARTICLE.format('')}</div><div>{LINKS}</div>",
     ARTICLE.format(""),
@@ -75,7 +75,8 @@ def test_a_block_is_judged_by_its_own_page_on_both_sides_and_by_no_other():
     features = np.random.default_rng(2).normal(size=(5, 5)).astype(np.float32)
     changed = features.copy()
     changed[1] += 1
-    assert (network.log_odds(features, lengths) != network.log_odds(changed, lengths)).tolist() == [True] * 3 + [False] * 2
+    differs = network.log_odds(features, lengths) != network.log_odds(changed, lengths)
+    assert differs.tolist() == [True] * 3 + [False] * 2
 
 
 def test_other_layouts_and_odd_pages(spark, labeller):

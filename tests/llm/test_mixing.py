@@ -57,6 +57,7 @@ def test_the_job_fills_each_target_and_repeats_itself(spark, spread_out):
     assert rows_of(mix) == rows_of(jobs.source_mix(spread_out, source))
     texts = rows_of(jobs.read_table(spark, source, "documents"), "doc_id", "text")
     assert rows_of(mix, "doc_id", "size") == [(doc_id, len(words_of(text))) for doc_id, text in texts]
-    sources = mix.toPandas().groupby("source").agg({"size": "max", "taken": "sum", "target": "first", "source_size": "first"})
+    summaries = {"size": "max", "taken": "sum", "target": "first", "source_size": "first"}
+    sources = mix.toPandas().groupby("source").agg(summaries)
     assert sources.target.sum() == pytest.approx(sources.source_size.sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2 + 1).all()

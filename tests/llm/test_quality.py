@@ -15,7 +15,8 @@ LABELS = "doc_id long, quality int"
 def junk(dice: random.Random) -> str:
     """Deliberately corrupted text, made up for the test."""
     words = prose(dice, dice.randint(30, 200)).split()
-    return dice.choice(["$$$ ".join(words), "!! ".join(words).upper(), " ".join(word for word in words[:6] for _ in range(20))])
+    stammer = " ".join(word for word in words[:6] for _ in range(20))
+    return dice.choice(["$$$ ".join(words), "!! ".join(words).upper(), stammer])
 
 
 def test_held_out_accuracy_and_calibration(spark):

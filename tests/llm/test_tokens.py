@@ -60,7 +60,8 @@ def test_byte_level_ids_as_bytes_give_the_text_back(spark):
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
     vocabulary, library = both(BYTES)
     half_a_face = library.encode("😀").ids[:1]
-    rows = table(spark, enumerate([None, [], [64, None, -1, 99_999, 65], half_a_face]), "doc_id long, token_ids array<int>")
+    lists = [None, [], [64, None, -1, 99_999, 65], half_a_face]
+    rows = table(spark, enumerate(lists), "doc_id long, token_ids array<int>")
     assert [row.decoded for row in by_id(bpe.decode(rows, vocabulary))] == ["", "", "ab", library.decode(half_a_face)]
 
 
@@ -89,7 +90,8 @@ def test_a_stored_table_answers_questions_without_the_tokenizer(spark):
 def test_counting_one_very_long_word(spark):
     vocabulary, library = both(BYTES)
     text = "".join(random.Random(3).choices(string.ascii_lowercase, k=200_000))
-    assert prefix_counts.count_tokens(documents(spark, [text]), vocabulary, 1024).first().n_tokens == len(library.encode(text))
+    counted = prefix_counts.count_tokens(documents(spark, [text]), vocabulary, 1024)
+    assert counted.first().n_tokens == len(library.encode(text))
 
 
 def test_tokenizers_that_would_give_other_results_are_refused(spark, tmp_path):

@@ -28,7 +28,7 @@ def test_the_job_matches_its_sql(spark):
     assert_same_rows(jobs.nearest_vectors(spark, source), stated(source, NEAREST_VECTORS_SQL))
 
 
-@pytest.mark.parametrize("scales", [(1,), (40,), (0, 0, 0, 1, 3, 500), (1, 10**8)], ids=["ties", "dense", "spiky", "huge"])
+@pytest.mark.parametrize("scales", [(1,), (40,), (0, 0, 0, 1, 3, 500), (1, 10**8)])
 def test_many_shards_and_blocks_with_a_third_of_the_rows_equal(spread_out, scales):
     dice = random.Random(1)
     vectors = [[dice.randint(-scale, scale) for scale in dice.choices(scales, k=12)] for _ in range(900)]
@@ -62,7 +62,8 @@ def test_a_proof_ends_the_reading_early(spark):
     dice = np.random.default_rng(1)
     vectors = dice.integers(-15, 16, (2000, 16))
     vectors[:10, 0] = 200
-    shard = top_k._Shard(top_k.build_index(table(spark, enumerate(vectors.tolist()), VECTORS), n_impacts=40).shards.toArrow())
+    index = top_k.build_index(table(spark, enumerate(vectors.tolist()), VECTORS), n_impacts=40)
+    shard = top_k._Shard(index.shards.toArrow())
     shard.tiers[-1] = None
     ((_, members),) = shard.possible_members(vectors[:1], np.zeros((1, 2000), bool), k=5)
     assert set(members) <= set(range(10))
