@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
         local = re.fullmatch(r"local(\[.*\])?", context.master) and os.environ.get(LOCAL_SCRATCH_VARIABLE)
-        context.setCheckpointDir(configured or local or f"{spark.conf.get('spark.sql.warehouse.dir')}/closebell-scratch")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(configured or local or f"{warehouse}/closebell-scratch")
     return configured or context.getCheckpointDir()
 
 
