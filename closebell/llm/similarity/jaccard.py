@@ -288,8 +288,9 @@ def _candidates(lists: DataFrame) -> DataFrame:
 
 def _verify(candidates: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
     tiles = _gathered(candidates.join(sets, "node"), ["low", "high"])
+    shingles = F.flatten("sets.shingles").alias("shingles")
     return map_blocks(
-        tiles.select(F.flatten("sets.shingles"), "sets.size", "sets.node", "sets.n_copies", "sets.side"),
+        tiles.select(shingles, "sets.size", "sets.node", "sets.n_copies", "sets.side"),
         partial(tasks.verify_tiles, scheme=scheme),
         "node long, root long, n_links long",
         _BLOCK_SHINGLES,
