@@ -1,6 +1,7 @@
 """Rules worked by hand, and the trees on URLs that they haven't seen. All addresses are made up for the test."""
 
 import random
+import re
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -49,7 +50,8 @@ def test_parts_and_the_longest_rule(spark):
         "://net/fr/" + "x" * 100_000: ("net", "/fr/" + "x" * 100_000, "net/fr/", "block"),
         "http://example.net:80/fr/": ("example.net:80", "/fr/", None, "allow"),
     }
-    rows = table(spark, enumerate(expected), "page_id long, url string").withColumns({"query": F.lit(1), "host": F.lit(2)})
+    rows = table(spark, enumerate(expected), "page_id long, url string")
+    rows = rows.withColumns({"query": F.lit(1), "host": F.lit(2)})
     judged = by_id(urls.judge_urls(rows, urls.train_url_filter(table(spark, [], LABELLED)), jobs.URL_RULES), "page_id")
     assert [(row.host, row.path, row.rule, row.verdict) for row in judged] == list(expected.values())
     assert judged[0].query == 1
@@ -63,7 +65,7 @@ def test_held_out_accuracy(spread_out):
 
 def test_the_job_blocks_unwanted_hosts_that_no_rule_covers(spark):
     unruled = jobs.url_verdicts(spark, data_folder("sf0.1")).where("rule is null").collect()
-    unwanted = [any(word in row.host for word in ("casino", "bets", "pills", "adult", "spam", "ads-")) for row in unruled]
+    unwanted = [bool(re.search("casino|bets|pills|adult|spam|ads-", row.host)) for row in unruled]
     assert any(unwanted)
     assert [row.verdict == "block" for row in unruled] == unwanted
 
