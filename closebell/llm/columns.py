@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ DRAW_BITS = 60
 
 _BLOCK_SIZE = 1 << 21
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
 
 def text_of(column: str) -> Column:
     """The column as valid text that is never null."""
@@ -46,9 +48,11 @@ def blocks(batch: pa.RecordBatch, block_size: int = _BLOCK_SIZE) -> Iterator[pa.
     """Cut a batch into runs of whole rows with about ``block_size`` bytes or elements in their first column."""
     first = batch.column(0)
     sizes = first.value_lengths() if pa.types.is_list(first.type) else pc.binary_length(first)
-    numbers = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // block_size
+    offsets = ragged.offsets_of(sizes.fill_null(0).to_numpy())
+    numbers = offsets[1:] * round(offsets[-1] / block_size) // (offsets[-1] + 1)
     for start, end in pairwise([*np.flatnonzero(ragged.run_starts(numbers)), len(batch)]):
         yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def with_computed(
@@ -66,6 +70,7 @@ def with_computed(
             for block in blocks(pa.RecordBatch.from_struct_array(batch), block_size):
                 yield pa.StructArray.from_arrays(_typed(compute(*block.columns), fields), fields=fields)
 
+    _limit_batches(rows.sparkSession)
     # Otherwise Catalyst may copy the call into a later filter, and run it twice.
     once = F.arrow_udf(compute_blocks, returned).asNondeterministic()
     arguments = F.struct(*(value.alias(f"input_{position}") for position, value in enumerate(inputs)))
@@ -85,6 +90,7 @@ def map_blocks(
             for block in blocks(batch, block_size):
                 yield pa.record_batch(_typed(compute(*block.columns), layout), schema=layout)
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(compute_blocks, returned)
 
 
@@ -100,6 +106,12 @@ def unpacked(rows: DataFrame, **outputs: Column) -> DataFrame:
     return _unpack(rows.select("row", together.alias(name)).select("row.*", name), name)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python 4 MB at a time. A task holds several copies of a batch."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _unpack(rows: DataFrame, struct: str) -> DataFrame:
     return rows.drop(*rows.schema[struct].dataType.names).select("*", f"{struct}.*").drop(struct)
 
