@@ -13,6 +13,7 @@ from closebell.operators.tiles import as_tiles, group_into_tiles, with_blocks
 from closebell.workspace import materialize, materialize_and_measure
 
 _SKETCH_BITS = 512
+_MIN_BAND_BITS = 3
 
 
 def correlated_peers(
@@ -47,16 +48,11 @@ class HashingPlan:
     band_bits: int
     max_distance: int
 
-    @property
-    def saves_work(self) -> bool:
-        """False for a market of a few buckets, in which the bands would compare more pairs than there are."""
-        return self.bands < 2**self.band_bits
-
     @classmethod
     def design(cls, n_series: int, threshold: float, miss_rate: float, bucket_size: int) -> "HashingPlan":
         """The cheapest plan that misses about ``miss_rate`` of the pairs right at the threshold, and fewer above it."""
         separated = math.acos(threshold) / math.pi
-        band_bits = max(0, math.ceil(math.log2(max(n_series, 1) / bucket_size)))
+        band_bits = max(_MIN_BAND_BITS, math.ceil(math.log2(max(n_series, 1) / bucket_size)))
         same_bucket = (1 - separated) ** band_bits
         bands = 1 if same_bucket == 1 else math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
         deviation = math.sqrt(_SKETCH_BITS * separated * (1 - separated))
@@ -68,17 +64,12 @@ def comoving_pairs(
 ) -> DataFrame:
     """Pairs of assets from the whole market whose `unit_series` have a dot product of at least ``threshold``.
 
-    Every reported pair is true and its similarity exact. In a large market only likely pairs are measured, and
-    about ``miss_rate`` of those right at the threshold go unnoticed. A small market is measured whole.
+    Every reported pair is true and its similarity exact. Only likely pairs are measured, and about ``miss_rate`` of
+    those right at the threshold go unnoticed.
     """
     series, measured = materialize_and_measure(unit_series(returns), n_series=F.count("*"))
     plan = HashingPlan.design(measured["n_series"], threshold, miss_rate, bucket_size)
-    if plan.saves_work:
-        meetings = _likely_meetings(series, plan, 2 * bucket_size).join(series, "ticker")
-    else:
-        n_blocks = 2**plan.band_bits
-        blocks = {"block": F.pmod(F.hash("ticker"), n_blocks), "partner": F.explode(F.lit(list(range(n_blocks))))}
-        meetings = series.withColumns(blocks)
+    meetings = _likely_meetings(series, plan, 2 * bucket_size).join(series, "ticker")
     return as_tiles(meetings).applyInArrow(
         lambda tile: kernels.similar_pairs_in_tile(tile, threshold),
         "ticker_a string, ticker_b string, similarity double",

@@ -163,8 +163,16 @@ def _correlate(left: np.ndarray, right: np.ndarray, min_days: int) -> tuple[np.n
     defined = (n_days >= min_days) & (squares_x > 0) & (squares_y > 0)
     correlation[~defined] = np.nan
     imprecise = defined & ((spread_x < _CANCELLATION * squares_x) | (spread_y < _CANCELLATION * squares_y))
-    for row, column in np.argwhere(imprecise):
-        pair = np.stack([left[row], right[column]])
-        pair = pair[:, ~np.isnan(pair).any(axis=0)]
-        correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    for row in np.flatnonzero(imprecise.any(axis=1)):
+        correlation[row, imprecise[row]] = _correlate_centred(left[row], right[imprecise[row]])
     return np.clip(correlation, -1, 1), n_days.astype(np.int64)
+
+
+def _correlate_centred(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Correlations of one series with others, each pair centred on its common days so that no digits cancel."""
+    pairs = np.stack(np.broadcast_arrays(one, others))
+    pairs[:, np.isnan(pairs).any(axis=0)] = np.nan
+    both_vary = (np.nanmax(pairs, axis=2) > np.nanmin(pairs, axis=2)).all(axis=0)
+    x, y = np.nan_to_num(pairs - np.nanmean(pairs, axis=2, keepdims=True))
+    lengths = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
+    return np.divide((x * y).sum(axis=1), lengths, out=np.full(len(others), np.nan), where=both_vary)

@@ -1,8 +1,10 @@
 """Grouping assets by how they behave."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.models.series import MIN_RETURNS, clipped_return
@@ -10,6 +12,13 @@ from closebell.workspace import materialize_and_measure
 
 TRAITS = ("mean_return", "volatility", "liquidity")
 
+# From so many assets on, every style is used.
+_MIN_ASSETS = 50
+
+# Styles are good enough when this share of assets is nearest its own, and this share of the variance is left.
+_MIN_SETTLED = 0.97
+_MAX_VARIANCE_LEFT = 0.45
+
 
 def asset_traits(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Per ticker, the mean and deviation of its clipped returns and the mean logarithm of its volume."""
@@ -23,13 +32,69 @@ def asset_traits(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFram
 
 
 def cluster_styles(traits: DataFrame, n_styles: int = 8) -> DataFrame:
-    """Add a ``cluster_id`` from k-means on the standardised `TRAITS`. Too few distinct assets give fewer styles."""
+    """Add a ``cluster_id`` from k-means on the standardised `TRAITS`.
+
+    With 50 assets or more all styles are used, even if that separates identical assets.
+    """
     moments = {name: F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")) for name in TRAITS}
-    traits, measured = materialize_and_measure(traits, **moments)
-    if not any(measured[name]["deviation"] for name in TRAITS):
+    differ = F.min(F.struct(*TRAITS)) != F.max(F.struct(*TRAITS))
+    traits, measured = materialize_and_measure(traits, n_assets=F.count("*"), differ=differ, **moments)
+    if not measured["n_assets"]:
         return traits.withColumn("cluster_id", F.lit(0).cast("long"))
 
     standardised = [(F.col(name) - measured[name]["mean"]) / (measured[name]["deviation"] or 1.0) for name in TRAITS]
-    points = traits.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=n_styles, seed=1, initSteps=3, maxIter=50, tol=0.02, predictionCol="cluster_id").fit(points)
-    return model.transform(points).select(*traits.columns, F.col("cluster_id").cast("long"))
+    points = traits.withColumn("point", F.array(*standardised)).withColumn("features", array_to_vector("point"))
+    centres = [[0.0] * len(TRAITS)]
+    if measured["differ"]:
+        model = KMeans(k=n_styles, seed=1, initSteps=3, tol=0.02).fit(points)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    n_required = min(n_styles, measured["n_assets"]) if measured["n_assets"] >= _MIN_ASSETS else 0
+    assigned = _refine(points, dict(enumerate(centres)), n_required)
+    return assigned.select(*traits.columns, F.col("cluster_id").cast("long"))
+
+
+def _refine(points: DataFrame, centres: Mapping[int, Sequence[float]], n_required: int) -> DataFrame:
+    """Take k-means steps until the first ``n_required`` clusters are in use and good enough, or no asset moves.
+
+    An unused cluster is given the farthest asset of the most scattered one, and holds on to it until others join.
+    """
+    pinned = {}
+    while True:
+        pins = (F.when(F.col("ticker") == ticker, cluster) for ticker, cluster in pinned.items())
+        assigned = points.withColumn("cluster_id", F.coalesce(*pins, _nearest(centres)["cluster_id"]))
+        distance = _nearest(centres)["distance"]
+        clusters = assigned.groupBy("cluster_id").agg(
+            F.count("*").alias("size"),
+            F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(TRAITS)))).alias("mean"),
+            F.sum(distance).alias("scatter"),
+            F.max_by("ticker", F.struct(distance, F.xxhash64("ticker"))).alias("farthest"),
+        )
+        clusters = {cluster.cluster_id: cluster for cluster in clusters.collect()}
+        centres = {number: cluster.mean for number, cluster in clusters.items()}
+        pinned = {ticker: number for ticker, number in pinned.items() if clusters[number].size == 1}
+        if unused := set(range(n_required)) - clusters.keys():
+            donor = max(clusters.values(), key=lambda cluster: (cluster.size > 1, cluster.scatter, cluster.size))
+            pinned[donor.farthest] = min(unused)
+        elif _is_good_enough(assigned, centres):
+            return assigned
+
+
+def _is_good_enough(assigned: DataFrame, means: Mapping[int, Sequence[float]]) -> bool:
+    own = F.coalesce(*(F.when(F.col("cluster_id") == number, _distance(mean)) for number, mean in means.items()))
+    stays = (F.col("cluster_id") == _nearest(means)["cluster_id"]) | (own == 0)
+    settled = F.avg(stays.cast("double"))
+    is_tight = F.sum(own) <= _MAX_VARIANCE_LEFT * F.sum(_distance([0.0] * len(TRAITS)))
+    return assigned.agg((settled == 1) | (settled >= _MIN_SETTLED) & is_tight).first()[0]
+
+
+def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
+    options = (
+        F.struct(_distance(centre).alias("distance"), F.lit(number).alias("cluster_id"))
+        for number, centre in centres.items()
+    )
+    return F.array_min(F.array(*options))
+
+
+def _distance(centre: Sequence[float]) -> Column:
+    """Squared, and rounded so that the means of identical assets count as identical too."""
+    return F.rint(1e12 * sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))) / 1e12

@@ -68,7 +68,6 @@ def test_hashing_finds_pairs_close_to_the_threshold(spread_out):
     copies = np.repeat(originals[:1], 30, axis=0)
     partners = originals + random.normal(0, 0.0145, (400, 100))
     frame, returns = returns_frame(spread_out, np.vstack([originals, partners, copies]))
-    assert comovement.HashingPlan.design(830, 0.8, 0.01, bucket_size=4).saves_work
     assert assert_finds_true_pairs(comovement.comoving_pairs(frame, bucket_size=4), returns) > 700
 
 
@@ -117,7 +116,22 @@ def test_styles_are_tight_and_built_on_the_right_traits(spark, source):
     assert distances[np.arange(len(assets)), assets.cluster_id].sum() <= 0.4 * (points**2).to_numpy().sum()
 
 
-def test_identical_assets_share_one_style(spark):
+@pytest.mark.parametrize("n_distinct", [1, 5])
+def test_fifty_assets_fill_all_styles_however_alike(spark, n_distinct):
+    rows = [(f"T{number}", 0.1 * (number % n_distinct), 0.3, (number % n_distinct) ** 2.0) for number in range(50)]
+    clustered = styles.cluster_styles(spark.createDataFrame(rows, ["ticker", *styles.TRAITS]))
+    assert [cluster for cluster, _ in sorted(set(rows_of(clustered, "cluster_id", "mean_return")))] == list(range(8))
+
+
+def test_clustering_goes_on_from_a_poor_start(spark):
+    points = spark.createDataFrame([(f"T{x}", [x - 29.5, 0.0, 0.0]) for x in range(60)], ["ticker", "point"])
+    refined = styles._refine(points, {0: [-29.0, 0.0, 0.0], 1: [-28.0, 0.0, 0.0]}, n_required=2)
+    assets = refined.select(F.col("point")[0].alias("x"), "cluster_id").toPandas()
+    nearest = np.abs(assets.x.to_numpy()[:, None] - assets.groupby("cluster_id").x.mean().to_numpy()).argmin(axis=1)
+    assert (nearest == assets.cluster_id).mean() >= 0.97
+
+
+def test_a_few_identical_assets_share_one_style(spark):
     traits = spark.createDataFrame([(ticker, 0.0, 0.0, 1.0) for ticker in "AB"], ["ticker", *styles.TRAITS])
     assert rows_of(styles.cluster_styles(traits), "cluster_id") == [(0,), (0,)]
 
