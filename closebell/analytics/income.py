@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions.dates import month_start, year_label, year_of
 from closebell.functions.numbers import comparable, factor_to_percent
+from closebell.functions.reuse import let
 from closebell.market.corporate_actions import daily_cash
 from closebell.market.quotes import by_date, month_ends, only_listed
 from closebell.market.registry import with_company
@@ -18,6 +19,7 @@ _MONEY = "decimal(28,6)"
 _DAYS_PER_YEAR = 365
 _TERMS = ("bought", "sold", "cost", "n_days")
 _NEWTON_STEPS = 30
+_MAX_RESIDUAL = 1e-9
 
 
 def top_dividend_payers(payments: DataFrame, listed: DataFrame) -> DataFrame:
@@ -91,7 +93,8 @@ def holding_vs_benchmark(
     """Each asset's yearly total return beside what the benchmark earned over the very same days.
 
     A year's holding runs from ``held_from``, the close before its first step, through ``held_to``, its last close.
-    Comparing with the benchmark's whole year would be unfair to an asset that was listed late or left early.
+    Comparing with the benchmark's whole year would be unfair to an asset that was listed late or left early. The
+    comparison is null if the rates don't cover the whole holding.
     """
     years = _yearly_steps(closes, payments, splits).agg(
         F.min("prev_date").alias("held_from"),
@@ -107,14 +110,16 @@ def holding_vs_benchmark(
 def savings_plan(closes: DataFrame, payments: DataFrame, splits: DataFrame, daily_rates: DataFrame) -> DataFrame:
     """What paying in 1 at each month's first close has become by an asset's last, with dividends reinvested.
 
-    ``benchmark_value`` is what the same deposits would have grown to at the benchmark rate by that day.
+    ``benchmark_value`` is what the same deposits would have grown to at the benchmark rate by that day, and null if
+    the rates don't cover all of that time.
     """
     steps = with_step_events(closes.select("ticker", "date", "close"), payments, splits)
     grown = steps.withColumn("asset_index", F.product(F.coalesce(step_growth(), F.lit(1.0))).over(by_date()))
     is_deposit = ~month_start(F.col("date")).eqNullSafe(month_start(F.col("prev_date")))
 
     def final_value(index: str) -> Column:
-        return F.sum(F.when(is_deposit, F.try_divide(F.lit(1), index))) * F.max_by(index, "date")
+        units = F.sum(F.when(is_deposit, F.try_divide(F.lit(1), index)))
+        return F.when(F.every(F.isnotnull(index)), units * F.max_by(index, "date"))
 
     return (
         _with_benchmark_index(grown, daily_rates, benchmark_index="date")
@@ -201,18 +206,21 @@ def _yearly_steps(closes: DataFrame, payments: DataFrame, splits: DataFrame) ->
 
 
 def _with_benchmark_index(rows: DataFrame, daily_rates: DataFrame, **on_day: str) -> DataFrame:
-    """Add, under each given name, what 1 invested before the first rate is worth on the day in the given column."""
-    spans = daily_rates.where(F.isnotnull("daily_variation")).select(
+    """Add, under each given name, what 1 invested before the first rate is worth on the day in the given column.
+
+    It is null outside the days that the rates cover, which run from the eve of the first through the last.
+    """
+    rates = daily_rates.where(F.isnotnull("daily_variation")).select("ticker", "date", "daily_variation")
+    eve = rates.groupBy("ticker").agg(F.date_sub(F.min("date"), 1).alias("date"), F.lit(0.0).alias("daily_variation"))
+    spans = rates.unionByName(eve).select(
         "date",
         F.coalesce(F.date_sub(F.lead("date").over(by_date()), 1), "date").alias("until"),
         F.product(1 + F.col("daily_variation")).over(by_date()).alias("index"),
     )
     index = spans.select(F.explode(F.sequence("date", "until")), "index")
-    last_day = spans.agg(F.max("until")).scalar()
     for name, day in on_day.items():
-        dated = rows.withColumn("index_day", F.least(day, last_day))
-        rows = join_calendar(dated, index.toDF("index_day", name), "index_day", "left").drop("index_day")
-    return rows.fillna(1.0, list(on_day))
+        rows = join_calendar(rows, index.toDF(day, name), day, "left").select(*rows.columns, name)
+    return rows
 
 
 def _daily_events(payments: DataFrame, splits: DataFrame) -> DataFrame:
@@ -225,16 +233,22 @@ def _log_rate(flows: Column) -> Column:
 
     The logarithm of their present value is convex and falls with the rate. Newton's method on it starts
     where the most valuable receipt alone repays the cost, so it rises to the root without overshooting
-    and no exponent is ever positive.
+    and no exponent is ever positive. The query fails if the steps leave more than a rounding error.
     """
 
+    def present_value(rate: Column, by_years: bool = False) -> Column:
+        def add(total: Column, flow: Column) -> Column:
+            present = F.exp(flow["log_payback"] - rate * flow["years"])
+            return total + (flow["years"] * present if by_years else present)
+
+        return F.aggregate(flows, F.lit(0.0), add)
+
     def improve(rate: Column, _: Column) -> Column:
-        def present(flow: Column) -> Column:
-            return F.exp(flow["log_payback"] - rate * flow["years"])
+        return let(present_value(rate), lambda value: rate + F.log(value) * value / present_value(rate, by_years=True))
 
-        value = F.aggregate(flows, F.lit(0.0), lambda total, flow: total + present(flow))
-        timing = F.aggregate(flows, F.lit(0.0), lambda total, flow: total + flow["years"] * present(flow))
-        return rate + F.log(value) * value / timing
+    def checked(rate: Column) -> Column:
+        failure = F.raise_error(F.format_string("The rate of return of %s did not converge.", "ticker"))
+        return F.when(F.abs(present_value(rate) - 1) <= _MAX_RESIDUAL, rate).otherwise(failure)
 
     lower_bound = F.array_max(F.transform(flows, lambda flow: flow["log_payback"] / flow["years"]))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), lower_bound, improve)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)), lower_bound, improve, checked)

@@ -83,8 +83,8 @@ def count_beating(yearly: DataFrame, benchmark_yearly: DataFrame, year: int) ->
     )
 
 
-def rank_sectors(compared: DataFrame, registry: DataFrame) -> DataFrame:
-    """Rank sectors by the mean return of their assets, given one period of `against_benchmark`.
+def rank_sectors(compared: DataFrame, registry: DataFrame, by: str = "mean_return_pct") -> DataFrame:
+    """Rank sectors by ``mean_return_pct``, ``n_assets`` or ``n_beating``, given one period of `against_benchmark`.
 
     Assets without a sector form one of their own, and ties share a rank. ``n_beating`` is null if the
     benchmark has no return.
@@ -96,7 +96,7 @@ def rank_sectors(compared: DataFrame, registry: DataFrame) -> DataFrame:
         F.sum(F.col("beats_benchmark").cast("long")).alias("n_beating"),
     )
     # This window sees one row per sector, so it needs no partitions.
-    best_first = Window.orderBy(comparable(F.col("mean_return_pct")).desc())
+    best_first = Window.orderBy(comparable(F.col(by).cast("double")).desc())
     return sectors.withColumn("sector_rank", F.rank().over(best_first).cast("long"))
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import year_of
-from closebell.functions.numbers import annualised, factor_to_percent
-from closebell.market.quotes import by_date
+from closebell.functions.numbers import annualised, factor_to_percent, finite_or_null
+from closebell.market.quotes import by_date, priced
 from closebell.operators.joins import join_calendar
 from closebell.operators.rolling import with_rolling_moments
 
@@ -158,18 +158,41 @@ def value_at_risk(returns: DataFrame, one_day_in: int = 20) -> DataFrame:
     )
 
 
-def liquidity(returns: DataFrame) -> DataFrame:
-    """Per asset and year, how easily a position could have been sold.
+def liquidity(quotes: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per asset and year, how easily a position could have been sold, from daily quotes and their `market_calendar`.
 
-    ``traded_share`` is the share of days with a trade, and the other two measures are over those days. ``price_impact``
-    is the mean absolute return per million traded (Amihud, 2002).
+    ``n_days`` counts the year's market days between the asset's first and last usable close, quoted or not.
+    ``traded_share`` is the share of them with a trade, and the other two measures are over the days with one.
+    ``price_impact`` is the mean absolute return per million traded (Amihud, 2002).
     """
-    value = F.when((F.col("close") > 0) & (F.col("volume") > 0), F.col("close") * F.col("volume"))
-    return _per_year(
-        returns,
-        traded_share=F.count(value) / F.count("*"),
-        median_traded_value=F.median(value),
-        price_impact=F.avg(F.abs("daily_return") / value) * 1e6,
+    move = finite_or_null(F.abs(F.try_divide("close", F.lag("close").over(by_date())) - 1))
+    days = join_calendar(priced(quotes.withColumn("move", move)), calendar, "date")
+    value = F.when(F.col("is_open") & (F.col("volume") > 0), F.col("close") * F.col("volume"))
+    trades = F.struct(
+        F.count(value).alias("count"), F.median(value).alias("median"), F.avg(F.col("move") / value).alias("impact")
+    )
+    quoted = days.groupBy("ticker", year_of(F.col("date")).alias("year")).agg(
+        F.min("before").alias("before"), F.max("through").alias("through"), trades.alias("trades")
+    )
+    lives = quoted.groupBy("ticker").agg(
+        F.min("before").alias("life_before"),
+        F.max("through").alias("life_through"),
+        F.sequence(F.min("year"), F.max("year")).alias("years"),
+        F.map_from_entries(F.collect_list(F.struct("year", "trades"))).alias("trades"),
+    )
+    calendar_years = calendar.groupBy(year_of(F.col("date")).alias("year")).agg(
+        F.min("before").alias("before"), F.max("through").alias("through")
+    )
+    years = join_calendar(lives.withColumn("year", F.explode("years")), calendar_years, "year")
+    n_days = F.least("through", "life_through") - F.greatest("before", "life_before")
+    in_year = F.try_element_at("trades", "year")
+    return years.where(n_days >= MIN_DAYS_PER_YEAR).select(
+        "ticker",
+        "year",
+        n_days.alias("n_days"),
+        (F.nvl(in_year["count"], F.lit(0)) / n_days).alias("traded_share"),
+        in_year["median"].alias("median_traded_value"),
+        (in_year["impact"] * 1e6).alias("price_impact"),
     )
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.functions.dates import year_of
 from closebell.market import corporate_actions, listings, prices, profiles, quotes, rates, registry
 from closebell.operators.duplicates import first_per_key
 from closebell.schemas import STAGED
@@ -61,6 +62,8 @@ class Market:
 
     def registry(self) -> DataFrame:
         """One row per ticker with its company's place, industry and sector."""
+        if self.settings.published_registry:
+            return self.spark.table(self.settings.published_registry)
         return registry.build_registry(self.listings(), self.profiles())
 
     def quotes(self) -> DataFrame:
@@ -89,12 +92,22 @@ class Market:
 
     def asset_prices(self, until: date | None = None) -> DataFrame:
         """The assets' rows of `dated_prices`, optionally only through a last day."""
-        daily = self.daily_quotes().where(F.col("ticker") != self.settings.benchmark)
-        return prices.with_returns(daily if until is None else daily.where(F.col("date") <= until))
+        wanted = (F.col("ticker") != self.settings.benchmark) & (F.col("date") <= until if until else F.lit(True))
+        if self.settings.published_prices:
+            return self._published_prices().where(wanted)
+        return prices.with_returns(self.daily_quotes().where(wanted))
+
+    def benchmark_returns(self) -> DataFrame:
+        """The benchmark's ``daily_variation`` on each ``date``, with its ``ticker`` and the ``year``."""
+        if self.settings.published_prices:
+            daily = self._published_prices().where(F.col("ticker") == self.settings.benchmark)
+        else:
+            daily = self.daily_rates().withColumn("year", year_of(F.col("date")))
+        return daily.select("date", "ticker", "daily_variation", "year")
 
     def benchmark_prices(self) -> DataFrame:
         """The benchmark's rows of `dated_prices`."""
-        daily = self.daily_rates().withColumn("close", F.lit(None).cast("double"))
+        daily = self.benchmark_returns().withColumn("close", F.lit(None).cast("double"))
         return prices.with_returns(daily, self.settings.benchmark)
 
     def daily_rows(self) -> DataFrame:
@@ -123,3 +136,6 @@ class Market:
     def splits(self) -> DataFrame:
         """Each split once, of any ticker and date."""
         return corporate_actions.valid_splits(self.feed("splits_raw"))
+
+    def _published_prices(self) -> DataFrame:
+        return self.spark.table(self.settings.published_prices).withColumn("date", F.col("date").cast("date"))

@@ -13,14 +13,14 @@ from closebell.settings import BRAZIL, MarketSettings
 def period_returns(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
     """Say what each ticker, the benchmark too, earned in every month and every year."""
     market = Market(spark, source, settings)
-    assets, benchmark = map(performance.period_returns, (market.asset_prices(), market.daily_rates()))
+    assets, benchmark = map(performance.period_returns, (market.asset_prices(), market.benchmark_returns()))
     return assets.unionByName(benchmark)
 
 
 def monthly_return_matrix(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
     """Pivot returns into the familiar table of years by months, with the year's total at the end."""
     market = Market(spark, source, settings)
-    assets, benchmark = map(performance.return_matrix, (market.asset_prices(), market.daily_rates()))
+    assets, benchmark = map(performance.return_matrix, (market.asset_prices(), market.benchmark_returns()))
     return assets.unionByName(benchmark)
 
 
@@ -35,7 +35,7 @@ def best_worst_asset(
 def assets_vs_benchmark(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
     """Set each asset's yearly return against the interest that the money would have earned instead."""
     market = Market(spark, source, settings)
-    assets, benchmark = map(performance.yearly_returns, (market.asset_prices(), market.daily_rates()))
+    assets, benchmark = map(performance.yearly_returns, (market.asset_prices(), market.benchmark_returns()))
     compared = performance.against_benchmark(assets, benchmark, "year")
     return compared.select("ticker", "year", "n_returns", "return_pct", "benchmark_pct", "beats_benchmark")
 
@@ -49,12 +49,16 @@ def count_beating_benchmark(
 
 
 def sector_ranking(
-    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, year: int | None = None
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    year: int | None = None,
+    by: str = "mean_return_pct",
 ) -> DataFrame:
-    """Make a year's league table of sectors, by the average return of their assets."""
+    """Make a year's league table of sectors, by the average return of their assets or by another of its columns."""
     market = Market(spark, source, settings)
     assets, benchmark = _returns_in(market, year or settings.start.year)
-    return performance.rank_sectors(performance.against_benchmark(assets, benchmark, "year"), market.registry())
+    return performance.rank_sectors(performance.against_benchmark(assets, benchmark, "year"), market.registry(), by)
 
 
 def sector_top_assets(
@@ -74,7 +78,7 @@ def excess_return_curve(spark: SparkSession, source: str, settings: MarketSettin
 def benchmark_beating_streaks(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
     """Tell steady winners from lucky ones, by how many months in a row they outdid the benchmark."""
     market = Market(spark, source, settings)
-    assets, benchmark = map(performance.monthly_returns, (market.asset_prices(), market.daily_rates()))
+    assets, benchmark = map(performance.monthly_returns, (market.asset_prices(), market.benchmark_returns()))
     return performance.winning_streaks(performance.comparable_months(assets, benchmark))
 
 
@@ -83,6 +87,6 @@ def _returns_in(market: Market, year: int) -> tuple[DataFrame, DataFrame]:
 
     Later quotes are cut off at the scan. Earlier ones are not, since January's first return starts from them.
     """
-    in_year = F.year("date") == year
+    in_year = F.col("year") == year
     assets = market.asset_prices(until=date(year, 12, 31)).where(in_year)
-    return performance.yearly_returns(assets), performance.yearly_returns(market.daily_rates().where(in_year))
+    return performance.yearly_returns(assets), performance.yearly_returns(market.benchmark_returns().where(in_year))

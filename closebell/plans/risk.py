@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebell.analytics import risk
 from closebell.market.view import Market
+from closebell.quality.market_days import market_calendar
 from closebell.settings import BRAZIL, MarketSettings
+from closebell.workspace import materialize
 
 
 def rolling_volatility(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
@@ -42,4 +44,5 @@ def value_at_risk(spark: SparkSession, source: str, settings: MarketSettings = B
 
 def liquidity_profile(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
     """Show whether an asset trades enough for its returns to be had in practice."""
-    return risk.liquidity(Market(spark, source, settings).returns())
+    market = Market(spark, source, settings)
+    return risk.liquidity(market.daily_quotes(), materialize(market_calendar(market.closes(), market.rates())))

@@ -1,11 +1,21 @@
 """Where the feeds contradict each other."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions.dates import is_weekend
 from closebell.market.quotes import by_date
 from closebell.operators.joins import asof_join, join_calendar
+from closebell.workspace import materialize
+
+# A normal distribution's deviation over its median absolute value, and the least daily deviation that we assume.
+_MEDIAN_TO_DEVIATION = 1.4826
+_MIN_DEVIATION = 0.005
+
+# How much likelier than the next best an explanation of a move must be.
+_CONCLUSIVE_ODDS = 10
 
 
 def unmatched_tickers(quotes: DataFrame, listed: DataFrame, suffix: str) -> DataFrame:
@@ -35,20 +45,44 @@ def missing_rate_days(closes: DataFrame, daily_rates: DataFrame) -> DataFrame:
 def audit_splits(closes: DataFrame, splits: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Each split beside the ``implied_ratio``: the last close before it over the first close from its date on.
 
-    The ``verdict`` is ``confirmed`` if the logarithms of the two ratios are within ``tolerance``, ``inverted`` if
-    that holds only for the reciprocal, ``contradicted`` if neither, and ``unquoted`` without both closes.
+    All splits between the same two closes are judged together, by the product of their ratios. The ``verdict`` is
+    ``confirmed`` if the implied ratio is nearest to that product, ``inverted`` if nearest to its reciprocal, and
+    ``contradicted`` if nearest to 1 or near none of them. It is ``inconclusive`` if the ticker's ordinary moves are too
+    large to tell the two nearest apart, and ``unquoted`` without both closes.
+
+    Args:
+        tolerance: Logarithms that differ by no more than this, or than four ordinary moves, are near.
     """
     with_splits = closes.join(splits.select("ticker").distinct(), "ticker", "left_semi")
-    implied = (F.lag("close").over(by_date()) / F.col("close")).alias("implied_ratio")
-    checked = asof_join(splits, with_splits.select("ticker", "date", implied), "ticker", "date", forward=True)
-    announced, observed = F.log("ratio"), F.log("implied_ratio")
+    steps = materialize(
+        with_splits.select(
+            "ticker",
+            "date",
+            F.col("date").alias("step"),
+            (F.lag("close").over(by_date()) / F.col("close")).alias("implied_ratio"),
+            F.sqrt(F.datediff("date", F.lag("date").over(by_date()))).alias("root_days"),
+        )
+    )
+    checked = asof_join(splits, steps, "ticker", "date", forward=True)
+    observed = F.log("implied_ratio")
+    ordinary = steps.join(checked.select("ticker", "step"), ["ticker", "step"], "left_anti")
+    typical = ordinary.groupBy("ticker").agg(F.median(F.abs(observed) / F.col("root_days")).alias("typical"))
+    noise = F.greatest(_MEDIAN_TO_DEVIATION * F.col("typical"), F.lit(_MIN_DEVIATION)) * F.col("root_days")
+
+    announced = F.sum(F.log("ratio")).over(Window.partitionBy("ticker", "step"))
+    expected = {"confirmed": announced, "inverted": -announced, "contradicted": F.lit(0.0)}
+    misses = (
+        F.struct(F.abs(observed - move).alias("miss"), F.lit(name).alias("name")) for name, move in expected.items()
+    )
+    best, second = F.col("ranked")[0], F.col("ranked")[1]
     verdict = (
         F.when(observed.isNull(), "unquoted")
-        .when(F.abs(observed - announced) <= tolerance, "confirmed")
-        .when(F.abs(observed + announced) <= tolerance, "inverted")
-        .otherwise("contradicted")
+        .when(best["miss"] > F.greatest(F.lit(tolerance), 4 * noise), "contradicted")
+        .when(second["miss"] ** 2 - best["miss"] ** 2 < 2 * math.log(_CONCLUSIVE_ODDS) * noise**2, "inconclusive")
+        .otherwise(best["name"])
     )
-    return checked.withColumn("verdict", verdict)
+    ranked = checked.withColumn("ranked", F.sort_array(F.array(*misses))).join(typical, "ticker", "left")
+    return ranked.select(*splits.columns, "implied_ratio", verdict.alias("verdict"))
 
 
 def _bare_symbol(suffix: str) -> Column:

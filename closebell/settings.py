@@ -15,6 +15,8 @@ class MarketSettings:
         start: The first day of quotes to keep.
         daily_table: A catalog table written by the job ``store_daily_quotes``. If given, analyses read their daily
             quotes from it instead of deriving them from the raw feed again.
+        published_prices, published_registry: Catalog tables written by the job ``run_etl``. If given, questions about
+            returns and sectors read them instead of the feeds. They lack the rows that the load quarantined.
     """
 
     country: str = "brazil"
@@ -22,6 +24,8 @@ class MarketSettings:
     benchmark: str = "CDI"
     start: date = date(2022, 1, 3)
     daily_table: str | None = None
+    published_prices: str | None = None
+    published_registry: str | None = None
 
     @property
     def rates_start(self) -> date:
