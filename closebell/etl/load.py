@@ -39,10 +39,15 @@ def load(
     registry_table: str = "registry",
     prices_table: str = "prices",
     strict: bool = False,
+    is_staged: bool = False,
 ) -> Published:
     """Replace both tables, and quarantine the rows that lack a required value.
 
-    Both are computed and checked in full before either is touched, so bad input never costs the old tables.
+    Both are computed and checked in full before either is touched, so bad input never costs the old tables. A
+    quarantined price keeps what was delivered for it, and not the returns, which would take a second full pass.
+
+    Args:
+        is_staged: The input has already been read to its end, so a run that isn't ``strict`` needn't store it again.
 
     Raises:
         SchemaMismatchError: If a declared column is absent or of the wrong type.
@@ -51,18 +56,29 @@ def load(
     spark = warehouse.spark
     registry = TableRules(REGISTRY).with_reason(registry)
     prices = price_rules(benchmark).with_reason(with_accumulated_factors(prices))
-    (registry, n_bad_listings), (prices, n_bad_prices) = run_together(
-        spark, partial(_count_rejected, registry), partial(_count_rejected, prices)
+    if strict or not is_staged:
+        (registry, n_listings), (prices, n_prices) = run_together(
+            spark, partial(_count_rejected, registry), partial(_count_rejected, prices)
+        )
+        if strict and (n_listings or n_prices):
+            raise RejectedRowsError(f"{n_listings} registry rows and {n_prices} price rows lack a required value.")
+
+    delivered = prices.select("date", "ticker", "close", "volume", "reason")
+    return Published(
+        *run_together(
+            spark,
+            partial(_publish, warehouse, registry_table, registry, REGISTRY, []),
+            partial(_publish, warehouse, prices_table, prices, PRICES, ["year"]),
+            partial(quarantine, registry, f"{folder}/quarantine/registry"),
+            partial(quarantine, delivered, f"{folder}/quarantine/prices"),
+        )
     )
-    if strict and (n_bad_listings or n_bad_prices):
-        raise RejectedRowsError(f"{n_bad_listings} registry rows and {n_bad_prices} price rows lack a required value.")
 
-    (registry, quarantined_registry), (prices, quarantined_prices) = run_together(
-        spark,
-        partial(_publish, warehouse, registry_table, registry, REGISTRY, [], f"{folder}/quarantine/registry"),
-        partial(_publish, warehouse, prices_table, prices, PRICES, ["year"], f"{folder}/quarantine/prices"),
-    )
-    return Published(registry, prices, quarantined_registry, quarantined_prices)
+
+def quarantine(checked: DataFrame, folder: str) -> DataFrame:
+    """Write the rows that have a ``reason`` to be rejected, and return them as read back."""
+    write_report(checked.where(F.col("reason").isNotNull()), folder)
+    return checked.sparkSession.read.schema(checked.schema).parquet(folder)
 
 
 def load_wide_table(
@@ -102,12 +118,7 @@ def _count_rejected(checked: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _publish(
-    warehouse: Warehouse, table: str, checked: DataFrame, schema: StructType, partition_by: list[str], quarantine: str
-) -> tuple[DataFrame, DataFrame]:
-    rejected = F.col("reason").isNotNull()
-    run_together(
-        warehouse.spark,
-        partial(warehouse.replace, table, checked.where(~rejected), schema, partition_by),
-        partial(write_report, checked.where(rejected), quarantine),
-    )
-    return warehouse.read(table, schema), warehouse.spark.read.schema(checked.schema).parquet(quarantine)
+    warehouse: Warehouse, table: str, checked: DataFrame, schema: StructType, partition_by: list[str]
+) -> DataFrame:
+    warehouse.replace(table, checked.where(F.col("reason").isNull()), schema, partition_by)
+    return warehouse.read(table, schema)

@@ -7,7 +7,7 @@ from closebell.market.registry import build_registry
 from closebell.operators.duplicates import repeated_rows
 from closebell.sources.files import write_report
 from closebell.sources.staging import StagingArea
-from closebell.workspace import materialize, run_together
+from closebell.workspace import materialize_as_table, run_together
 
 
 def transform(staging: StagingArea, folder: str, benchmark: str) -> tuple[DataFrame, DataFrame]:
@@ -26,8 +26,14 @@ def transform_registry(staging: StagingArea, folder: str) -> DataFrame:
 
 
 def transform_prices(staging: StagingArea, folder: str, benchmark: str) -> DataFrame:
-    """The prices from staged quotes and rates, after reporting every row of a repeated date and ticker."""
-    stacked = stack(staging.read("quotes"), staging.read("rates"))
-    tally = materialize(tally_prices(stacked))
-    write_report(repeated_prices(stacked, tally), f"{folder}/reports/duplicate_prices")
+    """The prices from staged quotes and rates, after reporting every row of a repeated date and ticker.
+
+    The files are parsed once. The result rests on a stored table of first rows, and no longer on them.
+    """
+    stacked = stack(staging.read("quotes"), staging.read("rates")).persist()
+    try:
+        tally = materialize_as_table(tally_prices(stacked))
+        write_report(repeated_prices(stacked, tally), f"{folder}/reports/duplicate_prices")
+    finally:
+        stacked.unpersist()
     return as_price_table(with_returns(tally, benchmark))

@@ -18,7 +18,7 @@ def object_fields(payload: Column, keys: Sequence[str]) -> Column:
     """A struct of the named top-level values, or null unless the payload is one complete JSON object.
 
     Keys are case-sensitive and the last of a repeated key counts. A value that isn't a string is
-    given as compact JSON text.
+    given as compact JSON text, in which a number with a fraction is the nearest double: 0.00001 reads ``1.0E-5``.
     """
     fields = StructType([StructField(key, StringType()) for key in keys])
     return _whole_object(payload, fields, keys[0], _end_marker(payload))

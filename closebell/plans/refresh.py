@@ -109,6 +109,7 @@ def run_etl(
     database: str | None = None,
     registry_table: str = "registry",
     prices_table: str = "prices",
+    table_format: str = "parquet",
     strict: bool = False,
     keep_staged: bool = False,
 ) -> DataFrame:
@@ -121,9 +122,10 @@ def run_etl(
     folder = output_folder(spark, output)
     to_stage = [name for name in STAGED if not (keep_staged and staging_area(spark, folder).has(name))]
     staging = extract(Market(spark, source, settings), folder, to_stage, strict)
-    warehouse = Warehouse(spark, warehouse_folder or f"{folder}/warehouse", database)
+    warehouse = Warehouse(spark, warehouse_folder or f"{folder}/warehouse", database, table_format)
     registry, prices = transform(staging, folder, settings.benchmark)
-    published = load(warehouse, registry, prices, folder, settings.benchmark, registry_table, prices_table, strict)
+    tables = registry_table, prices_table
+    published = load(warehouse, registry, prices, folder, settings.benchmark, *tables, strict=strict, is_staged=True)
     return summarize_load(published)
 
 
@@ -144,7 +146,7 @@ def load_csv_files(
     staging = adopt_csv_files(spark, {dataset: f"{source}/{name}" for dataset, name in names.items()}, folder)
     warehouse = Warehouse(spark, f"{folder}/warehouse", database)
     registry, prices = transform(staging, folder, settings.benchmark)
-    return summarize_load(load(warehouse, registry, prices, folder, settings.benchmark))
+    return summarize_load(load(warehouse, registry, prices, folder, settings.benchmark, is_staged=True))
 
 
 def market_wide_view(

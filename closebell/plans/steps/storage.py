@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closebell.etl.extract import extract, staging_area
-from closebell.etl.load import load_wide_table, price_rules
+from closebell.etl.load import load_wide_table, price_rules, quarantine
 from closebell.market.prices import with_accumulated_factors
 from closebell.market.quotes import without_nan
 from closebell.market.view import Market
+from closebell.operators.validation import TableRules
 from closebell.schemas import MARKET_WIDE, REGISTRY
 from closebell.settings import BRAZIL, MarketSettings
 from closebell.sources.history_files import readable_history
 from closebell.sources.warehouse import Warehouse
-from closebell.workspace import output_folder
+from closebell.workspace import materialize, output_folder
 
 
 def scan_listings(spark: SparkSession, source: str, settings: MarketSettings = BRAZIL) -> DataFrame:
@@ -75,9 +76,12 @@ def replace_registry_table(
     database: str | None = None,
     table: str = "registry",
 ) -> DataFrame:
-    """Replace the published registry alone, less the row without a ticker, and return it as read back."""
-    warehouse = Warehouse(spark, f"{output_folder(spark, output)}/warehouse", database)
-    warehouse.replace(table, Market(spark, source, settings).registry().dropna(subset="ticker"), REGISTRY)
+    """Replace the published registry alone, quarantining the row without a ticker, and return it as read back."""
+    folder = output_folder(spark, output)
+    checked = materialize(TableRules(REGISTRY).with_reason(Market(spark, source, settings).registry()))
+    quarantine(checked, f"{folder}/quarantine/registry")
+    warehouse = Warehouse(spark, f"{folder}/warehouse", database)
+    warehouse.replace(table, checked.where("reason IS NULL"), REGISTRY)
     return warehouse.read(table, REGISTRY)
 
 

@@ -23,14 +23,17 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
     rows.write.mode(mode).options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = "\n") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_end: str | None = "\n", multiline: bool = True
+) -> DataFrame:
     """Read CSV with a declared schema. Null tokens become null; a wrong header or malformed line fails.
 
-    With ``line_end=None``, each file's own line ending is detected.
+    With ``line_end=None``, each file's own line ending is detected. Without ``multiline``, no value may hold a line
+    break, and in return many tasks can share a large file.
     """
     # Left unset, the parser would take the NUL character for an escape and drop it.
     reader = spark.read.schema(schema).options(**_DIALECT, charToEscapeQuoteEscaping='"')
-    rows = reader.csv(path, multiLine=True, lineSep=line_end, enforceSchema=False, mode="FAILFAST")
+    rows = reader.csv(path, multiLine=multiline, lineSep=line_end, enforceSchema=False, mode="FAILFAST")
     texts = [column.name for column in schema if isinstance(column.dataType, StringType)]
     return rows.withColumns({name: token_to_null(name) for name in texts})
 
@@ -39,11 +42,12 @@ def read_unnumbered_csv(spark: SparkSession, path: str, dataset: str) -> DataFra
     """Read a dataset that another tool staged, in the shape that `StagingArea.read` gives.
 
     Such files have no ``src_seq``, so rows are numbered in file order. They may write null tokens in any
-    column and whole numbers as ``1200.0``.
+    column and whole numbers as ``1200.0``. Only listings and profiles have free text, which may span lines.
     """
     declared = [column for column in STAGED[dataset] if column.name != "src_seq"]
     as_text = StructType([StructField(column.name, StringType()) for column in declared])
-    rows = with_arrival_order(read_csv(spark, path, as_text, line_end=None))
+    has_free_text = dataset in ("listings", "profiles")
+    rows = with_arrival_order(read_csv(spark, path, as_text, line_end=None, multiline=has_free_text))
     if "volume" in rows.columns:
         rows = rows.withColumn("volume", F.col("volume").cast("decimal(20,0)"))
     return rows.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in declared})

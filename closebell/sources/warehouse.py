@@ -1,7 +1,7 @@
 """Published catalog tables whose columns carry descriptions."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,23 @@ from closebell.sources.files import absolute
 
 
 class Warehouse:
-    """A database of Parquet tables under one folder.
+    """A database of tables under one folder, in any format that Spark can write, with that format's ``options``.
 
     Without a ``database`` name, one is derived from the folder, so that a trial run in a scratch folder
     can never replace a production table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: str | None = None,
+        table_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
+        self.table_format = table_format
+        self.options = {**(options or {}), "partitionOverwriteMode": "static"}
         # The catalog would take a relative path to lie inside its own warehouse directory.
         self.folder = absolute(spark, folder)
         self.database = database or f"closebell_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
@@ -69,4 +78,4 @@ class Warehouse:
             args={"name": self.database, "folder": self.folder},
         )
         location = f"{self.folder}/{table}"
-        writer.saveAsTable(self.qualified(table), format="parquet", path=location, partitionOverwriteMode="static")
+        writer.saveAsTable(self.qualified(table), format=self.table_format, path=location, **self.options)

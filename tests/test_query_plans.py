@@ -44,6 +44,17 @@ def test_analyses_of_the_bucketed_table_agree_and_need_no_shuffle(spark, messy_s
         assert_same_rows(job(spark, messy_source, settings), stated(messy_source, job.__name__))
 
 
+def test_questions_get_the_same_answers_from_one_year_of_the_published_tables(session):
+    source = data_folder("sf0.001")
+    refresh.run_etl(session, source, database="published", table_format="orc")
+    settings = MarketSettings(published_prices="published.prices", published_registry="published.registry")
+    for job in (performance.best_worst_asset, performance.count_beating_benchmark, performance.sector_ranking):
+        assert_same_rows(job(session, "no feeds here", settings), stated(source, job.__name__))
+    plan = final_plan(performance.sector_ranking(session, "no feeds here", settings))
+    scans = re.findall(r"FileScan orc \S*published\.prices.*", plan)
+    assert scans and all(re.search(r"PartitionFilters: [^]]*year#\d+L = 2022", scan) for scan in scans)
+
+
 def test_the_scan_gets_the_dates_and_only_the_needed_columns(session):
     plan = final_plan(performance.count_beating_benchmark(session, data_folder("sf0.001")))
     (scan,) = [line for line in plan.splitlines() if "quotes_raw" in line]
