@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 from closebell.functions.numbers import factor_to_percent, price_ratio
 from closebell.market.prices import PRICE_COLUMNS, with_returns
 from closebell.market.quotes import QUOTE_KEY
-from closebell.merges.quotes import deciding_revisions, standing, with_stored
-from closebell.operators.duplicates import last_per_key
+from closebell.merges.quotes import standing, unapplied_revisions
+from closebell.merges.year_ends import anchors, year_ends, year_ends_table, years_in_reach
 from closebell.schemas import PRICES
-from closebell.sources.keyed_table import KeyedTable
-from closebell.workspace import materialize_as_table, materialize_for_join
+from closebell.sources.keyed_table import PERIOD, KeyedTable
+from closebell.workspace import materialize_for_join
 
 _DERIVED = ("prev_close", "month_accumulated_variation", "year_accumulated_variation")
 _NOTICEABLE_POINTS = 1e-6
@@ -24,34 +24,33 @@ def revised_prices_table(spark: SparkSession, folder: str) -> KeyedTable:
     schema = StructType()
     for name in PRICE_COLUMNS:
         schema.add(name, "date" if name == "date" else PRICES[name].dataType)
-    return KeyedTable(spark, folder, schema.add("revision_id", "long").add("withdrawn", "boolean"), QUOTE_KEY)
+    schema.add("revision_id", "long").add("withdrawn", "boolean")
+    return KeyedTable(spark, folder, schema, QUOTE_KEY, period=F.year("date"))
 
 
 def refresh_prices(table: KeyedTable, revisions: DataFrame) -> None:
-    """Apply valid revisions of assets to a `revised_prices_table`, with all that follows from them, in one commit."""
-    seen = F.col("stored.revision_id")
-    decisions = with_stored(deciding_revisions(revisions), table, ["revision_id"])
-    unapplied = materialize_as_table(decisions.where(seen.isNull() | (F.col("revision_id") > seen)).drop("stored"))
-    restated = restate_prices(standing(table.read()), unapplied).withColumn("withdrawn", F.lit(False))
+    """Apply valid revisions of assets to a `revised_prices_table`, with all that follows from them, in one commit.
+
+    Returns restart every January, so a ticker is recomputed from the start of the year of its earliest change, on top
+    of its last close before that. Those closes are kept in a small table inside this one, and no earlier year is read.
+    """
+    ends = _current_year_ends(table)
+    unapplied = unapplied_revisions(table, revisions).drop("was_standing")
+    stored = standing(table.lookup(*years_in_reach(unapplied, table.periods())))
+    restated = restate_prices(stored, anchors(ends, unapplied), unapplied).withColumn("withdrawn", F.lit(False))
     table.upsert(restated.unionByName(unapplied.where("withdrawn"), allowMissingColumns=True))
 
 
-def restate_prices(stored: DataFrame, decisions: DataFrame) -> DataFrame:
+def restate_prices(stored: DataFrame, last_closes: DataFrame, decisions: DataFrame) -> DataFrame:
     """The price rows that are new or come out different once `deciding_revisions` apply to the stored ones.
 
-    Returns restart every January, so a ticker is recomputed from the start of the year of its earliest change,
-    on top of its last close before that.
+    ``stored`` has whole years of each ticker, and ``last_closes`` the ticker's row before them.
     """
-    scope, _ = materialize_for_join(decisions.groupBy("ticker").agg(F.trunc(F.min("date"), "year").alias("since")))
-    affected = stored.join(scope, "ticker")
-    in_scope = F.col("date") >= F.col("since")
-
-    anchors = last_per_key(affected.where(~in_scope).select("ticker", "date", "close"), ["ticker"], "date")
-    unrevised = affected.where(in_scope).join(decisions, list(QUOTE_KEY), "left_anti")
+    unrevised = stored.join(decisions, list(QUOTE_KEY), "left_anti")
     rows = (
         unrevised.withColumn("before", F.struct(*_DERIVED))
         .unionByName(standing(decisions).withColumn("is_revised", F.lit(True)), allowMissingColumns=True)
-        .unionByName(anchors, allowMissingColumns=True)
+        .unionByName(last_closes, allowMissingColumns=True)
     )
     return with_returns(rows).where(F.col("is_revised") | (F.col("before") != F.struct(*_DERIVED)))
 
@@ -87,6 +86,17 @@ def preview_restatements(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
     ).where(F.col("change_kind").isNotNull())
 
 
+def _current_year_ends(table: KeyedTable) -> KeyedTable:
+    """The year ends of a table of prices, brought up to its version by reading again only what has changed since."""
+    ends = year_ends_table(table.spark, f"{table.folder}/year_ends")
+    for version in range(ends.next_version(), table.next_version()):
+        written = table.written_in(version).select("ticker", table.period.alias(PERIOD)).distinct()
+        written, _ = materialize_for_join(written)
+        fresh = year_ends(standing(table.lookup(written, table.periods(written_in=version))))
+        ends.restate(ends.lookup(written.withColumnRenamed(PERIOD, "year")), fresh, version)
+    return ends
+
+
 def _with_year_to_date(rows: DataFrame, sides: Sequence[str]) -> DataFrame:
     """Add ``<side>_year_pct`` as `with_returns` would find it over just the rows where that struct isn't null.
 

@@ -5,23 +5,29 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from closebell.functions.dates import month_start
+from closebell.functions.dates import month_number
 from closebell.functions.numbers import nan_to_null
 from closebell.market.quotes import QUOTE_KEY, lacks_key
 from closebell.operators.duplicates import first_per_key, last_per_key
 from closebell.operators.joins import skew_join
 from closebell.sources.keyed_table import KeyedTable
-from closebell.workspace import broadcast_if_within_limit, materialize_and_measure, total_bytes
+from closebell.workspace import broadcast_if_within_limit, materialize_and_measure, materialize_as_table, total_bytes
 
 _BEFORE_ANY_REVISION = -(2**63)
 
 
-def first_quotes_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Daily quotes, filed under their ``month``. Of two for one day, the one with the lower ``src_seq`` stays."""
-    columns = "month date, date date, ticker string, src_seq long, close double, volume long"
-    keys = ["month", *QUOTE_KEY]
-    return KeyedTable(spark, folder, columns, keys, combine=lambda rows: first_per_key(rows, keys))
+def first_quotes_table(spark: SparkSession, folder: str, filed_under: str = "month date") -> KeyedTable:
+    """Daily quotes. Of two for one day, the one with the lower ``src_seq`` stays.
+
+    Args:
+        filed_under: DDL of more key columns, which follow from the date and ticker. The first is a date.
+    """
+    columns = f"{filed_under}, date date, ticker string, src_seq long, close double, volume long"
+    keys = [*StructType.fromDDL(filed_under).names, *QUOTE_KEY]
+    period = month_number(F.col(keys[0]))
+    return KeyedTable(spark, folder, columns, keys, combine=lambda rows: first_per_key(rows, keys), period=period)
 
 
 def revised_quotes_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -30,12 +36,13 @@ def revised_quotes_table(spark: SparkSession, folder: str) -> KeyedTable:
     A ``withdrawn`` quote keeps its row, so that an older revision which arrives later cannot revive it.
     """
     columns = "ticker string, date date, close double, volume long, revision_id long, withdrawn boolean"
-    return KeyedTable(spark, folder, columns, QUOTE_KEY, combine=_highest_revision)
+    return KeyedTable(spark, folder, columns, QUOTE_KEY, combine=_highest_revision, period=month_number(F.col("date")))
 
 
 def backfilled_quotes_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Quotes with their ``origin``: ``stored``, ``inserted`` or ``repaired``."""
-    return KeyedTable(spark, folder, "ticker string, date date, close double, volume double, origin string", QUOTE_KEY)
+    columns = "ticker string, date date, close double, volume double, origin string"
+    return KeyedTable(spark, folder, columns, QUOTE_KEY, period=F.year("date"))
 
 
 def unrevised(rows: DataFrame) -> DataFrame:
@@ -75,16 +82,20 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
     return _highest_revision(changes)
 
 
-def merge_first_quotes(table: KeyedTable, quotes: DataFrame, version: int | None = None) -> None:
-    """Merge one delivery of daily quotes into a `first_quotes_table`."""
-    table.upsert(quotes.withColumn("month", month_start(F.col("date"))), version)
-
-
 def merge_revisions(table: KeyedTable, revisions: DataFrame, version: int | None = None) -> None:
     """Merge one delivery of valid revisions into a `revised_quotes_table`."""
     table.upsert(deciding_revisions(revisions), version)
 
 
+def unapplied_revisions(table: KeyedTable, revisions: DataFrame) -> DataFrame:
+    """The `deciding_revisions` that outrank what a table has seen, each with whether its quote ``was_standing``."""
+    seen = F.col("stored.revision_id")
+    decisions = with_stored(deciding_revisions(revisions), table, ["revision_id", "withdrawn"])
+    unapplied = decisions.where(seen.isNull() | (F.col("revision_id") > seen))
+    was_standing = F.col("stored.withdrawn").eqNullSafe(False)
+    return materialize_as_table(unapplied.withColumn("was_standing", was_standing).drop("stored"))
+
+
 def backfill(table: KeyedTable, downloaded: DataFrame) -> None:
     """Insert downloaded closes that a `backfilled_quotes_table` lacks. A known close is never overwritten."""
     holes = with_stored(downloaded, table, ["close"]).where(F.col("stored.close").isNull())
@@ -94,13 +105,13 @@ def backfill(table: KeyedTable, downloaded: DataFrame) -> None:
 def with_stored(rows: DataFrame, table: KeyedTable, columns: Sequence[str]) -> DataFrame:
     """Add to rows, unique per date and ticker, the struct ``stored``: some of the table's row for that key, or null.
 
-    Only the span of dates that the rows cover is read from the table. As long as the rows are few enough to
+    Only the table's periods in which the rows fall are read. As long as the rows are few enough to
     broadcast, only their matches are shuffled.
     """
     n_bytes = total_bytes(rows.select(*QUOTE_KEY))
-    rows, measured = materialize_and_measure(rows, n_bytes=n_bytes, first=F.min("date"), last=F.max("date"))
+    rows, measured = materialize_and_measure(rows, n_bytes=n_bytes, periods=F.collect_set(table.period))
     keys = broadcast_if_within_limit(rows.select(*QUOTE_KEY), measured["n_bytes"])
-    stored = table.lookup(keys, within=F.col("date").between(measured["first"], measured["last"]))
+    stored = table.lookup(keys, measured["periods"])
     return rows.join(stored.select(*QUOTE_KEY, F.struct(*columns).alias("stored")), list(QUOTE_KEY), "left")
 
 

@@ -1,4 +1,7 @@
-"""The streaming jobs, run until they have caught up. Run again with the same ``output``, they resume."""
+"""The streaming jobs, run until they have caught up. Run again with the same ``output``, they resume.
+
+``landing`` is the folder in which the streamed feed's files arrive, if that isn't in ``source``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,42 +15,72 @@ from closebell.workspace import output_folder
 
 
 def stream_quote_ingest(
-    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    output: str | None = None,
+    n_batches: int = 3,
+    landing: str | None = None,
 ) -> DataFrame:
     """Deduplicate quote files into a table as they land, however late or often a quote comes."""
-    return QuoteIngest(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
+    return QuoteIngest(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches, landing)
 
 
 def stream_running_returns(
-    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    output: str | None = None,
+    n_batches: int = 3,
+    landing: str | None = None,
 ) -> DataFrame:
     """Maintain the returns since the start of the month and of the year without recomputing whole histories."""
-    return RunningReturns(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
+    return RunningReturns(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches, landing)
 
 
 def stream_price_alerts(
-    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    output: str | None = None,
+    n_batches: int = 3,
+    landing: str | None = None,
 ) -> DataFrame:
     """Maintain the list of moves beyond 10%, correcting it when a quote in between turns up late."""
-    return PriceAlerts(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
+    return PriceAlerts(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches, landing)
 
 
 def stream_latest_quotes(
-    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    output: str | None = None,
+    n_batches: int = 3,
+    landing: str | None = None,
 ) -> DataFrame:
     """Maintain one row per ticker with the newest quote that the change feed hasn't withdrawn."""
-    return LatestQuotes(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
+    return LatestQuotes(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches, landing)
 
 
 def stream_sector_turnover(
-    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    output: str | None = None,
+    n_batches: int = 3,
+    landing: str | None = None,
 ) -> DataFrame:
     """Maintain how much was traded per sector in the four weeks from each Monday."""
-    return SectorTurnover(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
+    return SectorTurnover(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches, landing)
 
 
 def stream_feed_health(
-    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None, n_batches: int = 3
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    output: str | None = None,
+    n_batches: int = 3,
+    landing: str | None = None,
 ) -> DataFrame:
     """Maintain daily counts of arriving, late and incomplete quotes, for those who operate the feed."""
-    return FeedHealth(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches)
+    return FeedHealth(Market(spark, source, settings), output_folder(spark, output)).catch_up(n_batches, landing)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.ordering import with_position
+from closebell.workspace import locate
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -16,22 +17,28 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def absolute(spark: SparkSession, location: str) -> str:
     """The location with its file system spelt out, as a reader or writer would resolve it."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether an existing location is a folder and not a file."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.getFileStatus(path).isDirectory()
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, path = locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def with_arrival_order(scan: DataFrame) -> DataFrame:
     """Number the rows of a file scan as ``src_seq``, by file name and then from top to bottom."""
     origin = {
@@ -58,8 +65,3 @@ def write_triaged(rows: DataFrame, reason: str, folder: str) -> tuple[DataFrame,
     stored = rows.sparkSession.read.schema(triaged.schema).parquet(folder)
     clean = F.col("status") == "clean"
     return stored.where(clean).drop("status", reason), stored.where(~clean).drop("status")
-
-
-def _locate(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

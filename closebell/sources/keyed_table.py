@@ -6,12 +6,13 @@ half-way leaves the table as it was. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from closebell.operators.duplicates import last_per_key
 from closebell.operators.joins import null_safe_join
@@ -19,6 +20,8 @@ from closebell.operators.validation import conform
 from closebell.sources.files import exists, list_names
 from closebell.workspace import broadcast_limit, estimated_bytes
 
+PERIOD = "_period"
+
 _SEGMENT_NAME = re.compile(r"v(\d+)-(\d+)")
 _BOOKKEEPING = [StructField("_deleted", BooleanType()), StructField("_version", LongType())]
 
@@ -42,6 +45,8 @@ class KeyedTable:
         combine: Reduces the stored and incoming rows of each key to one, in any order and grouping. Without
             it, an incoming row replaces the stored one.
         compact_after: Beyond this many folders in use, the newest ones are folded together.
+        period: An integer that follows from the keys, such as a date's year. Each folder is then partitioned by it, as
+            the column `PERIOD`, and a reader that names its ``periods`` opens no files of the others.
     """
 
     def __init__(
@@ -52,6 +57,7 @@ class KeyedTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = 16,
+        period: Column | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -59,34 +65,42 @@ class KeyedTable:
         self.keys = list(keys)
         self.combine = combine
         self.compact_after = compact_after
+        self.period = period
 
     def version(self) -> int | None:
         """The number of the newest complete version; None if nothing has been written."""
         live = self._live()
         return live[-1].last if live else None
 
-    def read(self) -> DataFrame:
-        """The current rows. While the changed keys are few enough to broadcast, the rest isn't shuffled."""
-        live = self._live()
-        if len(live) < 2:
-            return self._current(self._scan(live), len(live))
-        base, changes = self._scan(live[:1]), self._scan(live[1:])
-        changed_keys = changes.select(*self.keys)
-        if estimated_bytes(changed_keys) * _EXPANSION > broadcast_limit(self.spark):
-            return self._current(self._scan(live), len(live))
-        if self.combine:
-            changes = changes.unionByName(null_safe_join(base, changed_keys, self.keys, "left_semi"))
-        untouched = null_safe_join(base, changed_keys, self.keys, "left_anti")
-        return self._current(untouched, 1).unionByName(self._current(changes, len(live)))
+    def next_version(self) -> int:
+        """The number that the next write gets."""
+        newest = self.version()
+        return 0 if newest is None else newest + 1
 
-    def lookup(self, wanted: DataFrame, within: Column | None = None) -> DataFrame:
-        """The current rows that match ``wanted``, whose columns are some or all of the keys, partitioned by those.
+    def periods(self, written_in: int | None = None) -> list[int]:
+        """The ascending periods in which the table, or one version of it, has written rows."""
+        return self._periods(self._live() if written_in is None else [_Segment(written_in, written_in)])
 
-        ``within`` is a condition on keys that all wanted rows meet. It lets the scan skip data.
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The current rows. A period without changes isn't shuffled, nor is any other while the changes are few."""
+        live = self._live()
+        if len(live) < 2:
+            return self._current(self._scan(live, periods), len(live))
+        if self.period is None:
+            return self._merged(self._scan(live[:1]), self._scan(live[1:]))
+        wanted = set(self._periods(live) if periods is None else periods)
+        changed = wanted.intersection(self._periods(live[1:]))
+        settled = self._current(self._scan(live[:1], wanted - changed), 1)
+        return settled.unionByName(self._merged(self._scan(live[:1], changed), self._scan(live[1:], changed)))
+
+    def lookup(self, wanted: DataFrame, periods: Collection[int] | None = None) -> DataFrame:
+        """The current rows that match ``wanted``, partitioned by its keys.
+
+        The columns of ``wanted`` are some or all of the keys, and perhaps `PERIOD`.
         """
         live = self._live()
-        rows = self._scan(live) if within is None else self._scan(live).where(within)
-        return self._current(rows.join(wanted, wanted.columns, "left_semi").repartition(*wanted.columns), len(live))
+        rows = self._scan(live, periods).join(wanted, wanted.columns, "left_semi")
+        return self._current(rows.repartition(*(name for name in wanted.columns if name != PERIOD)), len(live))
 
     def written_in(self, version: int) -> DataFrame:
         """The keys that a version inserted, changed or deleted."""
@@ -148,7 +162,12 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, segment: _Segment) -> None:
         stored = rows.select(*self.schema.names, "_deleted", F.lit(segment.last).cast("long").alias("_version"))
-        stored.sortWithinPartitions(self.keys[0]).write.mode("overwrite").parquet(self._path(segment))
+        partitions = [] if self.period is None else [PERIOD]
+        if partitions:
+            # Otherwise every task would leave a small file in every period.
+            stored = stored.withColumn(PERIOD, self.period).hint("rebalance", PERIOD)
+        writer = stored.sortWithinPartitions(*partitions, self.keys[0]).write.partitionBy(*partitions)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path(segment))
         if not self._is_complete(segment):
             raise RuntimeError(f"{self.folder} needs an output committer that writes _SUCCESS markers.")
 
@@ -164,8 +183,33 @@ class KeyedTable:
                 live.append(segment)
         return live[::-1]
 
-    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
-        return self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*map(self._path, segments))
+    def _periods(self, segments: Sequence[_Segment]) -> list[int]:
+        names = {name for segment in segments for name in list_names(self.spark, self._path(segment))}
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{PERIOD}="))
+
+    def _scan(self, segments: Sequence[_Segment], periods: Collection[int] | None = None) -> DataFrame:
+        fields = [*self.schema, *_BOOKKEEPING]
+        if self.period is None:
+            return self.spark.read.schema(StructType(fields)).parquet(*map(self._path, segments))
+
+        # Naming the wanted partitions spares Spark even the listing of the others.
+        schema, scans = StructType([*fields, StructField(PERIOD, IntegerType())]), []
+        for segment in segments:
+            base = self._path(segment)
+            if present := [each for each in self._periods([segment]) if periods is None or each in periods]:
+                reader = self.spark.read.schema(schema).option("basePath", base)
+                scans.append(reader.parquet(*(f"{base}/{PERIOD}={each}" for each in present)))
+        rows = reduce(DataFrame.union, scans) if scans else self.spark.read.schema(schema).parquet()
+        return rows if periods is None else rows.where(F.col(PERIOD).isin(sorted(periods)))
+
+    def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        changed_keys = changes.select(*self.keys)
+        if estimated_bytes(changed_keys) * _EXPANSION > broadcast_limit(self.spark):
+            return self._current(base.unionByName(changes), 2)
+        if self.combine:
+            changes = changes.unionByName(null_safe_join(base, changed_keys, self.keys, "left_semi"))
+        untouched = null_safe_join(base, changed_keys, self.keys, "left_anti")
+        return self._current(untouched, 1).unionByName(self._current(changes, 2))
 
     def _current(self, rows: DataFrame, n_segments: int) -> DataFrame:
         if n_segments > 1:

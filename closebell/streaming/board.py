@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.market.view import Market
-from closebell.merges.quotes import malformed_revision, merge_revisions, revised_quotes_table, standing
+from closebell.merges.quotes import malformed_revision, revised_quotes_table, standing, unapplied_revisions
 from closebell.sources.keyed_table import KeyedTable
 from closebell.streaming.job import StreamingJob
+from closebell.workspace import materialize_for_join
+
+_QUOTE = ("close", "volume", "revision_id")
 
 
 class LatestQuotes(StreamingJob):
@@ -22,11 +25,27 @@ class LatestQuotes(StreamingJob):
         self.board = KeyedTable(self.spark, f"{folder}/board", columns, ["ticker"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_revisions(self.quotes, batch.where(malformed_revision().isNull()), batch_id)
-        tickers = self.quotes.written_in(batch_id).select("ticker").distinct()
-        latest = [F.max_by(name, "date").alias(name) for name in ("date", "close", "volume", "revision_id")]
-        fresh = standing(self.quotes.lookup(tickers)).groupBy("ticker").agg(*latest, F.count("*").alias("n_live_days"))
-        self.board.restate(self.board.lookup(tickers), fresh, batch_id)
+        # The board goes first, because it moves by the difference between the batch and the quotes as they were.
+        changes = unapplied_revisions(self.quotes, batch.where(malformed_revision().isNull()))
+        if self.board.version() != batch_id:
+            shown = self.board.lookup(changes.select("ticker").distinct())
+            self.board.restate(shown, self._updated(shown, changes), batch_id)
+        self.quotes.upsert(changes, batch_id)
 
     def result(self) -> DataFrame:
         return self.board.read()
+
+    def _updated(self, shown: DataFrame, changes: DataFrame) -> DataFrame:
+        """The board rows of the changed tickers. Only one whose shown quote is withdrawn has its history read."""
+        gain = (~F.col("withdrawn")).cast("long") - F.col("was_standing").cast("long")
+        rows = changes.withColumn("n_live_days", gain).unionByName(shown, allowMissingColumns=True)
+        fallen = shown.join(changes.where("withdrawn"), ["ticker", "date"], "left_semi").select("ticker")
+        fallen, measured = materialize_for_join(fallen, n_tickers=F.count("*"))
+        if measured["n_tickers"]:
+            rows = rows.unionByName(standing(self.quotes.lookup(fallen)), allowMissingColumns=True)
+
+        n_live_days = F.sum("n_live_days").alias("n_live_days")
+        deciding = [F.max_by(name, "revision_id").alias(name) for name in (*_QUOTE, "withdrawn")]
+        days = rows.fillna({"withdrawn": False}).groupBy("ticker", "date").agg(*deciding, n_live_days)
+        latest = [F.max_by(name, F.when(~F.col("withdrawn"), F.col("date"))).alias(name) for name in ("date", *_QUOTE)]
+        return days.groupBy("ticker").agg(*latest, n_live_days).where(F.col("n_live_days") > 0)

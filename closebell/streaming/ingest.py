@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebell.functions.numbers import nan_to_null
 from closebell.market.quotes import QUOTE_KEY, lacks_key, only_listed, select_quotes
 from closebell.market.view import Market
+from closebell.schemas import FEEDS
 from closebell.sources.files import write_report
 from closebell.sources.keyed_table import KeyedTable
 from closebell.streaming.job import StreamingJob
@@ -15,6 +16,8 @@ from closebell.workspace import run_together
 class QuoteIngest(StreamingJob):
     """Keeps the first quote of each listed ticker and day, and counts its copies. Keyless rows are quarantined."""
 
+    columns = tuple(FEEDS["quotes_raw"].names)
+
     def __init__(self, market: Market, folder: str):
         super().__init__(market, folder)
         columns = "ticker string, date date, src_seq long, close double, volume long, n_copies long"
@@ -22,10 +25,12 @@ class QuoteIngest(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = select_quotes(batch, self.market.settings.start).withColumn("n_copies", F.lit(1))
+        reason = F.when(F.isnull("date"), "missing_date").otherwise("missing_ticker")
+        keyless = batch.where(lacks_key()).withColumn("reason", reason)
         run_together(
             self.spark,
             lambda: self.quotes.upsert(only_listed(_first_with_copies(arrived), self.market.listed()), batch_id),
-            lambda: write_report(batch.where(lacks_key()), f"{self.folder}/quarantine/batch_id={batch_id}"),
+            lambda: write_report(keyless, f"{self.folder}/quarantine/batch_id={batch_id}"),
         )
 
     def result(self) -> DataFrame:

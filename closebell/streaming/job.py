@@ -11,9 +11,12 @@ from pyspark.sql.types import StructType
 from closebell.market.view import Market
 from closebell.schemas import FEEDS
 from closebell.sources.feeds import feed_path
-from closebell.sources.files import exists, is_folder
+from closebell.sources.files import is_folder, size_in_bytes
 
-_MAX_ROWS_PER_FILE = 250_000
+_MAX_BATCH_BYTES = 64 << 30
+
+# Files aren't split between batches, so a batch needs some room to take its share of them.
+_BATCH_ROOM = 1.2
 
 
 class StreamingJob(ABC):
@@ -43,33 +46,28 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's result as of the last complete batch."""
 
-    def start(self, landing: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
-        """Process the Parquet files in ``landing`` that earlier runs haven't.
+    def start(self, landing: str, batch_bytes: int = _MAX_BATCH_BYTES, interval: str | None = None) -> StreamingQuery:
+        """Process the Parquet files in ``landing`` that earlier runs haven't, about ``batch_bytes`` at a time.
 
         With an ``interval`` such as ``"5 minutes"`` the query keeps watching; otherwise it ends once caught up.
         """
         schema = StructType([FEEDS[self.feed][name] for name in self.columns])
         # By default Spark ignores a file that is a week older than the newest, as a late copy may well be.
-        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
         stream = self.spark.readStream.schema(schema).options(**options).parquet(landing)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, n_batches: int = 3) -> DataFrame:
-        """Stream the market's own feed through the job in about ``n_batches`` batches, and return the result."""
-        landing = feed_path(self.market.source, self.feed)
+    def catch_up(self, n_batches: int = 3, landing: str | None = None) -> DataFrame:
+        """Stream the files in ``landing``, by default the market's own feed, through the job and return the result.
+
+        A small feed takes about ``n_batches``, and a large one as many as keep each within 64 GB.
+        """
+        landing = landing or feed_path(self.market.source, self.feed)
+        share = math.ceil(_BATCH_ROOM * size_in_bytes(self.spark, landing) / n_batches)
         if not is_folder(self.spark, landing):
-            landing = self._cut_into_files(n_batches)
-        n_files = len(self.spark.read.schema(FEEDS[self.feed]).parquet(landing).inputFiles())
-        self.start(landing, max(1, math.ceil(n_files / n_batches))).awaitTermination()
+            # A stream takes no single file, but it does take a pattern that matches one.
+            landing = f"{landing[:-1]}[{landing[-1]}]"
+        self.start(landing, min(max(share, 1), _MAX_BATCH_BYTES)).awaitTermination()
         return self.result()
-
-    def _cut_into_files(self, n_batches: int) -> str:
-        """A stream needs a folder, so a feed archived as one file is cut up. A restart finds the same pieces."""
-        landing = f"{self.folder}/landing"
-        if not exists(self.spark, f"{landing}/_SUCCESS"):
-            rows = self.market.feed(self.feed).select(*self.columns)
-            rows_per_file = min(math.ceil(rows.count() / (2 * n_batches)), _MAX_ROWS_PER_FILE)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(landing)
-        return landing

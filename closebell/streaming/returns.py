@@ -2,7 +2,7 @@
 
 A late quote changes what follows it, possibly months later. Yet all that one month needs from another is its
 last close. So each ticker's months are summarised on their own, a batch recomputes just the months it
-touched, and the results are chained together from summaries without reading older quotes.
+touched, and the results are chained together from the summaries of the years from there on.
 """
 
 from abc import abstractmethod
@@ -10,25 +10,27 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import month_label
+from closebell.functions.dates import month_label, month_start
 from closebell.functions.numbers import comparable, factor_to_percent, is_finite, price_ratio
 from closebell.market.quotes import first_quotes, select_quotes
 from closebell.market.view import Market
-from closebell.merges.quotes import first_quotes_table, merge_first_quotes
+from closebell.merges.quotes import first_quotes_table
+from closebell.merges.year_ends import anchors, year_ends, year_ends_table, years_in_reach
 from closebell.sources.keyed_table import KeyedTable
 from closebell.streaming.job import StreamingJob
 from closebell.workspace import materialize_for_join
 
 
 class _ChainedMonths(StreamingJob):
-    """Keeps three tables in step: the quotes, their monthly summaries and the ``results``."""
+    """Keeps in step the quotes, their monthly summaries, the year ends and the ``results``, whose periods are years."""
 
     def __init__(self, market: Market, folder: str, results: KeyedTable):
         super().__init__(market, folder)
         self.results = results
         self.quotes = first_quotes_table(self.spark, f"{folder}/quotes")
-        summary_schema = self._summarize(self.quotes.read()).schema
-        self.months = KeyedTable(self.spark, f"{folder}/months", summary_schema, ["ticker", "month"])
+        summary_schema, year = self._summarize(self.quotes.read(periods=[])).schema, F.year("month")
+        self.months = KeyedTable(self.spark, f"{folder}/months", summary_schema, ["ticker", "month"], period=year)
+        self.year_ends = year_ends_table(self.spark, f"{folder}/year_ends")
 
     @abstractmethod
     def within_month(self) -> list[Column]:
@@ -36,21 +38,25 @@ class _ChainedMonths(StreamingJob):
 
     @abstractmethod
     def across_months(self, months: DataFrame) -> DataFrame:
-        """The results from all of some tickers' summaries, in which ``prev_close`` ends the month before."""
+        """The results from whole years of summaries, in which ``prev_close`` ends the month before."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = first_quotes(select_quotes(batch, self.market.settings.start), self.market.listed())
-        merge_first_quotes(self.quotes, arrived, batch_id)
+        self.quotes.upsert(arrived.withColumn("month", month_start(F.col("date"))), batch_id)
 
-        months = self.quotes.written_in(batch_id).select("ticker", "month").distinct()
-        touched, measured = materialize_for_join(months, months=F.collect_set("month"))
-        quotes = self.quotes.lookup(touched, within=F.col("month").isin(measured["months"]))
+        touched, _ = materialize_for_join(self.quotes.written_in(batch_id).select("ticker", "month").distinct())
+        quotes = self.quotes.lookup(touched, self.quotes.periods(written_in=batch_id))
         self.months.upsert(self._summarize(quotes), batch_id)
 
-        tickers = touched.select("ticker")
+        reach = years_in_reach(touched, self.months.periods(), "month")
+        months = self.months.lookup(*reach)
+        self.year_ends.upsert(year_ends(months, "month"), batch_id)
+
+        before = anchors(self.year_ends, touched, "month").withColumn("is_anchor", F.lit(True))
         month_before = F.lag("close").over(Window.partitionBy("ticker").orderBy("month"))
-        months = self.months.lookup(tickers).withColumn("prev_close", month_before)
-        self.results.restate(self.results.lookup(tickers), self.across_months(months), batch_id)
+        chained = months.unionByName(before, allowMissingColumns=True).withColumn("prev_close", month_before)
+        fresh = self.across_months(chained.where(F.isnull("is_anchor")))
+        self.results.restate(self.results.lookup(*reach), fresh, batch_id)
 
     def result(self) -> DataFrame:
         return self.results.read()
@@ -69,7 +75,9 @@ class RunningReturns(_ChainedMonths):
             "ticker string, period string, n_days long, last_date date, close double, "
             "month_accumulated_variation double, year_accumulated_variation double"
         )
-        super().__init__(market, folder, KeyedTable(market.spark, f"{folder}/returns", columns, ["ticker", "period"]))
+        year = F.substring_index("period", "-", 1).cast("int")
+        results = KeyedTable(market.spark, f"{folder}/returns", columns, ["ticker", "period"], period=year)
+        super().__init__(market, folder, results)
 
     def within_month(self) -> list[Column]:
         variation = _return_to(F.col("close"))
@@ -100,7 +108,8 @@ class PriceAlerts(_ChainedMonths):
     def __init__(self, market: Market, folder: str, threshold: float = 0.1):
         self.threshold = threshold
         columns = "ticker string, date date, prev_close double, close double, daily_return double, direction string"
-        super().__init__(market, folder, KeyedTable(market.spark, f"{folder}/alerts", columns, ["ticker", "date"]))
+        results = KeyedTable(market.spark, f"{folder}/alerts", columns, ["ticker", "date"], period=F.year("date"))
+        super().__init__(market, folder, results)
 
     def within_month(self) -> list[Column]:
         return [F.min("date").alias("first_date"), F.collect_list(self._alert("date", "close")).alias("alerts")]

@@ -1,55 +1,67 @@
 """Each sector's traded value over sliding windows of whole weeks."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions.dates import month_start
 from closebell.market.quotes import first_quotes, select_quotes, traded
 from closebell.market.registry import with_company
 from closebell.market.view import Market
-from closebell.merges.quotes import first_quotes_table, merge_first_quotes
+from closebell.merges.quotes import first_quotes_table
 from closebell.sources.keyed_table import KeyedTable
 from closebell.streaming.job import StreamingJob
-from closebell.workspace import materialize
+from closebell.workspace import materialize, materialize_for_join
 
-_WEEK = 7
+_N_BUCKETS = 64
+_TOTALS = "n_quotes long, total_volume long, traded_value double"
 
 
 class SectorTurnover(StreamingJob):
     """Keeps totals for windows of ``n_weeks`` that start on every Monday.
 
-    A quote may be displaced by an earlier one that arrives later. Subtracting it would leave rounding errors
-    behind, so the windows that a batch touches are summed afresh from the stored quotes.
+    A quote may be displaced by an earlier one that arrives later. Subtracting it would leave rounding errors behind.
+    So sums are kept per week and bucket of tickers, those that a batch touches are summed afresh from the stored
+    quotes, and the windows are put together from them. A late row costs one bucket of one week.
     """
 
     def __init__(self, market: Market, folder: str, n_weeks: int = 4):
         super().__init__(market, folder)
         self.n_weeks = n_weeks
         self.sectors = materialize(market.registry().select("ticker", "sector"))
-        self.quotes = first_quotes_table(self.spark, f"{folder}/quotes")
-        columns = "sector string, window_start date, n_quotes long, total_volume long, traded_value double"
+        self.quotes = first_quotes_table(self.spark, f"{folder}/quotes", filed_under="week date, bucket int")
+        columns, keys = f"week date, bucket int, sector string, {_TOTALS}", ["week", "bucket", "sector"]
+        self.weeks = KeyedTable(self.spark, f"{folder}/weeks", columns, keys, period=F.year("week"))
+        columns = f"sector string, window_start date, {_TOTALS}"
         self.totals = KeyedTable(self.spark, f"{folder}/totals", columns, ["window_start", "sector"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = first_quotes(select_quotes(batch, self.market.settings.start), self.sectors.select("ticker"))
-        merge_first_quotes(self.quotes, arrived, batch_id)
+        filing = {"week": F.trunc("date", "week"), "bucket": F.pmod(F.hash("ticker"), F.lit(_N_BUCKETS))}
+        self.quotes.upsert(arrived.withColumns(filing), batch_id)
+
+        cells = self.quotes.written_in(batch_id).select("week", "bucket").distinct()
+        touched, measured = materialize_for_join(cells, weeks=F.collect_set("week"))
+        quotes = self.quotes.lookup(touched, self.quotes.periods(written_in=batch_id))
+        stale = self.weeks.lookup(touched, {week.year for week in measured["weeks"]})
+        self.weeks.restate(stale, self._weekly_sums(quotes), batch_id)
 
-        span = self.quotes.written_in(batch_id).agg(F.min("date"), F.max("date")).first()
-        first_monday, last_monday = (F.trunc(F.lit(day), "week") for day in span)
-        first_start = F.date_sub(first_monday, (self.n_weeks - 1) * _WEEK)
-        touched = F.col("window_start").between(first_start, last_monday)
-        in_reach = F.col("month").between(month_start(first_start), F.date_add(last_monday, self.n_weeks * _WEEK - 1))
-        fresh = self._window_totals(self.quotes.read().where(in_reach))
-        self.totals.restate(self.totals.read().where(touched), fresh.where(touched), batch_id)
+        steps = [timedelta(weeks=step) for step in range(self.n_weeks)]
+        starts = {week - step for week in measured["weeks"] for step in steps}
+        needed = {start + step for start in starts for step in steps}
+        weeks = self.weeks.read({week.year for week in needed}).where(F.col("week").isin(needed))
+        is_touched = F.col("window_start").isin(starts)
+        self.totals.restate(self.totals.read().where(is_touched), self._windows(weeks).where(is_touched), batch_id)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _window_totals(self, quotes: DataFrame) -> DataFrame:
-        """Quotes are summed per week first, so that only those sums are copied into their several windows."""
+    def _weekly_sums(self, quotes: DataFrame) -> DataFrame:
+        cells = with_company(traded(quotes), self.sectors, "sector").groupBy("week", "bucket", "sector")
         totals = {"n_quotes": F.count("*"), "total_volume": F.sum("volume"), "traded_value": F.sum("traded_value")}
-        trades = with_company(traded(quotes), self.sectors, "sector").withColumn("week", F.trunc("date", "week"))
-        weeks = trades.groupBy("sector", "week").agg(*(total.alias(name) for name, total in totals.items()))
-        starts = F.array(*(F.date_sub("week", back * _WEEK) for back in range(self.n_weeks)))
+        return cells.agg(*(total.alias(name) for name, total in totals.items()))
+
+    def _windows(self, weeks: DataFrame) -> DataFrame:
+        starts = F.array(*(F.date_sub("week", 7 * back) for back in range(self.n_weeks)))
         windows = weeks.withColumn("window_start", F.explode(starts)).groupBy("sector", "window_start")
-        return windows.agg(*(F.sum(name).alias(name) for name in totals))
+        return windows.agg(*(F.sum(name).alias(name) for name in ("n_quotes", "total_volume", "traded_value")))

@@ -1,7 +1,6 @@
 """Intermediate results: keeping them in shared storage, where they outlive any executor, and weighing them."""
 
 import os
-import re
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -20,15 +19,16 @@ LOCAL_SCRATCH_VARIABLE = "CLOSEBELL_LOCAL_SCRATCH"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, made ready for checkpoints.
 
-    That is ``spark.checkpoint.dir``. A session that names none uses a subfolder of its warehouse, which executors
-    share too, unless it runs in one process and the variable `LOCAL_SCRATCH_VARIABLE` names another folder.
+    That is ``spark.checkpoint.dir``, which a cluster must set. A session on a single machine that doesn't gets the
+    folder named by the variable `LOCAL_SCRATCH_VARIABLE`, or else one inside its warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        local = re.fullmatch(r"local(\[.*\])?", context.master) and os.environ.get(LOCAL_SCRATCH_VARIABLE)
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        context.setCheckpointDir(configured or local or f"{warehouse}/closebell-scratch")
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share.")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/closebell-scratch"
+        context.setCheckpointDir(configured or os.environ.get(LOCAL_SCRATCH_VARIABLE, in_warehouse))
     return configured or context.getCheckpointDir()
 
 
@@ -37,6 +37,12 @@ def output_folder(spark: SparkSession, output: str | None = None) -> str:
     return output or f"{shared_folder(spark).rstrip('/')}/closebell-{uuid.uuid4().hex}"
 
 
+def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system of a location, and its path there."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -47,10 +53,14 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, so that Spark plans later joins by the rows' real size.
 
     A checkpoint inherits its plan's estimate, which ignores filters and which a loop of joins squares again and again.
+    The rows go into a new folder with a random name, and that folder is removed when the application ends.
     """
-    folder = output_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = output_folder(spark)
+    rows.write.mode("errorifexists").parquet(folder)
+    file_system, path = locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:

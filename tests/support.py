@@ -35,10 +35,19 @@ def feed_table(feed: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def land(folder: Path, **feeds: Iterable[Mapping]) -> str:
-    """Write all feeds into a source folder, those not given being empty, and return its path."""
+    """Write all feeds into a source folder, those not given being empty, and return its path.
+
+    The two feeds that can be streamed arrive as several files.
+    """
     folder.mkdir(parents=True, exist_ok=True)
     for feed in FEEDS:
-        pq.write_table(feed_table(feed, feeds.get(feed, [])), folder / f"{feed}.parquet", row_group_size=2000)
+        rows, path = feed_table(feed, feeds.get(feed, [])), folder / f"{feed}.parquet"
+        if feed in ("quotes_raw", "quote_revisions") and len(rows):
+            path.mkdir()
+            for number, piece in enumerate(np.array_split(np.arange(len(rows)), 6)):
+                pq.write_table(rows.take(piece), path / f"{number}.parquet")
+        else:
+            pq.write_table(rows, path, row_group_size=2000)
     return str(folder)
 
 

@@ -30,7 +30,8 @@ def deliver(source, feed, rows):
         (streams.stream_quote_ingest, "quotes"),
         (streams.stream_running_returns, "months"),
         (streams.stream_price_alerts, "alerts"),
-        (streams.stream_sector_turnover, "quotes"),
+        (streams.stream_sector_turnover, "weeks"),
+        (streams.stream_latest_quotes, "board"),
         (streams.stream_latest_quotes, "quotes"),
         (streams.stream_feed_health, "health"),
     ],
@@ -61,7 +62,7 @@ def test_resuming_after_a_stop_between_commits(spark, tmp_path, monkeypatch, job
     assert_same_rows(job(spark, str(source), output=output), stated(str(source), job.__name__))
 
 
-def test_an_archived_feed_is_not_counted_again(spark, tmp_path, messy_source):
+def test_files_are_not_counted_again_and_keyless_rows_are_kept_whole(spark, tmp_path, messy_source):
     for _ in range(2):
         result = streams.stream_quote_ingest(spark, messy_source, output=str(tmp_path))
     assert_same_rows(result, stated(messy_source, "stream_quote_ingest"))
@@ -69,6 +70,7 @@ def test_an_archived_feed_is_not_counted_again(spark, tmp_path, messy_source):
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine")
     keyless = Market(spark, messy_source).feed("quotes_raw").where("date IS NULL OR ticker IS NULL")
     assert rows_of(quarantined, "src_seq") == rows_of(keyless, "src_seq")
+    assert quarantined.columns == [*keyless.columns, "reason", "batch_id"]
     assert quarantined.select("batch_id").distinct().count() == 3
 
 
