@@ -30,6 +30,7 @@ def predict_sectors(companies: DataFrame) -> DataFrame:
 
     A company's own counts are subtracted from its sector's before it is scored. So one pass gives the
     leave-one-out prediction, and agreement on labelled rows measures accuracy on unseen companies.
+    The prediction is null if no other company is labelled.
     """
     mentions = materialize(_mentions(companies))
     vocabulary, measured = materialize_and_measure(_vocabulary(mentions), n_words=F.count("*"))
@@ -49,8 +50,8 @@ def predict_sectors(companies: DataFrame) -> DataFrame:
         F.bool_or(is_whole_text & (other_companies == 0)).alias("known_from_itself_only"),
         F.sum(_in_units(evidence)).alias("evidence"),
     )
-    likeliest_first = F.struct("known_from_itself_only", -F.col("evidence"), "sector")
-    likeliest = F.min_by("sector", F.when(F.col("sector").isNotNull(), likeliest_first))
+    is_candidate = F.col("sector").isNotNull() & ~F.col("known_from_itself_only")
+    likeliest = F.min_by("sector", F.when(is_candidate, F.struct(-F.col("evidence"), "sector")))
     return scores.groupBy("ticker", "known_sector").agg(likeliest.alias("predicted_sector"))
 
 

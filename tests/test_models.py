@@ -213,6 +213,12 @@ def test_only_a_first_profile_with_a_summary_string_is_classified(spark, tmp_pat
     assert rows_of(models.infer_missing_sector(spark, source)) == [(f"{name}.SA", "Ports", "Ports") for name in "ABC"]
 
 
+def test_the_only_labelled_company_informs_all_but_itself(spark):
+    rows = [("A", "Ports", "Ships."), ("B", None, "Loans."), ("C", None, "...")]
+    companies = spark.createDataFrame(rows, "ticker string, known_sector string, summary string")
+    assert [row[2] for row in rows_of(sectors.predict_sectors(companies))] == [None, "Ports", "Ports"]
+
+
 def test_sector_predictions_equal_retraining_without_the_company(spread_out):
     random = Random(0)
     texts = [random.choices("abcdefgh", k=random.randrange(9)) for _ in range(60)]
