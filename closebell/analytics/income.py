@@ -51,16 +51,16 @@ def adjust_for_splits(quotes: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def with_step_events(closes: DataFrame, payments: DataFrame, splits: DataFrame) -> DataFrame:
-    """Add to each quote the ``prev_date``, ``prev_close``, ``cash`` and ``split_ratio`` of the step that it ends.
+    """Add to each quote its step's ``prev_date``, ``prev_close``, ``cash``, ``split_ratio`` and ``n_splits``.
 
     A step covers the days after the previous quote through this one, so an event on a day without a quote
     is not lost. Events after the last quote belong to no step.
     """
     timeline = closes.unionByName(_daily_events(payments, splits), allowMissingColumns=True)
-    totals = {"paid": F.sum("amount").over(by_date()), "log_shares": F.sum(F.log("ratio")).over(by_date())}
+    totals = {"paid": F.sum("amount"), "log_shares": F.sum(F.log("ratio")), "splits_so_far": F.count("ratio")}
     paid, log_shares = F.zeroifnull("paid"), F.zeroifnull("log_shares")
     return (
-        timeline.withColumns(totals)
+        timeline.withColumns({name: total.over(by_date()) for name, total in totals.items()})
         .where(F.col("close").isNotNull())
         .select(
             *closes.columns,
@@ -68,6 +68,7 @@ def with_step_events(closes: DataFrame, payments: DataFrame, splits: DataFrame)
             F.lag("close").over(by_date()).alias("prev_close"),
             (paid - F.lag(paid, 1, 0).over(by_date())).cast("double").alias("cash"),
             F.exp(log_shares - F.lag(log_shares, 1, 0).over(by_date())).alias("split_ratio"),
+            (F.col("splits_so_far") - F.lag("splits_so_far", 1, 0).over(by_date())).alias("n_splits"),
         )
     )
 
@@ -77,13 +78,19 @@ def step_growth() -> Column:
     return F.col("split_ratio") * (F.col("close") + F.col("cash")) / F.col("prev_close")
 
 
+def holding_steps(closes: DataFrame, payments: DataFrame, splits: DataFrame) -> DataFrame:
+    """The steps of `with_step_events` from each quote to the next, with the ``growth`` of a holding over them."""
+    steps = with_step_events(closes.select("ticker", "date", "close"), payments, splits)
+    return steps.where(F.isnotnull("prev_close")).withColumn("growth", step_growth())
+
+
 def total_returns(closes: DataFrame, payments: DataFrame, splits: DataFrame) -> DataFrame:
     """Yearly returns with splits accounted for: from the price alone, and with dividends reinvested."""
     price_growth = F.col("split_ratio") * F.col("close") / F.col("prev_close")
     return _yearly_steps(closes, payments, splits).agg(
         F.count("*").alias("n_steps"),
         factor_to_percent(F.product(price_growth)).alias("price_return_pct"),
-        factor_to_percent(F.product(step_growth())).alias("total_return_pct"),
+        factor_to_percent(F.product("growth")).alias("total_return_pct"),
     )
 
 
@@ -99,7 +106,7 @@ def holding_vs_benchmark(
     years = _yearly_steps(closes, payments, splits).agg(
         F.min("prev_date").alias("held_from"),
         F.max("date").alias("held_to"),
-        factor_to_percent(F.product(step_growth())).alias("total_return_pct"),
+        factor_to_percent(F.product("growth")).alias("total_return_pct"),
     )
     indexed = _with_benchmark_index(years, daily_rates, index_from="held_from", index_to="held_to")
     compared = indexed.withColumn("benchmark_pct", factor_to_percent(F.try_divide("index_to", "index_from")))
@@ -201,8 +208,7 @@ def holding_irr(closes: DataFrame, payments: DataFrame, splits: DataFrame, min_d
 
 def _yearly_steps(closes: DataFrame, payments: DataFrame, splits: DataFrame) -> GroupedData:
     """The steps from each quote to the next, grouped by ticker and by the year in which they end."""
-    steps = with_step_events(closes.select("ticker", "date", "close"), payments, splits)
-    return steps.where(F.isnotnull("prev_close")).groupBy("ticker", year_of(F.col("date")).alias("year"))
+    return holding_steps(closes, payments, splits).groupBy("ticker", year_of(F.col("date")).alias("year"))
 
 
 def _with_benchmark_index(rows: DataFrame, daily_rates: DataFrame, **on_day: str) -> DataFrame:

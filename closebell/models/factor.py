@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.models import kernels
-from closebell.models.series import unit_series
+from closebell.models.series import calendar_of, unit_series
 from closebell.workspace import materialize, materialize_and_measure
 
 _DIRECTIONS_PER_PASS = 64
@@ -23,8 +23,7 @@ def factor_loadings(returns: DataFrame) -> DataFrame:
     those vectors travel, so neither a matrix of tickers nor one of dates by dates is ever held in one place.
     """
     series = materialize(unit_series(returns))
-    days = series.select(F.explode("days").alias("day")).distinct()
-    calendar = np.sort([row["day"] for row in days.collect()])
+    calendar = calendar_of(series)
     if not len(calendar):
         return returns.sparkSession.createDataFrame([], "ticker string, loading double, explained_share double")
 

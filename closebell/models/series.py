@@ -1,8 +1,10 @@
 """Each ticker's returns gathered into one row, whose length the calendar bounds."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebell.functions.numbers import annualised
 from closebell.functions.reuse import let
 
 MIN_RETURNS = 60
@@ -15,18 +17,35 @@ def clipped_return() -> Column:
     return F.greatest(F.least("daily_return", F.lit(_LARGEST_MOVE)), F.lit(-_LARGEST_MOVE))
 
 
+def gather_series(rows: DataFrame, value: Column) -> DataFrame:
+    """Each ticker's ``days`` since 1970 in order, and their ``values``, from rows unique per ticker and date."""
+    points = F.collect_list(F.struct(F.unix_date("date").alias("day"), value.alias("value")))
+    series = rows.groupBy("ticker").agg(F.sort_array(points).alias("points"))
+    return series.select("ticker", F.col("points.day").alias("days"), F.col("points.value").alias("values"))
+
+
+def calendar_of(series: DataFrame) -> np.ndarray:
+    """The sorted days that occur in any of the series."""
+    return np.sort([day for (day,) in series.select(F.explode("days")).distinct().collect()])
+
+
 def return_series(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """``days`` since 1970 and their ``values`` per ticker with enough returns that are not all equal."""
-    points = F.collect_list(F.struct(F.unix_date("date").alias("day"), F.col("daily_return").alias("value")))
-    series = returns.groupBy("ticker").agg(F.sort_array(points).alias("points"))
-    series = series.select("ticker", F.col("points.day").alias("days"), F.col("points.value").alias("values"))
+    """The series of each ticker with enough returns that are not all equal."""
+    series = gather_series(returns, F.col("daily_return"))
     return series.where((F.size("days") >= min_returns) & (F.array_min("values") < F.array_max("values")))
 
 
 def unit_series(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """`return_series` of clipped returns, centred and scaled to length 1. A day without a return counts as 0."""
+    return unit_series_with_volatility(returns, min_returns).drop("volatility")
+
+
+def unit_series_with_volatility(returns: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
+    """`unit_series` with the yearly ``volatility`` of the clipped returns, which the scaling takes out."""
     series = return_series(returns.withColumn("daily_return", clipped_return()), min_returns)
-    return series.withColumn("values", let(_centred(F.col("values")), _scaled_to_length_one))
+    centred = _centred(F.col("values"))
+    volatility = annualised(_length(centred) / F.sqrt(F.size("days") - 1))
+    return series.withColumn("volatility", volatility).withColumn("values", let(centred, _scaled_to_length_one))
 
 
 def _centred(values: Column) -> Column:
@@ -34,6 +53,9 @@ def _centred(values: Column) -> Column:
     return let(mean, lambda centre: F.transform(values, lambda value: value - centre))
 
 
+def _length(values: Column) -> Column:
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
+
+
 def _scaled_to_length_one(values: Column) -> Column:
-    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
-    return let(length, lambda divisor: F.transform(values, lambda value: value / divisor))
+    return let(_length(values), lambda divisor: F.transform(values, lambda value: value / divisor))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebell.analytics import income
+from closebell.analytics import events, income
 from closebell.market.view import Market
 from closebell.settings import BRAZIL, MarketSettings
 
@@ -54,3 +54,11 @@ def savings_plan(spark: SparkSession, source: str, settings: MarketSettings = BR
     """Compare saving the same amount every month in each asset with saving it at the benchmark rate."""
     market = Market(spark, source, settings)
     return income.savings_plan(market.closes(), market.payments(), market.splits(), market.daily_rates())
+
+
+def corporate_action_study(
+    spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, reach: int = 10
+) -> DataFrame:
+    """Show whether assets run ahead of the market or fall behind it in the days around their dividends and splits."""
+    market = Market(spark, source, settings)
+    return events.event_study(income.holding_steps(market.closes(), market.payments(), market.splits()), reach)
