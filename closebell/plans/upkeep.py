@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebell.market.listings import restrict_to_listed
 from closebell.market.prices import as_price_table
+from closebell.market.quotes import since
 from closebell.market.view import Market
-from closebell.merges import prices, quotes, registry
+from closebell.merges import prices, quotes, registry, versions
 from closebell.merges.deliveries import by_arrival
+from closebell.schemas import QUOTE_VERSIONS
 from closebell.settings import BRAZIL, MarketSettings
 from closebell.sources.files import write_triaged
+from closebell.sources.warehouse import Warehouse
 from closebell.workspace import materialize, output_folder
 
 
@@ -51,6 +55,27 @@ def price_restatements(spark: SparkSession, source: str, settings: MarketSetting
     return prices.preview_restatements(market.daily_quotes(), materialize(decisions))
 
 
+def point_in_time_quotes(
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    output: str | None = None,
+    database: str | None = None,
+    table: str = "quote_versions",
+) -> DataFrame:
+    """Publish every version of each quote with the time during which it was known, to reproduce past answers.
+
+    The table is replaced, not merged into. `closebell.merges.versions.quotes_known_at` reads any instant from it.
+    """
+    market = Market(spark, source, settings)
+    downloads = restrict_to_listed(since(market.feed("quotes_raw"), settings.start), market.listed())
+    screened = quotes.screen_revisions(market.feed("quote_revisions"), market.listed(), settings.start)
+    history = versions.quote_versions(downloads, screened.where(F.col("reason").isNull()))
+    warehouse = Warehouse(spark, f"{output_folder(spark, output)}/warehouse", database)
+    warehouse.replace(table, history, QUOTE_VERSIONS)
+    return warehouse.read(table, QUOTE_VERSIONS)
+
+
 def backfill_quotes(
     spark: SparkSession, source: str, settings: MarketSettings = BRAZIL, output: str | None = None
 ) -> DataFrame:

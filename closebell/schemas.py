@@ -139,3 +139,24 @@ DAILY_QUOTES = StructType(
         _described("volume", _LONG, "Number of shares traded."),
     ]
 )
+
+QUOTE_VERSIONS = StructType(
+    [
+        REGISTRY["ticker"],
+        DAILY_QUOTES["date"],
+        _described("version_no", _LONG, "Number of the version among those of its quote, from 1.", required=True),
+        DAILY_QUOTES["close"],
+        DAILY_QUOTES["volume"],
+        _described("known_from", _TIME, "First instant at which this version was the known one.", required=True),
+        _described("known_to", _TIME, "First instant at which it no longer was; absent while it stands."),
+    ]
+)
+
+ANSWERS = StructType(
+    [
+        _described("question", _TEXT, "What is asked, such as best_asset or sector_by_return.", required=True),
+        _described("subject", _TEXT, "The ticker or sector concerned; absent for the assets without a sector."),
+        _described("value", _DOUBLE, "A return in percent, a number of assets, or cash per share."),
+        _described("place", _LONG, "Rank among the question's rows, highest value first; absent without a value."),
+    ]
+)
