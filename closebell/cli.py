@@ -7,6 +7,7 @@ import argparse
 import dataclasses
 import importlib
 import inspect
+import json
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -74,5 +75,6 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: type, de
     if kind is bool:
         parser.add_argument(flag, action="store_true")
     else:
-        convert = date.fromisoformat if kind is date else kind
-        parser.add_argument(flag, type=convert, default=default, help="default: %(default)s")
+        convert = {date: date.fromisoformat, dict: json.loads}.get(kind, kind)
+        n_values = "+" if typing.get_origin(annotation) is tuple else None
+        parser.add_argument(flag, type=convert, nargs=n_values, default=default, help="default: %(default)s")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebell.market.prices import with_accumulated_factors
+from closebell.market.registry import with_company
 from closebell.operators.validation import RejectedRowsError, TableRules
 from closebell.schemas import MARKET_WIDE, PRICES, REGISTRY
 from closebell.sources.files import write_report
@@ -90,6 +91,14 @@ def load_wide_table(
     return warehouse.read(table, MARKET_WIDE)
 
 
+def named_prices(published: Published) -> DataFrame:
+    """Every published price with its returns, and the names and sector of its ticker if the registry has it."""
+    returns = "daily_variation", "month_accumulated_factor", "year_accumulated_factor"
+    company = "name", "full_name", "sector"
+    named = with_company(published.prices, published.registry, *company)
+    return named.select("date", "ticker", "close", "volume", *returns, *company)
+
+
 def summarize_load(published: Published) -> DataFrame:
     """One row per ticker of either published table, with how much of its history made it and where that ends."""
     kept = F.col("reason").isNull()

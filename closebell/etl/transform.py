@@ -6,11 +6,12 @@ from closebell.market.prices import as_price_table, repeated_prices, stack, tall
 from closebell.market.registry import build_registry
 from closebell.operators.duplicates import repeated_rows
 from closebell.sources.files import write_report
+from closebell.sources.foreign_csv import ForeignFiles
 from closebell.sources.staging import StagingArea
 from closebell.workspace import materialize_as_table, run_together
 
 
-def transform(staging: StagingArea, folder: str, benchmark: str) -> tuple[DataFrame, DataFrame]:
+def transform(staging: StagingArea | ForeignFiles, folder: str, benchmark: str) -> tuple[DataFrame, DataFrame]:
     """The registry and the prices."""
     registry, prices = run_together(
         staging.spark, lambda: transform_registry(staging, folder), lambda: transform_prices(staging, folder, benchmark)
@@ -18,14 +19,14 @@ def transform(staging: StagingArea, folder: str, benchmark: str) -> tuple[DataFr
     return registry, prices
 
 
-def transform_registry(staging: StagingArea, folder: str) -> DataFrame:
+def transform_registry(staging: StagingArea | ForeignFiles, folder: str) -> DataFrame:
     """The registry from staged listings and profiles, after reporting every row of a repeated listing."""
     listings = staging.read("listings")
     write_report(repeated_rows(listings, ["ticker"]), f"{folder}/reports/duplicate_listings")
     return build_registry(listings, staging.read("profiles"))
 
 
-def transform_prices(staging: StagingArea, folder: str, benchmark: str) -> DataFrame:
+def transform_prices(staging: StagingArea | ForeignFiles, folder: str, benchmark: str) -> DataFrame:
     """The prices from staged quotes and rates, after reporting every row of a repeated date and ticker.
 
     The files are parsed once. The result rests on a stored table of first rows, and no longer on them.

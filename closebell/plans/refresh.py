@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.etl.extract import account_for_rows, adopt_csv_files, extract, staging_area
-from closebell.etl.load import load, load_wide_table, price_rules, summarize_load
+from closebell.etl.extract import account_for_rows, extract, staging_area
+from closebell.etl.load import load, load_wide_table, named_prices, price_rules, summarize_load
+from closebell.etl.report import SECTOR_QUESTIONS, publish_answers
 from closebell.etl.transform import transform, transform_prices, transform_registry
 from closebell.functions.dates import day_label
 from closebell.market.prices import with_accumulated_factors, with_returns
@@ -16,9 +17,11 @@ from closebell.operators.ordering import in_ranges, with_position
 from closebell.operators.validation import TableRules
 from closebell.schemas import DAILY_QUOTES, REGISTRY, REPORTED_PRICES, STAGED
 from closebell.settings import BRAZIL, MarketSettings
+from closebell.sources.files import resolve
+from closebell.sources.foreign_csv import ForeignFiles
 from closebell.sources.staging import read_csv, write_csv
 from closebell.sources.warehouse import Warehouse
-from closebell.workspace import output_folder
+from closebell.workspace import materialize, output_folder
 
 
 def stage_rates(
@@ -129,6 +132,33 @@ def run_etl(
     return summarize_load(published)
 
 
+def answer_from_warehouse(
+    spark: SparkSession,
+    source: str,
+    settings: MarketSettings = BRAZIL,
+    output: str | None = None,
+    database: str | None = None,
+    year: int | None = None,
+    sector_measures: tuple[str, ...] = tuple(SECTOR_QUESTIONS),
+    report_table: str = "answers",
+) -> DataFrame:
+    """Publish one report on a year's best and worst assets, benchmark beaters and sectors, and the top dividend payer.
+
+    It is answered from the published tables and the dividends alone. The tables are first loaded by `run_etl`, unless
+    the settings name both a ``published_registry`` and ``published_prices``.
+    """
+    folder = output_folder(spark, output)
+    warehouse = Warehouse(spark, f"{folder}/warehouse", database)
+    tables = settings.published_registry, settings.published_prices
+    if not any(tables):
+        run_etl(spark, source, settings, folder, database=database)
+        tables = warehouse.qualified("registry"), warehouse.qualified("prices")
+    elif not all(tables):
+        raise ValueError("Name both published tables, or neither.")
+    payments, year = Market(spark, source, settings).payments(), year or settings.start.year
+    return publish_answers(warehouse, *tables, payments, year, settings.benchmark, sector_measures, report_table)
+
+
 def load_csv_files(
     spark: SparkSession,
     source: str,
@@ -139,14 +169,24 @@ def load_csv_files(
     listings: str = "listings.csv",
     profiles: str = "profiles.csv",
     quotes: str = "quotes.csv",
+    registry_table: str = "registry",
+    prices_table: str = "prices",
+    table_format: str = "parquet",
+    table_options: dict | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Transform and load four CSV files in ``source`` that another tool extracted, and summarise the result."""
+    """Transform and load four CSV files that another tool extracted, and return the published prices with their names.
+
+    A relative path lies in ``source``. Of repeated rows the one nearest the top of its file is kept. A wrong header or
+    a malformed record stops the run before either table is touched.
+    """
     folder = output_folder(spark, output)
-    names = {"rates": rates, "listings": listings, "profiles": profiles, "quotes": quotes}
-    staging = adopt_csv_files(spark, {dataset: f"{source}/{name}" for dataset, name in names.items()}, folder)
-    warehouse = Warehouse(spark, f"{folder}/warehouse", database)
-    registry, prices = transform(staging, folder, settings.benchmark)
-    return summarize_load(load(warehouse, registry, prices, folder, settings.benchmark, is_staged=True))
+    paths = {"rates": rates, "listings": listings, "profiles": profiles, "quotes": quotes}
+    files = ForeignFiles(spark, {dataset: resolve(spark, source, path) for dataset, path in paths.items()})
+    warehouse = Warehouse(spark, f"{folder}/warehouse", database, table_format, table_options)
+    registry, prices = transform(files, folder, settings.benchmark)
+    rows, tables = (materialize(registry), prices), (registry_table, prices_table)
+    return named_prices(load(warehouse, *rows, folder, settings.benchmark, *tables, strict=strict, is_staged=True))
 
 
 def market_wide_view(

@@ -27,6 +27,12 @@ def absolute(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def resolve(spark: SparkSession, folder: str, location: str) -> str:
+    """The location itself if it is absolute, and else that path inside the folder."""
+    _, path = locate(spark, location)
+    return location if path.isAbsolute() else f"{folder}/{location}"
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether an existing location is a folder and not a file."""
     file_system, path = locate(spark, location)

@@ -4,15 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from closebell.functions.text import token_to_null
 from closebell.operators.validation import conform
 from closebell.schemas import STAGED
-from closebell.sources.files import exists, with_arrival_order
+from closebell.sources.files import exists
 
 # Quotes are doubled as in RFC 4180, and outer spaces belong to the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Left unset, the parser would take the NUL character for an escape and drop it.
+READ_DIALECT = {**DIALECT, "charToEscapeQuoteEscaping": '"'}
 
 # A file whose values may span lines is read by one task, so none may grow large.
 _ROWS_PER_FILE = 4_000_000
@@ -20,39 +23,17 @@ _ROWS_PER_FILE = 4_000_000
 
 def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write a folder of CSV files with headers, by default in place of the last one. Nothing is shuffled."""
-    rows.write.mode(mode).options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
-
+    rows.write.mode(mode).options(**DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, line_end: str | None = "\n", multiline: bool = True
-) -> DataFrame:
-    """Read CSV with a declared schema. Null tokens become null; a wrong header or malformed line fails.
 
-    With ``line_end=None``, each file's own line ending is detected. Without ``multiline``, no value may hold a line
-    break, and in return many tasks can share a large file.
-    """
-    # Left unset, the parser would take the NUL character for an escape and drop it.
-    reader = spark.read.schema(schema).options(**_DIALECT, charToEscapeQuoteEscaping='"')
-    rows = reader.csv(path, multiLine=multiline, lineSep=line_end, enforceSchema=False, mode="FAILFAST")
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what `write_csv` wrote. Null tokens become null; a wrong header or malformed line fails."""
+    reader = spark.read.schema(schema).options(**READ_DIALECT)
+    rows = reader.csv(path, multiLine=True, lineSep="\n", enforceSchema=False, mode="FAILFAST")
     texts = [column.name for column in schema if isinstance(column.dataType, StringType)]
     return rows.withColumns({name: token_to_null(name) for name in texts})
 
 
-def read_unnumbered_csv(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """Read a dataset that another tool staged, in the shape that `StagingArea.read` gives.
-
-    Such files have no ``src_seq``, so rows are numbered in file order. They may write null tokens in any
-    column and whole numbers as ``1200.0``. Only listings and profiles have free text, which may span lines.
-    """
-    declared = [column for column in STAGED[dataset] if column.name != "src_seq"]
-    as_text = StructType([StructField(column.name, StringType()) for column in declared])
-    has_free_text = dataset in ("listings", "profiles")
-    rows = with_arrival_order(read_csv(spark, path, as_text, line_end=None, multiline=has_free_text))
-    if "volume" in rows.columns:
-        rows = rows.withColumn("volume", F.col("volume").cast("decimal(20,0)"))
-    return rows.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in declared})
-
-
 @dataclass(frozen=True)
 class StagingArea:
     """One CSV folder per dataset: ``rates``, ``listings``, ``profiles`` and ``quotes``."""

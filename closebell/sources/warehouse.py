@@ -9,6 +9,10 @@ from pyspark.sql.types import StructType
 
 from closebell.operators.validation import conform
 from closebell.sources.files import absolute
+from closebell.sources.staging import READ_DIALECT
+
+# What a format needs, beyond Spark's defaults, to give every text back as it was.
+_LOSSLESS_OPTIONS = {"csv": {**READ_DIALECT, "multiLine": True, "lineSep": "\n"}}
 
 
 class Warehouse:
@@ -28,7 +32,8 @@ class Warehouse:
     ):
         self.spark = spark
         self.table_format = table_format
-        self.options = {**(options or {}), "partitionOverwriteMode": "static"}
+        lossless = _LOSSLESS_OPTIONS.get(table_format.lower(), {})
+        self.options = {**lossless, **(options or {}), "partitionOverwriteMode": "static"}
         # The catalog would take a relative path to lie inside its own warehouse directory.
         self.folder = absolute(spark, folder)
         self.database = database or f"closebell_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"

@@ -108,20 +108,6 @@ def test_another_market(spark, tmp_path):
     assert rows_of(spark.table("mexico.closes"), "ticker", "date") == expected
 
 
-def test_files_extracted_by_another_tool_are_published(spark, tmp_path):
-    files = {
-        "rates": "date,ticker,daily_variation\n2022-01-03,CDI,0.5\n",
-        "listings": "country,name,full_name,isin,currency,ticker\nbrazil,First,,,BRL,A.SA\nbrazil,Second,,,BRL,A.SA\n",
-        "profiles": "city,state,country,industry,sector,ticker\nPorto,NA,Brazil,Ships,Ports,A.SA\n",
-        "quotes": "date,ticker,close,volume\n2022-01-03,A.SA,1.0,5\n2022-01-04,A.SA,2.0,5\n2022-01-04,A.SA,9.0,5\n",
-    }
-    for name, text in files.items():
-        (tmp_path / f"{name}.csv").write_text(text)
-    summary = refresh.load_csv_files(spark, str(tmp_path))
-    found = rows_of(summary, "ticker", "name", "sector", "year_accumulated_variation")
-    assert found == [("A.SA", "First", "Ports", 100.0), ("CDI", None, None, 50.0)]
-
-
 def test_the_documented_table_is_created_only_once(spark, tmp_path, flawed_source):
     dictionary = storage.create_documented_table(spark, flawed_source, output=str(tmp_path / "run"))
     wide = stated(flawed_source, "market_wide_view")
