@@ -91,11 +91,10 @@ def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _splits(lines: DataFrame) -> DataFrame:
     """One row per split: its number, how many lines with odd quotes it and those before it have, and any header."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.min("line").alias("first_line"),
-        F.sum("odd").alias("n_odd"),
-        F.min_by("text", F.when(F.col("offset") == 0, F.col("line"))).alias("header"),
-    )
+    # Apart from the headers, so that counting all lines needs no sort.
+    counts = lines.groupBy(*_SPLIT).agg(F.min("line").alias("first_line"), F.sum("odd").alias("n_odd"))
+    headers = lines.where(F.col("offset") == 0).groupBy(*_SPLIT).agg(F.min_by("text", "line").alias("header"))
+    splits = counts.join(headers, _SPLIT, "left")
     # These windows see only one row per split.
     in_file = Window.partitionBy("file")
     return splits.withColumns(

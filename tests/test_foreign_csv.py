@@ -10,9 +10,10 @@ import pytest
 from closebell.operators.validation import SchemaMismatchError
 from closebell.plans import refresh
 from closebell.sources.foreign_csv import read_unnumbered_csv
+from closebell.sources.staging import write_csv
 from tests.support import rows_of
 
-AWKWARD = '"\\,\n\r\0 #😀'
+AWKWARD = '"\\,\n\r\0 #\N{ZERO WIDTH NO-BREAK SPACE}\N{LINE SEPARATOR}😀'
 NAME = ' First, "quoted"\\\r\nand ação '
 FILES = {
     "rates": [("date", "ticker", "daily_variation"), ("2022-01-03", "CDI", 0.5)],
@@ -56,11 +57,21 @@ def test_rows_are_ordered_by_file_and_line(spread_out, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_file_may_be_split_inside_any_value(spread_out, tmp_path, line_end):
+def awkward_listings():
     texts = ["".join(text) for length in range(1, 4) for text in product(AWKWARD, repeat=length)]
     texts.insert(400, "longer than several splits\n" * 300)
-    records = [(text, "b", text, "d", "e", text) for text in texts]
+    return [(text, "b", text, "d", "e", text) for text in texts]
+
+
+def test_values_that_are_quoted_only_where_needed_come_back_unharmed(spark, tmp_path):
+    records = awkward_listings()
+    write_csv(spark.createDataFrame(records, list(FILES["listings"][0])), str(tmp_path))
+    assert in_order(read_unnumbered_csv(spark, str(tmp_path), "listings")) == records
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_file_may_be_split_inside_any_value(spread_out, tmp_path, line_end):
+    records = awkward_listings()
     path = write(tmp_path / "listings.csv", [FILES["listings"][0], *records], line_end)
     session = spread_out.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1999")
