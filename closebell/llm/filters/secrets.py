@@ -43,10 +43,18 @@ DICTIONARY = """
     update user usr util value with word write xxx your
     """.split()
 
+# A private key in PEM or PGP armour. Its line breaks may be escaped or lost, and its end may be cut off.
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info): [^\s\\]{1,80}+|(?:Version|Comment|Charset): [^\r\n\\]{0,200}+"
+_KEY_BLOCK = (
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:\s|\\[nr])++(?:{_KEY_HEADER})){{0,8}}+"
+    rf"(?:\s*+[A-Za-z0-9+/=\\]{{16,}}+)++(?:[A-Za-z0-9+/=\\\s]*+-----END {_KEY_LABEL})?"
+)
+
 _TOKEN = r"[A-Za-z0-9+/_-]"
 _CANDIDATE = r"(?<![A-Za-z0-9])(?=\S{6})(?:%s)" % "|".join(
     [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\\\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        _KEY_BLOCK,
         r"(?<=:)(?<=://[^\s:@/]{1,64}:)[^\s:@/]{4,}+(?=@)",
         r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[^\s"'`,;:=&<>()\[\]{}]{6,}+={0,2}""",
         rf"(?<!{_TOKEN})(?![A-Z]?[a-z]++(?!{_TOKEN})){_TOKEN}{{16,}}+(?:\.{_TOKEN}{{16,}}+){{0,2}}={{0,2}}",
