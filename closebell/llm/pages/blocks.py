@@ -24,9 +24,10 @@ BLOCK_TAGS = """
     summary table tbody td tfoot th thead tr ul
     """.split()
 
-# Elements without content, and those whose content is never shown as text.
+# Elements without content, and those whose content is never shown as text: raw text, or markup that may nest.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSHOWN_TAGS = "script style title textarea noscript template svg iframe object canvas audio video".split()
+RAW_TEXT_TAGS = "script style title textarea noscript iframe".split()
+EMBEDDING_TAGS = "template svg object canvas audio video".split()
 
 # Elements that end when the next of these starts, without an end tag.
 _ENDED_BY = {
@@ -57,7 +58,15 @@ ROLE_WORDS = {
 BITS = {name: 1 << place for place, name in enumerate([*BLOCK_TAGS, *(f".{role}" for role in ROLE_WORDS)])}
 
 _ROLE_BITS = {word: BITS[f".{role}"] for role, words in ROLE_WORDS.items() for word in words.split()}
+_ANY_ROLE = sum(set(_ROLE_BITS.values()))
+_HIDDEN = BITS[".hidden"]
+_MUTING = _HIDDEN | BITS[".advert"]
+
+# What encloses a main element is only a wrapper, whatever it is called.
+_WRAPPING = _ANY_ROLE - _HIDDEN - BITS[".content"] + BITS["form"]
+
 _PATH_BYTES = 9
+_N_HASHED_BITS = 8 * _PATH_BYTES - len(BITS)
 _WORD_BUCKETS = 32
 N_FEATURES = 8 * _PATH_BYTES + _WORD_BUCKETS + 4
 
@@ -69,11 +78,15 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.VERBOSE,
 )
-_UNSHOWN_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in UNSHOWN_TAGS}
-_NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDING_ATTRIBUTE = re.compile(r"""\shidden(?=\s|=|$)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+_UNSHOWN_BOUNDS = {
+    tag: re.compile(rf"<({slash}){tag}(?![\w-])[^>]*>?", re.IGNORECASE)
+    for slash, tags in (("/", RAW_TEXT_TAGS), ("/?", EMBEDDING_TAGS))
+    for tag in tags
+}
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_][\w-]+")
+_STATE_NAME = re.compile(r"^(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|enabled|disabled)$")
 _SPACES = re.compile(r"[\x20\x09-\x0D]+")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -87,57 +100,28 @@ class Block(NamedTuple):
 
 
 def parse_blocks(page: str) -> list[Block]:
-    """The page's blocks in order, with character references decoded and ASCII white space collapsed and trimmed."""
-    blocks, leaves = [], []
-    stack, n_open = [("", 0)], Counter()
-    position, in_link, link_chars = 0, False, 0
-
-    def end_block() -> None:
-        nonlocal link_chars
-        raw = "".join(leaves)
-        text = (_SPACES.sub(" ", raw) if "  " in raw or not raw.isprintable() else raw).strip(" ")
-        if text.strip():
-            blocks.append(Block(text, stack[-1][1], link_chars / len(raw)))
-        leaves.clear()
-        link_chars = 0
+    """The page's blocks in order, with character references decoded and ASCII white space collapsed and trimmed.
 
-    def close() -> str:
-        tag, _ = stack.pop()
-        n_open[tag] -= 1
-        return tag
-
-    while position < len(page):
-        markup = _MARKUP.search(page, position)
-        if leaf := page[position : markup.start() if markup else None]:
-            leaves.append(html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", leaf)) if "&" in leaf else leaf)
-            link_chars += in_link * len(leaves[-1])
-        if not markup:
-            break
+    An inline element that is hidden or is an advert is left out of its block.
+    """
+    reader, position = _BlockReader(), 0
+    while markup := _MARKUP.search(page, position):
+        reader.add_text(page[position : markup.start()])
         position = markup.end()
         is_end, tag, attributes = markup.groups("")
         tag = tag.lower()
-        if tag in BITS:
-            if leaves:
-                end_block()
-            if is_end:
-                in_link = in_link and tag.startswith("h")
-                while n_open[tag] and close() != tag:
-                    pass
-                continue
-            while tag in _ENDED_BY.get(stack[-1][0], ()):
-                close()
-            if tag not in VOID_TAGS:
-                named = _attribute_bits(attributes) if attributes and tag not in ("html", "body") else 0
-                stack.append((tag, stack[-1][1] | BITS[tag] | named))
-                n_open[tag] += 1
-        elif tag == "a":
-            in_link = not is_end and "href" in attributes.lower()
-        elif tag == "br":
-            leaves.append(" ")
-        elif tag in _UNSHOWN_ENDS and not is_end and not attributes.endswith("/"):
-            position = _UNSHOWN_ENDS[tag].search(page, position).end()
-    end_block()
-    return blocks
+        if tag in _UNSHOWN_BOUNDS:
+            if not is_end and not attributes.endswith("/"):
+                position = _end_of_unshown(page, tag, position)
+        elif not (bits := _tag_bits(tag)):
+            reader.pass_inline(tag, attributes, bool(is_end))
+        elif is_end:
+            reader.leave(tag)
+        else:
+            reader.enter(tag, bits if tag in ("html", "body") else bits | _attribute_bits(attributes))
+    reader.add_text(page[position:])
+    reader.end_block()
+    return reader.blocks
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
@@ -156,10 +140,98 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     return np.column_stack([np.asarray(column, np.float32) for column in columns])
 
 
+class _BlockReader:
+    """Gathers a page's text into blocks, and follows which block elements are open, closed or not."""
+
+    def __init__(self):
+        self.blocks, self.leaves = [], []
+        self.stack, self.n_open = [("", 0)], Counter()
+        self.in_link, self.link_chars = False, 0
+        self.muting_tag, self.muting_depth = "", 0
+
+    def add_text(self, leaf: str) -> None:
+        if leaf and not self.muting_depth:
+            self.leaves.append(html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", leaf)) if "&" in leaf else leaf)
+            self.link_chars += self.in_link * len(self.leaves[-1])
+
+    def pass_inline(self, tag: str, attributes: str, is_end: bool) -> None:
+        if tag == "br":
+            self.add_text(" ")
+        elif tag == "a":
+            self.in_link = not is_end and "href" in attributes.lower()
+        if tag in VOID_TAGS or attributes.endswith("/"):
+            return
+        if self.muting_depth:
+            self.muting_depth += (tag == self.muting_tag) * (-1 if is_end else 1)
+        elif not is_end and _attribute_bits(attributes) & _MUTING:
+            self.muting_tag, self.muting_depth = tag, 1
+
+    def enter(self, tag: str, bits: int) -> None:
+        self.end_block()
+        while tag in _ENDED_BY.get(self.stack[-1][0], ()):
+            self._close()
+        if tag not in VOID_TAGS:
+            around = self.stack[-1][1]
+            self.stack.append((tag, (around & ~_WRAPPING if tag == "main" else around) | bits))
+            self.n_open[tag] += 1
+
+    def leave(self, tag: str) -> None:
+        self.end_block()
+        self.in_link = self.in_link and tag.startswith("h")
+        while self.n_open[tag] and self._close() != tag:
+            pass
+
+    def end_block(self) -> None:
+        raw = "".join(self.leaves)
+        text = (_SPACES.sub(" ", raw) if "  " in raw or not raw.isprintable() else raw).strip(" ")
+        if text.strip():
+            self.blocks.append(Block(text, self.stack[-1][1], self.link_chars / len(raw)))
+        self.leaves.clear()
+        self.link_chars = self.muting_depth = 0
+
+    def _close(self) -> str:
+        tag, _ = self.stack.pop()
+        self.n_open[tag] -= 1
+        return tag
+
+
+def _end_of_unshown(page: str, tag: str, position: int) -> int:
+    """Where the element ends that has begun just before ``position``."""
+    depth = 1
+    for bound in _UNSHOWN_BOUNDS[tag].finditer(page, position):
+        depth += -1 if bound[1] else not bound[0].endswith("/>")
+        if not depth:
+            return bound.end()
+    return len(page)
+
+
+def _tag_bits(tag: str) -> int:
+    """0 for an inline element. A custom one whose name tells a role, such as ``cookie-banner``, is such a ``div``."""
+    if "-" in tag and (named := _name_bits([tag])) & _ANY_ROLE:
+        return BITS["div"] | named
+    return BITS.get(tag, 0)
+
+
 def _attribute_bits(attributes: str) -> int:
-    """What an element is called. A name such as ``has-sidebar`` tells a state and not a role, and is passed over."""
-    bits = BITS[".hidden"] if _HIDING_ATTRIBUTE.search(attributes) else 0
-    names = _STATE_NAME.sub("", " ".join(_NAMING_ATTRIBUTE.findall(attributes)))
-    for word in map(str.lower, _NAME_WORD.findall(names)):
-        bits |= _ROLE_BITS.get(word) or 1 << len(BITS) + zlib.crc32(word.encode()) % (8 * _PATH_BYTES - len(BITS))
+    """What an element is called, and whether it is hidden. Only a whole class hides it, unlike ``overflow-hidden``."""
+    if not attributes:
+        return 0
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    classes = values.get("class", "").split()
+    is_hidden = (
+        "hidden" in values
+        or "hidden" in classes
+        or values.get("aria-hidden") == "true"
+        or _HIDING_STYLE.search(values.get("style", "")) is not None
+    )
+    return _name_bits([*classes, values.get("id"), values.get("role")]) & ~_HIDDEN | _HIDDEN * is_hidden
+
+
+def _name_bits(names: list[str | None]) -> int:
+    """A name such as ``has-sidebar`` or ``comments-open`` tells a state and not a role, and is passed over."""
+    bits = 0
+    for name in names:
+        if name and not _STATE_NAME.search(name):
+            for word in map(str.lower, _NAME_WORD.findall(name)):
+                bits |= _ROLE_BITS.get(word) or 1 << len(BITS) + zlib.crc32(word.encode()) % _N_HASHED_BITS
     return bits

@@ -1,7 +1,7 @@
 """Practice pages whose main text is known by construction.
 
 A crawl's own markup labels only the pages that name their parts. These add the layouts that it may lack: parts named by
-classes alone, parts not named at all, and adverts, forms and comments inside the article.
+classes alone, parts not named at all, adverts, forms and comments inside the article, and one form around everything.
 """
 
 import random
@@ -60,10 +60,11 @@ class _PageWriter(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
         self.words = ["".join(self.choices(string.ascii_lowercase, k=self.randint(4, 9))) for _ in range(2000)]
-        self.naming = "tags"
+        self.naming, self.is_one_form = "tags", False
 
     def page(self) -> str:
         self.naming = self.choices(("tags", "classes", "none"), (5, 4, 1))[0]
+        self.is_one_form = self.random() < 0.12
         before = self._some(header=0.6, notice=0.3, menu=0.8, form=0.2, advert=0.4, sidebar=0.2, hidden=0.1)
         after = self._some(advert=0.2, comments=0.4, form=0.2, sidebar=0.5, menu=0.2, footer=0.8, notice=0.2)
         if self.random() < 0.12:
@@ -72,6 +73,8 @@ class _PageWriter(random.Random):
         middle = "".join([*before[inner[0] :], self._article(), *after[: inner[1]]])
         middle = self._part("content", middle) if self.random() < 0.25 and inner[0] else self._wrapped(middle)
         page = self._wrapped("".join([*before[: inner[0]], middle, *after[inner[1] :]]))
+        if self.is_one_form:
+            page = f'<form id="{self.choice(("form1", "pageForm", "mainForm", ""))}">{page}</form>'
         return f"<html><body>{page}</body></html>" if self.random() < 0.85 else page
 
     def _some(self, **chances: float) -> list[str]:
@@ -89,6 +92,9 @@ class _PageWriter(random.Random):
             pieces.append(self._nest(self.choice(_TEXT_NESTS), _MARK + text))
             if is_named and self.random() < 0.12:
                 pieces.append(self._furniture(self.choice(sorted(_STOCK_PHRASES.keys() - {"header"}))))
+        if not self.is_one_form and self.random() < 0.25:
+            offer = self._nest(self.choice(("form", "form p", "form p", "form div", "form h3")), self._prose(3, 40))
+            pieces.insert(self.randint(0, len(pieces)), offer)
         body = "".join(pieces)
         return self._wrapped(body) if self.naming == "classes" and self.random() < 0.3 else self._part("content", body)
 
@@ -96,6 +102,8 @@ class _PageWriter(random.Random):
         def phrase() -> str:
             return self.choice(_STOCK_PHRASES[role])
 
+        if role == "form" and self.is_one_form:
+            return self._nest(self.choice(("button", "label", "select")), phrase())
         if role == "menu" or self.random() < (0.8 if self.naming == "none" else 0.2):
             links = [self._link(phrase() if self.random() < 0.4 else "") for _ in range(self.randint(1, 7))]
             listed = self._nest("ul", "".join(f"<li>{link}" for link in links))
@@ -113,7 +121,7 @@ class _PageWriter(random.Random):
             tag = self.choice(_ROLE_TAGS[role])
             return f"<{tag}{self._any_name()}>{inside}</{tag}>"
         name = self.choice(ROLE_WORDS[role].split())
-        if self.random() < 0.4:
+        if role != "hidden" and self.random() < 0.4:
             name += "-" + self.choice((self.choice(self.words), self.choice(ROLE_WORDS["content"].split())))
         tag = self.choice(("div", "div", "div", "section"))
         return f'<{tag} class="{name}">{inside}</{tag}>'

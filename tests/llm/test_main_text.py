@@ -20,6 +20,8 @@ SECOND = "Nobody could remember a wetter spring, although the miller said that h
 ARTICLE = f"<h1>High water</h1><p>{FIRST}</p>{{}}<p>{SECOND}</p>"
 LINKS = '<ul><li><a href="/">Start</a><li><a href="/a">Weather</a><li><a href="/b">Sport</a></ul>'
 COMMENT = "<p>I was there that day and it was much worse than this report makes it sound, believe me.</p>"
+ADVERT = "Half-price boots for everyone who orders before the end of the week."
+SITE = f"<header><h1>Valley Post</h1><nav>{LINKS}</nav></header>{{}}<footer>Since 1900</footer>"
 
 LAYOUTS = [
     f"<header><h1>Valley Post</h1>{LINKS}</header><main><article>{ARTICLE.format('')}</article>"
@@ -30,6 +32,13 @@ LAYOUTS = [
     "<form><label>Your name</label><input><button>Send</button></form>",
     f"<div>{LINKS}</div><div>{ARTICLE.format('')}</div><div>{LINKS}</div>",
     ARTICLE.format(""),
+    SITE.format(f'<article class="post comments-open" title="The hidden cost">{ARTICLE.format("")}</article>'),
+    SITE.format(f'<div class="overflow-hidden hidden-xs"><article>{ARTICLE.format("")}</article></div>'),
+    SITE.format(f'<div class="content-sidebar-wrap"><main>{ARTICLE.format("")}</main><aside>{COMMENT}</aside></div>'),
+    SITE.format("<article>" + ARTICLE.format(f"<amp-ad>{ADVERT}</amp-ad><ins class=ad>{ADVERT}</ins>") + "</article>"),
+    '<form id="aspnetForm">' + SITE.format(f"<article>{ARTICLE.format('')}</article><label>Name</label>") + "</form>",
+    "<form>" + SITE.format(f'<div id="content">{ARTICLE.format("")}</div>') + "</form>",
+    SITE.format("<article>" + ARTICLE.format(f"<form><p>{ADVERT}</p><input></form>") + "</article>"),
 ]
 
 
@@ -46,8 +55,11 @@ def labeller(spark):
         ("<p>&lt;b&gt; &amp;amp; &#x1F600;&#10;&copy 1 < 2</p><p>&nbsp;</p>", ["<b> &amp; 😀 © 1 < 2"]),
         ("<p>&#" + "9" * 5000 + ";<!-- never closed <p>", ["\ufffd"]),
         ("<div>" * 20_000 + "deep" + "<a " * 20_000, ["deep"]),
+        ("<p>a<svg><svg/><svg></svg><text>icon</text></svg>b<script>'<script'</script>c", ["abc"]),
+        ('<p>a<span style="display: none">x<span>y</span>z</span>b<i hidden>never closed<p>c', ["ab", "c"]),
+        ('<p>a <span title="a hidden ad" class=comment>b</span> <local-time>c</local-time><img hidden>d', ["a b cd"]),
     ],
-    ids=["inline", "unshown", "references", "broken", "deep"],
+    ids=["inline", "unshown", "references", "broken", "deep", "nested", "hidden", "shown"],
 )
 def test_blocks(page, texts):
     assert [block.text for block in parse_blocks(page)] == texts
