@@ -31,7 +31,8 @@ _ISSUER_PREFIXES = ("ghp_", "github_pat_", "glpat-", "xoxb-", "sk_live_", "sk-",
 _PLACEHOLDERS = (
     "changeme", "password", "your_api_key_here", "YOUR_TOKEN_HERE", "xxxxxxxxxxxxxxxx", "********", "$DB_PASSWORD",
     "os.environ", "process.env.TOKEN", "REDACTED", "example-secret", "undefined", "required", "0000000000000000",
-    "ghp_xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx", "sk-your-key-goes-here",
+    "ghp_xxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxxx", "sk-your-key-goes-here", "${SERVICE_SECRET}", "<enter-password>",
+    "{{admin_password}}", "%(password)s",
 )
 
 

@@ -51,10 +51,15 @@ _KEY_BLOCK = (
     rf"(?:\s*+[A-Za-z0-9+/=\\]{{16,}}+)++(?:[A-Za-z0-9+/=\\\s]*+-----END {_KEY_LABEL})?"
 )
 
+# Between quotes, a password may hold the punctuation that ends other values.
+_PASSWORD_NAME = r"(?i:password|passwd|passphrase|pwd|secret)"
+_QUOTED_PASSWORD = rf"""(?<=["'])(?<={_PASSWORD_NAME}["']? ?[=:]>? ?["'])[^\s"']{{6,}}+(?=["'])"""
+
 _TOKEN = r"[A-Za-z0-9+/_-]"
 _CANDIDATE = r"(?<![A-Za-z0-9])(?=\S{6})(?:%s)" % "|".join(
     [
         _KEY_BLOCK,
+        _QUOTED_PASSWORD,
         r"(?<=:)(?<=://[^\s:@/]{1,64}:)[^\s:@/]{4,}+(?=@)",
         r"""(?<=[=:][ \t]{0,2}["']?)(?!//)[^\s"'`,;:=&<>()\[\]{}]{6,}+={0,2}""",
         rf"(?<!{_TOKEN})(?![A-Z]?[a-z]++(?!{_TOKEN})){_TOKEN}{{16,}}+(?:\.{_TOKEN}{{16,}}+){{0,2}}={{0,2}}",
