@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from closebell.llm import ragged
 from closebell.llm.columns import packed, text_of, unpacked, with_computed
 from closebell.llm.words import Lines, Words, hash_spans
-from closebell.operators.joins import join_back, salts_in_use, skew_join
+from closebell.operators.joins import join_back, salts_in_use
 from closebell.workspace import materialize_as_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -32,15 +32,14 @@ class Limits:
     """When a line is boilerplate, and when a document is rejected.
 
     Attributes:
-        max_documents, max_host_share: A line goes if it stands in more than so many documents of its host, and also
-            in more than this share of them. Copies of one text count as one document.
+        max_documents: A line goes if it stands in more than so many documents of its host, however many others the
+            host has. Copies of one text count as one document.
         min_words: A document needs so many words, both before and after its boilerplate goes.
         max_repeat_percent: At most so many of its words may stand in five-word runs that it repeats.
         max_removed_percent: At most so many of its words may be boilerplate.
     """
 
     max_documents: int = 5
-    max_host_share: float = 0.001
     min_words: int = 10
     max_repeat_percent: int = 20
     max_removed_percent: int = 50
@@ -85,15 +84,10 @@ def _judge(docs: DataFrame, limits: Limits, key: str, host: str, text: str) -> D
     measured = materialize_as_table(with_computed(keyed, _measure, schema, F.col("text")).drop("text"))
     lines = measured.select("row_key", "host", "text_key", F.inline("lines"))
 
-    hosts = materialize_as_table(measured.groupBy("host").agg(F.count_distinct("text_key").alias("n_on_host")))
-    frequent = materialize_as_table(
+    boilerplate = materialize_as_table(
         lines.groupBy("host", "line")
         .agg(F.count_distinct("text_key").alias("n_documents"), salts_in_use("row_key"))
         .where(F.col("n_documents") > limits.max_documents)
-    )
-    boilerplate = materialize_as_table(
-        skew_join(frequent, hosts, "host", spread_by="line")
-        .where(F.col("n_documents") > limits.max_host_share * F.col("n_on_host"))
         .select("host", "line", "salts")
     )
     removed = (

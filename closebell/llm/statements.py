@@ -23,15 +23,13 @@ WITH texts AS (
     SELECT *, regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS normalised
     FROM (SELECT doc_id, source, md5(body) AS content, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE len(normalised) > 0
-), hosts AS (
-    SELECT source, count(DISTINCT body) AS n_on_host FROM texts GROUP BY source
 ), counted AS (
-    SELECT lines.*, count(DISTINCT content) OVER (PARTITION BY lines.source, normalised) AS n_documents, n_on_host
-    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+    SELECT lines.*, count(DISTINCT content) OVER (PARTITION BY lines.source, normalised) AS n_documents
+    FROM lines
 ), by_lines AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
-        count(*) FILTER (n_documents > greatest(5, 0.001 * n_on_host)) AS n_removed_lines,
-        sum(len(normalised)) FILTER (n_documents > greatest(5, 0.001 * n_on_host)) AS n_removed
+        count(*) FILTER (n_documents > 5) AS n_removed_lines,
+        sum(len(normalised)) FILTER (n_documents > 5) AS n_removed
     FROM counted
     GROUP BY doc_id
 ), placed AS (

@@ -56,8 +56,22 @@ def test_lines_go_by_their_own_hosts_count_of_distinct_texts(spread_out):
     assert cleaned[0].lines == "mine"
 
 
-def test_a_line_that_is_rare_on_a_large_host_stays(spark):
+def test_a_rare_line_stays_up_to_the_limit_and_goes_beyond_it(spark):
     dice = random.Random(2)
     texts = [f"{prose(dice, 20)}\n{'rare' if number < 4 else 'common'} line" for number in range(40)]
-    judged = by_id(judge_documents(documents(spark, texts), Limits(max_documents=2, max_host_share=0.1)))
+    judged = by_id(judge_documents(documents(spark, texts), Limits(max_documents=2)))
+    assert [row.removed_lines for row in judged] == [[1]] * 40
+    judged = by_id(judge_documents(documents(spark, texts), Limits(max_documents=4)))
     assert [row.removed_lines for row in judged] == [[]] * 4 + [[1]] * 36
+
+
+def test_unrelated_documents_of_a_host_change_no_verdict(spark):
+    dice = random.Random(3)
+    notice, menu = prose(dice, 60), "\n".join(prose(dice, 2) for _ in range(30))
+    sharing = documents(spark, [f"{prose(dice, 15)}\n{shared}" for shared in (notice, menu) for _ in range(50)])
+    own_word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    unrelated = spark.range(100, 100_100).select("id", F.lit("web"), own_word).toDF("doc_id", "source", "text")
+    expected = [(False, 15, [1])] * 50 + [(False, 15, list(range(1, 31)))] * 50
+    for docs in (sharing, sharing.unionByName(unrelated, allowMissingColumns=True)):
+        judged = by_id(judge_documents(docs).where("doc_id < 100 OR size(removed_lines) > 0"))
+        assert [(row.kept, row.n_words_left, row.removed_lines) for row in judged] == expected
