@@ -31,17 +31,15 @@ def draw(*identity: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*identity), 64 - DRAW_BITS)
 
 
-def bounded_sample(rows: DataFrame, limit: int, n_rows: int | None = None) -> DataFrame:
-    """At most ``limit`` distinct rows, drawn evenly by their content, in one partition and a fixed order.
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """``limit`` distinct rows, or all if there are fewer, drawn evenly by content, in one partition and a fixed order.
 
     Copies of a row stand or fall together and count once, so that no crowd of them can take over a training set.
-
-    Args:
-        n_rows: The number of rows, if it is already known.
+    A first pass finds the smallest draws, so of the other rows only a hash is shuffled.
     """
-    share = min(1.0, limit / max(rows.count() if n_rows is None else n_rows, 1))
     lot = draw(*rows.columns)
-    return rows.where(lot < int(share * 2**DRAW_BITS)).distinct().orderBy(lot).limit(limit)
+    last_lot = rows.select(lot.alias("lot")).distinct().orderBy("lot").limit(limit).agg(F.max("lot"))
+    return rows.where(lot <= last_lot.scalar()).distinct().orderBy(lot).limit(limit)
 
 
 def blocks(batch: pa.RecordBatch, block_size: int = _BLOCK_SIZE) -> Iterator[pa.RecordBatch]:

@@ -144,12 +144,10 @@ def _pseudo_labels(
     offered = materialize_as_table(
         scored.select(F.inline(F.array(lesson(*_VIEWS), lesson(*reversed(_VIEWS))))).where(F.isnotnull("is_good"))
     )
-    counts = {row[:2]: row["count"] for row in offered.groupBy("pupil", "is_good").count().collect()}
     samples = (
         bounded_sample(
             offered.where((F.col("pupil") == pupil) & (F.col("is_good") == is_good)),
             round(quota * (good_share if is_good else 1 - good_share)),
-            counts.get((pupil, is_good), 0),
         )
         for pupil, is_good in product(_VIEWS, (True, False))
     )

@@ -1,5 +1,6 @@
 """Tree ensembles that are fitted with MLlib and then applied as plain SQL, also to the elements of an array."""
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,11 +10,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.llm.columns import bounded_sample
+from closebell.llm.columns import bounded_sample, draw
 from closebell.workspace import materialize_as_table
 
 _NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<value>\S+)")
 
+# A label gets at least this share of the sample, as far as its distinct examples go.
+_MIN_LABEL_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class TreeModel:
@@ -43,13 +47,13 @@ def fit_boosted(examples: DataFrame, max_examples: int, n_trees: int, depth: int
 
 
 def _fit(examples: DataFrame, max_examples: int, learner: RandomForestClassifier | GBTClassifier) -> TreeModel:
-    """Fit on a `bounded_sample` of rows with a boolean ``label`` and a struct of numbers, ``features``.
+    """Fit on a `_sample_by_label` of rows with a boolean ``label`` and a struct of numbers, ``features``.
 
     If all have the same label, the model always gives that. Without examples it always gives 0.
     """
     names = examples.schema["features"].dataType.names
     labelled = examples.where(F.isnotnull("label")).select(F.col("label").cast("double"), "features")
-    sample = materialize_as_table(bounded_sample(labelled, max_examples))
+    sample = materialize_as_table(_sample_by_label(labelled, max_examples))
     lowest, highest = sample.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return TreeModel(f"{highest or 0.0}D")
@@ -63,6 +67,18 @@ def _fit(examples: DataFrame, max_examples: int, learner: RandomForestClassifier
     return TreeModel(f"({total}) / {sum(model.treeWeights)}D")
 
 
+def _sample_by_label(labelled: DataFrame, limit: int) -> DataFrame:
+    """A `bounded_sample` in which each label is drawn apart: in proportion, but so that a rare one is never missed."""
+    distinct = materialize_as_table(labelled.distinct())
+    counts = {0.0: 0, 1.0: 0} | dict(distinct.groupBy("label").count().collect())
+    rare, common = sorted(counts, key=counts.get)
+    share = max(_MIN_LABEL_SHARE, counts[rare] / max(sum(counts.values()), 1))
+    n_rare = min(counts[rare], math.ceil(share * limit))
+    of_rare = bounded_sample(distinct.where(F.col("label") == rare), n_rare)
+    of_common = bounded_sample(distinct.where(F.col("label") == common), limit - n_rare)
+    return of_rare.union(of_common).orderBy(draw(*labelled.columns)).limit(limit)
+
+
 def _tree_sql(nodes: Iterator[re.Match], names: list[str]) -> str:
     """The next tree of a model's description, which lists each node before its two branches."""
     node = next(nodes)

@@ -82,3 +82,21 @@ def test_trees_as_sql_give_the_probabilities_of_the_fitted_model(spark):
     assembled = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(flat)
     theirs = GBTClassifier(maxIter=3, maxDepth=3, stepSize=0.3, seed=1).fit(assembled).transform(assembled).collect()
     assert [row.ours for row in theirs] == pytest.approx([row.probability[1] for row in theirs])
+
+
+def test_a_sample_fills_its_bound_however_often_rows_repeat(spark):
+    once = spark.range(500)
+    repeated = spark.range(200_000).select((F.col("id") % 500).alias("id"))
+    sample = bounded_sample(repeated, 100).collect()
+    assert len(set(sample)) == 100
+    assert sample == bounded_sample(once, 100).collect()
+    assert [bounded_sample(repeated, limit).count() for limit in (0, 1000)] == [0, 500]
+
+
+@pytest.mark.parametrize("rare", [True, False])
+def test_trees_learn_a_label_that_an_even_draw_would_miss(spark, rare):
+    is_rare = F.col("id") < 3
+    features = trees.as_features({"telling": is_rare, "noise": F.hash("id")})
+    examples = spark.range(100_000).select((is_rare == rare).alias("label"), features.alias("features"))
+    model = trees.fit_boosted(examples, 100, n_trees=2, depth=2)
+    assert examples.where((F.expr(model.probability_sql("features")) > 0.5) != F.col("label")).count() == 0
