@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.workspace import broadcast_limit, estimated_bytes
+from closebell.workspace import broadcast_limit, estimated_bytes, total_bytes
 
 _HOT_KEY_SALTS = 256
 
@@ -42,6 +42,23 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how:
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def partitioned_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """The rows that agree with one of ``wanted`` in all its columns, partitioned by ``keys``, some or all of those.
+
+    With ``n_tasks`` the rows are shuffled once, into that many partitions, even if ``wanted`` cannot be broadcast.
+    """
+    if not n_tasks:
+        return rows.join(wanted, wanted.columns, "left_semi").repartition(*keys)
+    if wanted.agg(total_bytes(wanted)).first()[0] <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi").repartition(n_tasks, *keys)
+
+    # Catalyst would move a semi-join below the partitioning, and give it a shuffle of its own.
+    rest = F.struct(*(name for name in wanted.columns if name not in keys), F.lit(True))
+    choices = wanted.repartition(n_tasks, *keys).groupBy(*keys).agg(F.collect_set(rest).alias("_choices"))
+    joined = rows.repartition(n_tasks, *keys).join(choices, list(keys))
+    return joined.where(F.array_contains("_choices", rest)).drop("_choices")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Column) -> DataFrame:
     """Add aggregates of its group to every row, like a window but with no group confined to one task."""
     named = [total.alias(name) for name, total in totals.items()]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from closebell.operators.duplicates import last_per_key
-from closebell.operators.joins import null_safe_join
+from closebell.operators.joins import null_safe_join, partitioned_matches
+from closebell.operators.partitioning import tasks_for
 from closebell.operators.validation import conform
 from closebell.sources.files import exists, list_names
 from closebell.workspace import broadcast_limit, estimated_bytes
@@ -99,8 +100,8 @@ class KeyedTable:
         The columns of ``wanted`` are some or all of the keys, and perhaps `PERIOD`.
         """
         live = self._live()
-        rows = self._scan(live, periods).join(wanted, wanted.columns, "left_semi")
-        return self._current(rows.repartition(*(name for name in wanted.columns if name != PERIOD)), len(live))
+        rows, keys = self._scan(live, periods), [name for name in wanted.columns if name != PERIOD]
+        return self._current(partitioned_matches(rows, wanted, keys, tasks_for(rows)), len(live))
 
     def written_in(self, version: int) -> DataFrame:
         """The keys that a version inserted, changed or deleted."""
