@@ -103,6 +103,10 @@ class KeyedTable:
         rows, keys = self._scan(live, periods), [name for name in wanted.columns if name != PERIOD]
         return self._current(partitioned_matches(rows, wanted, keys, tasks_for(rows)), len(live))
 
+    def n_tasks(self, periods: Collection[int] | None = None) -> int | None:
+        """Over how many tasks `lookup` spreads these periods. See `tasks_for`."""
+        return tasks_for(self._scan(self._live(), periods))
+
     def written_in(self, version: int) -> DataFrame:
         """The keys that a version inserted, changed or deleted."""
         return self._scan([_Segment(version, version)]).select(*self.keys)

@@ -16,6 +16,7 @@ from closebell.market.quotes import first_quotes, select_quotes
 from closebell.market.view import Market
 from closebell.merges.quotes import first_quotes_table
 from closebell.merges.year_ends import anchors, year_ends, year_ends_table, years_in_reach
+from closebell.operators.partitioning import spread
 from closebell.sources.keyed_table import KeyedTable
 from closebell.streaming.job import StreamingJob
 from closebell.workspace import materialize_for_join
@@ -48,15 +49,16 @@ class _ChainedMonths(StreamingJob):
         quotes = self.quotes.lookup(touched, self.quotes.periods(written_in=batch_id))
         self.months.upsert(self._summarize(quotes), batch_id)
 
-        reach = years_in_reach(touched, self.months.periods(), "month")
-        months = self.months.lookup(*reach)
+        reach, years = years_in_reach(touched, self.months.periods(), "month")
+        months = self.months.lookup(reach, years)
         self.year_ends.upsert(year_ends(months, "month"), batch_id)
 
         before = anchors(self.year_ends, touched, "month").withColumn("is_anchor", F.lit(True))
         month_before = F.lag("close").over(Window.partitionBy("ticker").orderBy("month"))
-        chained = months.unionByName(before, allowMissingColumns=True).withColumn("prev_close", month_before)
+        anchored = spread(months.unionByName(before, allowMissingColumns=True), ["ticker"], self.months.n_tasks(years))
+        chained = anchored.withColumn("prev_close", month_before)
         fresh = self.across_months(chained.where(F.isnull("is_anchor")))
-        self.results.restate(self.results.lookup(*reach), fresh, batch_id)
+        self.results.restate(self.results.lookup(reach, years), fresh, batch_id)
 
     def result(self) -> DataFrame:
         return self.results.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell import Market
 from closebell.operators import partitioning
-from closebell.streaming.returns import PriceAlerts
+from closebell.streaming.returns import PriceAlerts, RunningReturns
 from tests.support import assert_same_rows, land, listed, stated, weekdays
 
 ROWS_PER_TASK = 300
@@ -65,3 +65,9 @@ def test_alerts_summarise_months_in_bounded_tasks_even_without_broadcasts(sessio
     job = PriceAlerts(Market(session, source), str(tmp_path))
     assert_a_step_is_bounded(job, "_summarize", monkeypatch)
     assert_same_rows(job.result(), stated(source, "stream_price_alerts"))
+
+
+def test_running_returns_chain_months_in_bounded_tasks(session, source, tmp_path, monkeypatch):
+    job = RunningReturns(Market(session, source), str(tmp_path))
+    assert_a_step_is_bounded(job, "across_months", monkeypatch)
+    assert_same_rows(job.result(), stated(source, "stream_running_returns"))
