@@ -1,7 +1,7 @@
 """Daily quotes and the returns between them.
 
-Raw quotes are skewed, since one history may be downloaded over and over. They are reduced to one row per
-ticker and day before anything is grouped by ticker alone. From then on the calendar bounds every ticker.
+Raw quotes are skewed, since one history may be downloaded over and over. Such a ticker is reduced to one row per
+day before anything is grouped by ticker alone. Once all are, the calendar bounds every ticker.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import month_start
 from closebell.functions.numbers import is_finite, is_positive, nan_to_null
 from closebell.operators.duplicates import first_per_key, last_per_key
+from closebell.operators.joins import is_hot
+from closebell.operators.partitioning import spread, tasks_for
 
 QUOTE_KEY = ("date", "ticker")
 BAR_PRICES = ("open", "high", "low", "close")
@@ -53,10 +55,21 @@ def only_listed(daily_rows: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def first_quotes(quotes: DataFrame, listed: DataFrame) -> DataFrame:
-    """The first quote to arrive for each listed ticker and day, even if a later one is fuller."""
+    """The first quote to arrive for each listed ticker and day, even if a later one is fuller.
+
+    A large feed is shuffled once, by ticker, into tasks of bounded size, which the windows that follow share.
+    """
+    if n_tasks := tasks_for(quotes):
+        quotes = spread(without_floods(quotes, n_tasks), ["ticker"], n_tasks)
     return only_listed(first_per_key(quotes, QUOTE_KEY), listed)
 
 
+def without_floods(quotes: DataFrame, n_tasks: int) -> DataFrame:
+    """Reduce the tickers that would fill one of ``n_tasks`` alone to their first quotes. The others keep all rows."""
+    floods = is_hot(quotes, "ticker", n_tasks)
+    return quotes.where(~floods).unionByName(first_per_key(quotes.where(floods), QUOTE_KEY))
+
+
 def downloaded_closes(history: DataFrame, listed: DataFrame, start: date) -> DataFrame:
     """One close per listed ticker and day from history files: the last file's first line that has one."""
     with_close = since(history, start).where(F.col("close").isNotNull())

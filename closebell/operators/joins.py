@@ -35,13 +35,22 @@ def skew_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how:
     if _is_small(lookup):
         joined = rows.join(lookup, key, how)
     else:
-        is_hot = F.isnull(key) | F.col(key).isin(_hot_keys(rows, key))
-        n_salts = F.when(is_hot, _HOT_KEY_SALTS).otherwise(1)
+        n_salts = F.when(is_hot(rows, key, _HOT_KEY_SALTS), _HOT_KEY_SALTS).otherwise(1)
         copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         joined = rows.withColumn("_salt", _salt(spread_by, n_salts)).join(copies, [key, "_salt"], how).drop("_salt")
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def is_hot(rows: DataFrame, key: str, n_shares: int) -> Column:
+    """Whether a key is null or has more than one of ``n_shares`` equal shares of the rows, as a pass over them finds.
+
+    Only the most frequent keys are considered, as many as there are salts.
+    """
+    frequent = F.call_function("approx_top_k", F.col(key), F.lit(_HOT_KEY_SALTS))
+    estimates, n_rows = rows.where(F.isnotnull(key)).agg(frequent, F.count("*")).first()
+    return F.isnull(key) | F.col(key).isin(sorted(value for value, count in estimates if count * n_shares > n_rows))
+
+
 def partitioned_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
     """The rows that agree with one of ``wanted`` in all its columns, partitioned by ``keys``, some or all of those.
 
@@ -119,12 +128,5 @@ def _is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys with more than one salt's share of the rows, of which there can only be as many as salts."""
-    frequent = F.call_function("approx_top_k", F.col(key), F.lit(_HOT_KEY_SALTS))
-    estimates, n_rows = rows.where(F.isnotnull(key)).agg(frequent, F.count("*")).first()
-    return [value for value, count in estimates if count * _HOT_KEY_SALTS > n_rows]
-
-
 def _salt(spread_by: str, n_salts: Column | int) -> Column:
     return F.pmod(F.xxhash64(spread_by), F.lit(n_salts)).cast("int")

@@ -1,10 +1,14 @@
 """A feed too large for a few tasks is dealt over as many as its rows need, moves little, and gives the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from closebell import Market
+from closebell.market.quotes import without_floods
 from closebell.operators import partitioning
+from closebell.plans import trends
 from closebell.streaming.returns import PriceAlerts, RunningReturns
 from tests.support import assert_same_rows, land, listed, stated, weekdays
 
@@ -71,3 +75,23 @@ def test_running_returns_chain_months_in_bounded_tasks(session, source, tmp_path
     job = RunningReturns(Market(session, source), str(tmp_path))
     assert_a_step_is_bounded(job, "across_months", monkeypatch)
     assert_same_rows(job.result(), stated(source, "stream_running_returns"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        trends.market_breadth,
+    ],
+)
+def test_windows_share_one_shuffle_with_as_many_tasks_as_the_quotes_need(session, source, job):
+    result = job(session, source)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    (n_tasks,) = re.findall(r"Exchange hashpartitioning\(ticker#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(n_tasks) * ROWS_PER_TASK >= len(SYMBOLS) * len(DAYS)
+    assert plan.split("REPARTITION_BY_NUM")[0].count("Exchange hashpartitioning(ticker") == 1
+    assert_same_rows(result, stated(source, job.__name__))
+
+
+def test_a_flood_collapses_before_the_shuffle_by_ticker(session, source):
+    thinned = without_floods(Market(session, source).quotes(), n_tasks=10)
+    assert thinned.where("ticker = 'S0.SA'").count() == len(DAYS)
