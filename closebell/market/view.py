@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import year_of
 from closebell.market import corporate_actions, listings, prices, profiles, quotes, rates, registry
 from closebell.operators.duplicates import first_per_key
+from closebell.operators.partitioning import spread, tasks_for
 from closebell.schemas import STAGED
 from closebell.settings import BRAZIL, MarketSettings
 from closebell.sources.feeds import read_feed, read_rate_feed
@@ -73,10 +74,8 @@ class Market:
 
     def daily_quotes(self, price_columns: Sequence[str] = ("close",)) -> DataFrame:
         """The first quote of each listed ticker and day."""
-        if self.settings.daily_table:
-            return quotes.select_quotes(self.spark.table(self.settings.daily_table), self.settings.start, price_columns)
-        in_range = quotes.select_quotes(self.feed("quotes_raw"), self.settings.start, price_columns)
-        return quotes.first_quotes(in_range, self.listed())
+        in_range = self._quotes_in_range(price_columns)
+        return in_range if self.settings.daily_table else quotes.first_quotes(in_range, self.listed())
 
     def closes(self) -> DataFrame:
         """The daily quotes with a positive finite close."""
@@ -112,7 +111,13 @@ class Market:
 
     def daily_rows(self) -> DataFrame:
         """Daily quotes and rates together, one row per date and ticker."""
-        stacked = prices.stack(self.daily_quotes(), self.daily_rates())
+        in_range = self._quotes_in_range()
+        n_tasks = tasks_for(in_range)
+        if n_tasks and not self.settings.daily_table:
+            # The rates join before the repeats are dropped, so that one shuffle serves that and the returns.
+            thinned = quotes.only_listed(quotes.without_floods(in_range, n_tasks), self.listed())
+            return prices.first_prices(spread(prices.stack(thinned, self.daily_rates()), ["ticker"], n_tasks))
+        stacked = spread(prices.stack(self.daily_quotes(), self.daily_rates()), ["ticker"], n_tasks)
         # Only if the benchmark's name ends like a ticker can a listed one bear it and clash with its rows.
         return prices.first_prices(stacked) if self.settings.benchmark.endswith(self.settings.suffix) else stacked
 
@@ -137,5 +142,10 @@ class Market:
         """Each split once, of any ticker and date."""
         return corporate_actions.valid_splits(self.feed("splits_raw"))
 
+    def _quotes_in_range(self, price_columns: Sequence[str] = ("close",)) -> DataFrame:
+        table = self.settings.daily_table
+        rows = self.spark.table(table) if table else self.feed("quotes_raw")
+        return quotes.select_quotes(rows, self.settings.start, price_columns)
+
     def _published_prices(self) -> DataFrame:
         return self.spark.table(self.settings.published_prices).withColumn("date", F.col("date").cast("date"))

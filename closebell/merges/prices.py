@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from closebell.functions.numbers import factor_to_percent, price_ratio
 from closebell.market.prices import PRICE_COLUMNS, with_returns
 from closebell.market.quotes import QUOTE_KEY
-from closebell.merges.quotes import standing, unapplied_revisions
+from closebell.merges.quotes import outranking_revisions, standing
 from closebell.merges.year_ends import anchors, year_ends, year_ends_table, years_in_reach
+from closebell.operators.partitioning import spread
 from closebell.schemas import PRICES
 from closebell.sources.keyed_table import PERIOD, KeyedTable
 from closebell.workspace import materialize_for_join
@@ -35,22 +36,31 @@ def refresh_prices(table: KeyedTable, revisions: DataFrame) -> None:
     of its last close before that. Those closes are kept in a small table inside this one, and no earlier year is read.
     """
     ends = _current_year_ends(table)
-    unapplied = unapplied_revisions(table, revisions).drop("was_standing")
-    stored = standing(table.lookup(*years_in_reach(unapplied, table.periods())))
-    restated = restate_prices(stored, anchors(ends, unapplied), unapplied).withColumn("withdrawn", F.lit(False))
-    table.upsert(restated.unionByName(unapplied.where("withdrawn"), allowMissingColumns=True))
+    unapplied = outranking_revisions(table, revisions)
+    reach, years = years_in_reach(unapplied, table.periods())
+    stored = standing(table.lookup(reach, years))
+    restated = restate_prices(stored, anchors(ends, unapplied), unapplied, table.n_tasks(years))
+    withdrawn = unapplied.where("withdrawn")
+    table.upsert(restated.withColumn("withdrawn", F.lit(False)).unionByName(withdrawn, allowMissingColumns=True))
 
 
-def restate_prices(stored: DataFrame, last_closes: DataFrame, decisions: DataFrame) -> DataFrame:
+def restate_prices(
+    stored: DataFrame, last_closes: DataFrame, decisions: DataFrame, n_tasks: int | None = None
+) -> DataFrame:
     """The price rows that are new or come out different once `deciding_revisions` apply to the stored ones.
 
-    ``stored`` has whole years of each ticker, and ``last_closes`` the ticker's row before them.
+    ``stored`` has whole years of each ticker, and ``last_closes`` the ticker's row before them. If it is already
+    `spread` by ticker over ``n_tasks``, it isn't shuffled again.
     """
-    unrevised = stored.join(decisions, list(QUOTE_KEY), "left_anti")
+    added = decisions.withColumn("is_revised", F.lit(True)).unionByName(last_closes, allowMissingColumns=True)
+    # A decision sorts right after the stored row that it replaces.
+    next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date", "is_revised"))
     rows = (
-        unrevised.withColumn("before", F.struct(*_DERIVED))
-        .unionByName(standing(decisions).withColumn("is_revised", F.lit(True)), allowMissingColumns=True)
-        .unionByName(last_closes, allowMissingColumns=True)
+        stored.withColumn("before", F.struct(*_DERIVED))
+        .unionByName(spread(added, ["ticker"], n_tasks), allowMissingColumns=True)
+        .withColumn("is_replaced", F.col("date").eqNullSafe(next_date))
+        .where("NOT is_replaced AND (is_revised IS NULL OR NOT withdrawn)")
+        .drop("is_replaced", "withdrawn")
     )
     return with_returns(rows).where(F.col("is_revised") | (F.col("before") != F.struct(*_DERIVED)))
 
@@ -89,6 +99,9 @@ def preview_restatements(quotes: DataFrame, decisions: DataFrame) -> DataFrame:
 def _current_year_ends(table: KeyedTable) -> KeyedTable:
     """The year ends of a table of prices, brought up to its version by reading again only what has changed since."""
     ends = year_ends_table(table.spark, f"{table.folder}/year_ends")
+    if table.version() == 0:
+        # All rows are new, so they need no looking up, and are reduced before any shuffle.
+        ends.upsert(year_ends(standing(table.read())), 0)
     for version in range(ends.next_version(), table.next_version()):
         written = table.written_in(version).select("ticker", table.period.alias(PERIOD)).distinct()
         written, _ = materialize_for_join(written)

@@ -89,31 +89,40 @@ def merge_revisions(table: KeyedTable, revisions: DataFrame, version: int | None
 
 def unapplied_revisions(table: KeyedTable, revisions: DataFrame) -> DataFrame:
     """The `deciding_revisions` that outrank what a table has seen, each with whether its quote ``was_standing``."""
-    seen = F.col("stored.revision_id")
-    decisions = with_stored(deciding_revisions(revisions), table, ["revision_id", "withdrawn"])
-    unapplied = decisions.where(seen.isNull() | (F.col("revision_id") > seen))
+    unapplied = with_stored(deciding_revisions(revisions), table, ["revision_id", "withdrawn"]).where(_outranks())
     was_standing = F.col("stored.withdrawn").eqNullSafe(False)
     return materialize_as_table(unapplied.withColumn("was_standing", was_standing).drop("stored"))
 
 
+def outranking_revisions(table: KeyedTable, revisions: DataFrame) -> DataFrame:
+    """`unapplied_revisions` without ``was_standing``, for which only the stored rows with a revision matter."""
+    decisions = with_stored(deciding_revisions(revisions), table, ["revision_id"], among="revision_id IS NOT NULL")
+    return materialize_as_table(decisions.where(_outranks()).drop("stored"))
+
+
 def backfill(table: KeyedTable, downloaded: DataFrame) -> None:
     """Insert downloaded closes that a `backfilled_quotes_table` lacks. A known close is never overwritten."""
     holes = with_stored(downloaded, table, ["close"]).where(F.col("stored.close").isNull())
     table.upsert(holes.withColumn("origin", F.when(F.col("stored").isNull(), "inserted").otherwise("repaired")))
 
 
-def with_stored(rows: DataFrame, table: KeyedTable, columns: Sequence[str]) -> DataFrame:
+def with_stored(rows: DataFrame, table: KeyedTable, columns: Sequence[str], among: str = "true") -> DataFrame:
     """Add to rows, unique per date and ticker, the struct ``stored``: some of the table's row for that key, or null.
 
     Only the table's periods in which the rows fall are read. As long as the rows are few enough to
-    broadcast, only their matches are shuffled.
+    broadcast, only their matches are shuffled. A stored row counts only if it meets the condition ``among``.
     """
     n_bytes = total_bytes(rows.select(*QUOTE_KEY))
     rows, measured = materialize_and_measure(rows, n_bytes=n_bytes, periods=F.collect_set(table.period))
     keys = broadcast_if_within_limit(rows.select(*QUOTE_KEY), measured["n_bytes"])
-    stored = table.lookup(keys, measured["periods"])
+    stored = table.lookup(keys, measured["periods"]).where(among)
     return rows.join(stored.select(*QUOTE_KEY, F.struct(*columns).alias("stored")), list(QUOTE_KEY), "left")
 
 
+def _outranks() -> Column:
+    seen = F.col("stored.revision_id")
+    return seen.isNull() | (F.col("revision_id") > seen)
+
+
 def _highest_revision(rows: DataFrame) -> DataFrame:
     return last_per_key(rows, QUOTE_KEY, F.coalesce("revision_id", F.lit(_BEFORE_ANY_REVISION)))

@@ -12,6 +12,9 @@ _HOT_KEY_SALTS = 256
 # As many as a long has bits.
 _GROUP_SALTS = 64
 
+# At most so many narrow rows are broadcast to tell which keys have changed.
+_SPAN_BUCKETS = 1 << 20
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null matches null. Each key column appears once in the result."""
@@ -68,6 +71,19 @@ def partitioned_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str],
     return joined.where(F.array_contains("_choices", rest)).drop("_choices")
 
 
+def split_by_reach(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, split rows into those that may share their ``keys`` with a change and those that don't.
+
+    The keys after the first are hashed into buckets, and a row is in reach if its first key, such as a date, lies
+    within the span of its bucket's changes. A collision only widens a span.
+    """
+    first, bucket = F.col(keys[0]), F.pmod(F.xxhash64(*(keys[1:] or keys)), F.lit(_SPAN_BUCKETS))
+    spans = changes.groupBy(bucket.alias("_bucket")).agg(F.min(first).alias("_from"), F.max(first).alias("_to"))
+    marked = rows.withColumn("_bucket", bucket).join(F.broadcast(spans), "_bucket", "left")
+    in_reach = first.isNull() | first.between(F.col("_from"), F.col("_to")).eqNullSafe(True)
+    return marked.where(in_reach).select(*rows.columns), marked.where(~in_reach).select(*rows.columns)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Column) -> DataFrame:
     """Add aggregates of its group to every row, like a window but with no group confined to one task."""
     named = [total.alias(name) for name, total in totals.items()]

@@ -42,7 +42,7 @@ def refresh_prices(
     folder = output_folder(spark, output)
     table = prices.revised_prices_table(spark, f"{folder}/revised_prices")
     if table.version() is None:
-        table.upsert(quotes.unrevised(market.dated_prices()))
+        table.upsert(quotes.unrevised(market.dated_prices()), rebalance=False)
     prices.refresh_prices(table, _valid_revisions(market, folder).where(F.col("ticker") != settings.benchmark))
     return as_price_table(quotes.standing(table.read()))
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from closebell.operators.duplicates import last_per_key
-from closebell.operators.joins import null_safe_join, partitioned_matches
-from closebell.operators.partitioning import tasks_for
+from closebell.operators.joins import null_safe_join, partitioned_matches, split_by_reach
+from closebell.operators.partitioning import spread, tasks_for
 from closebell.operators.validation import conform
 from closebell.sources.files import exists, list_names
 from closebell.workspace import broadcast_limit, estimated_bytes
@@ -111,12 +111,13 @@ class KeyedTable:
         """The keys that a version inserted, changed or deleted."""
         return self._scan([_Segment(version, version)]).select(*self.keys)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, version: int | None = None, rebalance: bool = True) -> None:
         """Merge in rows that are unique on the keys, all or none.
 
         A stream passes its batch number as ``version``; a batch that is replayed is then written once.
+        Without ``rebalance`` the rows aren't shuffled by period, which suits tasks that each have many rows of a few.
         """
-        self._commit(conform(rows, self.schema).withColumn("_deleted", F.lit(False)), version)
+        self._commit(conform(rows, self.schema).withColumn("_deleted", F.lit(False)), version, rebalance)
 
     def restate(self, stale: DataFrame, fresh: DataFrame, version: int | None = None) -> None:
         """Put ``fresh`` in the place of the stored rows ``stale``, writing only the differences."""
@@ -143,7 +144,7 @@ class KeyedTable:
         unused = [segment for segment in self._segments() if segment not in live]
         return [self._path(segment) for segment in unused if live and segment.last < live[-1].last]
 
-    def _commit(self, changes: DataFrame, version: int | None) -> None:
+    def _commit(self, changes: DataFrame, version: int | None, rebalance: bool = True) -> None:
         live = self._live()
         newest = live[-1].last if live else -1
         version = newest + 1 if version is None else version
@@ -152,7 +153,7 @@ class KeyedTable:
         if version == newest:
             return
         live.append(_Segment(version, version))
-        self._write(changes, live[-1])
+        self._write(changes, live[-1], rebalance)
         if len(live) > self.compact_after:
             # A segment is rewritten only along with as much newer data, so a huge old one is left alone.
             sizes = [estimated_bytes(self._scan([segment])) for segment in live]
@@ -165,12 +166,14 @@ class KeyedTable:
             rows = self._one_per_key(self._scan(live[start:]))
             self._write(rows if start else rows.where("NOT _deleted"), _Segment(live[start].first, live[-1].last))
 
-    def _write(self, rows: DataFrame, segment: _Segment) -> None:
+    def _write(self, rows: DataFrame, segment: _Segment, rebalance: bool = True) -> None:
         stored = rows.select(*self.schema.names, "_deleted", F.lit(segment.last).cast("long").alias("_version"))
         partitions = [] if self.period is None else [PERIOD]
         if partitions:
+            stored = stored.withColumn(PERIOD, self.period)
+        if partitions and rebalance:
             # Otherwise every task would leave a small file in every period.
-            stored = stored.withColumn(PERIOD, self.period).hint("rebalance", PERIOD)
+            stored = stored.hint("rebalance", PERIOD)
         writer = stored.sortWithinPartitions(*partitions, self.keys[0]).write.partitionBy(*partitions)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._path(segment))
         if not self._is_complete(segment):
@@ -210,12 +213,21 @@ class KeyedTable:
     def _merged(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         changed_keys = changes.select(*self.keys)
         if estimated_bytes(changed_keys) * _EXPANSION > broadcast_limit(self.spark):
-            return self._current(base.unionByName(changes), 2)
+            return self._merged_by_shuffle(base, changes)
         if self.combine:
             changes = changes.unionByName(null_safe_join(base, changed_keys, self.keys, "left_semi"))
         untouched = null_safe_join(base, changed_keys, self.keys, "left_anti")
         return self._current(untouched, 1).unionByName(self._current(changes, 2))
 
+    def _merged_by_shuffle(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        rows = base.unionByName(changes)
+        n_tasks = tasks_for(rows)
+        if not n_tasks or broadcast_limit(self.spark) < 0:
+            return self._current(spread(rows, self.keys, n_tasks), 2)
+        in_reach, untouched = split_by_reach(base, changes, self.keys)
+        merged = self._current(spread(in_reach.unionByName(changes), self.keys, n_tasks), 2)
+        return self._current(untouched, 1).unionByName(merged)
+
     def _current(self, rows: DataFrame, n_segments: int) -> DataFrame:
         if n_segments > 1:
             rows = self._one_per_key(rows).where("NOT _deleted")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from closebell import Market
 from closebell.market.quotes import without_floods
 from closebell.operators import partitioning
-from closebell.plans import trends
+from closebell.operators.joins import split_by_reach
+from closebell.plans import trends, upkeep
 from closebell.streaming.returns import PriceAlerts, RunningReturns
-from tests.support import assert_same_rows, land, listed, stated, weekdays
+from tests.support import assert_same_rows, land, listed, rows_of, stated, weekdays
 
 ROWS_PER_TASK = 300
 SYMBOLS = [f"S{number}" for number in range(80)]
@@ -55,6 +56,19 @@ def most_in_a_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def rows_shuffled(session, action):
+    """The result of an action, and how many rows its stages wrote to shuffles."""
+    context = session.sparkContext
+    tracker, scheduler = context.statusTracker(), context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    result = action()
+    scheduler.listenerBus().waitUntilEmpty()
+    stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
+    known = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return result, sum(scheduler.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
 def assert_a_step_is_bounded(job, step, monkeypatch):
     """Apply the feed in two batches, and look at what the second gives to one of the job's methods."""
     original, given = getattr(job, step), []
@@ -95,3 +109,24 @@ def test_windows_share_one_shuffle_with_as_many_tasks_as_the_quotes_need(session
 def test_a_flood_collapses_before_the_shuffle_by_ticker(session, source):
     thinned = without_floods(Market(session, source).quotes(), n_tasks=10)
     assert thinned.where("ticker = 'S0.SA'").count() == len(DAYS)
+
+
+def test_a_refresh_shuffles_the_whole_history_only_to_build_it(session, source, tmp_path):
+    def refreshed():
+        return upkeep.refresh_prices(session, source, output=str(tmp_path)).toArrow()
+
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    expected = stated(source, "refresh_prices")
+    result, n_shuffled = rows_shuffled(session, refreshed)
+    assert_same_rows(result, expected)
+    assert len(expected) < n_shuffled < 3.5 * len(expected)
+    assert_same_rows(refreshed(), expected)
+
+
+def test_every_changed_key_is_in_reach_nulls_included(spark):
+    keys = [(day, name) for day in (None, 1, 2, 3, 4) for name in (None, "a", "b")]
+    changed = [(None, "b"), (1, None), (2, "a"), (4, "a")]
+    rows, changes = (spark.createDataFrame(each, "day int, name string") for each in (keys, changed))
+    in_reach, untouched = map(rows_of, split_by_reach(rows, changes, ["day", "name"]))
+    assert in_reach == [(None, None), (None, "a"), (None, "b"), (1, None), (2, "a"), (3, "a"), (4, "a")]
+    assert untouched == [key for key in keys if key not in in_reach]
