@@ -9,7 +9,7 @@ from closebell import Market
 from closebell.market.quotes import without_floods
 from closebell.operators import partitioning
 from closebell.operators.joins import split_by_reach
-from closebell.plans import trends, upkeep
+from closebell.plans import quality, trends, upkeep
 from closebell.streaming.returns import PriceAlerts, RunningReturns
 from tests.support import assert_same_rows, land, listed, rows_of, stated, weekdays
 
@@ -94,6 +94,7 @@ def test_running_returns_chain_months_in_bounded_tasks(session, source, tmp_path
 @pytest.mark.parametrize(
     "job",
     [
+        quality.stale_price_runs,
         trends.market_breadth,
     ],
 )
