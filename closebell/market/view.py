@@ -1,6 +1,6 @@
 """One market's cleaned datasets, derived lazily from a folder of landed feeds."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -109,15 +109,15 @@ class Market:
         daily = self.benchmark_returns().withColumn("close", F.lit(None).cast("double"))
         return prices.with_returns(daily, self.settings.benchmark)
 
-    def daily_rows(self) -> DataFrame:
-        """Daily quotes and rates together, one row per date and ticker."""
+    def daily_rows(self, partition: Callable[[DataFrame, Sequence[str], int | None], DataFrame] = spread) -> DataFrame:
+        """Daily quotes and rates together, one row per date and ticker. ``partition`` deals the tickers to tasks."""
         in_range = self._quotes_in_range()
         n_tasks = tasks_for(in_range)
         if n_tasks and not self.settings.daily_table:
             # The rates join before the repeats are dropped, so that one shuffle serves that and the returns.
             thinned = quotes.only_listed(quotes.without_floods(in_range, n_tasks), self.listed())
-            return prices.first_prices(spread(prices.stack(thinned, self.daily_rates()), ["ticker"], n_tasks))
-        stacked = spread(prices.stack(self.daily_quotes(), self.daily_rates()), ["ticker"], n_tasks)
+            return prices.first_prices(partition(prices.stack(thinned, self.daily_rates()), ["ticker"], n_tasks))
+        stacked = partition(prices.stack(self.daily_quotes(), self.daily_rates()), ["ticker"], n_tasks)
         # Only if the benchmark's name ends like a ticker can a listed one bear it and clash with its rows.
         return prices.first_prices(stacked) if self.settings.benchmark.endswith(self.settings.suffix) else stacked
 

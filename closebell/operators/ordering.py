@@ -12,8 +12,10 @@ from closebell.workspace import materialize
 _MAX_SLICES = 100_000
 
 
-def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Shuffle rows into partitions of similar size that follow each other in ``order``."""
+def in_ranges(rows: DataFrame, order: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+    """Shuffle rows into partitions of similar size that follow each other in ``order``, ``n_tasks`` if given."""
+    if n_tasks:
+        return rows.repartitionByRange(min(n_tasks, _MAX_SLICES), *order)
     if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_SLICES:
         return rows.repartitionByRange(_MAX_SLICES, *order)
     return rows.repartitionByRange(*order)

@@ -223,7 +223,7 @@ def export_sorted_prices(
 ) -> DataFrame:
     """Export the prices as numbered CSV rows that run by ticker and date across the files, in name order."""
     # One shuffle into ranges of tickers serves both the returns and the order of the files.
-    daily = in_ranges(Market(spark, source, settings).daily_rows(), ["ticker"])
+    daily = Market(spark, source, settings).daily_rows(in_ranges)
     prices = with_returns(daily, settings.benchmark).select("ticker", "date", "close", "daily_variation")
     ordered = with_position(prices, ["ticker", "date"], is_ranged=True).withColumn("date", day_label(F.col("date")))
     numbered = ordered.select(F.col("position").alias("row_no"), *prices.columns)

@@ -9,7 +9,7 @@ from closebell import Market
 from closebell.market.quotes import without_floods
 from closebell.operators import partitioning
 from closebell.operators.joins import split_by_reach
-from closebell.plans import quality, trends, upkeep
+from closebell.plans import quality, refresh, trends, upkeep
 from closebell.streaming.returns import PriceAlerts, RunningReturns
 from tests.support import assert_same_rows, land, listed, rows_of, stated, weekdays
 
@@ -131,3 +131,11 @@ def test_every_changed_key_is_in_reach_nulls_included(spark):
     in_reach, untouched = map(rows_of, split_by_reach(rows, changes, ["day", "name"]))
     assert in_reach == [(None, None), (None, "a"), (None, "b"), (1, None), (2, "a"), (3, "a"), (4, "a")]
     assert untouched == [key for key in keys if key not in in_reach]
+
+
+def test_an_export_is_sorted_in_bounded_slices(session, source, tmp_path):
+    expected = stated(source, "export_sorted_prices")
+    assert_same_rows(refresh.export_sorted_prices(session, source, output=str(tmp_path)), expected)
+    files = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.glob("export/*.csv"))]
+    assert max(map(len, files)) <= 2 * ROWS_PER_TASK
+    assert [int(line.split(",")[0]) for lines in files for line in lines] == list(range(1, len(expected) + 1))
