@@ -1,10 +1,13 @@
 """From staged datasets to the registry and the prices. Repeated rows are reported and never stop the run."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closebell.market.prices import as_price_table, repeated_prices, stack, tally_prices, with_returns
+from closebell.market.prices import as_price_table, mark_copies, repeated_prices, stack, tally_prices, with_returns
 from closebell.market.registry import build_registry
 from closebell.operators.duplicates import repeated_rows
+from closebell.operators.joins import is_hot
+from closebell.operators.partitioning import spread, tasks_for
 from closebell.sources.files import write_report
 from closebell.sources.foreign_csv import ForeignFiles
 from closebell.sources.staging import StagingArea
@@ -30,11 +33,20 @@ def transform_prices(staging: StagingArea | ForeignFiles, folder: str, benchmark
     """The prices from staged quotes and rates, after reporting every row of a repeated date and ticker.
 
     The files are parsed once. The result rests on a stored table of first rows, and no longer on them.
+    A tally absorbs any flood, but joining a large one back shuffles every row again. So of a large input only the
+    tickers that flood it are tallied, and the others are marked in one sort.
     """
     stacked = stack(staging.read("quotes"), staging.read("rates")).persist()
     try:
-        tally = materialize_as_table(tally_prices(stacked))
-        write_report(repeated_prices(stacked, tally), f"{folder}/reports/duplicate_prices")
+        n_tasks = tasks_for(stacked)
+        is_tallied = is_hot(stacked, "ticker", n_tasks) if n_tasks else F.lit(True)
+        first = materialize_as_table(tally_prices(stacked.where(is_tallied)))
+        repeated = repeated_prices(stacked.where(is_tallied), first)
+        if n_tasks:
+            marked = materialize_as_table(mark_copies(spread(stacked.where(~is_tallied), ["ticker"], n_tasks)), "zstd")
+            first = first.unionByName(marked.where("is_first"), allowMissingColumns=True)
+            repeated = repeated.unionByName(marked.where("n_copies > 1").select(*repeated.columns))
+        write_report(repeated, f"{folder}/reports/duplicate_prices")
     finally:
         stacked.unpersist()
-    return as_price_table(with_returns(tally, benchmark))
+    return as_price_table(with_returns(spread(first, ["ticker"], n_tasks), benchmark))

@@ -68,6 +68,18 @@ def repeated_prices(stacked: DataFrame, tally: DataFrame) -> DataFrame:
     return join_back(rows, repeats, QUOTE_KEY, "src_seq").select(*rows.columns, "n_copies", kept.alias("kept"))
 
 
+def mark_copies(stacked: DataFrame) -> DataFrame:
+    """Every stacked row with the marks of `repeated_prices`, and whether it ``is_first`` as in `first_prices`.
+
+    One sort gives both, with no join back. But a key's copies meet in one task, so it doesn't suit a flood.
+    """
+    copies = Window.partitionBy("ticker", "date").orderBy(~_is_quote(), "src_seq")
+    n_copies = F.count("*").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return stacked.withColumns(
+        {"n_copies": n_copies, "kept": F.rank().over(copies) == 1, "is_first": F.row_number().over(copies) == 1}
+    )
+
+
 def with_returns(rows: DataFrame, benchmark: str | None = None) -> DataFrame:
     """Add the calendar parts and all return columns to rows that are unique per ticker and date.
 

@@ -86,14 +86,16 @@ def _stored_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("text"),
         (n_quotes % 2).alias("odd"),
     )
-    return materialize_as_table(lines)
+    return materialize_as_table(lines, "zstd")
 
 
 def _splits(lines: DataFrame) -> DataFrame:
     """One row per split: its number, how many lines with odd quotes it and those before it have, and any header."""
     # Apart from the headers, so that counting all lines needs no sort.
     counts = lines.groupBy(*_SPLIT).agg(F.min("line").alias("first_line"), F.sum("odd").alias("n_odd"))
-    headers = lines.where(F.col("offset") == 0).groupBy(*_SPLIT).agg(F.min_by("text", "line").alias("header"))
+    at_top = F.col("offset") == 0
+    top_lines = F.broadcast(counts.where(at_top).select(F.col("first_line").alias("line")))
+    headers = lines.where(at_top).join(top_lines, "line", "left_semi").select(*_SPLIT, F.col("text").alias("header"))
     splits = counts.join(headers, _SPLIT, "left")
     # These windows see only one row per split.
     in_file = Window.partitionBy("file")

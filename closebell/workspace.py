@@ -49,15 +49,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet, so that Spark plans later joins by the rows' real size.
 
     A checkpoint inherits its plan's estimate, which ignores filters and which a loop of joins squares again and again.
     The rows go into a new folder with a random name, and that folder is removed when the application ends.
+    ``compression`` names a Parquet codec to use in place of the session's.
     """
     spark = rows.sparkSession
     folder = output_folder(spark)
-    rows.write.mode("errorifexists").parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder, compression=compression)
     file_system, path = locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyarrow import csv
 from pyspark.sql import functions as F
 
 from closebell import Market
+from closebell.etl.transform import transform_prices
 from closebell.market.quotes import without_floods
 from closebell.operators import partitioning
 from closebell.operators.joins import split_by_reach
 from closebell.plans import quality, refresh, trends, upkeep
+from closebell.schemas import STAGED
+from closebell.sources.foreign_csv import ForeignFiles
 from closebell.streaming.returns import PriceAlerts, RunningReturns
 from tests.support import assert_same_rows, land, listed, rows_of, stated, weekdays
 
@@ -139,3 +143,17 @@ def test_an_export_is_sorted_in_bounded_slices(session, source, tmp_path):
     files = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.glob("export/*.csv"))]
     assert max(map(len, files)) <= 2 * ROWS_PER_TASK
     assert [int(line.split(",")[0]) for lines in files for line in lines] == list(range(1, len(expected) + 1))
+
+
+def test_repeats_in_csv_files_are_reported_without_another_shuffle(session, source, tmp_path):
+    for dataset in STAGED:
+        rows = Market(session, source).dataset(dataset).toArrow().sort_by("src_seq").drop_columns("src_seq")
+        csv.write_csv(rows, tmp_path / f"{dataset}.csv")
+    files = ForeignFiles(session, {dataset: f"{tmp_path}/{dataset}.csv" for dataset in STAGED})
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    result, n_shuffled = rows_shuffled(session, lambda: transform_prices(files, str(tmp_path), "CDI").toArrow())
+    assert_same_rows(result, stated(source, "build_prices"))
+    assert len(result) < n_shuffled < 3 * len(result)
+
+    report = session.read.parquet(f"{tmp_path}/reports/duplicate_prices").drop("src_seq")
+    assert rows_of(report) == rows_of(session.createDataFrame(stated(source, "duplicate_prices")), *report.columns)
