@@ -11,7 +11,7 @@ from closebell.etl.transform import transform_prices
 from closebell.market.quotes import without_floods
 from closebell.operators import partitioning
 from closebell.operators.joins import split_by_reach
-from closebell.plans import quality, refresh, trends, upkeep
+from closebell.plans import quality, refresh, risk, trends, upkeep
 from closebell.schemas import STAGED
 from closebell.sources.foreign_csv import ForeignFiles
 from closebell.streaming.returns import PriceAlerts, RunningReturns
@@ -99,6 +99,7 @@ def test_running_returns_chain_months_in_bounded_tasks(session, source, tmp_path
     "job",
     [
         quality.stale_price_runs,
+        risk.ewma_volatility,
         trends.market_breadth,
     ],
 )
