@@ -100,6 +100,7 @@ def test_running_returns_chain_months_in_bounded_tasks(session, source, tmp_path
     [
         quality.stale_price_runs,
         risk.ewma_volatility,
+        risk.max_drawdown,
         trends.market_breadth,
     ],
 )
