@@ -8,7 +8,8 @@
 4. Probes are joined to lists block by block, and the candidates of two blocks are verified in one matrix *tile*.
 
 Pairs are never listed. The members of a crowd that link to its most typical set form one *family*, within which
-nothing more needs comparing, so even a third of the corpus may be near copies of one text.
+nothing more needs comparing, so even a third of the corpus may be near copies of one text. In a large crowd, the
+others are only compared with members that depart from that set in the same way, or are small enough to make up for it.
 """
 
 import math
@@ -26,6 +27,7 @@ from closebell.workspace import broadcast_limit, materialize_and_count, material
 
 _SIGNATURES_PER_SHARD = 1 << 20
 _CROWD_SIZE = 8
+_LISTS = "signature long, kind int, block long, family long, is_main boolean, probes array<long>, members array<long>"
 
 # A set is cut into about this many segments per shingle that a partner may lack, over its one or two bands.
 _SEGMENTS_PER_DIFFERENCE = 2.2
@@ -106,7 +108,8 @@ def _group(
     )
     sets = _unsettled_sets(texts, nodes, scheme, width)
     blocks = _pack_blocks(sets, scheme, crowd_size, form_families=not count_links)
-    links = materialize_as_table(_verify(_candidates(_probed_lists(blocks, scheme)), sets, scheme))
+    lists = _probed_lists(blocks, scheme).unionByName(_lists_within_crowds(blocks, scheme))
+    links = materialize_as_table(_verify(_candidates(lists), sets, scheme))
     ties = blocks.where("is_tied").select(F.explode("nodes").alias("node"), F.col("family").alias("root"))
     components = connected_components(links.select("node", "root").unionByName(ties))
 
@@ -160,7 +163,8 @@ def _unsettled_sets(texts: DataFrame, nodes: DataFrame, scheme: Scheme, width: i
 def _pack_blocks(sets: DataFrame, scheme: Scheme, crowd_size: int, form_families: bool) -> DataFrame:
     """One row per block of sets with the same hub. In a crowd, those that link to the hub are tied to it.
 
-    The ``family`` of a tied block is its hub. Any other block is a family of its own, numbered below 0.
+    The ``family`` of a tied block is its hub. So is that of every block of a crowd with several parts, and those keep
+    the ``hub_set`` for `_lists_within_crowds`. Any other block is a family of its own, numbered below 0.
     """
     hubs = with_group_totals(
         _hubs(sets), ["hub"], "node", n_alike=F.count("*"), weight=F.sum(F.greatest("size", F.lit(_SET_WEIGHT)))
@@ -171,12 +175,13 @@ def _pack_blocks(sets: DataFrame, scheme: Scheme, crowd_size: int, form_families
             "hub",
             (F.col("n_alike") >= crowd_size).alias("crowded"),
             F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / _BLOCK_SHINGLES)).alias("part"),
+            (F.col("weight") > _BLOCK_SHINGLES).alias("is_large"),
         )
     )
-    parts = _gathered(sets.join(hubs, "node"), ["hub", "part", "crowded"])
+    parts = _gathered(sets.join(hubs.drop("is_large"), "node"), ["hub", "part", "crowded"])
     hub_sets = (
         hubs.where(F.col("crowded") & F.lit(form_families))
-        .select("hub", "part", "crowded")
+        .select("hub", "part", "crowded", "is_large")
         .distinct()
         .join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
     )
@@ -193,16 +198,17 @@ def _pack_blocks(sets: DataFrame, scheme: Scheme, crowd_size: int, form_families
     return materialize_as_table(
         parts.join(hub_sets, ["hub", "part", "crowded"], "left")
         .withColumn("ties", F.transform("sets", links_to_hub))
-        .select("hub", "crowded", F.inline(F.array(side(True), side(False))))
+        .select("hub", "crowded", "is_large", "hub_set", F.inline(F.array(side(True), side(False))))
         .where(F.size("sets") > 0)
         .select(
             F.flatten("sets.shingles").alias("shingles"),
             F.col("sets.size").alias("sizes"),
             "crowded",
             block.alias("block"),
-            F.when(F.col("is_tied"), F.col("hub")).otherwise(-1 - block).alias("family"),
+            F.when(F.col("is_tied") | F.col("is_large"), F.col("hub")).otherwise(-1 - block).alias("family"),
             F.col("sets.node").alias("nodes"),
             "is_tied",
+            F.when(F.col("is_large"), F.col("hub_set")).alias("hub_set"),
         )
     )
 
@@ -245,13 +251,24 @@ def _probed_lists(blocks: DataFrame, scheme: Scheme) -> DataFrame:
         map_blocks(
             blocks.join(shared, "block", "left").select(*indexed, "nodes", "shared"),
             partial(tasks.choose_probes, scheme=scheme),
-            "signature long, kind int, block long, family long, is_main boolean, "
-            "probes array<long>, members array<long>",
+            _LISTS,
             _BLOCK_SHINGLES,
         )
     )
 
 
+def _lists_within_crowds(blocks: DataFrame, scheme: Scheme) -> DataFrame:
+    """Like `_probed_lists`, for the partners that the untied members of a large crowd have within it.
+
+    Members share most segments with the hub and so with each other, which would pair every two of the crowd's blocks.
+    What sets them apart from the hub is rare.
+    """
+    large = blocks.where(F.isnotnull("hub_set"))
+    columns = large.select("shingles", "sizes", "nodes", "hub_set", "is_tied", "block", "family")
+    lists = map_blocks(columns, partial(tasks.probe_crowds, scheme=scheme), _LISTS, _BLOCK_SHINGLES)
+    return materialize_as_table(lists)
+
+
 def _candidates(lists: DataFrame) -> DataFrame:
     """Which nodes must be verified in which tile, named by its ``low`` and ``high`` block, and on which side."""
     family = F.col("family")

@@ -13,6 +13,9 @@ from closebell.llm.similarity.segments import Scheme, Segments, shingle_sets
 # How a probe and a list's members match: both subsets whole, or the member's or the probe's less one shingle.
 _EQUAL, _MEMBER_LARGER, _PROBE_LARGER = range(3)
 
+# The kind of the lists that `probe_crowds` makes, which are not of subsets.
+_WITHIN_CROWD = 3
+
 # What a candidate costs that is at hand or already linked, against one whose set must be fetched.
 _PRICE_WITHIN_FAMILY = 1e-4
 
@@ -191,6 +194,64 @@ def choose_probes(
     ]
 
 
+def probe_crowds(
+    shingles: pa.Array,
+    sizes: pa.Array,
+    nodes: pa.Array,
+    hub_sets: pa.Array,
+    tied: pa.Array,
+    blocks: pa.Array,
+    hubs: pa.Array,
+    scheme: Scheme,
+) -> list:
+    """Lists like those of `choose_probes`, by which an untied set meets every partner that has the same hub."""
+    columns = shingles, sizes, nodes, hub_sets
+    tokens, probes, members = zip(
+        *(
+            _crowd_lists(*(column[row].values.to_numpy().astype(np.int64) for column in columns), is_tied, scheme)
+            for row, is_tied in enumerate(tied.to_pylist())
+        )
+    )
+    owners = ragged.owners_of(np.array([len(each) for each in tokens]))
+    signatures = ragged.scramble(np.concatenate(tokens), hubs.to_numpy()[owners]).view(np.int64)
+    block_of = blocks.to_numpy()[owners]
+    kinds, is_main = np.full(len(owners), _WITHIN_CROWD), np.zeros(len(owners), bool)
+    return [signatures, kinds, block_of, -1 - block_of, is_main, pa.concat_arrays(probes), pa.concat_arrays(members)]
+
+
+def _crowd_lists(
+    shingles: np.ndarray, sizes: np.ndarray, nodes: np.ndarray, hub_set: np.ndarray, is_tied: bool, scheme: Scheme
+) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
+    """The tokens of one block, with the nodes that probe each and those that are listed under it.
+
+    A set is listed under its size and its *own* shingles, those that the hub lacks. It probes its own shingles, rarest
+    first, up to one more than a partner can lack. A partner with none of them has at most the rest in common with
+    it, which limits that partner's size, so those sizes are probed too.
+    """
+    is_own = ~np.isin(shingles, hub_set)
+    own, holders = shingles[is_own], ragged.owners_of(sizes)[is_own]
+    members = pa.table({"row": np.append(own, sizes), "node": np.append(nodes[holders], nodes)})
+
+    n_own = np.bincount(holders, minlength=len(sizes))
+    numerator, denominator = scheme.threshold.as_integer_ratio()
+    smallest = -(-sizes * numerator // denominator)
+    largest = (sizes - n_own) * (numerator + denominator) // numerator - sizes
+    n_sizes = np.maximum(largest - smallest + 1, 0)
+    _, codes, counts = np.unique(own, return_inverse=True, return_counts=True)
+    by_rarity = np.lexsort((counts[codes], holders))
+    rarest = by_rarity[ragged.ranges(ragged.offsets_of(n_own)[:-1], np.minimum(n_own, sizes - smallest + 1))]
+    probes = pa.table(
+        {
+            "row": np.append(own[rarest], ragged.ranges(smallest, n_sizes)),
+            "node": np.append(nodes[holders[rarest]], np.repeat(nodes, n_sizes)),
+        }
+    )
+    if is_tied:
+        probes = probes.slice(0, 0)
+    tokens = np.union1d(probes["row"], members["row"])
+    return tokens, _nodes_by_row(probes, tokens), _nodes_by_row(members, tokens)
+
+
 def _nodes_by_row(entries: pa.Table, rows: np.ndarray) -> pa.ListArray:
     entries = entries.group_by(["row", "node"], use_threads=False).aggregate([]).sort_by("row")
     offsets = np.append(np.searchsorted(entries["row"].to_numpy(), rows), len(entries))

@@ -4,14 +4,14 @@ import random
 import string
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from closebell.llm import jobs
-from closebell.llm.similarity import jaccard
+from closebell.llm.similarity import jaccard, jaccard_tasks
 from closebell.llm.similarity.segments import Scheme, Segments
 from closebell.llm.statements import NEAR_DUPLICATE_GROUPS_SQL
 from tests.llm.corpus import documents, prose, stated, table, words_of
@@ -100,6 +100,38 @@ def test_a_crowd_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
     assert n_verified[0] < 50
 
 
+def test_the_far_members_of_a_crowd_are_not_compared_with_all_of_it(spark, monkeypatch):
+    verify, n_verified = jaccard._verify, []
+
+    def count_and_verify(candidates, *arguments):
+        n_verified.append(candidates.count())
+        return verify(candidates, *arguments)
+
+    def copy(number):
+        places = dice.sample(range(150), number % 9)
+        return " ".join(f"new{number}" if place in places else f"word{place}" for place in range(150))
+
+    monkeypatch.setattr(jaccard, "_verify", count_and_verify)
+    monkeypatch.setattr(jaccard, "_BLOCK_SHINGLES", 5000)
+    dice = random.Random(4)
+    texts = [copy(number) for number in range(360)]
+    texts += [f"{text} more" for text in texts[:18]]
+    found = jaccard.jaccard_groups(documents(spark, texts))
+    assert rows_of(found) == [row[:3] for row in brute_force(texts, 5, 0.8)]
+    assert n_verified[0] < len(texts)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85])
+def test_a_set_meets_every_partner_within_its_crowd(threshold):
+    scheme = Scheme(threshold)
+    sets = [set(each) for size in range(1, 9) for each in combinations(range(100, 108), size)]
+    shingles, sizes = np.array([shingle for each in sets for shingle in each]), np.array([len(each) for each in sets])
+    lists = jaccard_tasks._crowd_lists(shingles, sizes, np.arange(len(sets)), np.arange(100, 105), False, scheme)
+    met = {pair for sides in zip(lists[1].to_pylist(), lists[2].to_pylist()) for pair in product(*sides)}
+    for (one, ones), (other, others) in product(enumerate(sets), repeat=2):
+        assert (one, other) in met or not scheme.links(len(ones & others), len(ones | others))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 1.0])
 def test_any_allocation_of_probes_meets_every_partner(threshold):
     dice, scheme = np.random.default_rng(1), Scheme(threshold)
