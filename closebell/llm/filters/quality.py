@@ -29,6 +29,7 @@ _RIDGE = 0.05
 _CALIBRATION_RIDGE = 2.0
 _PSEUDO_LABEL_WEIGHT = 0.25
 _NEGLIGIBLE_LOSS = 1e-3
+_BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -157,7 +158,7 @@ def _pseudo_labels(
 
 
 def _matrix(rows: pa.Table, view: str) -> np.ndarray:
-    return quality_views.from_column(rows[view].combine_chunks(), quality_views.WIDTHS[_VIEWS.index(view)]) / 255
+    return quality_views.from_column(rows[view].combine_chunks(), quality_views.WIDTHS[_VIEWS.index(view)])
 
 
 def _targets(rows: pa.Table) -> np.ndarray:
@@ -172,7 +173,7 @@ def _fit_view(
     weight = min(_PSEUDO_LABEL_WEIGHT, len(truth) / max(len(guesses), 1))
     weights = np.repeat([1.0, weight], [len(truth), len(guesses)])
     prior = np.zeros(features.shape[1] + 1)
-    return _fit(np.vstack([features, extra]), np.concatenate([truth, guesses]), _RIDGE, prior, weights, start)
+    return _fit(np.vstack([features, extra]), np.concatenate([truth, guesses]), _RIDGE, prior, weights, start, unit=255)
 
 
 def _held_out_scores(
@@ -182,7 +183,7 @@ def _held_out_scores(
     scores = np.zeros(len(truth))
     for fold in range(_FOLDS):
         out = np.arange(len(truth)) % _FOLDS == fold
-        scores[out] = _log_odds(features[out], _fit_view(features[~out], truth[~out], taught, classifier))
+        scores[out] = _log_odds(features[out] / 255, _fit_view(features[~out], truth[~out], taught, classifier))
     return scores
 
 
@@ -193,26 +194,39 @@ def _fit(
     prior: np.ndarray,
     weights: np.ndarray | float = 1.0,
     start: np.ndarray | None = None,
+    unit: int = 1,
 ) -> np.ndarray:
-    """Logistic regression pulled towards ``prior``, by damped Newton steps until the loss stops falling."""
-    design = np.column_stack([features, np.ones(len(features))])
+    """Logistic regression pulled towards ``prior``, by damped Newton steps until the loss stops falling.
 
-    def loss(coefficients: np.ndarray) -> float:
-        odds, penalty = design @ coefficients, ridge / 2 * np.sum((coefficients - prior) ** 2)
+    The features are divided by ``unit`` a block of rows at a time, so a sample of bytes is never held as floats.
+    """
+    blocks = [slice(first, first + _BLOCK_ROWS) for first in range(0, max(len(features), 1), _BLOCK_ROWS)]
+
+    def log_odds(coefficients: np.ndarray) -> np.ndarray:
+        return np.concatenate([_log_odds(features[rows] / unit, coefficients) for rows in blocks])
+
+    def loss(coefficients: np.ndarray, odds: np.ndarray) -> float:
+        penalty = ridge / 2 * np.sum((coefficients - prior) ** 2)
         return np.sum(weights * (np.logaddexp(0, odds) - targets * odds)) + penalty
 
     fitted = prior if start is None else start
+    odds = log_odds(fitted)
     while True:
-        chances = _sigmoid(design @ fitted)
-        gradient = design.T @ (weights * (chances - targets)) + ridge * (fitted - prior)
-        scaled = design * np.sqrt(weights * chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(prior)), gradient)
-        before = loss(fitted)
-        while gradient @ step > _NEGLIGIBLE_LOSS and loss(fitted - step) >= before:
-            step /= 2
+        chances = _sigmoid(odds)
+        errors, spreads = weights * (chances - targets), np.sqrt(weights * chances * (1 - chances))
+        gradient, curvature = ridge * (fitted - prior), ridge * np.eye(len(prior))
+        for rows in blocks:
+            design = np.column_stack([features[rows] / unit, np.ones_like(odds[rows])])
+            scaled = design * spreads[rows, None]
+            gradient += design.T @ errors[rows]
+            curvature += scaled.T @ scaled
+        step = np.linalg.solve(curvature, gradient)
+        before, shift = loss(fitted, odds), log_odds(step)
+        while gradient @ step > _NEGLIGIBLE_LOSS and loss(fitted - step, odds - shift) >= before:
+            step, shift = step / 2, shift / 2
         if gradient @ step <= _NEGLIGIBLE_LOSS:
             return fitted
-        fitted = fitted - step
+        fitted, odds = fitted - step, odds - shift
 
 
 def _log_odds(features: np.ndarray, coefficients: np.ndarray) -> np.ndarray:

@@ -74,9 +74,12 @@ def _sample_by_label(labelled: DataFrame, limit: int) -> DataFrame:
     rare, common = sorted(counts, key=counts.get)
     share = max(_MIN_LABEL_SHARE, counts[rare] / max(sum(counts.values()), 1))
     n_rare = min(counts[rare], math.ceil(share * limit))
-    of_rare = bounded_sample(distinct.where(F.col("label") == rare), n_rare)
-    of_common = bounded_sample(distinct.where(F.col("label") == common), limit - n_rare)
-    return of_rare.union(of_common).orderBy(draw(*labelled.columns)).limit(limit)
+
+    def drawn(label: float, quota: int) -> DataFrame:
+        rows = distinct.where(F.col("label") == label)
+        return rows if counts[label] <= quota else bounded_sample(rows, quota)
+
+    return drawn(rare, n_rare).union(drawn(common, limit - n_rare)).orderBy(draw(*labelled.columns)).limit(limit)
 
 
 def _tree_sql(nodes: Iterator[re.Match], names: list[str]) -> str:

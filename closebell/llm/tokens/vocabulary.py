@@ -20,6 +20,10 @@ from closebell.llm import words
 
 FIRST_MERGE = 512
 
+# Unicode is searched in stretches, since all of it at once takes over 100 MB. The surrogates make up one stretch.
+_SURROGATES = range(0xD800, 0xE000)
+_CODE_POINTS_AT_ONCE = len(_SURROGATES)
+
 # How the byte-level pre-tokenizer splits a text into the pieces that are merged on their own.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -95,8 +99,7 @@ def read_vocabulary(path: str) -> Vocabulary:
     Raises:
         ValueError: If the file asks for something that would make our tokens differ from the library's.
     """
-    source = Path(path).read_text("utf-8")
-    spec = json.loads(source)
+    spec = json.loads(Path(path).read_text("utf-8"))
     model = spec["model"]
     _check_supported(spec)
     suffix = model["end_of_word_suffix"] or ""
@@ -126,7 +129,7 @@ def read_vocabulary(path: str) -> Vocabulary:
         widths=np.array(widths, np.int32),
         marks_word_ends=bool(suffix),
         specials=specials,
-        normalizer=Tokenizer.from_str(source).normalizer,
+        normalizer=_normalizer(spec),
         splitter=compile_pattern(_split_pattern(spec)),
         ascii_splitter=compile_pattern(_split_pattern(spec), last=0x7F),
         spellings=pa.array([spellings.get(token_id) for token_id in range(max(spellings) + 1)], pa.binary()),
@@ -153,11 +156,19 @@ def compile_pattern(pattern: str, last: int = sys.maxunicode) -> re.Pattern:
 
 @cache
 def _class_ranges(name: str, last: int) -> str:
-    everything = "".join(map(chr, [*range(min(last + 1, 0xD800)), *range(0xE000, last + 1)]))
-    runs = normalizers.Replace(Regex(f"[^{name}]+"), "\0").normalize_str(everything).split("\0")
+    mark_others = normalizers.Replace(Regex(f"[^{name}]+"), "\0")
+    starts = (start for start in range(0, last + 1, _CODE_POINTS_AT_ONCE) if start not in _SURROGATES)
+    stretches = ("".join(map(chr, range(start, min(start + _CODE_POINTS_AT_ONCE, last + 1)))) for start in starts)
+    runs = "".join(map(mark_others.normalize_str, stretches)).split("\0")
     return "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in runs if run)
 
 
+def _normalizer(spec: dict) -> normalizers.Normalizer | None:
+    """The file's normalizer, from a tokenizer with an empty model, so that no second vocabulary is built."""
+    bare = {"normalizer": spec["normalizer"], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+    return Tokenizer.from_str(json.dumps(bare)).normalizer
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte: itself if visible, else the next one from U+0100 on."""
     stand_ins = iter(range(0x100, 0x200))

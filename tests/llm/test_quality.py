@@ -1,10 +1,14 @@
 """The co-trained classifier, scored on documents whose labels it hasn't seen."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from closebell.llm import jobs
+from closebell.llm.filters import quality, quality_views
 from closebell.llm.filters.quality import co_train, score_quality
 from tests.llm.corpus import by_id, documents, prose, table
 from tests.support import data_folder
@@ -48,3 +52,15 @@ def test_without_labels_or_with_only_good_ones_documents_are_kept(spark):
     undecided = score_quality(docs, co_train(docs, table(spark, [], LABELS))).collect()
     assert [(row.quality_score, row.kept) for row in undecided] == [(0.5, True)] * 2
     assert all(row.kept for row in score_quality(docs, co_train(docs, table(spark, [(0, 1)], LABELS))).collect())
+
+
+def test_a_full_sample_is_fitted_without_being_held_as_floats():
+    view = np.random.default_rng(1).integers(0, 256, (20_000, quality_views.WIDTHS[0]), np.uint8)
+    sample, truth = pa.table({"content": quality_views.to_column(view).cast(pa.binary())}), 1.0 * (view[:, 0] > 99)
+    tracemalloc.start()
+    features = quality._matrix(sample, "content")
+    classifier = quality._fit_view(features, truth, (features[:0], truth[:0]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * view.nbytes
+    assert np.mean((quality._log_odds(view / 255, classifier) > 0) == truth) > 0.99

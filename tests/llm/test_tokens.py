@@ -5,6 +5,7 @@ import json
 import random
 import string
 import struct
+import tracemalloc
 from functools import cache
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from closebell.llm import jobs
 from closebell.llm.tokens import bpe, prefix_counts
-from closebell.llm.tokens.vocabulary import read_vocabulary, tokenizer_path
+from closebell.llm.tokens.vocabulary import compile_pattern, read_vocabulary, tokenizer_path
 from tests.llm.corpus import by_id, documents, table
 from tests.support import data_folder, rows_of
 
@@ -116,3 +117,12 @@ def test_the_jobs_over_whole_documents(spark):
         ids = library.encode(text, add_special_tokens=False).ids
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()
         assert row == (doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents))
+
+
+def test_a_character_class_is_spelt_out_over_all_of_unicode_in_little_memory():
+    tracemalloc.start()
+    capitals = compile_pattern(r"\p{Lu}")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 5 << 20
+    assert capitals.findall("aAσΣ1\uff41\uff21\U0001d41a\U0001d400") == ["A", "Σ", "\uff21", "\U0001d400"]

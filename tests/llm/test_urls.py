@@ -100,3 +100,10 @@ def test_trees_learn_a_label_that_an_even_draw_would_miss(spark, rare):
     examples = spark.range(100_000).select((is_rare == rare).alias("label"), features.alias("features"))
     model = trees.fit_boosted(examples, 100, n_trees=2, depth=2)
     assert examples.where((F.expr(model.probability_sql("features")) > 0.5) != F.col("label")).count() == 0
+
+
+def test_examples_within_the_bound_are_all_taken_without_a_draw(spark):
+    labelled = spark.range(90).select((F.col("id") % 3 == 0).cast("double").alias("label"), "id")
+    sample = trees._sample_by_label(labelled, 100)
+    assert "Exchange" not in sample._jdf.queryExecution().executedPlan().toString()
+    assert sample.collect() == bounded_sample(labelled, 100).collect()
