@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from closebell.functions.dates import month_start
 from closebell.functions.numbers import is_finite, is_positive, nan_to_null
 from closebell.operators.duplicates import first_per_key, last_per_key
-from closebell.operators.joins import is_hot
+from closebell.operators.joins import is_hot, spread_known
 from closebell.operators.partitioning import spread, tasks_for
 
 QUOTE_KEY = ("date", "ticker")
@@ -57,11 +57,15 @@ def only_listed(daily_rows: DataFrame, listed: DataFrame) -> DataFrame:
 def first_quotes(quotes: DataFrame, listed: DataFrame) -> DataFrame:
     """The first quote to arrive for each listed ticker and day, even if a later one is fuller.
 
-    A large feed is shuffled once, by ticker, into tasks of bounded size, which the windows that follow share.
+    A large feed is shuffled once, by ticker, into tasks of bounded size, and sorted once. The windows that follow
+    share both, so a task holds one copy of its rows.
     """
-    if n_tasks := tasks_for(quotes):
-        quotes = spread(without_floods(quotes, n_tasks), ["ticker"], n_tasks)
-    return only_listed(first_per_key(quotes, QUOTE_KEY), listed)
+    n_tasks = tasks_for(quotes)
+    if not n_tasks:
+        return only_listed(first_per_key(quotes, QUOTE_KEY), listed)
+    dealt = spread_known(without_floods(quotes, n_tasks), listed, "ticker", n_tasks)
+    arrival = Window.partitionBy("ticker", "date").orderBy(F.asc_nulls_last("src_seq"))
+    return dealt.withColumn("_place", F.row_number().over(arrival)).where(F.col("_place") == 1).drop("_place")
 
 
 def without_floods(quotes: DataFrame, n_tasks: int) -> DataFrame:

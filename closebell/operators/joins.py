@@ -71,6 +71,18 @@ def partitioned_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str],
     return joined.where(F.array_contains("_choices", rest)).drop("_choices")
 
 
+def spread_known(rows: DataFrame, known: DataFrame, key: str, n_tasks: int) -> DataFrame:
+    """The rows whose ``key`` is among the ``known``, shuffled once by it into ``n_tasks`` partitions, and not sorted.
+
+    Keys too many to broadcast are dealt to the same tasks, each of which holds its share in a hash table. Left to
+    itself, the join would sort the rows, and shuffle them anew if the session has more partitions than ``n_tasks``.
+    """
+    keys = known.select(key)
+    if _is_small(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi").repartition(n_tasks, key)
+    return rows.repartition(n_tasks, key).join(keys.repartition(n_tasks, key).distinct().hint("shuffle_hash"), key)
+
+
 def split_by_reach(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Without shuffling them, split rows into those that may share their ``keys`` with a change and those that don't.
 

@@ -113,6 +113,32 @@ def test_windows_share_one_shuffle_with_as_many_tasks_as_the_quotes_need(session
     assert_same_rows(result, stated(source, job.__name__))
 
 
+def holders_of_rows(session, source, job):
+    """The steps that hold rows in memory once the listed quotes are in their tasks, however the list gets there."""
+    found = set()
+    for broadcast_limit in ("10m", "-1"):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        result = job(session, source)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        in_task = re.split("Exchange|ShuffledHashJoin", plan)[0]
+        found.add(tuple(re.findall(r"HashAggregate|SortMergeJoin|Sort(?= \[)", in_task)))
+        assert_same_rows(result, stated(source, job.__name__))
+    return found
+
+
+def test_fading_volatility_adds_one_sort_to_that_of_the_first_quotes(session, source):
+    assert holders_of_rows(session, source, risk.ewma_volatility) == {("Sort", "Sort")}
+
+
+def test_a_long_list_of_tickers_costs_the_quotes_no_second_shuffle(session, source):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    quotes, n_shuffled = rows_shuffled(session, lambda: Market(session, source).daily_quotes().toArrow())
+    assert len(quotes) == len(SYMBOLS) * len(DAYS)
+    assert n_shuffled < 1.5 * len(quotes)
+    assert most_in_a_task(Market(session, source).daily_quotes()) <= 2 * ROWS_PER_TASK
+
+
 def test_a_flood_collapses_before_the_shuffle_by_ticker(session, source):
     thinned = without_floods(Market(session, source).quotes(), n_tasks=10)
     assert thinned.where("ticker = 'S0.SA'").count() == len(DAYS)
