@@ -33,21 +33,31 @@ def with_broken_rules(quotes_raw: DataFrame) -> DataFrame:
 
 
 def stale_runs(quotes: DataFrame, min_rows: int = 5) -> DataFrame:
-    """Runs of daily quotes with one and the same finite close. Missing dates don't end a run; a missing close does."""
-    moved = ~F.col("close").eqNullSafe(F.lag("close").over(by_date()))
-    numbered = quotes.withColumn("moved", moved).withColumn("run", F.count_if("moved").over(by_date()))
+    """Runs of daily quotes with one and the same finite close. Missing dates don't end a run; a missing close does.
+
+    A run is read off its last row, as the difference of running totals, so nothing is kept per run.
+    """
+    close, volume = F.col("close"), F.greatest("volume", F.lit(0)).cast("decimal(19,0)")
+    so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, ends = (~close.eqNullSafe(neighbour(close).over(by_date())) for neighbour in (F.lag, F.lead))
+    too_short = F.col("opens") & F.col("ends") & F.lit(min_rows > 1)
+    opening = F.struct("date", "close", "place", (F.col("traded") - volume).alias("traded_before"))
     runs = (
-        numbered.where(is_finite(F.col("close")))
-        .groupBy("ticker", "run")
-        .agg(
-            F.min("date").alias("run_start"),
-            F.max("date").alias("run_end"),
-            F.count("*").alias("n_rows"),
-            F.min("close").alias("close"),
-            F.sum(F.greatest("volume", F.lit(0))).alias("total_volume"),
+        quotes.withColumns({"opens": opens, "ends": ends})
+        .where(is_finite(close) & ~too_short)
+        .withColumns({"place": F.count("*").over(so_far), "traded": F.sum(volume).over(so_far)})
+        .withColumn("opening", F.last(F.when(F.col("opens"), opening), ignorenulls=True).over(so_far))
+        .where("ends")
+        .select(
+            "ticker",
+            F.col("opening.date").alias("run_start"),
+            F.col("date").alias("run_end"),
+            (F.col("place") - F.col("opening.place") + 1).alias("n_rows"),
+            F.col("opening.close").alias("close"),
+            (F.col("traded") - F.col("opening.traded_before")).cast("long").alias("total_volume"),
         )
     )
-    return runs.where(F.col("n_rows") >= min_rows).drop("run")
+    return runs.where(F.col("n_rows") >= min_rows)
 
 
 def return_outliers(returns: DataFrame, limit: float = 10, min_returns: int = 20) -> DataFrame:

@@ -130,6 +130,19 @@ def test_fading_volatility_adds_one_sort_to_that_of_the_first_quotes(session, so
     assert holders_of_rows(session, source, risk.ewma_volatility) == {("Sort", "Sort")}
 
 
+def test_stale_runs_need_only_the_sort_of_the_first_quotes(session, source):
+    assert holders_of_rows(session, source, quality.stale_price_runs) == {("Sort",)}
+
+
+def test_a_run_may_be_one_row_and_a_history_may_trade_more_than_a_long_holds(spark, tmp_path):
+    days, huge = weekdays(6), 2**62
+    bars = zip(days, [1.0, 1.0, 2.0, None, 2.0, 2.0], [huge, -5, huge, 7, None, huge])
+    quotes = [{"ticker": "A.SA", "date": day, "close": close, "volume": volume} for day, close, volume in bars]
+    runs = quality.stale_price_runs(spark, land(tmp_path, listings_raw=listed("A"), quotes_raw=quotes), min_rows=1)
+    expected = [(days[0], 2, huge), (days[2], 1, huge), (days[4], 2, huge)]
+    assert rows_of(runs, "run_start", "n_rows", "total_volume") == expected
+
+
 def test_a_long_list_of_tickers_costs_the_quotes_no_second_shuffle(session, source):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "40")
