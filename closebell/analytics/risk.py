@@ -69,26 +69,26 @@ def ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
 def max_drawdown(closes: DataFrame) -> DataFrame:
     """Each asset's deepest fall from a peak, the earliest on ties. One that never falls has 0 and no dates.
 
-    Every close at the running high opens an episode, so the next episode's start is this one's recovery.
+    Every row carries the deepest trough so far, so the recovery is the first close at the running high among the rows
+    that carry the final one. All of that is found in date order, without another sort.
     """
     close, high = F.col("close"), F.col("high")
     so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    depth = F.struct(F.round(close / high, 10).alias("level"), "date", (close / high).alias("ratio"))
-    episodes = (
+    depth = F.struct(F.round(close / high, 10).alias("level"), "date", (close / high).alias("ratio"), "peak_date")
+    deepest = (
         closes.withColumn("high", F.max(close).over(so_far))
         .withColumn("peak_date", F.max(F.when(close == high, F.col("date"))).over(so_far))
-        .groupBy("ticker", "peak_date")
-        .agg(F.min(depth).alias("trough"))
-        .withColumn("recovery_date", F.lead("peak_date").over(Window.partitionBy("ticker").orderBy("peak_date")))
+        .withColumn("trough", F.min(depth).over(so_far))
+        .groupBy("ticker")
+        .agg(F.min(F.struct("trough", (close < high).alias("is_below"), "date")).alias("worst"))
     )
-    deepest = episodes.groupBy("ticker").agg(F.min(F.struct("trough", "peak_date", "recovery_date")).alias("worst"))
     fell = F.col("worst.trough.level") < 1
     return deepest.select(
         "ticker",
         factor_to_percent(F.col("worst.trough.ratio")).alias("drawdown_pct"),
-        F.when(fell, F.col("worst.peak_date")).alias("peak_date"),
+        F.when(fell, F.col("worst.trough.peak_date")).alias("peak_date"),
         F.when(fell, F.col("worst.trough.date")).alias("trough_date"),
-        F.when(fell, F.col("worst.recovery_date")).alias("recovery_date"),
+        F.when(fell & ~F.col("worst.is_below"), F.col("worst.date")).alias("recovery_date"),
     )
 
 

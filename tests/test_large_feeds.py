@@ -143,6 +143,10 @@ def test_a_run_may_be_one_row_and_a_history_may_trade_more_than_a_long_holds(spa
     assert rows_of(runs, "run_start", "n_rows", "total_volume") == expected
 
 
+def test_drawdowns_need_only_the_sort_of_the_first_quotes(session, source):
+    assert holders_of_rows(session, source, risk.max_drawdown) == {("Sort",)}
+
+
 def test_a_long_list_of_tickers_costs_the_quotes_no_second_shuffle(session, source):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "40")
