@@ -9,13 +9,14 @@
 
 Pairs are never listed. The members of a crowd that link to its most typical set form one *family*, within which
 nothing more needs comparing, so even a third of the corpus may be near copies of one text. In a large crowd, the
-others are only compared with members that depart from that set in the same way, or are small enough to make up for it.
+others are only compared with members that depart from its *core* in the same way, or are small enough to make up for
+it. So are its *guests*, the sets from outside that the index brings together with any member.
 """
 
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.llm.columns import map_blocks, packed, text_of, with_computed
@@ -28,6 +29,11 @@ from closebell.workspace import broadcast_limit, materialize_and_count, material
 _SIGNATURES_PER_SHARD = 1 << 20
 _CROWD_SIZE = 8
 _LISTS = "signature long, kind int, block long, family long, is_main boolean, probes array<long>, members array<long>"
+_CROWD_LISTS = "signature long, block long, largest long, probes array<long>, members array<long>"
+_ROLES = "probes", "members"
+
+# The kind of the lists within a large crowd, which are not of subsets.
+_WITHIN_CROWD = 3
 
 # A set is cut into about this many segments per shingle that a partner may lack, over its one or two bands.
 _SEGMENTS_PER_DIFFERENCE = 2.2
@@ -108,7 +114,7 @@ def _group(
     )
     sets = _unsettled_sets(texts, nodes, scheme, width)
     blocks = _pack_blocks(sets, scheme, crowd_size, form_families=not count_links)
-    lists = _probed_lists(blocks, scheme).unionByName(_lists_within_crowds(blocks, scheme))
+    lists = _narrowed_in_crowds(_probed_lists(blocks, scheme), blocks, sets, scheme)
     links = materialize_as_table(_verify(_candidates(lists), sets, scheme))
     ties = blocks.where("is_tied").select(F.explode("nodes").alias("node"), F.col("family").alias("root"))
     components = connected_components(links.select("node", "root").unionByName(ties))
@@ -164,26 +170,19 @@ def _pack_blocks(sets: DataFrame, scheme: Scheme, crowd_size: int, form_families
     """One row per block of sets with the same hub. In a crowd, those that link to the hub are tied to it.
 
     The ``family`` of a tied block is its hub. So is that of every block of a crowd with several parts, and those keep
-    the ``hub_set`` for `_lists_within_crowds`. Any other block is a family of its own, numbered below 0.
+    its ``core`` for `_narrowed_in_crowds`. Any other block is a family of its own, numbered below 0.
     """
-    hubs = with_group_totals(
-        _hubs(sets), ["hub"], "node", n_alike=F.count("*"), weight=F.sum(F.greatest("size", F.lit(_SET_WEIGHT)))
-    )
-    hubs = materialize_as_table(
-        hubs.select(
-            "node",
-            "hub",
-            (F.col("n_alike") >= crowd_size).alias("crowded"),
-            F.pmod(F.xxhash64("node"), F.ceil(F.col("weight") / _BLOCK_SHINGLES)).alias("part"),
-            (F.col("weight") > _BLOCK_SHINGLES).alias("is_large"),
-        )
-    )
+    elected = _dealt(_hubs(sets), crowd_size)
+    centres = _centres(elected.where(F.col("crowded") & F.col("is_large") & F.lit(form_families)), sets)
+    moved = elected.join(centres.drop("core"), "hub", "left").withColumn("hub", F.nvl("centre", "hub"))
+    hubs = _dealt(moved, crowd_size).drop("size")
     parts = _gathered(sets.join(hubs.drop("is_large"), "node"), ["hub", "part", "crowded"])
     hub_sets = (
         hubs.where(F.col("crowded") & F.lit(form_families))
         .select("hub", "part", "crowded", "is_large")
         .distinct()
         .join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
+        .join(centres.select(F.col("centre").alias("hub"), "core"), "hub", "left")
     )
 
     def links_to_hub(member: Column) -> Column:
@@ -198,7 +197,7 @@ def _pack_blocks(sets: DataFrame, scheme: Scheme, crowd_size: int, form_families
     return materialize_as_table(
         parts.join(hub_sets, ["hub", "part", "crowded"], "left")
         .withColumn("ties", F.transform("sets", links_to_hub))
-        .select("hub", "crowded", "is_large", "hub_set", F.inline(F.array(side(True), side(False))))
+        .select("hub", "crowded", "is_large", "hub_set", "core", F.inline(F.array(side(True), side(False))))
         .where(F.size("sets") > 0)
         .select(
             F.flatten("sets.shingles").alias("shingles"),
@@ -208,17 +207,62 @@ def _pack_blocks(sets: DataFrame, scheme: Scheme, crowd_size: int, form_families
             F.when(F.col("is_tied") | F.col("is_large"), F.col("hub")).otherwise(-1 - block).alias("family"),
             F.col("sets.node").alias("nodes"),
             "is_tied",
-            F.when(F.col("is_large"), F.col("hub_set")).alias("hub_set"),
+            F.when(F.col("is_large"), F.nvl("core", "hub_set")).alias("core"),
         )
     )
 
 
 def _hubs(sets: DataFrame) -> DataFrame:
-    """For each node, the most typical set that has most of its smallest shingles. A poor guess only costs time."""
-    rank = F.struct("typicality", "node").alias("rank")
-    votes = sets.select("node", "size", rank, F.explode(F.slice("shingles", 1, _N_VOTES)).alias("shingle"))
+    """For each node, the most typical set that has most of its smallest shingles. A poor guess only costs time.
+
+    A set is the more typical the more others have even the rarest of these. A shingle that no other has gets no vote,
+    or the far members of a crowd would each elect themselves.
+    """
+    votes = sets.select("node", "size", "typicality", F.explode(F.slice("shingles", 1, _N_VOTES)).alias("shingle"))
+    votes = with_group_totals(votes, ["shingle"], "node", n_holders=F.count("*"))
+    support = F.min("n_holders").over(Window.partitionBy("node")).alias("support")
+    votes = materialize_as_table(votes.withColumn("rank", F.struct(support, "typicality", "node")))
     votes = with_group_totals(votes, ["shingle"], "node", best=F.max("rank"))
-    return materialize_as_table(votes.groupBy("node", "size").agg(F.mode("best.node", deterministic=True).alias("hub")))
+    hub = F.mode(F.when(F.col("n_holders") > 1, F.col("best.node")), deterministic=True)
+    return materialize_as_table(votes.groupBy("node", "size").agg(F.coalesce(hub, "node").alias("hub")))
+
+
+def _dealt(hubs: DataFrame, crowd_size: int = _CROWD_SIZE) -> DataFrame:
+    """Deal the nodes of each hub into parts that fit a block."""
+    hubs = with_group_totals(hubs, ["hub"], "node", n_alike=F.count("*"), weight=F.sum(_weight("size")))
+    return materialize_as_table(
+        hubs.select(
+            "node",
+            "size",
+            "hub",
+            (F.col("n_alike") >= crowd_size).alias("crowded"),
+            _part("weight").alias("part"),
+            (F.col("weight") > _BLOCK_SHINGLES).alias("is_large"),
+        )
+    )
+
+
+def _centres(crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each hub, the ``core`` of shingles that most of its first part has, and the member nearest to that.
+
+    An elected hub is typical only in its smallest shingles. Any core and ``centre`` give the same components.
+    """
+    members = crowds.join(sets.select("node", "shingles"), "node")
+    first_part = with_group_totals(crowds.where("part = 0"), ["hub"], "node", n_sets=F.count("*"))
+    cores = materialize_as_table(
+        first_part.join(sets.select("node", "shingles"), "node")
+        .select("hub", "n_sets", F.explode("shingles").alias("shingle"))
+        .groupBy("hub", "n_sets", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("n_sets"))
+        .groupBy("hub")
+        .agg(F.collect_list("shingle").alias("core"))
+    )
+    salted = cores.join(crowds.groupBy("hub").agg(salts_in_use("node")), "hub")
+    nearness = F.size(F.array_intersect("shingles", "core")) / (F.col("size") + F.size("core"))
+    centre = F.max_by("node", F.struct(nearness, "node")).alias("centre")
+    centres = join_back(members, salted, ["hub"], "node").groupBy("hub").agg(centre)
+    return materialize_as_table(centres.join(cores, "hub"))
 
 
 def _probed_lists(blocks: DataFrame, scheme: Scheme) -> DataFrame:
@@ -257,16 +301,90 @@ def _probed_lists(blocks: DataFrame, scheme: Scheme) -> DataFrame:
     )
 
 
-def _lists_within_crowds(blocks: DataFrame, scheme: Scheme) -> DataFrame:
-    """Like `_probed_lists`, for the partners that the untied members of a large crowd have within it.
+def _narrowed_in_crowds(lists: DataFrame, blocks: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """Replace each large crowd's share of the lists by lists in which its untied members and guests find partners.
 
-    Members share most segments with the hub and so with each other, which would pair every two of the crowd's blocks.
-    What sets them apart from the hub is rare.
+    Members share most segments with the core and so with each other. That would pair every two of the crowd's blocks,
+    and all of them with any other block that has one such segment. What sets them apart from the core is rare.
     """
-    large = blocks.where(F.isnotnull("hub_set"))
-    columns = large.select("shingles", "sizes", "nodes", "hub_set", "is_tied", "block", "family")
-    lists = map_blocks(columns, partial(tasks.probe_crowds, scheme=scheme), _LISTS, _BLOCK_SHINGLES)
-    return materialize_as_table(lists)
+    large = blocks.where(F.isnotnull("core"))
+    crowds = materialize_as_table(large.select("family", "core").dropDuplicates(["family"]))
+    guests = _dealt(materialize_as_table(_guests(lists, crowds).join(sets.select("node", "size"), "node")))
+    parts = _gathered(guests.select("node", "hub", "part").join(sets, "node"), ["hub", "part"])
+    visiting = parts.join(crowds, F.col("hub") == F.col("family")).select(
+        F.flatten("sets.shingles").alias("shingles"),
+        F.col("sets.size").alias("sizes"),
+        F.col("sets.node").alias("nodes"),
+        "core",
+        F.lit(False).alias("is_tied"),
+        F.lit(True).alias("is_guest"),
+        _block_named("hub", "part").alias("block"),
+        "family",
+    )
+    present = large.withColumn("is_guest", F.lit(False)).select(*visiting.columns).unionByName(visiting)
+    within = map_blocks(present, partial(tasks.probe_crowds, scheme=scheme), _CROWD_LISTS, _BLOCK_SHINGLES)
+    return lists.join(crowds, "family", "left_anti").unionByName(_repacked(materialize_as_table(within), scheme))
+
+
+def _guests(lists: DataFrame, crowds: DataFrame) -> DataFrame:
+    """For the ``hub`` of each crowd, the nodes outside it that probe a member or are probed by one."""
+    hosts = (
+        lists.join(crowds, "family", "left_semi")
+        .groupBy("signature", "kind", F.col("family").alias("hub"))
+        .agg(*(F.bool_or(F.size(role) > 0).alias(f"has_{role}") for role in _ROLES))
+    )
+    met = F.array(F.when(F.col("has_members"), F.col("probes")), F.when(F.col("has_probes"), F.col("members")))
+    return (
+        lists.join(hosts, ["signature", "kind"])
+        .where("family <> hub")
+        .select("hub", F.explode(F.flatten(F.array_compact(met))).alias("node"))
+        .distinct()
+    )
+
+
+def _repacked(lists: DataFrame, scheme: Scheme) -> DataFrame:
+    """Give the sets of each list within a crowd blocks of their own, in the form of `_probed_lists`.
+
+    The few sets that happen to depart in the same way lie in as many blocks, and would need a tile for every two.
+    Repacked they need one. Short lists with the same first set share it as far as they fit, since the shingles of one
+    edit have much the same holders. A list that fills much of its blocks stays in them, where a tile serves all lists.
+    """
+    nodes = F.array_sort(F.array_union(*_ROLES))
+    totals = (
+        lists.groupBy("signature")
+        .agg(
+            *(F.sum(F.size(role) * _weight("largest")).alias(f"weight_of_{role}") for role in _ROLES),
+            F.sum(F.size(nodes)).alias("n_nodes"),
+            F.min(F.array_min(nodes)).alias("first"),
+            F.bit_xor(F.xxhash64(nodes)).alias("company"),
+            F.count("*").alias("n_blocks"),
+            (F.max("largest") * float(1 - scheme.threshold) + 1).alias("lists_per_set"),
+            salts_in_use("block"),
+        )
+        .where("weight_of_probes > 0 AND weight_of_members > 0 AND n_nodes > 1")
+    )
+    roles = (
+        F.struct(F.lit(role).alias("role"), F.col(role).alias("nodes"), F.col(f"weight_of_{role}").alias("weight"))
+        for role in _ROLES
+    )
+    lighter, heavier = (pick("weight_of_probes", "weight_of_members") for pick in (F.least, F.greatest))
+    stays = (F.ceil(lighter / _BLOCK_SHINGLES) - 1) * F.col("lists_per_set") >= F.col("n_blocks") - 1
+    is_short = heavier <= _BLOCK_SHINGLES
+    n_packs = F.ceil(F.sum(F.when(is_short, heavier)).over(Window.partitionBy("first")) / _BLOCK_SHINGLES)
+    totals = materialize_as_table(totals.withColumn("pack", F.pmod("company", n_packs)))
+    block = (
+        F.when(stays, F.col("block"))
+        .when(is_short, _block_named("first", "pack"))
+        .otherwise(_block_named("signature", "role", _part("weight")))
+    )
+    return materialize_as_table(
+        join_back(lists, totals, ["signature"], "block")
+        .select("*", F.inline(F.array(*roles)))
+        .withColumn("node", F.explode("nodes"))
+        .groupBy("signature", block.alias("block"))
+        .agg(*(F.collect_list(F.when(F.col("role") == role, F.col("node"))).alias(role) for role in _ROLES))
+        .withColumns({"kind": F.lit(_WITHIN_CROWD), "family": -1 - F.col("block"), "is_main": F.lit(False)})
+    )
 
 
 def _candidates(lists: DataFrame) -> DataFrame:
@@ -321,6 +439,20 @@ def _gathered(sets: DataFrame, keys: list[str]) -> DataFrame:
     return grouped.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("sets"))
 
 
+def _weight(size: str) -> Column:
+    return F.greatest(size, F.lit(_SET_WEIGHT))
+
+
+def _part(weight: str) -> Column:
+    """The part of a node among others of this total weight."""
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(weight) / _BLOCK_SHINGLES))
+
+
+def _block_named(*names: Column | str) -> Column:
+    """A number, not below 0, for a block whose nodes are in other blocks too and so can't name it."""
+    return F.shiftrightunsigned(F.xxhash64(*names), 1)
+
+
 def _row_key(key: str, text: str) -> Column:
     return F.xxhash64(F.col(key), text_of(text))
 

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from closebell.llm import ragged
 from closebell.llm.similarity.segments import Scheme, Segments, shingle_sets
@@ -13,9 +14,6 @@ from closebell.llm.similarity.segments import Scheme, Segments, shingle_sets
 # How a probe and a list's members match: both subsets whole, or the member's or the probe's less one shingle.
 _EQUAL, _MEMBER_LARGER, _PROBE_LARGER = range(3)
 
-# The kind of the lists that `probe_crowds` makes, which are not of subsets.
-_WITHIN_CROWD = 3
-
 # What a candidate costs that is at hand or already linked, against one whose set must be fetched.
 _PRICE_WITHIN_FAMILY = 1e-4
 
@@ -198,14 +196,18 @@ def probe_crowds(
     shingles: pa.Array,
     sizes: pa.Array,
     nodes: pa.Array,
-    hub_sets: pa.Array,
+    cores: pa.Array,
     tied: pa.Array,
+    guests: pa.Array,
     blocks: pa.Array,
     hubs: pa.Array,
     scheme: Scheme,
 ) -> list:
-    """Lists like those of `choose_probes`, by which an untied set meets every partner that has the same hub."""
-    columns = shingles, sizes, nodes, hub_sets
+    """The lists by which an untied set meets every partner in a crowd, each with the size of its block's largest set.
+
+    Guests only probe, since they meet each other elsewhere.
+    """
+    columns = shingles, sizes, nodes, cores
     tokens, probes, members = zip(
         *(
             _crowd_lists(*(column[row].values.to_numpy().astype(np.int64) for column in columns), is_tied, scheme)
@@ -214,21 +216,25 @@ def probe_crowds(
     )
     owners = ragged.owners_of(np.array([len(each) for each in tokens]))
     signatures = ragged.scramble(np.concatenate(tokens), hubs.to_numpy()[owners]).view(np.int64)
-    block_of = blocks.to_numpy()[owners]
-    kinds, is_main = np.full(len(owners), _WITHIN_CROWD), np.zeros(len(owners), bool)
-    return [signatures, kinds, block_of, -1 - block_of, is_main, pa.concat_arrays(probes), pa.concat_arrays(members)]
+    set_sizes, by_block = ragged.from_lists(sizes)
+    largest = np.maximum.reduceat(set_sizes, by_block[:-1])[owners]
+    is_guest, probes = guests.to_numpy(zero_copy_only=False)[owners], pa.concat_arrays(probes)
+    members = pc.if_else(is_guest, pa.scalar([], probes.type), pa.concat_arrays(members))
+    wanted = ~is_guest | (probes.value_lengths().to_numpy() > 0)
+    lists = pa.array(signatures), blocks.take(owners), pa.array(largest), probes, members
+    return [column.filter(wanted) for column in lists]
 
 
 def _crowd_lists(
-    shingles: np.ndarray, sizes: np.ndarray, nodes: np.ndarray, hub_set: np.ndarray, is_tied: bool, scheme: Scheme
+    shingles: np.ndarray, sizes: np.ndarray, nodes: np.ndarray, core: np.ndarray, is_tied: bool, scheme: Scheme
 ) -> tuple[np.ndarray, pa.ListArray, pa.ListArray]:
     """The tokens of one block, with the nodes that probe each and those that are listed under it.
 
-    A set is listed under its size and its *own* shingles, those that the hub lacks. It probes its own shingles, rarest
+    A set is listed under its size and its *own* shingles, those that the core lacks. It probes its own shingles, rarest
     first, up to one more than a partner can lack. A partner with none of them has at most the rest in common with
     it, which limits that partner's size, so those sizes are probed too.
     """
-    is_own = ~np.isin(shingles, hub_set)
+    is_own = ~np.isin(shingles, core)
     own, holders = shingles[is_own], ragged.owners_of(sizes)[is_own]
     members = pa.table({"row": np.append(own, sizes), "node": np.append(nodes[holders], nodes)})
 

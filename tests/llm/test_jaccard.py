@@ -65,6 +65,25 @@ def tangled_texts() -> list[str | None]:
     return texts
 
 
+def reworded(dice: random.Random, words: list[str], n_edits: int) -> list[str]:
+    """Some words replaced from a small stock, so that unrelated copies now and then make the same edit."""
+    places = dice.sample(range(len(words)), n_edits)
+    return [f"new{dice.randrange(20)}" if place in places else word for place, word in enumerate(words)]
+
+
+@pytest.fixture
+def sets_fetched(monkeypatch) -> Counter:
+    """How many sets of each size are sent to tiles."""
+    verify, counts = jaccard._verify, Counter()
+
+    def count_and_verify(candidates, sets, scheme):
+        counts.update(dict(candidates.join(sets, "node").groupBy("size").count().collect()))
+        return verify(candidates, sets, scheme)
+
+    monkeypatch.setattr(jaccard, "_verify", count_and_verify)
+    return counts
+
+
 def test_the_job_matches_its_sql(spark):
     source = data_folder("sf0.01")
     assert_same_rows(jobs.near_duplicate_groups(spark, source), stated(source, NEAR_DUPLICATE_GROUPS_SQL))
@@ -121,6 +140,40 @@ def test_the_far_members_of_a_crowd_are_not_compared_with_all_of_it(spark, monke
     assert n_verified[0] < len(texts)
 
 
+def test_a_member_of_a_crowd_is_fetched_for_its_edits_and_not_for_every_block(spark, monkeypatch, sets_fetched):
+    monkeypatch.setattr(jaccard, "_BLOCK_SHINGLES", 8000)
+    dice, base = random.Random(5), [f"word{place}" for place in range(150)]
+    texts = [" ".join(reworded(dice, base, number % 8)) for number in range(800)]
+    found = jaccard.jaccard_groups(documents(spark, texts))
+    assert rows_of(found) == [row[:3] for row in brute_force(texts, 5, 0.8)]
+    assert 0 < sets_fetched.total() < 5 * len(texts)
+
+
+def test_sets_left_out_of_their_crowd_keep_their_links_without_fetching_all_of_it(spark, monkeypatch, sets_fetched):
+    def leave_some_out(sets):
+        hub = F.when(F.col("size") == 146, sets.where("size = 146").agg(F.min("node")).first()[0])
+        return sets.select("node", "size", hub.otherwise(F.col("node")).alias("hub"))
+
+    monkeypatch.setattr(jaccard, "_hubs", leave_some_out)
+    monkeypatch.setattr(jaccard, "_BLOCK_SHINGLES", 20_000)
+    dice, base = random.Random(6), [f"word{place}" for place in range(150)]
+    crowd = [reworded(dice, base, number % 8) for number in range(400)]
+    texts = [" ".join(words) for words in crowd + [[*reworded(dice, words, 2), "more"] for words in crowd[:60]]]
+    found = jaccard.jaccard_groups(documents(spark, texts))
+    assert rows_of(found) == [row[:3] for row in brute_force(texts, 5, 0.8)]
+    assert 0 < sets_fetched[146] < 5 * len(crowd)
+
+
+def test_overlapping_crowds_lose_no_component(spread_out, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_SHINGLES", 2000)
+    dice, words = random.Random(7), [f"word{place}" for place in range(250)]
+    starts = [*[0, 25, 70, 150] * 70, *range(0, 150, 4)]
+    cuts = (words[start : start + dice.randint(90, 100)] for start in starts)
+    texts = [" ".join(reworded(dice, cut, dice.randint(0, 6))) for cut in cuts]
+    found = jaccard.jaccard_groups(documents(spread_out, texts), 3, 0.8)
+    assert rows_of(found) == [row[:3] for row in brute_force(texts, 3, 0.8)]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85])
 def test_a_set_meets_every_partner_within_its_crowd(threshold):
     scheme = Scheme(threshold)
